@@ -1,0 +1,70 @@
+"""Calling outside services from Spark tasks, within the services' rate limits.
+
+The caller supplies the client as a function; the library ships none. A task that is lost makes
+its calls again, so the function must be safe to repeat.
+"""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Callable, Iterator, Mapping
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from adlantern.operators.joins import lookup
+from adlantern.sources.tables import StoredTable
+
+CALLS_PER_SECOND = 100.0
+
+
+def call_per_row(
+    requests: DataFrame, call: Callable[[dict], Mapping], schema: StructType, max_per_sec: float
+) -> DataFrame:
+    """One answer row for each request row. Store the result at once: every action calls again.
+
+    The requests are dealt to a fixed number of tasks, each of which keeps to its share of the
+    rate. A task also waits before its first call, so the limit holds however tasks are scheduled.
+    """
+    if max_per_sec <= 0:
+        raise ValueError("max_per_sec must be positive")
+    tasks = int(max(1, min(requests.sparkSession.sparkContext.defaultParallelism, max_per_sec)))
+    pause = tasks / max_per_sec
+    answer_schema = to_arrow_schema(schema)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_call = time.monotonic()
+        for batch in batches:
+            answers = []
+            for request in batch.to_pylist():
+                if (wait := last_call + pause - time.monotonic()) > 0:
+                    time.sleep(wait)
+                last_call = time.monotonic()
+                answers.append(call(request))
+            yield pa.RecordBatch.from_pylist(answers, answer_schema)
+
+    return requests.repartition(tasks).mapInArrow(answer, schema)
+
+
+def lookup_distinct_keys(
+    rows: DataFrame,
+    key: str,
+    fetch: Callable[[str], Mapping],
+    fields: str,
+    answers: StoredTable,
+    max_per_sec: float = CALLS_PER_SECOND,
+) -> DataFrame:
+    """Give each row the `fields` that `fetch` returns for its key, with one call per distinct key.
+
+    Null and empty keys are never sent. Answers are kept in `answers`, so neither reading the
+    result nor a later run asks for a key again. If any call fails, nothing is stored.
+    """
+    schema = StructType.fromDDL(f"{key} string, {fields}")
+    keys = rows.select(key).where(F.col(key) != "").distinct()
+    if answers.exists():
+        keys = keys.join(answers.read(), key, "left_anti")
+    answers.append(call_per_row(keys, lambda row: {**fetch(row[key]), **row}, schema, max_per_sec))
+    return lookup(rows, answers.read(), key).select(*rows.columns, *schema.names[1:])

@@ -1,0 +1,43 @@
+"""Running a stream batch by batch against stored tables."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from adlantern.operators.versions import upsert
+from adlantern.sources.tables import StoredTable
+
+
+def drain(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], progress_dir: str) -> None:
+    """Apply all batches that are waiting, then stop. `progress_dir` remembers how far it came."""
+    query = (
+        stream.writeStream.foreachBatch(apply_batch)
+        .option("checkpointLocation", progress_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def maintain_weekly(
+    stream: DataFrame, key: Sequence[str], summarise: Callable[[DataFrame], DataFrame], folder: str
+) -> DataFrame:
+    """Keep `summarise` of a stream's current rows, where no result row draws on two weeks.
+
+    The stream and the summary both have a `week` column.
+    """
+    ledger = StoredTable(stream.sparkSession, f"{folder}/ledger", "week").create(stream.schema)
+    result = StoredTable(stream.sparkSession, f"{folder}/result", "week")
+    result.create(summarise(ledger.read([])).schema)
+
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+        weeks = upsert(ledger, batch, key)
+        result.replace_partitions(summarise(ledger.read(weeks)), weeks)
+
+    drain(stream, apply_batch, f"{folder}/progress")
+    return result.read()
