@@ -15,9 +15,18 @@ from adlantern.operators.extracts import is_live
 
 PRACTICES = ("lookalike", "product_feed", "image_and_video", "budget_floor")
 
+# What the regression needs to be extracted from each ad.
+AD_FORMAT_FIELDS = (
+    "aga_id",
+    "ag_id",
+    *CAMPAIGN,
+    "multi_asset_ad IS NOT NULL AS is_multi_asset",
+    "video_ad IS NOT NULL AS is_video",
+)
+
 
 def campaign_practices(
-    days: DataFrame, nested_ads: DataFrame, lookalikes: DataFrame, customers: DataFrame, rates: DataFrame
+    days: DataFrame, ads: DataFrame, lookalikes: DataFrame, customers: DataFrame, rates: DataFrame
 ) -> DataFrame:
     """Which `PRACTICES` each live, converting campaign follows, and its `log_cpa` in USD."""
     results = (
@@ -30,9 +39,8 @@ def campaign_practices(
             F.bool_or(uses_product_feed()).alias("product_feed"),
         )
     )
-    formats = nested_ads.groupBy("campaign_id").agg(
-        F.expr("bool_or(multi_asset_ad IS NOT NULL) AND bool_or(video_ad IS NOT NULL)").alias("image_and_video")
-    )
+    both_formats = F.bool_or("is_multi_asset") & F.bool_or("is_video")
+    formats = ads.groupBy("campaign_id").agg(both_formats.alias("image_and_video"))
     targeting = lookalikes.select("campaign_id", F.lit(True).alias("lookalike")).distinct()
     return (
         attach_rates(results, customers, rates)

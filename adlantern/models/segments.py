@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +43,9 @@ def account_segments(features: DataFrame, segments: int = 5, starts: int = 3) ->
         return features.withColumn("segment", F.lit(0))
     scaled = (F.col(name) / (spread if spread > 1e-12 else 1) for name, spread in zip(FEATURES, spreads))
     points = features.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = side_by_side(
-        features.sparkSession,
-        lambda seed: KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points),
-        range(starts),
-    )
+
+    def fit_from(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
+
+    fits = side_by_side(features.sparkSession, fit_from, range(starts))
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")

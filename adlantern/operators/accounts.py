@@ -24,16 +24,17 @@ def attach_account_names(rows: DataFrame, customers: DataFrame) -> DataFrame:
 def attach_rates(rows: DataFrame, customers: DataFrame, rates: DataFrame) -> DataFrame:
     """Add `rate`, the units of the account's currency per USD; null if it is unknown or 0.
 
-    `rates` is one snapshot. Its size is that of one answer of the rate service, whatever the
-    number of accounts, so it is broadcast; most accounts share a few currencies.
+    `rates` is one snapshot, as large as one answer of the rate service whatever the number of
+    accounts. Every task gets it as one map, so accounts are never shuffled by their few currencies.
     """
     by_currency = (
         rates.where(F.col("rate") != 0)
-        .groupBy(F.col("target_currency").alias("currency_code"))
+        .groupBy("target_currency")
         .agg(F.max("rate").alias("rate"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("target_currency", "rate"))))
     )
-    by_account = customers.join(F.broadcast(by_currency), "currency_code")
-    return lookup(rows, by_account.select("account_id", "rate"), "account_id")
+    rate = F.try_element_at(by_currency.scalar(), "currency_code")
+    return lookup(rows, customers.select("account_id", rate.alias("rate")), "account_id")
 
 
 def convert_currency(

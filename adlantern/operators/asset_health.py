@@ -43,9 +43,11 @@ def assets_to_refresh(
     )
     peer_impressions = F.col("all_impressions") - F.col("impressions")
     peer_clicks = F.col("all_clicks") - F.col("clicks")
+    compared = with_group_totals(
+        assets, peer_group, all_impressions=F.sum("impressions"), all_clicks=F.sum("clicks")
+    )
     return (
-        with_group_totals(assets, peer_group, all_impressions=F.sum("impressions"), all_clicks=F.sum("clicks"))
-        .where(F.least(F.col("impressions"), peer_impressions) >= min_impressions)
+        compared.where(F.least(F.col("impressions"), peer_impressions) >= min_impressions)
         .select(
             *assets.columns,
             F.try_divide("clicks", "impressions").alias("ctr"),
@@ -61,7 +63,11 @@ def top_assets_per_account(asset_metrics: DataFrame, size: int = 3) -> DataFrame
     assets = (
         _with_field_type(asset_metrics)
         .groupBy(*group, "asset_id", "campaign_id", "image_url")
-        .agg(F.sum("conversions").alias("conversions"), F.sum("clicks").alias("clicks"), sum_micros("cost").alias("cost"))
+        .agg(
+            F.sum("conversions").alias("conversions"),
+            F.sum("clicks").alias("clicks"),
+            sum_micros("cost").alias("cost"),
+        )
         .groupBy(*group, "asset_id")
         .agg(
             total("conversions").alias("conversions"),
@@ -104,7 +110,8 @@ def asset_fatigue(
         F.round("retention", 9) < min_retention
     )
     return (
-        daily.withColumns({"first_date": F.min("date").over(lifetime), "last_date": F.max("date").over(lifetime)})
+        daily.withColumn("first_date", F.min("date").over(lifetime))
+        .withColumn("last_date", F.max("date").over(lifetime))
         .where(F.datediff("last_date", "first_date") >= 2 * length - 1)
         .groupBy(*asset, "first_date", "last_date")
         .agg(

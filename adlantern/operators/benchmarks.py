@@ -47,12 +47,12 @@ def active_assets(sketches: DataFrame, length: int = 28) -> DataFrame:
 def cpc_benchmarks(asset_metrics: DataFrame, customers: DataFrame, rates: DataFrame) -> DataFrame:
     """Percentiles of the daily USD cost per click, by field type and month."""
     clicked = attach_rates(asset_metrics.where(F.col("clicks") > 0), customers, rates)
-    fractions = [percent / 100 for percent in PERCENTILES]
+    cuts = F.percentile_approx("cpc", [percent / 100 for percent in PERCENTILES], RANK_ACCURACY)
     return (
         clicked.withColumn("cpc", F.try_divide(usd("cost"), "clicks"))
         .dropna(subset="cpc")
         .groupBy(field_type("asset_type_inferred").alias("field_type"), month_of("date").alias("month"))
-        .agg(F.count("*").alias("row_count"), F.percentile_approx("cpc", fractions, RANK_ACCURACY).alias("cuts"))
+        .agg(F.count("*").alias("row_count"), cuts.alias("cuts"))
         .withColumns({f"p{percent}": F.col("cuts")[index] for index, percent in enumerate(PERCENTILES)})
         .drop("cuts")
     )

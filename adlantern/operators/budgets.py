@@ -99,9 +99,9 @@ def share_out_budgets(campaigns: DataFrame, floor: float = BUDGET_FLOOR_USD) ->
     )
     budget, count = F.col("total_budget"), F.col("total_count")
     for_leaders = budget - floor * (count - F.col("running_count"))
+    price = F.when(budget > floor * count, F.try_divide(for_leaders, "running_conversions"))
     terms = leaders.groupBy("account_id").agg(
-        F.min(F.when(budget > floor * count, F.try_divide(for_leaders, "running_conversions"))).alias("price"),
-        F.min(budget / count).alias("equal_share"),
+        F.min(price).alias("price"), F.min(budget / count).alias("equal_share")
     )
     by_merit = F.greatest(F.lit(float(floor)), F.col("price") * conversions)
     proposed = F.when(F.col("price").isNull(), F.col("equal_share")).otherwise(by_merit)

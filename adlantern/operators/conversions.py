@@ -23,21 +23,14 @@ MIX_COLUMNS = {
 
 def latest_conversion_actions(actions: DataFrame) -> DataFrame:
     """All the categorised actions that an account recorded on its latest day."""
+    action = ("conversion_action_name", "conversion_action_category")
     last_seen = (
         actions.where(F.col("conversion_action_category") != "DEFAULT")
-        .groupBy("account_id", "conversion_action", "conversion_action_name", "conversion_action_category")
+        .groupBy("account_id", action_id("conversion_action").alias("action_id"), *action)
         .agg(F.max("date").alias("date"))
     )
-    return (
-        with_group_totals(last_seen, ["account_id"], latest_date=F.max("date"))
-        .where(F.col("date") == F.col("latest_date"))
-        .select(
-            "account_id",
-            action_id("conversion_action").alias("action_id"),
-            "conversion_action_name",
-            "conversion_action_category",
-        )
-    )
+    dated = with_group_totals(last_seen, ["account_id"], latest_date=F.max("date"))
+    return dated.where("date = latest_date").drop("latest_date")
 
 
 def conversion_action_summary(latest_actions: DataFrame) -> DataFrame:

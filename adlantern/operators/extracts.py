@@ -95,7 +95,10 @@ def report_window(rows: DataFrame, period: Period) -> DataFrame:
 
 
 def flatten_resources(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Turn nested paths into columns. A path through a list takes that field of every entry."""
+    """Turn nested paths into columns. A path through a list takes that field of every entry.
+
+    Flatten before joins and windows, so that the scan can skip the nested fields that go unused.
+    """
     return rows.selectExpr(*fields)
 
 
@@ -113,7 +116,8 @@ def discover_accounts(campaign_days: DataFrame) -> DataFrame:
 
 def of_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """The rows that belong to one of the accounts."""
-    return lookup(rows, accounts, "account_id", "left_semi")
+    listed = accounts.selectExpr("account_id AS listed_id")
+    return lookup(rows, listed, F.expr("account_id = listed_id"), "left_semi")
 
 
 def _current_in_window(rows: DataFrame, export: str, period: Period) -> DataFrame:
@@ -126,26 +130,23 @@ def flatten_campaign_days(rows: DataFrame) -> DataFrame:
 
 
 def reported_campaign_days(rows: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
-    """The window's campaign rows on the reported channel, whatever their status; still nested."""
-    return of_accounts(_current_in_window(rows, "campaign_days", period).where(on_channel()), accounts)
+    """The window's flat campaign rows on the reported channel, whatever their status."""
+    current = _current_in_window(flatten_campaign_days(rows), "campaign_days", period)
+    return of_accounts(current.where(on_channel()), accounts)
 
 
 def extract_campaign_settings(rows: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
     """Budget, bid targets, feed settings and results per campaign and day."""
-    return flatten_resources(reported_campaign_days(rows, accounts, period), CAMPAIGN_FIELDS)
+    reported = reported_campaign_days(rows, accounts, period)
+    return reported.drop("channel_type", "campaign_status", "fetched_at")
 
 
-def serving_ads(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The enabled ads of live campaigns; still nested."""
-    serving = rows.where(is_live() & (F.col("ad_status") == "ENABLED"))
+def extract_ads(rows: DataFrame, accounts: DataFrame, fields: Sequence[str] = AD_FIELDS) -> DataFrame:
+    """Enabled ads of live campaigns. `dmaa_` lists are of multi-asset ads, `dvra_` of video ads."""
+    serving = flatten_resources(rows.where(is_live() & (F.col("ad_status") == "ENABLED")), fields)
     return of_accounts(current_rows(serving, EXPORTS["ad_group_ads"].key), accounts)
 
 
-def extract_ads(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Serving ads with their creative lists: `dmaa_` from multi-asset ads, `dvra_` from video ads."""
-    return flatten_resources(serving_ads(rows, accounts), AD_FIELDS)
-
-
 def enabled_lookalikes(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """The criteria that target an enabled lookalike list, on any channel."""
     lookalikes = rows.where(

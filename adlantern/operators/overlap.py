@@ -31,7 +31,8 @@ def _pairs_sharing(members: DataFrame, item: str, carried: Sequence[str], tile_s
     bands, and every two bands meet in a tile of their own, so that its pairs span many tasks.
     """
     bands = F.ceil(F.col("holders") / tile_size)
-    own_band, every_band = F.pmod(F.xxhash64("campaign_id"), bands), F.explode(F.sequence(F.lit(0), bands - 1))
+    own_band = F.pmod(F.xxhash64("campaign_id"), bands)
+    every_band = F.explode(F.sequence(F.lit(0), bands - 1))
     tile = ["account_id", item, "band_a", "band_b"]
 
     def side(this: str, other: str) -> DataFrame:

@@ -32,10 +32,10 @@ def missing_export_days(days: DataFrame, end: date) -> DataFrame:
         days.where(F.col("date") <= end)
         .withColumn("next_date", F.lead("date").over(campaign_timeline()))
         .where(next_date.isNotNull() | (F.col("campaign_status") == "ENABLED"))
-        .withColumns({"gap_start": F.date_add("date", 1), "gap_end": F.coalesce(F.date_sub(next_date, 1), F.lit(end))})
+        .withColumn("gap_end", F.coalesce(F.date_sub(next_date, 1), F.lit(end)))
         .select(
             *CAMPAIGN,
-            "gap_start",
+            F.date_add("date", 1).alias("gap_start"),
             "gap_end",
             F.datediff("gap_end", "date").cast("bigint").alias("missing_days"),
             F.when(next_date.isNull(), "TAIL").otherwise("HOLE").alias("gap_kind"),
@@ -58,7 +58,8 @@ def restatement_lag(delivered: DataFrame, end: date, max_lag: int = 30) -> DataF
         delivered.where(F.col("date") <= end - timedelta(max_lag))
         .groupBy(*key, age.alias("age"))
         .agg(*(F.max_by(name, "fetched_at").alias(name) for name in ("channel_type", "conversions")))
-        .withColumns({"next_age": F.lead("age").over(by_age), "channel_type": F.last("channel_type").over(all_versions)})
+        .withColumn("next_age", F.lead("age").over(by_age))
+        .withColumn("channel_type", F.last("channel_type").over(all_versions))
         .groupBy("channel_type", "age", "next_age")
         .agg(F.count("*").alias("keys"), F.sum("conversions").alias("conversions"))
     )
@@ -125,6 +126,7 @@ def integrity_outcomes(
     ad_groups = ads.groupBy("ag_id").agg(F.count("*").alias("ads"))
     listings = assets.groupBy("asset_id").agg(F.count("*").alias("listings"))
     described = attach_rates(attach_account_links(campaigns, links), customers, rates)
+    asset_rows = asset_metrics.withColumnRenamed("asset_type_inferred", "resource_name")
     is_video = field_type("resource_name") == "YOUTUBE_VIDEO"
     outcomes = [
         _outcomes(
@@ -145,7 +147,7 @@ def integrity_outcomes(
             audience_without_ad=F.col("ads").isNull(),
         ),
         _outcomes(
-            lookup(asset_metrics.withColumnRenamed("asset_type_inferred", "resource_name"), listings, "asset_id"),
+            lookup(asset_rows, listings, "asset_id"),
             ("resource_name", "date"),
             asset_listed_twice=F.col("listings") > 1,
             video_without_asset=is_video & F.col("listings").isNull(),

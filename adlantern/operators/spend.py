@@ -144,7 +144,8 @@ def target_attainment(settings: DataFrame) -> DataFrame:
     return (
         campaigns.unpivot(kept, ["tcpa", "troas"], "target_kind", "target")
         .where(F.col("target") > 0)
-        .select(*CAMPAIGN, "target_kind", "target", "cost", actual.alias("actual"), on_target.alias("on_target"))
+        .withColumns({"actual": actual, "on_target": on_target})
+        .select(*CAMPAIGN, "target_kind", "target", "cost", "actual", "on_target")
     )
 
 
@@ -157,14 +158,15 @@ def spend_anomalies(
     """
     cost, median = F.col("cost"), F.col("median_cost")
     earlier_costs = F.sort_array(F.collect_list(cost).over(day_span(CAMPAIGN, -history, -1)))
-    # Each step is a generator of one row, so that the final filter doesn't compute it again.
+    distances = F.sort_array(F.transform("costs", lambda earlier: F.abs(earlier - median)))
     return (
         days.dropna(subset="cost")
         .select(*CAMPAIGN, "date", cost, earlier_costs.alias("costs"))
         .withColumn("history_days", F.array_size("costs").cast("bigint"))
         .where(F.col("history_days") >= min_history)
         .withColumn("median_cost", array_median("costs"))
-        .withColumn("distances", F.explode(F.array(F.sort_array(F.transform("costs", lambda earlier: F.abs(earlier - median))))))
+        # As a generator of one row this is sorted once, not again for each use in the filter.
+        .withColumn("distances", F.explode(F.array(distances)))
         .withColumn("mad", array_median("distances"))
         .where((F.col("mad") > 0) & (F.abs(cost - median) > deviations * F.col("mad")))
         .withColumn("direction", F.when(cost > median, "SPIKE").otherwise("DROP"))

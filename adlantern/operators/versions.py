@@ -34,7 +34,7 @@ def upsert(table: StoredTable, batch: DataFrame, key: Sequence[str]) -> list[dat
     A new key is inserted, a later fetch replaces the stored row whole, and anything else changes
     nothing. So batches may come in any order or twice. All rows of a key must share one date.
     """
-    touched = distinct_dates(batch, table.stored_by)
-    merged = table.create(batch.schema).read(touched).unionByName(batch)
-    table.replace_partitions(current_rows(merged, key), touched)
+    table.create(batch.schema)
+    if touched := distinct_dates(batch, table.stored_by):
+        table.replace_partitions(current_rows(table.read(touched).unionByName(batch), key), touched)
     return touched

@@ -22,9 +22,8 @@ VIDEO_COUNTS = ("landscape_video_count", "square_video_count", "portrait_video_c
 
 def distinct_video_lists(ads: DataFrame) -> DataFrame:
     """Each campaign's different lists of video `asset_ids`. Order tells lists apart."""
-    asset_ids = F.transform(F.array_compact("dvra_videos"), lambda video: last_segment(video))
-    with_videos = ads.where(F.array_size("dvra_videos") > 0)
-    return with_videos.select(*CAMPAIGN, asset_ids.alias("asset_ids")).distinct()
+    asset_ids = F.transform(F.array_compact("dvra_videos"), last_segment)
+    return ads.select(*CAMPAIGN, asset_ids.alias("asset_ids")).where("size(asset_ids) > 0").distinct()
 
 
 def explode_ad_videos(ads: DataFrame) -> DataFrame:
@@ -101,10 +100,14 @@ def classify_video_orientation(rows: DataFrame) -> DataFrame:
     return rows.withColumn("orientation", orientation())
 
 
+def usable_video_answers(metadata: DataFrame) -> DataFrame:
+    """What the usable answers said, without their bodies."""
+    return metadata.where("usable").select("video_id", "fetched_at", "found", "width", "height")
+
+
 def newest_video_shapes(metadata: DataFrame) -> DataFrame:
     """Each video's size and aspect ratio according to its newest usable answer."""
-    usable = metadata.where("usable").select("video_id", "fetched_at", "found", "width", "height")
-    return compute_aspect_ratios(current_rows(usable, ["video_id"]))
+    return compute_aspect_ratios(current_rows(usable_video_answers(metadata), ["video_id"]))
 
 
 def attach_aspect_ratios(rows: DataFrame, shapes: DataFrame) -> DataFrame:

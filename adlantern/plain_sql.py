@@ -13,18 +13,19 @@ from pathlib import Path
 
 
 @cache
-def _statements() -> dict[str, str]:
+def stated_relations() -> dict[str, str]:
+    """Each file's statement, by the name of the relation that it defines."""
     return {path.stem: path.read_text() for path in Path(__file__).parent.glob("*/sql/**/*.sql")}
 
 
 def _with_inputs(name: str) -> list[str]:
     """The relation's name, after those of all the relations that it draws on."""
-    sources = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _statements()[name])
-    needed = [each for source in sources if source in _statements() for each in _with_inputs(source)]
+    sources = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", stated_relations()[name])
+    needed = [each for source in sources if source in stated_relations() for each in _with_inputs(source)]
     return list(dict.fromkeys([*needed, name]))
 
 
 def plain_sql(name: str) -> str:
     """One self-contained statement that returns the named relation."""
-    relations = ",\n".join(f"{each} AS (\n{_statements()[each]})" for each in _with_inputs(name))
+    relations = ",\n".join(f"{each} AS (\n{stated_relations()[each]})" for each in _with_inputs(name))
     return f"WITH {relations}\nSELECT * FROM {name}"

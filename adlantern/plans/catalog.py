@@ -152,7 +152,8 @@ class Catalog:
 
     @cached_property
     def changes(self) -> DataFrame:
-        return extracts.extract_change_events(self.export("change_events"), self.accounts, self.period.run_date)
+        events = self.export("change_events")
+        return extracts.extract_change_events(events, self.accounts, self.period.run_date)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -166,12 +167,12 @@ class Catalog:
 
     @cached_property
     def campaign_days(self) -> DataFrame:
-        return extracts.flatten_campaign_days(self.current("campaign_days"))
+        flat = extracts.flatten_campaign_days(self.export("campaign_days"))
+        return current_rows(flat, EXPORTS["campaign_days"].key)
 
     @cached_property
     def reported_days(self) -> DataFrame:
-        rows = extracts.reported_campaign_days(self.export("campaign_days"), self.accounts, self.period)
-        return extracts.flatten_campaign_days(rows)
+        return extracts.reported_campaign_days(self.export("campaign_days"), self.accounts, self.period)
 
     # Lookups
 

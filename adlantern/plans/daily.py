@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlantern.functions import total
-from adlantern.operators.enrichment import enrich_videos
 from adlantern.period import DEFAULT_PERIOD, Period
 from adlantern.plans.catalog import LOCATIONS, Catalog
+from adlantern.plans.videos import PATCHED_REPORTS, patch_reports
 from adlantern.session import side_by_side
 from adlantern.sources.exports import require_columns
 from adlantern.sources.schemas import EXPORTS
@@ -40,7 +40,6 @@ STAGES = (
         "campaigns_assets_count",
     ),
 )
-PATCHED_REPORTS = ("campaigns_assets_count", "assets_performance")
 
 
 def daily_refresh_run(
@@ -55,21 +54,11 @@ def daily_refresh_run(
     catalog = Catalog(spark, exports_dir, out_dir, period)
     for stage in STAGES:
         side_by_side(spark, catalog.publish_once, stage)
-    _patch_videos(catalog)
+    pending = [name for name in PATCHED_REPORTS if "patched" not in catalog.stored(LOCATIONS[name]).notes()]
+    patch_reports(catalog, catalog.video_shapes, pending)
     return _table_sizes(catalog)
 
 
-def _patch_videos(catalog: Catalog) -> None:
-    reports = (getattr(catalog, name) for name in PATCHED_REPORTS)
-    patched = enrich_videos(catalog.ads, catalog.video_assets, catalog.video_shapes, *reports)
-    pending = {
-        name: report
-        for name, report in zip(PATCHED_REPORTS, patched)
-        if not catalog.stored(LOCATIONS[name]).notes().get("patched")
-    }
-    side_by_side(catalog.spark, lambda name: catalog.publish(name, pending[name], patched=True), pending)
-
-
 def _table_sizes(catalog: Catalog) -> DataFrame:
     """Rows and accounts per table, empty ones too. The link table counts as part of the customers."""
     listed = {location: getattr(catalog, name) for name, location in LOCATIONS.items() if name != "links"}

@@ -86,3 +86,10 @@ def extract_customers(
     customers = catalog.publish("customers")
     catalog.publish("links")
     return customers
+
+
+def extract_account_links(
+    spark: SparkSession, exports_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """The id by which a dashboard links into each active account that has one."""
+    return Catalog(spark, exports_dir, out_dir, period).publish("links")

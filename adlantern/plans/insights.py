@@ -67,7 +67,7 @@ def insights_daily_append(
 def insights_from_model(
     spark: SparkSession,
     exports_dir: str,
-    generate: insights.Model,
+    client: insights.Model,
     out_dir: str | None = None,
     period: Period = DEFAULT_PERIOD,
     max_per_sec: float = CALLS_PER_SECOND,
@@ -80,5 +80,5 @@ def insights_from_model(
     catalog = Catalog(spark, exports_dir, out_dir, period)
     requests = insights.build_insight_requests(_both_digests(catalog), max_rows=max_rows)
     log = catalog.stored("insights/model")
-    insights.append_insights(insights.generate_insights(requests, generate, max_per_sec), log, period.run_date)
+    insights.append_insights(insights.generate_insights(requests, client, max_per_sec), log, period.run_date)
     return log.read()

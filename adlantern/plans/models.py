@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlantern.models import budget_risk, click_rate, forecast, lift, recommendations, response, segments
-from adlantern.operators.extracts import enabled_lookalikes, serving_ads
+from adlantern.operators.extracts import enabled_lookalikes, extract_ads
 from adlantern.period import DEFAULT_PERIOD, Period
 from adlantern.plans.catalog import Catalog
 
@@ -39,7 +39,7 @@ def best_practice_lift(spark: SparkSession, exports_dir: str, period: Period = D
     catalog = Catalog(spark, exports_dir, period=period)
     campaigns = lift.campaign_practices(
         catalog.reported_days,
-        serving_ads(catalog.export("ad_group_ads"), catalog.accounts),
+        extract_ads(catalog.export("ad_group_ads"), catalog.accounts, lift.AD_FORMAT_FIELDS),
         enabled_lookalikes(catalog.export("ad_group_criteria"), catalog.accounts),
         catalog.customers,
         catalog.rates,

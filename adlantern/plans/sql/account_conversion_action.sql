@@ -1,15 +1,10 @@
 -- The measurement report, worked out for every campaign row and then merged.
-WITH latest AS (
-    SELECT * FROM scoped_conversion_days QUALIFY date = max(date) OVER (PARTITION BY account_id)
-), setups AS (
+WITH setups AS (
     SELECT account_id, ocid, ecl_enabled,
-        account_id IN (
-            SELECT account_id FROM extract_dda_actions
-            WHERE CAST(conversion_action_id AS VARCHAR) IN (SELECT action_id FROM latest)
-        ) AS data_driven,
+        account_id IN (SELECT account_id FROM match_dda_actions) AS data_driven,
         count(DISTINCT conversion_action_name) AS action_names,
         list_sort(list_distinct(list(conversion_action_category))) AS categories
-    FROM ad_accounts LEFT JOIN latest USING (account_id)
+    FROM ad_accounts LEFT JOIN latest_conversion_actions USING (account_id)
     WHERE ocid IS NOT NULL
     GROUP BY 1, 2, 3
 )

@@ -6,9 +6,6 @@ WITH with_lookalike AS (
     SEMI JOIN scoped_lookalikes USING (criterion_id)
     WHERE channel_type = 'DEMAND_GEN' AND campaign_status = 'ENABLED'
         AND date BETWEEN '2024-03-01' AND '2024-06-30'
-), edited AS (
-    SELECT account_id, campaign_id, CAST(date AS DATE) AS date, count(*) AS edits
-    FROM extract_change_events GROUP BY ALL
 )
 SELECT account_id, CAST(date_trunc('month', date) AS DATE) AS month,
     count(DISTINCT campaign_id) AS campaigns, count(*) AS campaign_days,
@@ -18,6 +15,6 @@ SELECT account_id, CAST(date_trunc('month', date) AS DATE) AS month,
 FROM current_campaign_days
 SEMI JOIN discover_accounts USING (account_id)
 LEFT JOIN account_rates USING (account_id)
-LEFT JOIN edited USING (account_id, campaign_id, date)
+LEFT JOIN daily_change_counts USING (account_id, campaign_id, date)
 WHERE channel_type = 'DEMAND_GEN' AND date BETWEEN '2024-03-01' AND '2024-06-30'
 GROUP BY 1, 2

@@ -12,14 +12,7 @@ SELECT date, account_id, day.account_name, campaign_id, campaign_name, bidding_s
         WHERE edit.account_id = day.account_id AND edit.campaign_id = day.campaign_id
             AND CAST(edit.date AS DATE) = day.date
     ), 0) AS change_count_by_date,
-    ['Customised Coverage', 'Owned Channels', 'All Channels'][(
-        SELECT min(list_position([
-            channel_controls.channel_config = 'SELECTED_CHANNELS',
-            channel_controls.channel_strategy = 'ALL_OWNED_AND_OPERATED_CHANNELS',
-            true
-        ], true))
-        FROM scoped_ads AS ad WHERE ad.campaign_id = day.campaign_id
-    )] AS selected_channels,
+    selected_channels,
     if(campaign_id IN (
         SELECT campaign_id FROM extract_audience_metrics SEMI JOIN scoped_lookalikes USING (criterion_id)
     ), 'YES', 'NO') AS has_lookalike_audience,
@@ -27,4 +20,5 @@ SELECT date, account_id, day.account_name, campaign_id, campaign_name, bidding_s
 FROM scoped_campaign_days AS day
 LEFT JOIN ad_accounts USING (account_id)
 LEFT JOIN account_rates USING (account_id)
+LEFT JOIN channel_coverage USING (campaign_id)
 WINDOW newest_first AS (PARTITION BY account_id, campaign_id ORDER BY date DESC)

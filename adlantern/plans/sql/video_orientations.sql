@@ -1,16 +1,5 @@
 -- Each video's shape according to its newest usable answer.
-WITH newest AS (
-    SELECT video_id, arg_max(answer, fetched_at) AS answer
-    FROM (SELECT *, if(json_valid(body), body, NULL) AS answer FROM video_responses)
-    WHERE status_code = 200 AND json_type(answer, '$.items') = 'ARRAY'
-    GROUP BY ALL
-), sizes AS (
-    SELECT video_id, json_array_length(answer, '$.items') > 0 AS found,
-        TRY_CAST(regexp_extract(answer ->> '$.items[0].player.embedWidth', '^[0-9]+$') AS BIGINT) AS width,
-        TRY_CAST(regexp_extract(answer ->> '$.items[0].player.embedHeight', '^[0-9]+$') AS BIGINT) AS height
-    FROM newest
-)
-SELECT *,
+SELECT video_id, found, width, height,
     CASE
         WHEN NOT found THEN 0
         WHEN height = 0 THEN if(width > 0, CAST('infinity' AS DOUBLE), NULL)
@@ -19,4 +8,5 @@ SELECT *,
     END AS aspect_ratio,
     CASE sign(aspect_ratio - 1) WHEN 0 THEN 'SQUARE' WHEN 1 THEN 'HORIZONTAL' ELSE 'VERTICAL' END
         || ' VIDEO' AS orientation
-FROM sizes
+FROM parse_video_metadata
+QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY video_id)

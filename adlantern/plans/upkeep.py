@@ -11,11 +11,22 @@ from adlantern.operators.rolling_window import advance_window, store_window
 from adlantern.operators.versions import distinct_dates, upsert
 from adlantern.period import DEFAULT_PERIOD, Period
 from adlantern.plans.catalog import LOCATIONS, Catalog
+from adlantern.sources.json_lines import load_json_exports
 from adlantern.sources.responses import parse_exchange_rates
 from adlantern.sources.schemas import EXPORTS
 from adlantern.sources.tables import StoredTable
 
 
+def load_landed_export(
+    spark: SparkSession, exports_dir: str, out_dir: str, export: str = "campaign_days"
+) -> DataFrame:
+    """Load new JSON lines from `<export>/fetch_date=<day>/` into `loaded/`, and return the quarantine.
+
+    Once all exports are loaded, `loaded/` can serve as the exports folder of the batch jobs.
+    """
+    return load_json_exports(spark, f"{exports_dir}/{export}", out_dir, export).quarantine
+
+
 def refresh_exchange_rates(responses: DataFrame, table: StoredTable) -> DataFrame:
     """Swap the stored rates for the newest usable answer's, so a vanished code is gone.
 
@@ -30,7 +41,8 @@ def refresh_exchange_rates(responses: DataFrame, table: StoredTable) -> DataFram
 def exchange_rates_refresh(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
     """The monthly rate job: refresh the stored USD rates from the rate service's answers."""
     catalog = Catalog(spark, exports_dir, out_dir)
-    return refresh_exchange_rates(catalog.export("rate_responses"), catalog.stored(LOCATIONS["exchange_rates"]))
+    table = catalog.stored(LOCATIONS["exchange_rates"])
+    return refresh_exchange_rates(catalog.export("rate_responses"), table)
 
 
 def asset_days_upsert(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:

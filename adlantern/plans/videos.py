@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlantern.operators import videos
-from adlantern.operators.enrichment import relabel_video_assets
+from adlantern.operators.enrichment import enrich_videos, relabel_video_assets
 from adlantern.operators.extracts import video_assets
 from adlantern.period import DEFAULT_PERIOD, Period
 from adlantern.plans.catalog import Catalog
+from adlantern.session import side_by_side
 from adlantern.sources.responses import parse_video_metadata
 from adlantern.sources.scratch import materialize
 from adlantern.sources.services import CALLS_PER_SECOND, lookup_distinct_keys
 
+PATCHED_REPORTS = ("campaigns_assets_count", "assets_performance")
+
+# A video service takes an id and returns `width` and `height`, or None if there is no such video.
+VideoService = Callable[[str], Mapping | None]
+
 
 def video_orientations(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each video's size, aspect ratio and orientation, from the video service's stored answers.
@@ -32,26 +38,56 @@ def video_orientations(spark: SparkSession, exports_dir: str, out_dir: str | Non
     return videos.classify_video_orientation(videos.newest_video_shapes(metadata)).drop("fetched_at")
 
 
+def _ask_video_service(catalog: Catalog, rows: DataFrame, fetch_size: VideoService, rate: float) -> DataFrame:
+    def fetch(video_id: str) -> dict:
+        size = fetch_size(video_id)
+        return {"found": size is not None, **(size or {})}
+
+    fields = "found boolean, width bigint, height bigint"
+    return lookup_distinct_keys(rows, "video_id", fetch, fields, catalog.stored("lookup/video_sizes"), rate)
+
+
 def lookup_video_sizes(
     spark: SparkSession,
     exports_dir: str,
-    fetch_size: Callable[[str], Mapping],
+    client: VideoService,
     out_dir: str | None = None,
     max_per_sec: float = CALLS_PER_SECOND,
 ) -> DataFrame:
-    """Every video asset with the `width` and `height` that `fetch_size` returns for its video.
+    """Every video asset with the size that the caller's video service gives for its video.
 
     Each distinct video is asked for once; the answers are kept in `lookup/video_sizes`.
     """
     catalog = Catalog(spark, exports_dir, out_dir)
-    return lookup_distinct_keys(
-        video_assets(catalog.export("ad_assets")),
-        "video_id",
-        fetch_size,
-        "width bigint, height bigint",
-        catalog.stored("lookup/video_sizes"),
-        max_per_sec,
-    )
+    assets = video_assets(catalog.export("ad_assets"))
+    return _ask_video_service(catalog, assets, client, max_per_sec).drop("found")
+
+
+def patch_reports(catalog: Catalog, shapes: DataFrame, names: Sequence[str] = PATCHED_REPORTS) -> None:
+    """Publish the named `PATCHED_REPORTS` again, with the given shapes of videos."""
+    reports = (getattr(catalog, name) for name in PATCHED_REPORTS)
+    patched = dict(zip(PATCHED_REPORTS, enrich_videos(catalog.ads, catalog.video_assets, shapes, *reports)))
+    side_by_side(catalog.spark, lambda name: catalog.publish(name, patched[name], patched=True), names)
+
+
+def enrich_from_video_service(
+    spark: SparkSession,
+    exports_dir: str,
+    client: VideoService,
+    out_dir: str | None = None,
+    period: Period = DEFAULT_PERIOD,
+    max_per_sec: float = CALLS_PER_SECOND,
+) -> DataFrame:
+    """Patch both reports from the caller's video service, and return the coverage report.
+
+    Only videos that a serving ad shows are asked for. If a call fails, no report is touched.
+    """
+    catalog = Catalog(spark, exports_dir, out_dir, period).share("ads", "video_assets")
+    slots = videos.lookup_first_video(videos.explode_ad_videos(catalog.ads), catalog.video_assets)
+    sizes = _ask_video_service(catalog, materialize(slots.select("video_id").distinct()), client, max_per_sec)
+    side_by_side(spark, catalog.publish_once, PATCHED_REPORTS)
+    patch_reports(catalog, videos.compute_aspect_ratios(sizes))
+    return catalog.campaigns_assets_count
 
 
 def enrich_video_counts(

@@ -1,6 +1,7 @@
 """Reading the exports, as tables or as streams.
 
-An export is a file or a folder of files called `<name>.parquet`, `<name>.orc` or `<name>.json`.
+An export is a file or a folder of files called `<name>.parquet`, `<name>.orc` or `<name>.json`,
+or a stored table called `<name>`, such as the JSON loader leaves behind.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from adlantern.sources.files import Folder
 from adlantern.sources.schemas import EXPORTS
+from adlantern.sources.tables import StoredTable
 
 FORMATS = ("parquet", "orc", "json")
+STORED_TABLE = "stored table"
 
 # A broken JSON line must not turn into a row of nulls. `json_lines` loads untrusted deliveries.
 _READ_OPTIONS = {"mode": "FAILFAST"}
@@ -30,6 +33,8 @@ def export_format(spark: SparkSession, exports_dir: str, name: str) -> str:
     for file_format in FORMATS:
         if folder.holds(f"{name}.{file_format}"):
             return file_format
+    if StoredTable(spark, f"{exports_dir}/{name}").exists():
+        return STORED_TABLE
     raise IncompleteExportError(f"{exports_dir} holds no export called {name}")
 
 
@@ -38,6 +43,8 @@ def read_table(
 ) -> DataFrame:
     """All delivered rows of an export, repeats and superseded versions included."""
     file_format = file_format or export_format(spark, exports_dir, name)
+    if file_format == STORED_TABLE:
+        return StoredTable(spark, f"{exports_dir}/{name}").read().select(*_declared(name).names)
     path = f"{exports_dir}/{name}.{file_format}"
     return spark.read.load(path, file_format, EXPORTS[name].schema, **_READ_OPTIONS)
 
@@ -54,6 +61,8 @@ def stream_table(
 ) -> DataFrame:
     """An export as a stream of its files."""
     file_format = export_format(spark, exports_dir, name)
+    if file_format == STORED_TABLE:
+        raise ValueError(f"{name} is a stored table; only delivered files can be streamed")
     # A stream accepts a single file only through a pattern, which the braces make of the name.
     path = f"{exports_dir}/{{{name}}}.{file_format}"
     reader = file_stream(spark, files_per_batch)
@@ -63,18 +72,21 @@ def stream_table(
 def require_columns(spark: SparkSession, exports_dir: str, name: str) -> None:
     """Fail if an export lacks a declared column or nested field, which would read as all null.
 
-    JSON lines carry no schema and leave out null members, so only their presence is checked.
+    JSON lines carry no schema and a stored table has the declared one, so both only need to exist.
     """
     file_format = export_format(spark, exports_dir, name)
-    if file_format == "json":
+    if file_format in ("json", STORED_TABLE):
         return
     delivered = spark.read.load(f"{exports_dir}/{name}.{file_format}", file_format).schema
-    declared = StructType.fromDDL(EXPORTS[name].schema)
-    missing = sorted(set(_field_paths(declared)) - set(_field_paths(delivered)))
+    missing = sorted(set(_field_paths(_declared(name))) - set(_field_paths(delivered)))
     if missing:
         raise IncompleteExportError(f"export {name} lacks {', '.join(missing)}")
 
 
+def _declared(name: str) -> StructType:
+    return StructType.fromDDL(EXPORTS[name].schema)
+
+
 def _field_paths(data_type: DataType, parent: str = "") -> Iterator[str]:
     if isinstance(data_type, ArrayType):
         yield from _field_paths(data_type.elementType, parent)

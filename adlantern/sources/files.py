@@ -30,6 +30,11 @@ class Folder:
         names = (item.getPath().getName() for item in self._system.listStatus(self._entry(subfolder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a pattern, without fetching all the others."""
+        matches = self._system.globStatus(self._entry(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         with closing(self._system.open(self._entry(name))) as stream:

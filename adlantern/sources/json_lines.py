@@ -42,30 +42,36 @@ def load_json_exports(
     """Load the files in `<landing_dir>/fetch_date=<day>/` that haven't been loaded yet.
 
     Sound lines go to `<out_dir>/loaded/<export>`, stored by their `date` or, if the export has
-    none, by the day of delivery. Others go to `<out_dir>/quarantine/<export>` with their text and
-    file. Spark's file log remembers what was read and each table its last batch, so neither a
-    second load nor a restart adds a line twice.
+    none, by the day of delivery. Others go to `<out_dir>/quarantine/<export>_lines` with their
+    text and file. Spark's file log remembers what was read and each table its last batch, so
+    neither a second load nor a restart adds a line twice.
     """
-    stored_by = "date" if "date" in EXPORTS[export].key else "fetch_date"
-    loaded = StoredTable(spark, f"{out_dir}/loaded/{export}", stored_by)
-    quarantine = StoredTable(spark, f"{out_dir}/quarantine/{export}")
-
-    def store(lines: DataFrame, batch_id: int) -> None:
-        parsed = materialize(parse_lines(lines, export))
-        additions = {
-            loaded: parsed.where("line IS NULL").select("record.*", "fetch_date"),
-            quarantine: parsed.where("line IS NOT NULL").drop("record"),
-        }
-        pending = [table for table in additions if table.notes().get("batch") != batch_id]
-        side_by_side(spark, lambda table: table.append(additions[table], batch=batch_id), pending)
-
     lines = (
         file_stream(spark)
         .load(str(landing_dir), "text", "value string, fetch_date date")
         .selectExpr("value AS line", "_metadata.file_path AS source_file", "fetch_date")
     )
-    drain(lines, store, f"{out_dir}/progress/load_{export}")
-    return Load(loaded.read(), quarantine.read())
+    parsed = parse_lines(lines, export)
+    stored_by = "date" if "date" in EXPORTS[export].key else "fetch_date"
+    tables = (
+        StoredTable(spark, f"{out_dir}/loaded/{export}", stored_by).create(_split(parsed).rows.schema),
+        StoredTable(spark, f"{out_dir}/quarantine/{export}_lines").create(lines.schema),
+    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        additions = dict(zip(tables, _split(materialize(batch))))
+        pending = [table for table in tables if table.notes().get("batch") != batch_id]
+        side_by_side(spark, lambda table: table.append(additions[table], batch=batch_id), pending)
+
+    drain(parsed, store, f"{out_dir}/streams/load_{export}/progress")
+    return Load(*(table.read() for table in tables))
+
+
+def _split(parsed: DataFrame) -> Load:
+    return Load(
+        parsed.where("line IS NULL").select("record.*", "fetch_date"),
+        parsed.where("line IS NOT NULL").drop("record"),
+    )
 
 
 def campaign_load_summary(load: Load) -> DataFrame:

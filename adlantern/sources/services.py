@@ -26,13 +26,14 @@ def call_per_row(
 ) -> DataFrame:
     """One answer row for each request row. Store the result at once: every action calls again.
 
-    The requests are dealt to a fixed number of tasks, each of which keeps to its share of the
-    rate. A task also waits before its first call, so the limit holds however tasks are scheduled.
+    The requests are dealt to a fixed number of tasks, each of which spaces out its whole-numbered
+    share of a second's calls. A task also waits before its first call, so that no second exceeds
+    the limit however the tasks are scheduled.
     """
     if max_per_sec <= 0:
         raise ValueError("max_per_sec must be positive")
     tasks = int(max(1, min(requests.sparkSession.sparkContext.defaultParallelism, max_per_sec)))
-    pause = tasks / max_per_sec
+    pause = 1 / (max_per_sec // tasks or max_per_sec)
     answer_schema = to_arrow_schema(schema)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

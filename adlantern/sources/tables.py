@@ -30,7 +30,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._versions.names())
+        return self._versions.last_name("*.json") is not None
 
     def create(self, schema: StructType | str) -> StoredTable:
         """Start the table without rows, unless it exists."""
@@ -83,10 +83,10 @@ class StoredTable:
         return [f"{self._data.path}/{name}" for name in self._data.names() if name not in in_use]
 
     def _newest(self) -> dict:
-        names = self._versions.names()
-        if not names:
+        name = self._versions.last_name("*.json")
+        if name is None:
             return {"number": 0, "folders": [], "notes": {}}
-        return json.loads(self._versions.read_text(names[-1]))
+        return json.loads(self._versions.read_text(name))
 
     def _commit(self, previous: dict, folders: list[str], schema: StructType, notes: dict) -> None:
         version = {

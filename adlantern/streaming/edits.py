@@ -52,8 +52,10 @@ def stream_edit_sessions(
     so a batch reopens those that end in the week before its oldest edit or later.
     """
     catalog = Catalog(spark, exports_dir, out_dir)
-    events = stream_table(spark, exports_dir, "change_events", files_per_batch).select(
-        "change_id", *EDITOR, "campaign_id", "resource_type", "changed_at", week_of("changed_at").alias("week")
+    events = (
+        stream_table(spark, exports_dir, "change_events", files_per_batch)
+        .select("change_id", *EDITOR, "campaign_id", "resource_type", "changed_at")
+        .withColumn("week", week_of("changed_at"))
     )
     ledger = catalog.stored("streams/edit_sessions/ledger", "week").create(events.schema)
 

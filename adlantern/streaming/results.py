@@ -42,13 +42,14 @@ def stream_campaign_state(
         "is_limited_by_budget",
         "fetched_at",
     )
+    accounts, rates = catalog.export("ad_accounts"), catalog.rates
     state = catalog.stored("streams/campaign_state/result").create(arrivals.schema)
 
     def latest(rows: DataFrame) -> DataFrame:
         return first_per_group(rows, ["campaign_id"], [F.desc("date"), F.desc("fetched_at")])
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        updates = convert_currency(latest(batch), catalog.export("ad_accounts"), catalog.rates, ["budget_usd"])
+        updates = convert_currency(latest(batch), accounts, rates, ["budget_usd"])
         state.replace(latest(state.read().unionByName(updates)))
 
     drain(arrivals, apply_batch, f"{catalog.out_dir}/streams/campaign_state/progress")

@@ -35,7 +35,8 @@ def stream_video_count_updates(
     ratios.create("video_id string, fetched_at timestamp_ntz, aspect_ratio double")
 
     def count(some_slots: DataFrame) -> DataFrame:
-        return videos.video_orientation_counts(videos.attach_aspect_ratios(some_slots, ratios.read()), CAMPAIGN)
+        rated = videos.attach_aspect_ratios(some_slots, ratios.read())
+        return videos.video_orientation_counts(rated, CAMPAIGN)
 
     counts = catalog.stored("streams/video_counts/result")
     counts.replace(count(slots))
