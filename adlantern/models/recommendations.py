@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adlantern.operators.joins import lookup, with_group_totals
 from adlantern.operators.ranking import running_totals, top_per_group
+from adlantern.session import shuffle_partitions
 
 # How many of an account's other interests, on each side, make up an interest's context.
 CONTEXT = 8
@@ -58,7 +59,9 @@ def recommend_interests(known: DataFrame, size: int = 10) -> DataFrame:
     Scores add up the affinities from the account's own interests. An account with n of them also
     considers the `size` + n most popular, so it always gets as many as there are to give.
     """
-    related = lookup(known, interest_affinities(known), "criterion_id", "inner").selectExpr(
+    # The join multiplies these few rows, so they are spread over all tasks beforehand.
+    spread = known.repartition(shuffle_partitions(known.sparkSession), "account_id")
+    related = lookup(spread, interest_affinities(known), "criterion_id", "inner").selectExpr(
         "account_id", "neighbour AS criterion_id", "affinity AS score"
     )
     reach = known.groupBy("criterion_id").agg(F.count("*").alias("accounts"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from adlantern.functions import sum_micros, usd
 from adlantern.operators.accounts import attach_rates
 from adlantern.operators.campaigns import is_budget_limited
-from adlantern.session import side_by_side
 from adlantern.sources.scratch import materialize
 
 FEATURES = ("log_cost", "log_conversions", "log_campaigns", "limited_share")
@@ -32,20 +31,13 @@ def account_features(settings: DataFrame, customers: DataFrame, rates: DataFrame
     )
 
 
-def account_segments(features: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
-    """Add a `segment` from k-means on the standardised `FEATURES`.
-
-    k-means can settle in a poor optimum, so it runs from several starts and the tightest wins.
-    """
+def account_segments(features: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+    """Add a `segment` from k-means on the `FEATURES`, each scaled to variance 1."""
     features = materialize(features)
     accounts, spreads = features.agg(F.count("*"), F.array(*map(F.stddev_pop, FEATURES))).first()
     if not accounts:
         return features.withColumn("segment", F.lit(0))
     scaled = (F.col(name) / (spread if spread > 1e-12 else 1) for name, spread in zip(FEATURES, spreads))
     points = features.withColumn("features", array_to_vector(F.array(*scaled)))
-
-    def fit_from(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-
-    fits = side_by_side(features.sparkSession, fit_from, range(starts))
-    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
+    clustering = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+    return clustering.fit(points).transform(points).drop("features")

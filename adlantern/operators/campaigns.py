@@ -82,11 +82,15 @@ def daily_change_counts(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*CAMPAIGN, F.to_date("date").alias("date")).agg(F.count("*").alias("edits"))
 
 
+def lookalike_rows(audiences: DataFrame, criteria: DataFrame) -> DataFrame:
+    """The rows whose audience is an enabled lookalike in any ad group."""
+    return lookup(audiences, criteria.select("criterion_id").distinct(), "criterion_id", "left_semi")
+
+
 def lookalike_campaigns(audiences: DataFrame, criteria: DataFrame) -> DataFrame:
     """The campaigns that served a lookalike audience, with the number of different ones."""
-    served = audiences.select("campaign_id", "criterion_id").distinct()
-    lookalikes = lookup(served, criteria.select("criterion_id").distinct(), "criterion_id", "left_semi")
-    return lookalikes.groupBy("campaign_id").agg(F.count("*").alias("lookalike_count"))
+    served = lookalike_rows(audiences.select("campaign_id", "criterion_id").distinct(), criteria)
+    return served.groupBy("campaign_id").agg(F.count("*").alias("lookalike_count"))
 
 
 def attach_campaign_attributes(

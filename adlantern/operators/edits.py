@@ -123,7 +123,7 @@ def heavy_editors(events: DataFrame, share: float = 0.005) -> DataFrame:
     """
     editors = materialize(events.groupBy(*EDITOR).agg(F.count("*").alias("edits")))
     all_edits = editors.agg(F.sum("edits")).scalar()
-    return editors.withColumn("total_edits", all_edits).where(F.col("edits") >= share * F.col("total_edits"))
+    return editors.withColumn("total_edits", all_edits).where(F.col("edits") / F.col("total_edits") >= share)
 
 
 def edit_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:

@@ -18,9 +18,9 @@ from adlantern.operators.audits import (
     MAX_BID_CHANGE,
 )
 from adlantern.operators.ranking import running_totals
+from adlantern.operators.service_calls import CALLS_PER_SECOND, call_per_row
 from adlantern.sources.csv_files import csv_line
 from adlantern.sources.scratch import materialize
-from adlantern.sources.services import CALLS_PER_SECOND, call_per_row
 from adlantern.sources.tables import StoredTable
 
 # An insight is filed under the report that it speaks about.

@@ -57,12 +57,10 @@ def running_totals(
     `group` is empty, spans many tasks. Each range is summed alone, and a window over one subtotal
     per range supplies its offset. Amounts must not be null; groups may be.
     """
-    ranges = materialize(
-        rows.repartitionByRange(*group, *order).withColumn(
-            "stretch", F.struct(F.spark_partition_id().alias("range"), *group)
-        )
-    )
-    whole_group = Window.partitionBy(*(f"stretch.{column}" for column in group))
+    # As a struct, the key matches null groups too. The constant stands in for an empty `group`.
+    stretch = F.struct(F.struct(F.lit(0), *group).alias("group"), F.spark_partition_id().alias("range"))
+    ranges = materialize(rows.repartitionByRange(*group, *order).withColumn("stretch", stretch))
+    whole_group = Window.partitionBy("stretch.group")
     earlier_ranges = whole_group.orderBy("stretch.range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranges.groupBy("stretch")

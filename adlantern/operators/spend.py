@@ -5,22 +5,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlantern.functions import (
-    array_median,
-    day_span,
-    month_of,
-    sum_micros,
-    total,
-    total_units,
-    units,
-    usd,
-)
+from adlantern.functions import array_median, day_span, month_of, sum_micros, total, total_units, units, usd
 from adlantern.operators.accounts import attach_rates
 from adlantern.operators.campaigns import CAMPAIGN, resolve_bid_targets
 from adlantern.operators.joins import lookup, with_group_totals
@@ -134,19 +126,21 @@ def target_attainment(settings: DataFrame) -> DataFrame:
             total("conversions_value").alias("value"),
         )
     )
-    is_cost_target = F.col("target_kind") == "tcpa"
-    actual = F.when(is_cost_target, F.try_divide("cost", "conversions")).otherwise(
-        F.try_divide("value", "cost")
-    )
-    achieved, wanted = F.round(actual, 6), F.round("target", 6)
-    on_target = F.when(is_cost_target, achieved <= wanted).otherwise(achieved >= wanted)
-    kept = [*CAMPAIGN, "cost", "conversions", "value"]
-    return (
-        campaigns.unpivot(kept, ["tcpa", "troas"], "target_kind", "target")
-        .where(F.col("target") > 0)
-        .withColumns({"actual": actual, "on_target": on_target})
-        .select(*CAMPAIGN, "target_kind", "target", "cost", "actual", "on_target")
+
+    def verdict(kind: str, actual: Column, meets: Callable[[Column, Column], Column]) -> Column:
+        return F.struct(
+            F.lit(kind).alias("target_kind"),
+            F.col(kind).alias("target"),
+            "cost",
+            actual.alias("actual"),
+            meets(F.round(actual, 6), F.round(kind, 6)).alias("on_target"),
+        )
+
+    verdicts = F.array(
+        verdict("tcpa", F.try_divide("cost", "conversions"), operator.le),
+        verdict("troas", F.try_divide("value", "cost"), operator.ge),
     )
+    return campaigns.select(*CAMPAIGN, F.inline(verdicts)).where(F.col("target") > 0)
 
 
 def spend_anomalies(

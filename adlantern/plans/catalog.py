@@ -185,6 +185,15 @@ class Catalog:
     def exchange_rates(self) -> DataFrame:
         return parse_exchange_rates(self.export("rate_responses"))
 
+    @cached_property
+    def lookalike_metrics(self) -> DataFrame:
+        # The criterion is part of a row's key. So unless the whole extract is at hand anyway,
+        # other audiences can be dropped before the shuffle that picks the current rows.
+        if "audience_metrics" in vars(self):
+            return self.audience_metrics
+        rows = campaigns.lookalike_rows(self.export("audience_days"), self.criteria)
+        return extracts.extract_audience_metrics(rows, self.accounts, self.period)
+
     @cached_property
     def video_shapes(self) -> DataFrame:
         return videos.newest_video_shapes(parse_video_metadata(self.export("video_responses")))
@@ -200,7 +209,7 @@ class Catalog:
         return campaigns.campaign_data(
             self.settings,
             self.ads,
-            self.audience_metrics,
+            self.lookalike_metrics,
             self.criteria,
             self.changes,
             self.links,
@@ -249,7 +258,7 @@ class Catalog:
 
     @cached_property
     def lookalike_campaigns(self) -> DataFrame:
-        return campaigns.lookalike_campaigns(self.audience_metrics, self.criteria)
+        return campaigns.lookalike_campaigns(self.lookalike_metrics, self.criteria)
 
     @cached_property
     def budget_checks(self) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlantern.operators import digests, insights
 from adlantern.operators.insights import BUDGET_SOURCE, CREATIVE_SOURCE
+from adlantern.operators.service_calls import CALLS_PER_SECOND
 from adlantern.period import DEFAULT_PERIOD, Period
 from adlantern.plans.catalog import Catalog
 from adlantern.sources.csv_files import export_digest_csv, read_digest_csv
-from adlantern.sources.services import CALLS_PER_SECOND
 
 # About what a language model reads in one request.
 ROWS_PER_MODEL_REQUEST = 10_000

@@ -63,7 +63,8 @@ def backfill_campaign_data(
 ) -> DataFrame:
     """Rebuild the bid and budget report over a longer period, and sum it up by account and month.
 
-    The report is swapped in one step, so a backfill that stops leaves the earlier one in place.
+    `period` gives the start and end dates, and refuses a start after the end. The report is
+    swapped in one step, so a backfill that stops leaves the earlier one in place.
     """
     report = campaign_data(spark, exports_dir, out_dir, period)
     return report.groupBy("account_id", month_of("date").alias("month")).agg(

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from adlantern.operators import videos
 from adlantern.operators.enrichment import enrich_videos, relabel_video_assets
 from adlantern.operators.extracts import video_assets
+from adlantern.operators.service_calls import CALLS_PER_SECOND, lookup_distinct_keys
 from adlantern.period import DEFAULT_PERIOD, Period
 from adlantern.plans.catalog import Catalog
 from adlantern.session import side_by_side
 from adlantern.sources.responses import parse_video_metadata
 from adlantern.sources.scratch import materialize
-from adlantern.sources.services import CALLS_PER_SECOND, lookup_distinct_keys
 
 PATCHED_REPORTS = ("campaigns_assets_count", "assets_performance")
 

@@ -1,4 +1,4 @@
-"""Reading the exports, as tables or as streams.
+"""Reading the exports.
 
 An export is a file or a folder of files called `<name>.parquet`, `<name>.orc` or `<name>.json`,
 or a stored table called `<name>`, such as the JSON loader leaves behind.
@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from adlantern.sources.files import Folder
@@ -20,7 +19,7 @@ FORMATS = ("parquet", "orc", "json")
 STORED_TABLE = "stored table"
 
 # A broken JSON line must not turn into a row of nulls. `json_lines` loads untrusted deliveries.
-_READ_OPTIONS = {"mode": "FAILFAST"}
+READ_OPTIONS = {"mode": "FAILFAST"}
 
 
 class IncompleteExportError(ValueError):
@@ -46,27 +45,7 @@ def read_table(
     if file_format == STORED_TABLE:
         return StoredTable(spark, f"{exports_dir}/{name}").read().select(*_declared(name).names)
     path = f"{exports_dir}/{name}.{file_format}"
-    return spark.read.load(path, file_format, EXPORTS[name].schema, **_READ_OPTIONS)
-
-
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes files as they arrive, oldest first, and never skips a late one."""
-    # By default Spark ignores a file that is a week older than the newest that it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def stream_table(
-    spark: SparkSession, exports_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """An export as a stream of its files."""
-    file_format = export_format(spark, exports_dir, name)
-    if file_format == STORED_TABLE:
-        raise ValueError(f"{name} is a stored table; only delivered files can be streamed")
-    # A stream accepts a single file only through a pattern, which the braces make of the name.
-    path = f"{exports_dir}/{{{name}}}.{file_format}"
-    reader = file_stream(spark, files_per_batch)
-    return reader.load(path, file_format, EXPORTS[name].schema, **_READ_OPTIONS)
+    return spark.read.load(path, file_format, EXPORTS[name].schema, **READ_OPTIONS)
 
 
 def require_columns(spark: SparkSession, exports_dir: str, name: str) -> None:

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from adlantern.functions import parse_complete_json
 from adlantern.session import side_by_side
-from adlantern.sources.exports import file_stream
 from adlantern.sources.schemas import EXPORTS
 from adlantern.sources.scratch import materialize
+from adlantern.sources.streams import drain, file_stream
 from adlantern.sources.tables import StoredTable
-from adlantern.streaming.batches import drain
 
 
 class Load(NamedTuple):

@@ -56,11 +56,17 @@ class StoredTable:
         if partitions is not None:
             wanted = set(map(str, partitions))
             folders = [folder for folder in folders if _partition(folder) in wanted]
-        reader = self.spark.read.schema(version["schema"])
-        if folders:
-            reader = reader.option("basePath", self._data.path)
-        rows = reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
-        return rows.selectExpr(*(f"`{column}`" for column in version["columns"]))
+        columns = version["columns"]
+        if not folders:
+            return self.spark.sql("SELECT 1 LIMIT 0").selectExpr(
+                *(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items())
+            )
+        return (
+            self.spark.read.schema(", ".join(f"`{name}` {data_type}" for name, data_type in columns.items()))
+            .option("basePath", self._data.path)
+            .parquet(*(f"{self._data.path}/{folder}" for folder in folders))
+            .selectExpr(*(f"`{name}`" for name in columns))
+        )
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Replace the whole table."""
@@ -91,8 +97,7 @@ class StoredTable:
     def _commit(self, previous: dict, folders: list[str], schema: StructType, notes: dict) -> None:
         version = {
             "number": previous["number"] + 1,
-            "columns": schema.names,
-            "schema": schema.toNullable().toDDL(),
+            "columns": {field.name: field.dataType.simpleString() for field in schema},
             "folders": folders,
             "notes": notes,
         }

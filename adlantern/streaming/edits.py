@@ -15,8 +15,8 @@ from adlantern.operators.joins import lookup
 from adlantern.operators.versions import upsert
 from adlantern.plans.catalog import Catalog
 from adlantern.session import side_by_side
-from adlantern.sources.exports import stream_table
-from adlantern.streaming.batches import drain, maintain_weekly
+from adlantern.sources.streams import drain, stream_table
+from adlantern.streaming.weekly import maintain_weekly
 
 WEEK = timedelta(weeks=1)
 OUTCOME_DAYS = 3

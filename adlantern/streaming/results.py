@@ -12,9 +12,9 @@ from adlantern.operators.extracts import flatten_campaign_days
 from adlantern.operators.ranking import first_per_group
 from adlantern.operators.versions import distinct_dates
 from adlantern.plans.catalog import Catalog
-from adlantern.sources.exports import stream_table
 from adlantern.sources.schemas import EXPORTS
-from adlantern.streaming.batches import drain, maintain_weekly
+from adlantern.sources.streams import drain, stream_table
+from adlantern.streaming.weekly import maintain_weekly
 
 AUDIENCE_METRICS = ("impressions", "clicks", "cost", "conversions", "vt_conversions")
 # The ads service may spend up to this many times a daily budget; more is an incident.

@@ -10,10 +10,9 @@ from adlantern.operators.joins import lookup
 from adlantern.operators.versions import current_rows
 from adlantern.period import DEFAULT_PERIOD, Period
 from adlantern.plans.catalog import Catalog
-from adlantern.sources.exports import stream_table
 from adlantern.sources.responses import parse_video_metadata
 from adlantern.sources.scratch import materialize
-from adlantern.streaming.batches import drain
+from adlantern.sources.streams import drain, stream_table
 
 
 def stream_video_count_updates(

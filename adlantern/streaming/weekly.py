@@ -1,4 +1,4 @@
-"""Running a stream batch by batch against stored tables."""
+"""A summary that follows a stream, worked out again for each week that a batch touches."""
 
 from __future__ import annotations
 
@@ -7,23 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from adlantern.operators.versions import upsert
+from adlantern.sources.streams import drain
 from adlantern.sources.tables import StoredTable
 
 
-def drain(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], progress_dir: str) -> None:
-    """Apply all batches that are waiting, then stop. `progress_dir` remembers how far it came."""
-    query = (
-        stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", progress_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 def maintain_weekly(
     stream: DataFrame, key: Sequence[str], summarise: Callable[[DataFrame], DataFrame], folder: str
 ) -> DataFrame:

@@ -64,7 +64,8 @@ def morning_after(when: date, days: int = 1) -> datetime:
 def daily_row(**fields) -> dict:
     """A row of live campaign 10 in account 1, for any of the daily exports."""
     when = fields.get("date", DAY)
-    return {"account_id": 1, "campaign_id": 10, "date": when, "fetched_at": morning_after(when)} | LIVE | fields
+    usual = {"account_id": 1, "campaign_id": 10, "date": when, "fetched_at": morning_after(when)}
+    return usual | LIVE | fields
 
 
 def ad_row(aga_id: int, **fields) -> dict:

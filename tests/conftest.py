@@ -47,11 +47,6 @@ def messy_dir(spark, tmp_path_factory):
     return write_exports(tmp_path_factory.mktemp("messy"), **messy_tables())
 
 
-@pytest.fixture(scope="session")
-def empty_dir(spark, tmp_path_factory):
-    return write_exports(tmp_path_factory.mktemp("empty"))
-
-
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -93,7 +93,9 @@ def _accounts(draw):
 
 def _targets(draw):
     returns = {name: draw.choice([None, 0.0, -1.0, 1.7, 2.0, 2.5]) for name in ("mcv_troas", "troas")}
-    costs = {name: draw.choice([None, 0, 100 * MILLION, 115 * MILLION, MILLION]) for name in ("mc_tcpa", "tcpa")}
+    costs = {
+        name: draw.choice([None, 0, 100 * MILLION, 115 * MILLION, MILLION]) for name in ("mc_tcpa", "tcpa")
+    }
     return draw.maybe(returns | costs, 0.3)
 
 
@@ -102,7 +104,9 @@ def _campaign_days(draw):
         settings = None
         for when in draw.dates():
             if not settings or draw.random() < 0.06:
-                feed = {"disable_product_feed": draw.mostly(False, True, chance=0.4), "merchant_id": draw.maybe(7)}
+                feed = {
+                    "disable_product_feed": draw.mostly(False, True, chance=0.4), "merchant_id": draw.maybe(7)
+                }
                 settings = {
                     "account_name": draw.choice(NAMES),
                     "campaign_name": draw.choice(NAMES),
@@ -140,7 +144,9 @@ def _ads(draw):
         multi = {f"{shape}_images": draw.entries("asset", asset) for shape in shapes}
         video = {name: draw.entries("asset", asset) for name in ("videos", "logo_images")}
         multi |= {name: draw.entries("text", text) for name in ("descriptions", "headlines")}
-        video |= {name: draw.entries("text", text) for name in ("long_headlines", "descriptions", "headlines")}
+        video |= {
+            name: draw.entries("text", text) for name in ("long_headlines", "descriptions", "headlines")
+        }
         controls = {
             "channel_config": draw.mostly("OTHER", "SELECTED_CHANNELS", chance=0.3),
             "channel_strategy": draw.mostly("OTHER", "ALL_OWNED_AND_OPERATED_CHANNELS", chance=0.4),
@@ -191,8 +197,8 @@ def _daily(draw, campaign_id, fields, chance):
 
 def _asset_days(draw):
     for aga_id in range(50):
-        asset_id, field_type, most_clicks = draw.choice(ASSETS[:20]), draw.choice(FIELD_TYPES), draw.choice([2, 30])
-        separator = draw.stray("~", ["%7E"])
+        asset_id, field_type = draw.choice(ASSETS[:20]), draw.choice(FIELD_TYPES)
+        most_clicks, separator = draw.choice([2, 30]), draw.stray("~", ["%7E"])
 
         def fields(aga_id=aga_id, asset_id=asset_id, kind=field_type, most=most_clicks, separator=separator):
             return {
@@ -248,7 +254,9 @@ def _conversion_actions(draw):
 
 def _conversion_days(draw):
     categories = ["PURCHASE", "SIGNUP", "SUBMIT_LEAD_FORM", "ADD_TO_CART", "PAGE_VIEW", "CONTACT", "DEFAULT"]
-    paths = [f"customers/1/conversionActions/{action}{end}" for action in range(1, 25) for end in ("", "/", "//")]
+    paths = [
+        f"customers/1/conversionActions/{action}{end}" for action in range(1, 25) for end in ("", "/", "//")
+    ]
     for campaign_id in range(1, 21):
         for path in draw.sample(paths, 3):
 
@@ -265,10 +273,15 @@ def _conversion_days(draw):
 
 def _change_events(draw):
     # Bursts start at the edges of the change window, of a week, and of daylight saving time.
-    starts = [datetime(2024, 6, 3), datetime(2024, 7, 1), datetime(2024, 6, 16, 23), datetime(2024, 3, 10, 1, 45)]
+    starts = [
+        datetime(2024, 6, 3), datetime(2024, 7, 1), datetime(2024, 6, 16, 23), datetime(2024, 3, 10, 1, 45)
+    ]
     for change_id in range(700):
-        start = draw.mostly(draw.choice(starts), chance=0.3) or datetime(2024, 4, 1) + timedelta(draw.randint(0, 92))
-        changed_at = start + timedelta(minutes=15 * draw.randint(-6, 12), microseconds=draw.choice([0, 0, 1, -1]))
+        start = draw.mostly(draw.choice(starts), chance=0.3)
+        start = start or datetime(2024, 4, 1) + timedelta(draw.randint(0, 92))
+        changed_at = start + timedelta(
+            minutes=15 * draw.randint(-6, 12), microseconds=draw.choice([0, 0, 1, -1])
+        )
         owner = draw.owner(draw.randint(1, 22))
         yield owner | {
             "change_id": change_id,
@@ -282,7 +295,11 @@ def _change_events(draw):
 
 
 def _video_responses(draw):
-    sizes = [(500, 281), ("500", "500"), (201, 200), (199, 200), (5, 8), (9, 0), (0, 0), (0, 9), (5.0, 5), ("-5", 5)]
+    sizes = [
+        (500, 281), (
+            "500", "500"
+        ), (201, 200), (199, 200), (5, 8), (9, 0), (0, 0), (0, 9), (5.0, 5), ("-5", 5)
+    ]
     bodies = [video_body(*size) for size in sizes + sizes[:5]] + ['{"items": []}', '{"items": [null]}']
     # Deliberately damaged bodies.
     broken = [video_body(1, 1)[:-1], video_body(1, 1) + "x", '{"items": {}}', "[]", "<html></html>"]
@@ -305,7 +322,11 @@ def _rate_responses():
         (datetime(2024, 5, 1, 1), 200, body("2024-05-01", eur=0.3, gbp=0, jpy=-1)),
         (datetime(2024, 5, 1, 2), 200, body("2024-05-01", eur=0.4)),
         (datetime(2024, 6, 1), 503, body("2024-06-01", eur=9)),
-        (datetime(2024, 7, 1, 1), 200, body("2024-06-31", eur=0.5, usdt=1.25, xxx=0, qab="2", jpy=1e2, z=None)),
+        (
+            datetime(2024, 7, 1, 1), 200, body(
+                "2024-06-31", eur=0.5, usdt=1.25, xxx=0, qab="2", jpy=1e2, z=None
+            )
+        ),
         (datetime(2024, 7, 1, 2), 200, body("2024-07-01", eur=9)[:-1]),
         (datetime(2024, 7, 1, 3), 200, '{"usd": [1]}'),
         (datetime(2024, 7, 1, 4), None, None),

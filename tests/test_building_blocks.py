@@ -21,7 +21,9 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 def amounts():
     """Rows in which one team holds most, and one has no name."""
     draw = Random(3)
-    return [(draw.choice(["hot"] * 6 + ["a", "b", None]), number, draw.randint(-5, 9)) for number in range(4000)]
+    return [
+        (draw.choice(["hot"] * 6 + ["a", "b", None]), number, draw.randint(-5, 9)) for number in range(4000)
+    ]
 
 
 def by_team(rows):
@@ -45,7 +47,9 @@ def test_running_totals_number_a_whole_table(spark):
 
 @pytest.mark.parametrize("size", [3, 1500])
 def test_top_rows_per_group(amounts, size):
-    best = top_per_group(frame("team string, id int, amount int", amounts), ["team"], [F.desc("amount"), "id"], size)
+    best = top_per_group(
+        frame("team string, id int, amount int", amounts), ["team"], [F.desc("amount"), "id"], size
+    )
     expected = [
         (*row, place)
         for members in by_team(amounts)
@@ -71,7 +75,9 @@ def test_components_of_a_long_chain_a_large_star_and_loners():
     star = [(1000, leaf) for leaf in range(1001, 1400)] + [(leaf, 1000) for leaf in range(1400, 1800)]
     others = [(-1, -1), (5000, 5001), (5001, 5000), (5000, 5001)]
     members = defaultdict(list)
-    for node, component in rows_of(connected_components(frame("source bigint, target bigint", chain + star + others))):
+    for node, component in rows_of(
+        connected_components(frame("source bigint, target bigint", chain + star + others))
+    ):
         members[component].append(node)
     assert sorted(members.values()) == [[-1], list(range(151)), list(range(1000, 1800)), [5000, 5001]]
 
@@ -105,18 +111,24 @@ def test_no_cloned_pair_is_missed(item_sets, similarity):
 
 def test_tiles_give_each_pair_of_a_common_list_exactly_once(item_sets):
     criteria = [
-        (item, campaign, campaign, 1, "USER_LIST", "ENABLED") for campaign, items in item_sets.items() for item in items
+        (
+            item, campaign, campaign, 1, "USER_LIST", "ENABLED"
+        ) for campaign, items in item_sets.items() for item in items
     ]
     expected = [
         (1, first, second, len(a), len(b), len(a & b), len(a & b) / len(a | b))
         for (first, a), (second, b) in combinations(item_sets.items(), 2)
     ]
-    assert_same_rows(rows_of(audience_overlap(export_frame("ad_group_criteria", criteria), tile_size=7)), expected)
+    assert_same_rows(
+        rows_of(audience_overlap(export_frame("ad_group_criteria", criteria), tile_size=7)), expected
+    )
 
 
 def test_proposed_budgets_match_a_search_for_the_price():
     draw = Random(7)
-    large = [(1, number, draw.uniform(20, 400), float(draw.choice([0, 1, 5, 5, 40]))) for number in range(300)]
+    large = [
+        (1, number, draw.uniform(20, 400), float(draw.choice([0, 1, 5, 5, 40]))) for number in range(300)
+    ]
     poor, idle = [(2, 1, 30.0, 9.0), (2, 2, 150.0, 0.0)], [(3, 1, 100.0, 0.0), (3, 2, 500.0, 0.0)]
     budget, low, high = sum(row[2] for row in large), 0.0, 1e6
     for _ in range(100):

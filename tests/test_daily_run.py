@@ -20,7 +20,9 @@ from tests.compare import assert_matches_sql, rows_of
 PATCHED = {"campaigns_assets_count": "enrich_video_counts", "assets_performance": "enrich_asset_labels"}
 
 
-def test_a_run_that_stops_twice_publishes_every_table_exactly_once(spark, messy_dir, tmp_path, stop_after_writes):
+def test_a_run_that_stops_twice_publishes_every_table_exactly_once(
+    spark, messy_dir, tmp_path, stop_after_writes
+):
     # The first stop falls among the extracts, and the second between the two video patches.
     for writes in (5, len(LOCATIONS) - 5 + 1):
         with stop_after_writes(writes):
@@ -52,7 +54,9 @@ def test_nothing_is_written_if_an_export_lacks_a_column(spark, tmp_path):
 
 
 def test_the_command_line_passes_dates_and_stores_analyses(spark, tmp_path, capsys):
-    exports = write_exports(tmp_path, campaign_days=[daily_row(date=date(2023, 1, number)) for number in (1, 2, 4)])
+    exports = write_exports(
+        tmp_path, campaign_days=[daily_row(date=date(2023, 1, number)) for number in (1, 2, 4)]
+    )
     flags = ["--exports", exports, "--out", f"{tmp_path}/out", "--run-date", "2023-01-05"]
     main(["extract_campaign_settings", *flags, "--start", "2023-01-02"])
     main(["missing_export_days", *flags])

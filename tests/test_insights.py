@@ -16,7 +16,9 @@ from adlantern.sources.tables import StoredTable
 from tests.builders import DAY, day, frame
 from tests.compare import assert_same_rows, rows_of, run_sql
 
-RANKING = "standing string, place int, account_id bigint, account_name string, score double, passes_all boolean"
+RANKING = (
+    "standing string, place int, account_id bigint, account_name string, score double, passes_all boolean"
+)
 BATCH = "source_table string, insights string, headline string"
 DIGESTS = {BUDGET_SOURCE: "budget_digest", CREATIVE_SOURCE: "creative_digest"}
 
@@ -44,7 +46,11 @@ def test_a_summary_names_every_ranked_account_and_fits_the_dashboard():
 def test_an_account_without_a_name_is_given_by_its_id():
     ranked = frame(
         RANKING,
-        [("worst", 2, 8, "", 0.5, False), ("worst", 1, 7, None, 0.25, False), ("best", 1, 9, "Acme", 1.0, True)],
+        [
+            ("worst", 2, 8, "", 0.5, False), (
+                "worst", 1, 7, None, 0.25, False
+            ), ("best", 1, 9, "Acme", 1.0, True)
+        ],
     )
     assert rows_of(insights.summarize_audits(ranked, CREATIVE_SOURCE), "insights", "headline") == [
         (
@@ -56,13 +62,16 @@ def test_an_account_without_a_name_is_given_by_its_id():
 
 
 def test_an_empty_ranking_says_so():
-    [(summary, headline)] = rows_of(insights.insights({BUDGET_SOURCE: frame(RANKING, [])}), "insights", "headline")
+    [(summary, headline)] = rows_of(
+        insights.insights({BUDGET_SOURCE: frame(RANKING, [])}), "insights", "headline"
+    )
     assert "ranking is empty" in summary
     assert headline
 
 
 def test_the_log_only_grows(spark, tmp_path):
-    log, batch = StoredTable(spark, str(tmp_path)), frame(BATCH, [("a", "text", "head"), ("b", "text", "head")])
+    log = StoredTable(spark, str(tmp_path))
+    batch = frame(BATCH, [("a", "text", "head"), ("b", "text", "head")])
     for run_date in (DAY, DAY, day(1)):
         insights.append_insights(batch, log, run_date)
     assert Counter(rows_of(log.read(), "date")) == {(DAY,): 4, (day(1),): 2}
@@ -97,7 +106,11 @@ def test_payloads_read_back_as_exactly_the_digest_rows(spark, messy_dir):
         for name, row_count, campaign_names, prompt, payload in own:
             expected = [row for row in rows if row[1] == name]
             header, *lines = records(payload)
-            read = [[float(text) if text and at in doubles else text for at, text in enumerate(line)] for line in lines]
+            read = [
+                [
+                    float(text) if text and at in doubles else text for at, text in enumerate(line)
+                ] for line in lines
+            ]
             assert (header, prompt) == (columns, insights.PROMPTS[source])
             assert (row_count, campaign_names) == (len(expected), len({row[0] for row in expected} - {None}))
             assert_same_rows(read, list(map(as_written, expected)))
@@ -106,8 +119,12 @@ def test_payloads_read_back_as_exactly_the_digest_rows(spark, messy_dir):
 
 
 def test_a_large_account_is_split_into_parts_without_losing_rows(like_a_cluster):
-    digest = frame("campaign_name string, account_name string, date date", [("c", None, day(n)) for n in range(25)])
-    requests = rows_of(insights.build_insight_requests({BUDGET_SOURCE: digest}, max_rows=10), "part", "payload")
+    digest = frame(
+        "campaign_name string, account_name string, date date", [("c", None, day(n)) for n in range(25)]
+    )
+    requests = rows_of(
+        insights.build_insight_requests({BUDGET_SOURCE: digest}, max_rows=10), "part", "payload"
+    )
     parts = [[line[2] for line in records(payload)[1:]] for _, payload in requests]
     assert list(map(len, parts)) == [10, 10, 5]
     assert sum(parts, []) == [str(day(n)) for n in reversed(range(25))]
@@ -141,7 +158,9 @@ def test_one_model_error_appends_nothing_and_asks_for_no_headline(spark, tmp_pat
 
 def test_the_budget_digest_files_run_from_newest_to_oldest(spark, messy_dir, tmp_path, like_a_cluster):
     digest = jobs.budget_digest(spark, messy_dir, str(tmp_path))
-    files = [records(path.read_bytes().decode()) for path in sorted(Path(tmp_path).glob("digests/budget/*/*.csv"))]
+    files = [
+        records(path.read_bytes().decode()) for path in sorted(Path(tmp_path).glob("digests/budget/*/*.csv"))
+    ]
     dates = [line[2] for _, *lines in files for line in lines]
     assert len(files) > 1
     assert all(header == digest.columns for header, *_ in files)

@@ -58,7 +58,9 @@ def test_click_rates_beat_one_constant_rate(spark, sample_dir):
         " WHERE date <= '2024-06-16' AND impressions > 0 AND clicks BETWEEN 0 AND impressions",
     )[1]
     assets = models.asset_ctr_model(spark, sample_dir).toPandas()
-    model, baseline = ((assets.clicks - assets.impressions * rate).abs().sum() for rate in (assets.predicted_ctr, constant))
+    model, baseline = (
+        (assets.clicks - assets.impressions * rate).abs().sum() for rate in (assets.predicted_ctr, constant)
+    )
     assert not assets.seen_before.all()
     assert model <= 0.7 * baseline
 
@@ -74,19 +76,26 @@ def test_budget_risk_ranks_limited_campaigns_first(spark, sample_dir):
 def with_other_future(rows, known_through, **values):
     """The rows with other values on all days after a date."""
     later = F.col("date") > known_through
-    return rows.withColumns({name: F.when(later, value).otherwise(F.col(name)) for name, value in values.items()})
+    return rows.withColumns(
+        {name: F.when(later, value).otherwise(F.col(name)) for name, value in values.items()}
+    )
 
 
 def test_later_costs_dont_affect_the_forecast(spark, messy_dir):
     days, cutoff = Catalog(spark, messy_dir).campaign_days, date(2024, 6, 23)
     changed = with_other_future(days, cutoff, cost=1, budget_amount=1)
-    assert_same_rows(*(rows_of(forecast.spend_forecast(rows, cutoff).drop("actual_cost")) for rows in (days, changed)))
+    assert_same_rows(
+        *(rows_of(forecast.spend_forecast(rows, cutoff).drop("actual_cost")) for rows in (days, changed))
+    )
 
 
 def test_later_clicks_dont_affect_predicted_rates(spark, messy_dir):
-    days, cutoff = Catalog(spark, messy_dir).current("asset_days").where("clicks <= impressions"), date(2024, 6, 16)
+    days = Catalog(spark, messy_dir).current("asset_days").where("clicks <= impressions")
+    cutoff = date(2024, 6, 16)
     changed = with_other_future(days, cutoff, clicks=0, impressions=F.col("impressions") * 9)
-    predictions = (click_rate.asset_ctr_model(rows, cutoff).drop("impressions", "clicks") for rows in (days, changed))
+    predictions = (
+        click_rate.asset_ctr_model(rows, cutoff).drop("impressions", "clicks") for rows in (days, changed)
+    )
     assert_same_rows(*map(rows_of, predictions))
 
 
@@ -160,5 +169,6 @@ def test_recommendations_find_more_hidden_interests_than_popularity(spark, sampl
         interest in [other for other in charts if other not in visible[account_id]][:10]
         for account_id, interest in hidden.items()
     )
+    by_model = models.audience_recommendations(spark, sample_dir).where("was_hidden").count()
     assert len(hidden) >= 300
-    assert models.audience_recommendations(spark, sample_dir).where("was_hidden").count() >= 1.5 * by_popularity
+    assert by_model >= 1.5 * by_popularity

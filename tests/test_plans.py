@@ -41,7 +41,9 @@ def test_a_hot_key_is_split_even_between_two_groupings(spark, configure, plan_of
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
         }
     )
-    facts = spark.range(200_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    facts = spark.range(200_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value"
+    )
     table = spark.range(2_000).groupBy((F.col("id") % 1000).alias("key")).count()
 
     def final_plan(joined):
@@ -56,7 +58,9 @@ def test_a_hot_key_is_split_even_between_two_groupings(spark, configure, plan_of
 def test_the_window_and_the_choice_of_fields_reach_the_scan(catalog, plan_of):
     plan = plan_of(catalog.settings.select("campaign_troas"), "formatted")
     assert "GreaterThanOrEqual(date,2024-04-02), LessThanOrEqual(date,2024-06-30)" in plan
-    assert "date:date,campaign_bid:struct<troas:double>,fetched_at" in plan.replace("channel_type:string,", "")
+    assert "date:date,campaign_bid:struct<troas:double>,fetched_at" in plan.replace(
+        "channel_type:string,", ""
+    )
 
 
 def test_the_video_job_reads_no_other_creative_list(catalog, plan_of):

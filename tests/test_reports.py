@@ -72,12 +72,16 @@ def catalog(spark, tmp_path_factory):
             daily_row(account_id=2, campaign_id=20, account_name="Bolt", cost=MILLION, budget_amount=MILLION),
             daily_row(account_id=3, campaign_id=30, account_name="Cask", cost=MILLION),
             daily_row(account_id=4, campaign_id=40),
-            daily_row(account_id=4, campaign_id=40, campaign_status="PAUSED", fetched_at=morning_after(DAY, 2)),
+            daily_row(
+                account_id=4, campaign_id=40, campaign_status="PAUSED", fetched_at=morning_after(DAY, 2)
+            ),
         ],
         ad_group_ads=[
             ad_row(1, video_ad={"videos": slots(1, 2), "logo_images": slots(8)}),
             ad_row(1, video_ad={"videos": slots(1, 2), "logo_images": slots(8)}),
-            ad_row(2, video_ad={"videos": slots(1, 2)}, channel_controls={"channel_config": "SELECTED_CHANNELS"}),
+            ad_row(
+                2, video_ad={"videos": slots(1, 2)}, channel_controls={"channel_config": "SELECTED_CHANNELS"}
+            ),
             ad_row(3, ag_id=101, video_ad={"videos": slots(2, 1)}),
             ad_row(4, multi_asset_ad={"landscape_images": slots(5, 5), "headlines": [None, {"text": "Hi"}]}),
             ad_row(5, ad_status="PAUSED", multi_asset_ad={"square_images": slots(6)}),
@@ -115,7 +119,9 @@ def catalog(spark, tmp_path_factory):
         ],
         conversion_actions=[(7, 2, "Sale", "ENABLED", "DATA_DRIVEN")],
         conversion_days=[
-            daily_row(conversion_action=path, conversion_action_name=name, conversion_action_category=kind, date=on)
+            daily_row(
+                conversion_action=path, conversion_action_name=name, conversion_action_category=kind, date=on
+            )
             for path, name, kind, on in [
                 ("actions/7/", "Sale", "SIGNUP", DAY),
                 ("actions/8", "sale", "PURCHASE", DAY),
@@ -157,7 +163,8 @@ def test_campaign_flags_and_edit_counts(catalog):
 
 
 def test_equal_video_lists_count_once_until_the_patch_counts_every_slot(catalog):
-    assert rows_of(catalog.video_aspect_ratio, "asset_id", "video_id") == [("1", "wide")] * 2 + [("2", None)] * 2
+    entries = rows_of(catalog.video_aspect_ratio, "asset_id", "video_id")
+    assert entries == [("1", "wide")] * 2 + [("2", None)] * 2
     counts = ("landscape_video_count", "portrait_video_count")
     assert rows_of(catalog.campaigns_assets_count, *counts) == [(0, 4)]
     assert rows_of(catalog.enriched_counts, *counts) == [(3, 0)]
@@ -206,7 +213,8 @@ def test_the_budget_digest_merges_campaigns_of_one_name(catalog):
 
 
 def test_the_budget_floor_is_judged_on_the_latest_day(catalog):
-    assert rows_of(audits.audit_budget_floor(catalog.campaign_data), "campaign_id", "passed", "days_below") == [
+    audited = audits.audit_budget_floor(catalog.campaign_data)
+    assert rows_of(audited, "campaign_id", "passed", "days_below") == [
         (10, True, 1),
         (11, None, 0),
         (20, None, 0),
@@ -223,7 +231,9 @@ def test_bid_moves_are_flagged_only_above_the_limit_and_while_learning():
         daily_row(campaign_id=11, date=day(3 * index), campaign_bid={"troas": target})
         for index, target in enumerate([None, 2.0, 1.7, 0.0])
     ]
-    flagged = audits.audit_bid_changes(extracts.flatten_campaign_days(export_frame("campaign_days", costs + returns)))
+    flagged = audits.audit_bid_changes(
+        extracts.flatten_campaign_days(export_frame("campaign_days", costs + returns))
+    )
     assert rows_of(flagged, "date", "target_kind", "previous_target", "new_target", "prior_conversions") == [
         (day(2), "tcpa", 115.0, 140.0, 40.0),
         (day(9), "troas", 1.7, 0.0, 0.0),

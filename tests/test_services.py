@@ -70,7 +70,9 @@ def test_the_video_job_asks_only_for_shown_videos_and_patches_both_reports(spark
     )
     counts = enrich_from_video_service(spark, exports, logging_service(tmp_path / "calls"), f"{tmp_path}/out")
     assert asked(tmp_path / "calls") == ["ab", "gone"]
-    assert rows_of(counts, "landscape_video_count", "square_video_count", "portrait_video_count") == [(2, 0, 1)]
+    assert rows_of(counts, "landscape_video_count", "square_video_count", "portrait_video_count") == [
+        (2, 0, 1)
+    ]
     labels = StoredTable(spark, f"{tmp_path}/out/reports/assets_performance").read()
     assert rows_of(labels, "asset_id", "asset_type_inferred") == [
         (1, "HORIZONTAL VIDEO"),

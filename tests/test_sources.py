@@ -95,7 +95,9 @@ def test_names_survive_csv(spark, tmp_path):
 def test_a_failed_write_leaves_the_published_table_as_it_was(spark, tmp_path):
     publish_report(spark.range(3), str(tmp_path))
     with pytest.raises(PySparkException, match="disk full"):
-        publish_report(spark.range(99).selectExpr("IF(id < 98, id, raise_error('disk full')) AS id"), str(tmp_path))
+        publish_report(
+            spark.range(99).selectExpr("IF(id < 98, id, raise_error('disk full')) AS id"), str(tmp_path)
+        )
     assert StoredTable(spark, str(tmp_path)).read().count() == 3
 
 
@@ -126,5 +128,7 @@ def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):
 
 
 def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark, tmp_path, configure):
-    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
+    configure(
+        {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}
+    )
     assert all(str(tmp_path) in path for path in materialize(spark.range(3)).inputFiles())

@@ -76,5 +76,9 @@ def test_a_restated_monday_replaces_the_outcome_of_a_sunday_edit(spark, tmp_path
 
 def test_an_alert_is_neither_changed_nor_withdrawn(spark, tmp_path):
     for lag, (cost, alerts) in enumerate([(20, []), (21, [(21,)]), (50, [(21,)]), (5, [(21,)])]):
-        deliver(tmp_path, "campaign_days", [daily_row(budget_amount=10, cost=cost, fetched_at=morning_after(DAY, lag))])
+        deliver(
+            tmp_path, "campaign_days", [
+                daily_row(budget_amount=10, cost=cost, fetched_at=morning_after(DAY, lag))
+            ]
+        )
         assert rows_of(stream_overspend_alerts(spark, str(tmp_path), f"{tmp_path}/out"), "cost") == alerts

@@ -21,7 +21,9 @@ def rate_answer(minute, quoted_on="2024-06-01", base="usd", **rates):
 
 
 def test_rates_keep_short_codes_and_only_real_numbers_and_dates():
-    answers = export_frame("rate_responses", [rate_answer(0, "2024-6-1", eur=0.5, op=0, usdt=1, gbp="2", z=True)])
+    answers = export_frame(
+        "rate_responses", [rate_answer(0, "2024-6-1", eur=0.5, op=0, usdt=1, gbp="2", z=True)]
+    )
     assert rows_of(parse_exchange_rates(answers)) == [
         ("USD", "EUR", 0.5, None),
         ("USD", "GBP", None, None),
@@ -37,7 +39,9 @@ def test_rates_can_have_another_base():
 
 def test_a_refresh_drops_vanished_codes_but_never_empties_the_table(spark, tmp_path):
     def refresh(*answers):
-        stored = refresh_exchange_rates(export_frame("rate_responses", answers), StoredTable(spark, str(tmp_path)))
+        stored = refresh_exchange_rates(
+            export_frame("rate_responses", answers), StoredTable(spark, str(tmp_path))
+        )
         return rows_of(stored, "target_currency", "rate")
 
     failure = answer("<html>", 9, 503)
@@ -55,12 +59,20 @@ def test_a_merge_depends_neither_on_the_order_of_batches_nor_on_repeats(spark, t
     ]
     table = StoredTable(spark, str(tmp_path), "date")
     for index in order:
-        upsert(table, frame("id string, date date, cost int, fetched_at timestamp_ntz", batches[index]), ["id", "date"])
+        upsert(
+            table, frame(
+                "id string, date date, cost int, fetched_at timestamp_ntz", batches[index]
+            ), ["id", "date"]
+        )
     assert rows_of(table.read(), "id", "cost") == [("a", None), ("b", 1), ("c", 3)]
 
 
-def test_a_stopped_merge_leaves_a_readable_table_and_is_finished_by_a_restart(spark, tmp_path, stop_after_writes):
-    versions = [daily_row(resource_name="a", cost=lag, fetched_at=morning_after(DAY, lag)) for lag in (1, 30, 60)]
+def test_a_stopped_merge_leaves_a_readable_table_and_is_finished_by_a_restart(
+    spark, tmp_path, stop_after_writes
+):
+    versions = [
+        daily_row(resource_name="a", cost=lag, fetched_at=morning_after(DAY, lag)) for lag in (1, 30, 60)
+    ]
     exports, out = write_exports(tmp_path, asset_days=versions), f"{tmp_path}/out"
     with stop_after_writes(1):
         asset_days_upsert(spark, exports, out)
@@ -69,7 +81,8 @@ def test_a_stopped_merge_leaves_a_readable_table_and_is_finished_by_a_restart(sp
 
 
 def test_an_advanced_window_equals_a_rebuild(spark, messy_dir, tmp_path):
-    delivered, table = read_table(spark, messy_dir, "campaign_days"), StoredTable(spark, str(tmp_path), "date")
+    delivered = read_table(spark, messy_dir, "campaign_days")
+    table = StoredTable(spark, str(tmp_path), "date")
     store_window(table, delivered, date(2024, 6, 25))
     for run_date in (date(2024, 6, 26), date(2024, 7, 1)):
         changes = advance_window(table, delivered, run_date)

@@ -33,7 +33,9 @@ def test_every_filled_slot_becomes_a_row():
 def test_a_slot_takes_the_smallest_real_video_of_exactly_its_asset():
     slots = frame("asset_id string", [("1",), ("01",), ("2",), ("x",)])
     assets = frame("asset_id bigint, video_id string", [(1, "b"), (1, "a"), (1, ""), (1, None), (3, "c")])
-    assert rows_of(videos.lookup_first_video(slots, assets)) == [("01", None), ("1", "a"), ("2", None), ("x", None)]
+    assert rows_of(videos.lookup_first_video(slots, assets)) == [
+        ("01", None), ("1", "a"), ("2", None), ("x", None)
+    ]
 
 
 def test_orientations_are_counted_per_campaign():
@@ -69,13 +71,17 @@ def test_aspect_ratio_and_label(size, ratio, label):
 
 
 def test_ratios_equal_exact_half_up_rounding_for_all_small_sizes(spark):
-    sizes = spark.range(400 * 400).selectExpr("true AS found", "id % 400 AS width", "id DIV 400 + 1 AS height")
+    sizes = spark.range(400 * 400).selectExpr(
+        "true AS found", "id % 400 AS width", "id DIV 400 + 1 AS height"
+    )
     for width, height, ratio in rows_of(videos.compute_aspect_ratios(sizes).drop("found")):
         assert ratio == float(Decimal(width / height).quantize(Decimal("0.01"), ROUND_HALF_UP))
 
 
 def test_real_counts_replace_placeholders_and_renew_the_flag():
-    report = frame(COVERAGE, [(1, 2, 0, 0, 9, 1, 0, 0, "NO"), (3, 4, 0, 0, 9, 1, 0, 0, "YES"), (5, 6, 0, 0, 0)])
+    report = frame(
+        COVERAGE, [(1, 2, 0, 0, 9, 1, 0, 0, "NO"), (3, 4, 0, 0, 9, 1, 0, 0, "YES"), (5, 6, 0, 0, 0)]
+    )
     real = frame(VIDEO_COUNTS, [(1, 2, 44, 55, 66), (5, 6, 3, 0, 4), (7, 8, 1, 1, 1)])
     patched = enrichment.apply_video_counts(report, real)
     assert rows_of(patched) == [
@@ -87,10 +93,14 @@ def test_real_counts_replace_placeholders_and_renew_the_flag():
 
 
 def test_shown_assets_are_relabelled_whatever_their_old_label():
-    report = frame("asset_id bigint, asset_type_inferred string", [(1, "LOGO"), (2, "VIDEO"), (3, ""), (4, "VIDEO")])
+    report = frame(
+        "asset_id bigint, asset_type_inferred string", [(1, "LOGO"), (2, "VIDEO"), (3, ""), (4, "VIDEO")]
+    )
     ratios = frame("asset_id string, aspect_ratio double", [("1", 1.0), ("1", 1.0), ("2", 0.5), ("3", None)])
     relabelled = enrichment.relabel_video_assets(report, ratios)
-    assert rows_of(relabelled) == [(1, "SQUARE VIDEO"), (2, "VERTICAL VIDEO"), (3, "VERTICAL VIDEO"), (4, "VIDEO")]
+    assert rows_of(relabelled) == [
+        (1, "SQUARE VIDEO"), (2, "VERTICAL VIDEO"), (3, "VERTICAL VIDEO"), (4, "VIDEO")
+    ]
     assert rows_of(enrichment.relabel_video_assets(relabelled, ratios)) == rows_of(relabelled)
 
 
@@ -98,7 +108,9 @@ def test_only_one_whole_json_object_with_a_list_of_items_is_usable():
     whole = video_body(500, "281")
     # Bodies damaged on purpose for this test: every possible cut, and other near misses.
     damaged = [whole[:length] for length in range(len(whole))]
-    damaged += [whole + "x", whole + whole, f"[{whole}]", whole.replace('"', "'"), '{"items": {}}', "null", None]
+    damaged += [
+        whole + "x", whole + whole, f"[{whole}]", whole.replace('"', "'"), '{"items": {}}', "null", None
+    ]
     responses = [answer(body) for body in (whole, *damaged)] + [answer(whole, status_code=None)]
     metadata = parse_video_metadata(export_frame("video_responses", responses))
     assert rows_of(metadata.where("usable"), "body", "width", "height") == [(whole, 500, 281)]
