@@ -19,9 +19,10 @@ HALF_LIFE_DAYS = 7
 def spend_forecast(days: DataFrame, known_through: date, horizon: int = 7) -> DataFrame:
     """Predicted cost for the `horizon` days after `known_through`, in the account's currency.
 
-    A campaign's level is a mean that favours recent days, with each day rescaled to the latest
-    budget. The weekly pattern is pooled over all campaigns, since four weeks of one are too noisy.
-    `baseline_cost`, the plain mean, is the forecast to beat. Later rows only fill `actual_cost`.
+    A campaign's level is a mean that favours recent days, each rescaled to the latest budget. The
+    weekly pattern, and how closely spend follows a budget, are pooled over all campaigns, since
+    four weeks of one are too noisy. `baseline_cost`, the plain mean, is the forecast to beat.
+    Later rows only fill `actual_cost`.
     """
     costs = days.dropna(subset="cost").select(*CAMPAIGN, "date", "budget_amount", units("cost").alias("cost"))
     history = materialize(_history(costs, known_through))
@@ -30,10 +31,11 @@ def spend_forecast(days: DataFrame, known_through: date, horizon: int = 7) -> Da
     factor = F.coalesce("factor", F.lit(1.0))
 
     weight = F.pow(0.5, F.datediff(F.lit(known_through), "date") / HALF_LIFE_DAYS)
+    rescaled = F.col("cost") * F.exp(F.col("budget_growth") * _budget_elasticity(history))
     levels = (
         history.join(week, "weekday")
         .groupBy(*CAMPAIGN, "baseline_cost")
-        .agg(F.try_divide(F.sum(weight * F.col("rescaled_cost")), F.sum(weight * factor)).alias("level"))
+        .agg(F.try_divide(F.sum(weight * rescaled), F.sum(weight * factor)).alias("level"))
     )
     ahead = [known_through + timedelta(step + 1) for step in range(horizon)]
     actual = costs.where(F.col("date").between(ahead[0], ahead[-1]))
@@ -53,6 +55,7 @@ def spend_forecast(days: DataFrame, known_through: date, horizon: int = 7) -> Da
 
 
 def _history(costs: DataFrame, known_through: date) -> DataFrame:
+    """The known days of campaigns with enough of them, and the log growth of the budget since each."""
     campaign = Window.partitionBy(*CAMPAIGN)
     budget = F.when(F.col("budget_amount") > 0, F.col("budget_amount"))
     latest_budget = F.max_by(budget, F.when(budget.isNotNull(), F.col("date"))).over(campaign)
@@ -63,9 +66,17 @@ def _history(costs: DataFrame, known_through: date) -> DataFrame:
             "date",
             "cost",
             F.weekday("date").alias("weekday"),
-            (F.col("cost") * F.coalesce(latest_budget / budget, F.lit(1.0))).alias("rescaled_cost"),
+            F.zeroifnull(F.ln(latest_budget / budget)).alias("budget_growth"),
+            (F.ln(budget) - F.avg(F.ln(budget)).over(campaign)).alias("budget_offset"),
+            (F.ln("cost") - F.avg(F.ln("cost")).over(campaign)).alias("cost_offset"),
             F.avg("cost").over(campaign).alias("baseline_cost"),
             F.count("*").over(campaign).alias("rows"),
         )
         .where(F.col("rows") >= MIN_HISTORY_ROWS)
     )
+
+
+def _budget_elasticity(history: DataFrame) -> Column:
+    """How much of a budget change shows in a campaign's spend, from 0 for none to 1 for all."""
+    slope = F.regr_slope("cost_offset", "budget_offset")
+    return history.agg(F.least(F.greatest(slope, F.lit(0.0)), F.lit(1.0))).scalar()

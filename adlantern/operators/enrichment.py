@@ -20,6 +20,7 @@ from adlantern.operators.videos import (
     lookup_first_video,
     video_orientation_counts,
 )
+from adlantern.sources.scratch import materialize
 
 
 def slot_ratios(ads: DataFrame, assets: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -39,8 +40,10 @@ def relabel_video_assets(performance: DataFrame, video_ratios: DataFrame) -> Dat
     per_asset = video_ratios.groupBy(numeric_id("asset_id").alias("asset_id")).agg(
         F.max("aspect_ratio").alias("aspect_ratio")
     )
+    # With their size known, few enough labels are broadcast and the wide report isn't shuffled.
+    labels = materialize(classify_video_orientation(per_asset).drop("aspect_ratio"))
     return (
-        lookup(performance, classify_video_orientation(per_asset), "asset_id")
+        lookup(performance, labels, "asset_id")
         .withColumn("asset_type_inferred", F.coalesce("orientation", "asset_type_inferred"))
         .select(*performance.columns)
     )

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlantern.functions import ColumnOrName
-from adlantern.operators.joins import lookup
 from adlantern.session import shuffle_partitions
 from adlantern.sources.scratch import materialize
 
@@ -72,7 +71,7 @@ def running_totals(
         )
     )
     so_far = Window.partitionBy("stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return lookup(ranges, offsets, "stretch").select(
+    return ranges.join(offsets, "stretch", "left").select(
         *rows.columns,
         *(
             (F.zeroifnull(f"running_{name}") + F.sum(amount).over(so_far)).alias(f"running_{name}")

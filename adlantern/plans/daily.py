@@ -55,7 +55,8 @@ def daily_refresh_run(
     for stage in STAGES:
         side_by_side(spark, catalog.publish_once, stage)
     pending = [name for name in PATCHED_REPORTS if "patched" not in catalog.stored(LOCATIONS[name]).notes()]
-    patch_reports(catalog, catalog.video_shapes, pending)
+    if pending:
+        patch_reports(catalog, catalog.video_shapes, pending)
     return _table_sizes(catalog)
 
 

@@ -16,6 +16,7 @@ from adlantern.plans.catalog import Catalog
 from adlantern.session import side_by_side
 from adlantern.sources.responses import parse_video_metadata
 from adlantern.sources.scratch import materialize
+from adlantern.sources.tables import StoredTable
 
 PATCHED_REPORTS = ("campaigns_assets_count", "assets_performance")
 
@@ -38,13 +39,13 @@ def video_orientations(spark: SparkSession, exports_dir: str, out_dir: str | Non
     return videos.classify_video_orientation(videos.newest_video_shapes(metadata)).drop("fetched_at")
 
 
-def _ask_video_service(catalog: Catalog, rows: DataFrame, fetch_size: VideoService, rate: float) -> DataFrame:
+def _ask_video_service(rows: DataFrame, client: VideoService, answers: StoredTable, rate: float) -> DataFrame:
     def fetch(video_id: str) -> dict:
-        size = fetch_size(video_id)
+        size = client(video_id)
         return {"found": size is not None, **(size or {})}
 
     fields = "found boolean, width bigint, height bigint"
-    return lookup_distinct_keys(rows, "video_id", fetch, fields, catalog.stored("lookup/video_sizes"), rate)
+    return lookup_distinct_keys(rows, "video_id", fetch, fields, answers, rate)
 
 
 def lookup_video_sizes(
@@ -60,7 +61,7 @@ def lookup_video_sizes(
     """
     catalog = Catalog(spark, exports_dir, out_dir)
     assets = video_assets(catalog.export("ad_assets"))
-    return _ask_video_service(catalog, assets, client, max_per_sec).drop("found")
+    return _ask_video_service(assets, client, catalog.stored("lookup/video_sizes"), max_per_sec).drop("found")
 
 
 def patch_reports(catalog: Catalog, shapes: DataFrame, names: Sequence[str] = PATCHED_REPORTS) -> None:
@@ -80,11 +81,13 @@ def enrich_from_video_service(
 ) -> DataFrame:
     """Patch both reports from the caller's video service, and return the coverage report.
 
-    Only videos that a serving ad shows are asked for. If a call fails, no report is touched.
+    Videos come and go, so those that a serving ad shows are asked for once per run date. If a
+    call fails, no report is touched.
     """
     catalog = Catalog(spark, exports_dir, out_dir, period).share("ads", "video_assets")
     slots = videos.lookup_first_video(videos.explode_ad_videos(catalog.ads), catalog.video_assets)
-    sizes = _ask_video_service(catalog, materialize(slots.select("video_id").distinct()), client, max_per_sec)
+    answers = catalog.stored(f"lookup/shown_video_sizes/{period.run_date}")
+    sizes = _ask_video_service(materialize(slots.select("video_id").distinct()), client, answers, max_per_sec)
     side_by_side(spark, catalog.publish_once, PATCHED_REPORTS)
     patch_reports(catalog, videos.compute_aspect_ratios(sizes))
     return catalog.campaigns_assets_count

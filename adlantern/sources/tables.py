@@ -74,19 +74,35 @@ class StoredTable:
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add all of the rows or, if the job stops, none."""
-        version = self._newest()
+        version = self._version_to_extend(rows)
         self._commit(version, version["folders"] + self._write(rows), rows.schema, notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, **notes) -> None:
         """Swap the given dates for `rows`, which must lie within them. Other dates stay as they are."""
-        version, replaced = self._newest(), set(map(str, partitions))
+        version, replaced = self._version_to_extend(rows), set(map(str, partitions))
+        written = self._write(rows)
+        if strays := set(map(_partition, written)) - replaced:
+            raise ValueError(f"rows of {', '.join(sorted(strays))} lie outside the dates to replace")
         kept = [folder for folder in version["folders"] if _partition(folder) not in replaced]
-        self._commit(version, kept + self._write(rows), rows.schema, notes)
+        self._commit(version, kept + written, rows.schema, notes)
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that the table no longer reads, for the storage's retention job."""
-        in_use = {folder.partition("/")[0] for folder in self._newest()["folders"]}
-        return [f"{self._data.path}/{name}" for name in self._data.names() if name not in in_use]
+        """Data folders that the table no longer reads, for the storage's retention job.
+
+        Ask while no job writes to the table: an unfinished write isn't in use yet either.
+        """
+        in_use = set(self._newest()["folders"])
+        writes_in_use = {folder.partition("/")[0] for folder in in_use}
+        superseded = set(self._data.names()) - writes_in_use
+        for write in writes_in_use - in_use:
+            superseded |= {f"{write}/{name}" for name in self._data.names(write)} - in_use
+        return [f"{self._data.path}/{folder}" for folder in sorted(superseded)]
+
+    def _version_to_extend(self, rows: DataFrame) -> dict:
+        version, columns = self._newest(), _column_types(rows.schema)
+        if version.get("columns", columns) != columns:
+            raise ValueError(f"{self.path} holds {version['columns']}, not {columns}")
+        return version
 
     def _newest(self) -> dict:
         name = self._versions.last_name("*.json")
@@ -97,7 +113,7 @@ class StoredTable:
     def _commit(self, previous: dict, folders: list[str], schema: StructType, notes: dict) -> None:
         version = {
             "number": previous["number"] + 1,
-            "columns": {field.name: field.dataType.simpleString() for field in schema},
+            "columns": _column_types(schema),
             "folders": folders,
             "notes": notes,
         }
@@ -114,6 +130,10 @@ class StoredTable:
         return [f"{folder}/{name}" for name in self._data.names(folder)]
 
 
+def _column_types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def _partition(folder: str) -> str:
     return folder.rpartition("=")[2]
 

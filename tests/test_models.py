@@ -14,7 +14,7 @@ from adlantern.plain_sql import plain_sql
 from adlantern.plans import models
 from adlantern.plans.catalog import Catalog
 from adlantern.sources.scratch import materialize
-from tests.builders import frame
+from tests.builders import MILLION, day, frame
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
@@ -51,6 +51,15 @@ def test_the_forecast_beats_the_recent_mean(spark, sample_dir):
     assert model <= 0.95 * baseline
 
 
+@pytest.mark.parametrize(("later_cost", "expected"), [(10, 10.0), (40, 40.0)])
+def test_the_forecast_learns_whether_spend_follows_the_budget(later_cost, expected):
+    before = [(1, 10, day(offset), 20 * MILLION, 10 * MILLION) for offset in range(-27, -6)]
+    after = [(1, 10, day(offset), 80 * MILLION, later_cost * MILLION) for offset in range(-6, 1)]
+    columns = "account_id bigint, campaign_id bigint, date date, budget_amount bigint, cost bigint"
+    predicted = forecast.spend_forecast(frame(columns, before + after), known_through=day(0))
+    assert_same_rows(rows_of(predicted, "predicted_cost"), [(expected,)] * 7)
+
+
 def test_click_rates_beat_one_constant_rate(spark, sample_dir):
     [(constant,)] = run_sql(
         sample_dir,

@@ -117,6 +117,16 @@ def test_replacing_dates_leaves_the_files_of_other_dates_alone(spark, tmp_path):
     assert rows_of(table.read()) == [(day(0), 1), (day(1), 2)]
     assert table.read([day(0)]).inputFiles() == untouched
     assert rows_of(table.read([date(2000, 1, 1)])) == []
+    assert [folder.rpartition("=")[2] for folder in table.superseded_folders()] == [str(day(1)), str(day(2))]
+
+
+def test_rows_of_other_dates_or_types_are_refused(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "date").create("date date, value int")
+    with pytest.raises(ValueError, match="outside the dates"):
+        table.replace_partitions(frame("date date, value int", [(day(1), 2)]), [day(0)])
+    with pytest.raises(ValueError, match="holds"):
+        table.append(frame("date date, value string", [(day(1), "2")]))
+    assert rows_of(table.read()) == []
 
 
 def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):
