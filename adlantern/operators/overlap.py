@@ -18,43 +18,42 @@ from adlantern.sources.scratch import materialize
 
 PAIR = ("account_id", "campaign_a", "campaign_b")
 
-# About this many campaigns on each side meet in one tile of a shared item.
-TILE_SIZE = 500
+# About this many of an item's holders share one join key.
+BAND_SIZE = 100
 # Keeps a bound that is met exactly from being missed by a rounding error.
 _SLACK = 1e-9
 
 
-def _pairs_sharing(members: DataFrame, item: str, carried: Sequence[str], tile_size: int) -> DataFrame:
-    """One row per item and pair of an account's campaigns that hold it, with both `carried` values.
+def _meet_holders(rows: DataFrame, holders: DataFrame, item: str, band_size: int) -> DataFrame:
+    """Join rows to every `campaign_b` of their account that holds their item.
 
-    `holders` tells how many campaigns hold each item. The holders of a common item are dealt into
-    bands, and every two bands meet in a tile of their own, so that its pairs span many tasks.
+    On both sides, the column `holders` tells how many those are. The holders of a common item are
+    dealt into bands and each row visits every band, so that the item's pairs span many tasks.
     """
-    bands = F.ceil(F.col("holders") / tile_size)
-    own_band = F.pmod(F.xxhash64("campaign_id"), bands)
-    every_band = F.explode(F.sequence(F.lit(0), bands - 1))
-    tile = ["account_id", item, "band_a", "band_b"]
+    bands, key = F.ceil(F.col("holders") / band_size), ["account_id", item, "band"]
+    visits = rows.withColumn("band", F.explode(F.sequence(F.lit(0), bands - 1)))
+    banded = holders.withColumn("band", F.pmod(F.xxhash64("campaign_b"), bands)).drop("holders")
+    # The join is small going in and large coming out. Both sides are spread over all tasks, so
+    # that Spark neither merges tasks by input size nor streams one side from a single file.
+    tasks = shuffle_partitions(rows.sparkSession)
+    return visits.repartition(tasks, *key).join(banded.repartition(tasks, *key), key)
 
-    def side(this: str, other: str) -> DataFrame:
-        return members.select(
-            "account_id",
-            item,
-            own_band.alias(f"band_{this}"),
-            every_band.alias(f"band_{other}"),
-            F.col("campaign_id").alias(f"campaign_{this}"),
-            *(F.col(name).alias(f"{name}_{this}") for name in carried),
-        )
 
-    # Tiles are small going in and large coming out, so Spark must not merge them by input size.
-    spread = side("a", "b").repartition(shuffle_partitions(members.sparkSession), *tile)
-    return spread.join(side("b", "a"), tile).where("campaign_a < campaign_b")
+def _pairs_sharing(members: DataFrame, item: str, carried: Sequence[str], band_size: int) -> DataFrame:
+    """One row per item and pair of an account's campaigns that hold it, with both `carried` values."""
+
+    def side(suffix: str) -> DataFrame:
+        names = {"campaign_id": f"campaign_{suffix}"} | {name: f"{name}_{suffix}" for name in carried}
+        return members.withColumnsRenamed(names)
+
+    return _meet_holders(side("a"), side("b"), item, band_size).where("campaign_a < campaign_b")
 
 
 def _jaccard(shared: str, size: str) -> Column:
     return F.col(shared) / (F.col(f"{size}_a") + F.col(f"{size}_b") - F.col(shared))
 
 
-def audience_overlap(criteria: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+def audience_overlap(criteria: DataFrame, band_size: int = BAND_SIZE) -> DataFrame:
     """Pairs of an account's campaigns that target the same enabled user lists.
 
     Campaigns meet only through a list that both hold, so every pair formed is part of the result.
@@ -67,7 +66,7 @@ def audience_overlap(criteria: DataFrame, tile_size: int = TILE_SIZE) -> DataFra
     shared = members.groupBy("account_id", "criterion_id").agg(F.count("*").alias("holders"))
     contested = lookup(members, shared.where("holders > 1"), ["account_id", "criterion_id"], "inner")
     return (
-        _pairs_sharing(lookup(contested, sizes, CAMPAIGN), "criterion_id", ["lists"], tile_size)
+        _pairs_sharing(lookup(contested, sizes, CAMPAIGN), "criterion_id", ["lists"], band_size)
         .groupBy(*PAIR, "lists_a", "lists_b")
         .agg(F.count("*").alias("shared_lists"))
         .withColumn("jaccard", _jaccard("shared_lists", "lists"))
@@ -75,27 +74,67 @@ def audience_overlap(criteria: DataFrame, tile_size: int = TILE_SIZE) -> DataFra
 
 
 def cloned_campaigns(
-    nested_ads: DataFrame, similarity: float = 0.5, min_assets: int = 3, tile_size: int = TILE_SIZE
+    nested_ads: DataFrame, similarity: float = 0.5, min_assets: int = 3, band_size: int = BAND_SIZE
 ) -> DataFrame:
     """Pairs of an account's campaigns whose images and videos have at least this Jaccard similarity.
 
-    The search is exact, by prefix filtering (Xiao, Wang, Lin and Yu, 2008). With each campaign's
-    assets ordered rarest first, two similar campaigns must share one of their first few, early
-    enough to leave room for the overlap that they need. Only those assets nominate pairs, so a
-    logo that every campaign shows nominates none. Nominees are then compared on all their assets.
+    No pair is missed. Campaigns with equal assets form a family, and only its first campaign is
+    compared with others, so a mass of exact copies costs no more than its rows in the result.
+    """
+    shown = materialize(media_slots(nested_ads, *CAMPAIGN).distinct())
+    families = materialize(_families(shown).where(F.col("size") >= min_assets))
+    founders = families.where("campaign_id = family")
+    similar = _similar_pairs(lookup(shown, founders, CAMPAIGN, "left_semi"), similarity, band_size)
+    equal = founders.where("holders > 1").selectExpr("account_id", "family", "family", "size", "1D")
+    links = similar.union(equal).toDF("account_id", "other_family", "family", "shared_assets", "jaccard")
+
+    firsts = families.selectExpr("account_id", "family AS other_family", "campaign_id AS campaign_a")
+    seconds = families.withColumnRenamed("campaign_id", "campaign_b")
+    sized = lookup(links, founders.select("account_id", "family", "holders"), ["account_id", "family"])
+    halves = lookup(firsts, sized, ["account_id", "other_family"], "inner")
+    return (
+        _meet_holders(halves, seconds, "family", band_size)
+        .where("other_family != family OR campaign_a < campaign_b")
+        .select(
+            "account_id",
+            F.least("campaign_a", "campaign_b").alias("campaign_a"),
+            F.greatest("campaign_a", "campaign_b").alias("campaign_b"),
+            "shared_assets",
+            "jaccard",
+        )
+    )
+
+
+def _families(shown: DataFrame) -> DataFrame:
+    """Each campaign's `size` and `family`: the first of the `holders` of the same set of assets.
+
+    Sets are told apart by their size and a 128-bit digest that doesn't depend on their order.
+    """
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "asset_id")) for seed in (1, 2)))
+    sets = shown.groupBy(*CAMPAIGN).agg(F.count("*").alias("size"), digest.alias("digest"))
+    return with_group_totals(
+        sets, ["account_id", "size", "digest"], family=F.min("campaign_id"), holders=F.count("*")
+    ).drop("digest")
+
+
+def _similar_pairs(shown: DataFrame, similarity: float, band_size: int) -> DataFrame:
+    """An exact similarity join by prefix filtering (Xiao, Wang, Lin and Yu, 2008).
+
+    With each campaign's assets ordered rarest first, two similar campaigns must share one of their
+    first few, early enough to leave room for the overlap that they need. Only those assets nominate
+    pairs, so a logo that every campaign shows nominates none. Nominees are then compared in full.
     """
-    shown = media_slots(nested_ads, *CAMPAIGN).distinct()
     counted = with_group_totals(shown, ["account_id", "asset_id"], holders=F.count("*"))
-    size = F.col("total_assets")
     members = materialize(
         running_totals(counted, CAMPAIGN, ["holders", "asset_id"], assets=F.lit(1))
-        .where((size >= min_assets) & (F.col("holders") > 1))
-        .select(*counted.columns, size.alias("size"), (size - F.col("running_assets") + 1).alias("remaining"))
+        .where("holders > 1")
+        .withColumn("remaining", F.expr("total_assets - running_assets + 1"))
+        .select(*counted.columns, F.col("total_assets").alias("size"), "remaining")
     )
     leading = members.where(F.col("remaining") >= similarity * F.col("size") - _SLACK)
     needed = similarity / (1 + similarity) * (F.col("size_a") + F.col("size_b"))
     nominees = (
-        _pairs_sharing(leading, "asset_id", ["size", "remaining"], tile_size)
+        _pairs_sharing(leading, "asset_id", ["size", "remaining"], band_size)
         .where(F.least("remaining_a", "remaining_b") >= needed - _SLACK)
         .select(*PAIR, "size_a", "size_b")
         .distinct()

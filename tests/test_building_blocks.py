@@ -105,11 +105,21 @@ def test_no_cloned_pair_is_missed(item_sets, similarity):
         if min(len(a), len(b)) >= 3 and len(a & b) / len(a | b) >= similarity
     ]
     assert expected
-    found = cloned_campaigns(export_frame("ad_group_ads", ads), similarity, tile_size=4)
+    found = cloned_campaigns(export_frame("ad_group_ads", ads), similarity, band_size=4)
     assert_same_rows(rows_of(found), expected)
 
 
-def test_tiles_give_each_pair_of_a_common_list_exactly_once(item_sets):
+def test_large_families_of_copies_give_every_pair_once():
+    media = {0: slots(1, 2, 3, 4), 1: slots(4, 3, 2, 5), 2: slots(1, 8, 9)}
+    ads = [
+        ad_row(number, campaign_id=number, video_ad={"videos": media[number % 3]}) for number in range(900)
+    ]
+    pairs = cloned_campaigns(export_frame("ad_group_ads", ads)).groupBy("jaccard")
+    counts = pairs.agg(F.count("*"), F.count_distinct("campaign_a", "campaign_b"))
+    assert rows_of(counts) == [(0.6, 90_000, 90_000), (1.0, 134_550, 134_550)]
+
+
+def test_bands_give_each_pair_of_a_common_list_exactly_once(item_sets):
     criteria = [
         (
             item, campaign, campaign, 1, "USER_LIST", "ENABLED"
@@ -120,7 +130,7 @@ def test_tiles_give_each_pair_of_a_common_list_exactly_once(item_sets):
         for (first, a), (second, b) in combinations(item_sets.items(), 2)
     ]
     assert_same_rows(
-        rows_of(audience_overlap(export_frame("ad_group_criteria", criteria), tile_size=7)), expected
+        rows_of(audience_overlap(export_frame("ad_group_criteria", criteria), band_size=7)), expected
     )
 
 
