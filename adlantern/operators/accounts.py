@@ -28,10 +28,10 @@ def attach_rates(rows: DataFrame, customers: DataFrame, rates: DataFrame) -> Dat
     accounts. Every task gets it as one map, so accounts are never shuffled by their few currencies.
     """
     by_currency = (
-        rates.where(F.col("rate") != 0)
+        rates.where("rate != 0")
         .groupBy("target_currency")
         .agg(F.max("rate").alias("rate"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("target_currency", "rate"))))
+        .selectExpr("map_from_entries(collect_list(struct(target_currency, rate)))")
     )
     rate = F.try_element_at(by_currency.scalar(), "currency_code")
     return lookup(rows, customers.select("account_id", rate.alias("rate")), "account_id")

@@ -76,22 +76,22 @@ AD_FIELDS = (
 
 def on_channel() -> Column:
     """The row's campaign runs on the reported channel."""
-    return F.col("channel_type") == REPORTED_CHANNEL
+    return F.expr(f"channel_type = '{REPORTED_CHANNEL}'")
 
 
 def is_live() -> Column:
     """The row's campaign runs on the reported channel and is enabled."""
-    return on_channel() & (F.col("campaign_status") == "ENABLED")
+    return F.expr(f"channel_type = '{REPORTED_CHANNEL}' AND campaign_status = 'ENABLED'")
 
 
 def is_update() -> Column:
     """The event edited something, as opposed to creating or removing it."""
-    return F.col("change_operation") == "UPDATE"
+    return F.expr("change_operation = 'UPDATE'")
 
 
 def report_window(rows: DataFrame, period: Period) -> DataFrame:
     """The rows dated within the period."""
-    return rows.where(F.col("date").between(period.start, period.end))
+    return rows.where(f"date BETWEEN DATE '{period.start}' AND DATE '{period.end}'")
 
 
 def flatten_resources(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -143,16 +143,14 @@ def extract_campaign_settings(rows: DataFrame, accounts: DataFrame, period: Peri
 
 def extract_ads(rows: DataFrame, accounts: DataFrame, fields: Sequence[str] = AD_FIELDS) -> DataFrame:
     """Enabled ads of live campaigns. `dmaa_` lists are of multi-asset ads, `dvra_` of video ads."""
-    serving = flatten_resources(rows.where(is_live() & (F.col("ad_status") == "ENABLED")), fields)
+    serving = flatten_resources(rows.where(is_live()).where("ad_status = 'ENABLED'"), fields)
     return of_accounts(current_rows(serving, EXPORTS["ad_group_ads"].key), accounts)
 
 
 def enabled_lookalikes(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """The criteria that target an enabled lookalike list, on any channel."""
     lookalikes = rows.where(
-        (F.col("criterion_type") == "USER_LIST")
-        & (F.col("user_list_type") == "LOOKALIKE")
-        & (F.col("criterion_status") == "ENABLED")
+        "criterion_type = 'USER_LIST' AND user_list_type = 'LOOKALIKE' AND criterion_status = 'ENABLED'"
     )
     return of_accounts(lookalikes.dropDuplicates(list(EXPORTS["ad_group_criteria"].key)), accounts)
 
@@ -168,7 +166,7 @@ def extract_lookalike_criteria(rows: DataFrame, accounts: DataFrame) -> DataFram
 
 def extract_asset_metrics(rows: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
     """Daily results of each asset in each ad, for the days on which it cost something."""
-    paid = _current_in_window(rows, "asset_days", period).where(on_channel() & (F.col("cost") > 0))
+    paid = _current_in_window(rows, "asset_days", period).where(on_channel()).where("cost > 0")
     return of_accounts(paid, accounts).selectExpr(
         "date",
         "impressions",
@@ -189,7 +187,7 @@ def extract_asset_metrics(rows: DataFrame, accounts: DataFrame, period: Period)
 
 def video_assets(rows: DataFrame) -> DataFrame:
     """Every account's video assets with their video ids, which may be null or empty."""
-    videos = rows.where(F.col("asset_type") == "YOUTUBE_VIDEO")
+    videos = rows.where("asset_type = 'YOUTUBE_VIDEO'")
     return videos.select("account_id", "asset_id", "video_id").distinct()
 
 
@@ -237,9 +235,7 @@ def extract_conversion_actions(rows: DataFrame, accounts: DataFrame, period: Per
 
 def extract_dda_actions(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """The enabled conversion actions that use data-driven attribution (DDA)."""
-    data_driven = rows.where(
-        (F.col("action_status") == "ENABLED") & (F.col("attribution_model") == "DATA_DRIVEN")
-    ).selectExpr(
+    data_driven = rows.where("action_status = 'ENABLED' AND attribution_model = 'DATA_DRIVEN'").selectExpr(
         "account_id",
         "attribution_model AS dda_conversion_action",
         "conversion_action_name",
@@ -262,9 +258,9 @@ def extract_change_events(
     limit: int = CHANGE_LOG_EVENTS,
 ) -> DataFrame:
     """Edits to live campaigns, from midnight `days` before `as_of` to its own midnight."""
-    first, last = (F.lit(day).cast("timestamp_ntz") for day in (as_of - timedelta(days), as_of))
     edits = (
-        rows.where(is_live() & is_update() & F.col("changed_at").between(first, last))
+        rows.where(is_live() & is_update())
+        .where(f"changed_at BETWEEN TIMESTAMP_NTZ '{as_of - timedelta(days)}' AND TIMESTAMP_NTZ '{as_of}'")
         .select("change_id", "account_id", "changed_at", "campaign_id")
         .distinct()
     )

@@ -44,7 +44,7 @@ def _leading_rows(
     rows: DataFrame, group: Sequence[ColumnOrName], order: Sequence[ColumnOrName], size: int
 ) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= size)
+    return rows.withColumn("place", place).where(f"place <= {size}")
 
 
 def running_totals(
