@@ -12,7 +12,7 @@ from adlantern.sources.csv_files import export_digest_csv, read_digest_csv
 from adlantern.sources.exports import IncompleteExportError, read_table, require_columns
 from adlantern.sources.files import Folder
 from adlantern.sources.json_lines import campaign_load_summary, load_json_exports
-from adlantern.sources.scratch import materialize
+from adlantern.sources.scratch import materialize, scratch_folder
 from adlantern.sources.tables import StoredTable, publish_report
 from tests.builders import DAY, daily_row, day, export_frame, frame
 from tests.compare import rows_of
@@ -142,3 +142,11 @@ def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark, tmp_path
         {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)}
     )
     assert all(str(tmp_path) in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(spark)
