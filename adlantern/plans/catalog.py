@@ -68,12 +68,12 @@ class Catalog:
         self.spark = spark
         self.exports_dir = exports_dir
         self.period = period
-        if out_dir:
-            self.out_dir = out_dir
+        self._given_out_dir = out_dir
+        self._published: dict[str, dict] = {}
 
     @cached_property
     def out_dir(self) -> str:
-        return scratch_folder(self.spark)
+        return self._given_out_dir or scratch_folder(self.spark)
 
     def export(self, name: str) -> DataFrame:
         """An export's rows as they were delivered."""
@@ -94,23 +94,37 @@ class Catalog:
     def publish(self, name: str, rows: DataFrame | None = None, **notes) -> DataFrame:
         """Replace one of the `LOCATIONS` with the catalog's table of that name, or with `rows`."""
         rows = getattr(self, name) if rows is None else rows
-        setattr(self, name, self.store(LOCATIONS[name], rows, period=str(self.period), **notes))
+        self._adopt(name, self.store(LOCATIONS[name], rows, period=str(self.period), **notes), notes)
         return getattr(self, name)
 
     def publish_once(self, name: str) -> DataFrame:
-        """Like `publish`, but a table that is already published for this period is only read."""
-        table = self.stored(LOCATIONS[name])
-        if table.notes().get("period") != str(self.period):
-            return self.publish(name)
-        setattr(self, name, table.read())
-        return getattr(self, name)
+        """Like `publish`, unless this catalog has already published or resumed the table."""
+        return getattr(self, name) if name in self._published else self.publish(name)
+
+    def resume(self) -> Catalog:
+        """Continue from the tables that earlier jobs have published for this period."""
+        if self._given_out_dir:
+            for name, location in LOCATIONS.items():
+                table = self.stored(location)
+                if (notes := table.notes()).get("period") == str(self.period):
+                    self._adopt(name, table.read(), notes)
+        return self
+
+    def is_patched(self, name: str) -> bool:
+        """Whether a report is published with the real shapes of its videos."""
+        return "patched" in self._published.get(name, {})
 
     def share(self, *names: str) -> Catalog:
         """Compute tables now that several branches of a job are about to read."""
-        computed = side_by_side(self.spark, materialize, [getattr(self, name) for name in names])
-        vars(self).update(zip(names, computed))
+        lazy = [name for name in names if name not in self._published]
+        computed = side_by_side(self.spark, materialize, [getattr(self, name) for name in lazy])
+        vars(self).update(zip(lazy, computed))
         return self
 
+    def _adopt(self, name: str, rows: DataFrame, notes: dict) -> None:
+        setattr(self, name, rows)
+        self._published[name] = notes
+
     # Extracts
 
     @cached_property
@@ -202,6 +216,10 @@ class Catalog:
     def slot_ratios(self) -> DataFrame:
         return enrichment.slot_ratios(self.ads, self.video_assets, self.video_shapes)
 
+    @cached_property
+    def video_counts(self) -> DataFrame:
+        return videos.video_orientation_counts(self.slot_ratios, campaigns.CAMPAIGN)
+
     # Reports
 
     @cached_property
@@ -227,8 +245,9 @@ class Catalog:
 
     @cached_property
     def enriched_counts(self) -> DataFrame:
-        real_counts = videos.video_orientation_counts(self.slot_ratios, campaigns.CAMPAIGN)
-        return enrichment.apply_video_counts(self.campaigns_assets_count, real_counts)
+        if self.is_patched("campaigns_assets_count"):
+            return self.campaigns_assets_count
+        return enrichment.apply_video_counts(self.campaigns_assets_count, self.video_counts)
 
     @cached_property
     def account_conversion_action(self) -> DataFrame:

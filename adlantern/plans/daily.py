@@ -51,11 +51,10 @@ def daily_refresh_run(
     was built for, so a run that is started again goes on with the tables that are left.
     """
     side_by_side(spark, partial(require_columns, spark, exports_dir), EXPORTS)
-    catalog = Catalog(spark, exports_dir, out_dir, period)
+    catalog = Catalog(spark, exports_dir, out_dir, period).resume()
     for stage in STAGES:
         side_by_side(spark, catalog.publish_once, stage)
-    pending = [name for name in PATCHED_REPORTS if "patched" not in catalog.stored(LOCATIONS[name]).notes()]
-    if pending:
+    if pending := [name for name in PATCHED_REPORTS if not catalog.is_patched(name)]:
         patch_reports(catalog, catalog.video_shapes, pending)
     return _table_sizes(catalog)
 
@@ -83,4 +82,5 @@ def _table_sizes(catalog: Catalog) -> DataFrame:
             "row_count",
             "account_count",
         )
+        .sortWithinPartitions("layer", "table_name")
     )

@@ -1,4 +1,7 @@
-"""The insight jobs: digests of two reports, and the summaries that are written from them."""
+"""The insight jobs: digests of two reports, and the summaries that are written from them.
+
+After the daily run they read the tables that it published; otherwise they start from the exports.
+"""
 
 from __future__ import annotations
 
@@ -35,7 +38,7 @@ def budget_digest(
     spark: SparkSession, exports_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Export the bid and budget report by names and day as CSV, newest day first."""
-    catalog = Catalog(spark, exports_dir, out_dir, period)
+    catalog = Catalog(spark, exports_dir, out_dir, period).resume()
     return _export(catalog, "budget", digests.order_digest(digests.budget_digest(catalog.campaign_data)))
 
 
@@ -43,7 +46,7 @@ def creative_digest(
     spark: SparkSession, exports_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Export the patched coverage report as CSV, with readable column names and no ids."""
-    catalog = Catalog(spark, exports_dir, out_dir, period)
+    catalog = Catalog(spark, exports_dir, out_dir, period).resume()
     return _export(catalog, "creative", digests.creative_digest(catalog.enriched_counts))
 
 
@@ -57,7 +60,7 @@ def insights_daily_append(
     spark: SparkSession, exports_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Summarise both audits without a model, append to `insights/audits` and return that log."""
-    catalog = Catalog(spark, exports_dir, out_dir, period)
+    catalog = Catalog(spark, exports_dir, out_dir, period).resume()
     rankings = {BUDGET_SOURCE: catalog.budget_ranking, CREATIVE_SOURCE: catalog.creative_ranking}
     log = catalog.stored("insights/audits")
     insights.append_insights(insights.insights(rankings), log, period.run_date)
@@ -77,7 +80,7 @@ def insights_from_model(
 
     If the model fails on any request, the job raises and the log stays as it was.
     """
-    catalog = Catalog(spark, exports_dir, out_dir, period)
+    catalog = Catalog(spark, exports_dir, out_dir, period).resume()
     requests = insights.build_insight_requests(_both_digests(catalog), max_rows=max_rows)
     log = catalog.stored("insights/model")
     insights.append_insights(insights.generate_insights(requests, client, max_per_sec), log, period.run_date)

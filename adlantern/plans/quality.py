@@ -32,7 +32,7 @@ def export_integrity_checks(
     spark: SparkSession, exports_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Count the rows with broken links, and store their keys in `quality/integrity_failures`."""
-    catalog = Catalog(spark, exports_dir, out_dir, period)
+    catalog = Catalog(spark, exports_dir, out_dir, period).resume()
     outcomes = materialize(
         quality.integrity_outcomes(
             catalog.settings,

@@ -81,8 +81,12 @@ def backfill_campaign_data(
 def mask_demo_reports(
     spark: SparkSession, exports_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Publish four reports under `demo/` with masked names, and return the audience report."""
-    catalog = Catalog(spark, exports_dir, out_dir, period).share("settings", "ads", "audience_metrics")
+    """Publish four reports under `demo/` with masked names, and return the audience report.
+
+    Reports that are published for the period are copied from there; others are built first.
+    """
+    catalog = Catalog(spark, exports_dir, out_dir, period).resume()
+    catalog.share("settings", "ads", "audience_metrics")
     reports = {
         "campaign_data": catalog.campaign_data,
         "campaigns_assets_count": catalog.enriched_counts,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlantern.operators import videos
-from adlantern.operators.enrichment import enrich_videos, relabel_video_assets
+from adlantern.operators.enrichment import apply_video_counts, enrich_videos, relabel_video_assets
 from adlantern.operators.extracts import video_assets
 from adlantern.operators.service_calls import CALLS_PER_SECOND, lookup_distinct_keys
 from adlantern.period import DEFAULT_PERIOD, Period
@@ -84,7 +84,7 @@ def enrich_from_video_service(
     Videos come and go, so those that a serving ad shows are asked for once per run date. If a
     call fails, no report is touched.
     """
-    catalog = Catalog(spark, exports_dir, out_dir, period).share("ads", "video_assets")
+    catalog = Catalog(spark, exports_dir, out_dir, period).resume().share("ads", "video_assets")
     slots = videos.lookup_first_video(videos.explode_ad_videos(catalog.ads), catalog.video_assets)
     answers = catalog.stored(f"lookup/shown_video_sizes/{period.run_date}")
     sizes = _ask_video_service(materialize(slots.select("video_id").distinct()), client, answers, max_per_sec)
@@ -97,16 +97,16 @@ def enrich_video_counts(
     spark: SparkSession, exports_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Patch the period's published coverage report, building it first if needed, with real counts."""
-    catalog = Catalog(spark, exports_dir, out_dir, period)
-    catalog.publish_once("campaigns_assets_count")
-    return catalog.publish("campaigns_assets_count", catalog.enriched_counts, patched=True)
+    catalog = Catalog(spark, exports_dir, out_dir, period).resume()
+    recounted = apply_video_counts(catalog.publish_once("campaigns_assets_count"), catalog.video_counts)
+    return catalog.publish("campaigns_assets_count", recounted, patched=True)
 
 
 def enrich_asset_labels(
     spark: SparkSession, exports_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Patch the period's published asset report, building it first if needed, with video labels."""
-    catalog = Catalog(spark, exports_dir, out_dir, period)
+    catalog = Catalog(spark, exports_dir, out_dir, period).resume()
     relabelled = relabel_video_assets(catalog.publish_once("assets_performance"), catalog.slot_ratios)
     return catalog.publish("assets_performance", relabelled, patched=True)
 

@@ -11,6 +11,9 @@ from adlantern.period import Period
 from adlantern.plain_sql import plain_sql
 from adlantern.plans.catalog import LOCATIONS, Catalog
 from adlantern.plans.daily import daily_refresh_run
+from adlantern.plans.insights import budget_digest, creative_digest
+from adlantern.plans.reports import campaign_data
+from adlantern.plans.videos import enrich_video_counts
 from adlantern.sources.exports import IncompleteExportError
 from adlantern.sources.schemas import EXPORTS
 from adlantern.sources.tables import StoredTable
@@ -37,10 +40,18 @@ def test_a_run_that_stops_twice_publishes_every_table_exactly_once(
         assert_matches_sql(published, messy_dir, plain_sql(PATCHED.get(name, name)))
 
 
+def test_later_jobs_read_what_is_published_instead_of_the_exports(spark, messy_dir, tmp_path):
+    out, no_exports = f"{tmp_path}/out", f"{tmp_path}/missing"
+    campaign_data(spark, messy_dir, out)
+    enrich_video_counts(spark, messy_dir, out)
+    assert_matches_sql(budget_digest(spark, no_exports, out), messy_dir, plain_sql("budget_digest"))
+    assert_matches_sql(creative_digest(spark, no_exports, out), messy_dir, plain_sql("creative_digest"))
+
+
 def test_a_table_of_another_period_is_built_again(spark, tmp_path):
     exports = write_exports(tmp_path, campaign_days=[daily_row(date=day(0)), daily_row(date=day(1))])
     for days in (1, 2):
-        catalog = Catalog(spark, exports, f"{tmp_path}/out", Period.for_run(day(days)))
+        catalog = Catalog(spark, exports, f"{tmp_path}/out", Period.for_run(day(days))).resume()
         assert catalog.publish_once("settings").count() == days
 
 
