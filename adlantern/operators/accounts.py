@@ -16,11 +16,6 @@ def attach_account_links(rows: DataFrame, links: DataFrame, how: str = "left") -
     return lookup(rows, links.withColumnRenamed("customer_id", "account_id"), "account_id", how)
 
 
-def attach_account_names(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the account's present name; null if the account is unknown."""
-    return lookup(rows, customers.select("account_id", "account_name"), "account_id")
-
-
 def attach_rates(rows: DataFrame, customers: DataFrame, rates: DataFrame) -> DataFrame:
     """Add `rate`, the units of the account's currency per USD; null if it is unknown or 0.
 

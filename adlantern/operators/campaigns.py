@@ -88,9 +88,13 @@ def lookalike_rows(audiences: DataFrame, criteria: DataFrame) -> DataFrame:
 
 
 def lookalike_campaigns(audiences: DataFrame, criteria: DataFrame) -> DataFrame:
-    """The campaigns that served a lookalike audience, with the number of different ones."""
-    served = lookalike_rows(audiences.select("campaign_id", "criterion_id").distinct(), criteria)
-    return served.groupBy("campaign_id").agg(F.count("*").alias("lookalike_count"))
+    """The campaigns that `served_lookalike` audiences, with the number of different ones."""
+    return (
+        lookalike_rows(audiences, criteria)
+        .groupBy("campaign_id")
+        .agg(F.count_distinct("criterion_id").alias("lookalike_count"))
+        .withColumn("served_lookalike", F.lit(True))
+    )
 
 
 def attach_campaign_attributes(
@@ -159,6 +163,6 @@ def campaign_data(
         "ocid",
         "change_count_by_date",
         "selected_channels",
-        yes_no(F.col("lookalike_count") > 0).alias("has_lookalike_audience"),
+        yes_no(F.col("served_lookalike")).alias("has_lookalike_audience"),
         "is_limited_by_budget",
     )

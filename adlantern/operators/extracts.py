@@ -152,7 +152,7 @@ def enabled_lookalikes(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     lookalikes = rows.where(
         "criterion_type = 'USER_LIST' AND user_list_type = 'LOOKALIKE' AND criterion_status = 'ENABLED'"
     )
-    return of_accounts(lookalikes.dropDuplicates(list(EXPORTS["ad_group_criteria"].key)), accounts)
+    return of_accounts(lookalikes, accounts).dropDuplicates(list(EXPORTS["ad_group_criteria"].key))
 
 
 def extract_lookalike_criteria(rows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -193,7 +193,7 @@ def video_assets(rows: DataFrame) -> DataFrame:
 
 def extract_video_assets(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """The active accounts' video assets, whether an ad uses them or not."""
-    return of_accounts(video_assets(rows), accounts)
+    return video_assets(of_accounts(rows, accounts))
 
 
 def extract_audience_metrics(rows: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:

@@ -34,11 +34,9 @@ def audit_creative_coverage(
     return Catalog(spark, exports_dir, period=period).creative_checks
 
 
-def audit_ad_group_coverage(
-    spark: SparkSession, exports_dir: str, period: Period = DEFAULT_PERIOD
-) -> DataFrame:
+def audit_ad_group_coverage(spark: SparkSession, exports_dir: str) -> DataFrame:
     """What each ad group lacks to have three different creatives of each main format."""
-    catalog = Catalog(spark, exports_dir, period=period)
+    catalog = Catalog(spark, exports_dir)
     return audits.audit_ad_group_coverage(catalog.ads, catalog.video_assets, catalog.video_shapes)
 
 

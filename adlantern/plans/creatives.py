@@ -64,9 +64,7 @@ def approx_cloned_campaigns(spark: SparkSession, exports_dir: str) -> DataFrame:
     return overlap.cloned_campaigns(Catalog(spark, exports_dir).export("ad_group_ads"))
 
 
-def shared_video_clusters(
-    spark: SparkSession, exports_dir: str, period: Period = DEFAULT_PERIOD
-) -> DataFrame:
+def shared_video_clusters(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Campaigns tied together by shared videos, to show how far a creative refresh reaches."""
-    catalog = Catalog(spark, exports_dir, period=period)
+    catalog = Catalog(spark, exports_dir)
     return overlap.shared_video_clusters(catalog.ads, catalog.video_assets)

@@ -111,7 +111,7 @@ def enrich_asset_labels(
     return catalog.publish("assets_performance", relabelled, patched=True)
 
 
-def broken_video_slots(spark: SparkSession, exports_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def broken_video_slots(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The videos in enabled ads whose shape can't be known, and why. Reports call them vertical."""
-    catalog = Catalog(spark, exports_dir, period=period)
+    catalog = Catalog(spark, exports_dir)
     return videos.broken_video_slots(catalog.ads, catalog.video_assets, catalog.video_shapes)

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A speculative copy of a task would repeat its calls to an outside service.
     "spark.speculation": "false",
+    # Jobs share many stages. The default cache is too small to keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
