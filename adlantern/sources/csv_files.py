@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 # RFC 4180: quotes are doubled, backslashes are plain text and padding belongs to the value.
 _DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",

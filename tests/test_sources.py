@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -87,6 +88,7 @@ def test_loading_again_or_after_a_stop_adds_only_what_is_new(spark, tmp_path, st
 
 def test_names_survive_csv(spark, tmp_path):
     names = [*NAMES, '"', '""', "back\\", '\\",', "a\r\nb", "a\rb", " ", "\t", "null"]
+    names += map("".join, product('",\\ \n\r#\0a', repeat=3))
     digest = frame("name string, cost double, date date", [(name, 0.1 + 0.2, DAY) for name in names] + [()])
     export_digest_csv(digest, f"{tmp_path}/csv")
     assert rows_of(read_digest_csv(spark, f"{tmp_path}/csv", digest.schema)) == rows_of(digest)
