@@ -7,7 +7,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlantern.operators.joins import lookup
@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         else:
             merged = lookup(labels, roots.toDF("component", "merged"), "component")
             labels = materialize(merged.select("node", F.coalesce("merged", "component").alias("component")))
-        edges = (
+        edges = materialize(
             pieces.join(roots, "node")
             .where("root != component")
             .selectExpr("root AS source", "component AS target")
@@ -62,7 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def _priority(node: str, seed: int):
+def _priority(node: str, seed: int) -> Column:
     return F.xxhash64(node, F.lit(seed))
 
 
@@ -74,9 +74,11 @@ def _contract_partitions(edges: DataFrame, seed: int) -> DataFrame:
         if not batches:
             return
         source, target, *priorities = (column.to_numpy() for column in pa.Table.from_batches(batches))
+        # Number the nodes by priority, so that a smaller number wins.
         nodes, first, ends = np.unique([source, target], return_index=True, return_inverse=True)
         by_priority = np.argsort(np.concatenate(priorities)[first], kind="stable")
         nodes, ends = nodes[by_priority], np.argsort(by_priority)[ends.reshape(2, -1)]
+        # Hang each edge's larger root under its smaller one and flatten, until no edge joins two trees.
         root = np.arange(len(nodes))
         while (ends := ends[:, ends[0] != ends[1]]).size:
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
