@@ -10,12 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlantern.llm import bpe
+from adlantern.llm.decontamination import flag_contamination
+from adlantern.llm.host_words import fit_segmenter
 from adlantern.llm.line_dedup import drop_repeated_lines
+from adlantern.llm.near_dedup import group_near_duplicates
+from adlantern.llm.quality_classifier import fit_quality_model, grades_from_labels, score_quality
 from adlantern.llm.quality_rules import BASE_RULES, apply_quality_rules
 from adlantern.llm.suffix_dedup import remove_repeated_passages
 from adlantern.llm.token_counts import count_tokens
+from adlantern.llm.url_filter import SPAM_WORDS, UrlRule, fit_url_model, judge_urls
 from adlantern.llm.vocabulary import load_vocabulary
 
+URL_RULES = (
+    UrlRule("block", "net"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
+
 
 def read_corpus_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a corpus folder."""
@@ -33,6 +45,12 @@ def repeated_passage_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one of them that stays."""
+    grouped = group_near_duplicates(read_corpus_table(spark, corpus_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def bpe_round_trip_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's token count, with digests of its token ids and of the text decoded from them."""
     vocabulary = load_vocabulary()
@@ -58,6 +76,36 @@ def repeated_line_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def url_verdict_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The verdict on each page's address. The words of host names are learned from the pages' titles."""
+    pages = read_corpus_table(spark, corpus_dir, "pages")
+    titles = pages.select(F.regexp_extract("html", "(?i)<title[^<>]*>([^<]*)", 1).alias("text"))
+    model = fit_url_model(pages, fit_segmenter(titles, SPAM_WORDS))
+    return judge_urls(pages, URL_RULES, model).select(
+        *("page_id", "host", "path", "rule", "verdict", "block_log_odds"),
+        F.array_join("host_words", " ").alias("host_words"),
+    )
+
+
+def quality_grade_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's expected grade, and whether it is likely to be both well written and not toxic."""
+    docs = read_corpus_table(spark, corpus_dir, "documents")
+    model = fit_quality_model(docs, grades_from_labels(read_corpus_table(spark, corpus_dir, "labels")))
+    return score_quality(docs, model).select("doc_id", "expected_grade", "tail_probability", "kept")
+
+
+def contamination_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Whether each document holds at least half of some benchmark item, and of which it holds most."""
+    docs, benchmark = (read_corpus_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    worst = F.get("leaks", 0)
+    return flag_contamination(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        *(worst[name].alias(name) for name in ("item_id", "coverage", "n_tiles")),
+    )
+
+
 def quality_rule_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's main counts, whether it is too short or repetitive, and the verdict of all rules."""
     base_failed = F.arrays_overlap("failed_rules", F.lit([rule.measure for rule in BASE_RULES]))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from adlantern.llm.frames import row_key, settle, text_or_empty, with_findings
 from adlantern.llm.suffix_buckets import anchored_suffixes, compare_suffixes
-from adlantern.llm.tasks import per_worker, record_batches, spark_type
+from adlantern.llm.tasks import map_rows, map_values, per_worker, spark_type
 from adlantern.session import shuffle_partitions
 
 # Splitters are broadcast: at most MAX_BUCKETS of them, each of LEADING_BYTES and a tie-breaker.
@@ -66,7 +66,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, bucket_bytes
     texts = texts.where(F.length("text") >= min_bytes)
     layout = per_worker(spark, _sample_layout(texts, min_bytes, bucket_bytes))
     found = settle(
-        texts.mapInArrow(lambda batches: record_batches(layout().route(batches), _SUFFIXES), spark_type(_SUFFIXES))
+        map_rows(texts, lambda rows: layout().route(rows), _SUFFIXES)
         .repartitionById(partitions, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda suffixes: layout().compare(suffixes), spark_type(_SPANS_AND_CROSSINGS))
@@ -84,7 +84,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, bucket_bytes
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
     )
-    cut = F.arrow_udf(_cut_batches, spark_type(_RESULT)).asNondeterministic()
+    cut = map_values(_cut, _RESULT)
     return with_findings(docs, spans, lambda found: cut(text_or_empty().cast("binary"), found.spans))
 
 
@@ -96,7 +96,7 @@ class _Layout:
     splitters: list[bytes]
     dictionary: bytes
 
-    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def route(self, rows: Iterator[tuple[bytes, bytes]]) -> Iterator[tuple]:
         """Each text's suffixes with their buckets.
 
         A suffix that a text has many times, as a text of one repeated word does, is sent once. The
@@ -105,9 +105,12 @@ class _Layout:
         dictionary = zstandard.ZstdCompressionDict(self.dictionary)
         compress = zstandard.ZstdCompressor(level=1, dict_data=dictionary, write_dict_id=False).compress
         seen_rows = set()
-        for key, text in _rows(batches):
-            suffixes, repeats = _distinct_suffixes(text, self.window) if key not in seen_rows else ({}, [(0, len(text))])
-            seen_rows.add(key)
+        for key, text in rows:
+            if key in seen_rows:
+                suffixes, repeats = {}, [(0, len(text))]
+            else:
+                suffixes, repeats = _distinct_suffixes(text, self.window)
+                seen_rows.add(key)
             for (context, anchor), start in suffixes.items():
                 bucket = bisect_right(self.splitters, _sort_key(context, anchor, key, start))
                 yield bucket, key, start, start + len(context), anchor, compress(context)
@@ -156,7 +159,7 @@ def _sample_layout(texts: DataFrame, window: int, bucket_bytes: int) -> _Layout:
         .where(F.pmod(F.xxhash64("key", "at"), one_in) == 0)
         .select("key", F.substring("text", F.col("at"), STRETCH_WINDOWS + window - 1))
     )
-    sample = settle(stretches.mapInArrow(partial(_sampled_suffixes, window=window), spark_type(_SAMPLE)))
+    sample = settle(map_rows(stretches, partial(_sampled_suffixes, window=window), _SAMPLE))
     distance = max(1, ceil(sample.count() / buckets))
     ranked = sample.orderBy("sort_key").select("sort_key", F.monotonically_increasing_id().alias("rank"))
     splitters = ranked.where(F.col("rank") % distance == distance - 1).limit(MAX_BUCKETS).toArrow()["sort_key"]
@@ -164,13 +167,11 @@ def _sample_layout(texts: DataFrame, window: int, bucket_bytes: int) -> _Layout:
     return _Layout(window, sorted(splitters.to_pylist()), _train_dictionary(contexts.to_pylist()))
 
 
-def _sampled_suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    rows = (
-        (_sort_key(context, anchor, key, start), context)
-        for key, stretch in _rows(batches)
-        for (context, anchor), start in _distinct_suffixes(stretch, window)[0].items()
-    )
-    return record_batches(rows, _SAMPLE)
+def _sampled_suffixes(rows: Iterator[tuple[bytes, bytes]], window: int) -> Iterator[tuple[bytes, bytes]]:
+    for key, stretch in rows:
+        suffixes, _ = _distinct_suffixes(stretch, window)
+        for (context, anchor), start in suffixes.items():
+            yield _sort_key(context, anchor, key, start), context
 
 
 def _train_dictionary(contexts: list[bytes]) -> bytes:
@@ -181,12 +182,6 @@ def _train_dictionary(contexts: list[bytes]) -> bytes:
         return b""
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
-    for batch in batches:
-        for key, text in zip(*batch.columns):
-            yield key.as_py(), text.as_py()
-
-
 def _distinct_suffixes(text: bytes, window: int) -> tuple[dict[tuple[bytes, int], int], list[list[int]]]:
     """Where each distinct (context, anchor in it) first starts, and the spans of those that come again."""
     firsts = {}
@@ -224,14 +219,8 @@ def _compare_across(crossings: pa.Table, window: int) -> pa.Table:
     return pa.table([twins["key"].tolist(), twins["start"].tolist(), twins["start"] + window], schema=_SPANS)
 
 
-def _cut_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for texts, spans in batches:
-        for first in range(0, len(texts), 256):
-            rows = zip(texts.slice(first, 256).to_pylist(), spans.slice(first, 256).to_pylist())
-            yield pa.array([_cut(text, _merged(span.values() for span in found or ())) for text, found in rows], _RESULT)
-
-
-def _cut(text: bytes, spans: list[list[int]]) -> tuple:
+def _cut(text: bytes, found: list[dict] | None) -> tuple:
+    spans = _merged((span["start"], span["stop"]) for span in found or ())
     edges = [0, *(edge for span in spans for edge in span), len(text)]
     kept = b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
     return len(text), len(text) - len(kept), list(map(tuple, spans)), kept

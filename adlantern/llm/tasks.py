@@ -2,31 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import DataType
 
 Value = TypeVar("Value")
 
-ROWS_PER_BATCH = 4096
+# So many rows exist as Python objects at a time.
+ROWS_AT_ONCE = 1024
 
 
-def spark_type(fields: pa.Schema | pa.StructType) -> StructType:
-    """Spark's type for rows or structs with these Arrow fields."""
-    return from_arrow_schema(pa.schema(list(fields)))
+def per_worker(spark: SparkSession, value: Value) -> Callable[[], Value]:
+    """Broadcast an object of bounded size. Each Python worker unpacks it once, for all of its tasks."""
+    shared = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def unpacked() -> Value:
+        holder = shared.value
+        if "value" not in holder:
+            holder["value"] = cloudpickle.loads(holder["packed"])
+            del holder["packed"]
+        return holder["value"]
+
+    return unpacked
+
+
+def spark_type(arrow_type: pa.Schema | pa.DataType) -> DataType:
+    """Spark's name for an Arrow type, or for the rows of an Arrow schema."""
+    return from_arrow_type(pa.struct(arrow_type) if isinstance(arrow_type, pa.Schema) else arrow_type)
+
+
+def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
+    """Stream each partition through a function from tuples to tuples."""
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = work(row for batch in batches for some in _as_tuples(batch.columns) for row in some)
+        while columns := list(zip(*islice(results, ROWS_AT_ONCE))):
+            yield pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, schema)], schema)
 
-def record_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The rows in batches of bounded length."""
-    while columns := list(zip(*islice(rows, ROWS_PER_BATCH))):
-        yield pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, schema)], schema)
+    return rows.mapInArrow(apply, spark_type(schema))
+
+
+def map_values(work: Callable[..., object], result_type: pa.DataType) -> Callable[..., Column]:
+    """A function of columns that calls `work` with their values in each row."""
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        results = [pa.array([work(*row) for row in some], result_type) for some in _as_tuples(columns)]
+        return pa.chunked_array(results, result_type).combine_chunks()
+
+    return evaluated_once(apply, spark_type(result_type))
+
+
+def evaluated_once(apply: Callable, result_type: DataType | str) -> Callable[..., Column]:
+    """An Arrow function that Spark won't copy into a later filter, as it would a deterministic one."""
+    return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
 def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
@@ -39,15 +75,11 @@ def list_array(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
-def per_worker(spark: SparkSession, value: Value) -> Callable[[], Value]:
-    """Broadcast an object of bounded size. Each Python worker unpacks it once, for all of its tasks."""
-    shared = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+def lists_of(arrays: Sequence[np.ndarray]) -> pa.ListArray:
+    """An Arrow array with one list for each of at least one array."""
+    return list_array(np.cumsum([0, *map(len, arrays)]), np.concatenate(arrays))
 
-    def unpacked() -> Value:
-        holder = shared.value
-        if "value" not in holder:
-            holder["value"] = cloudpickle.loads(holder["packed"])
-            del holder["packed"]
-        return holder["value"]
 
-    return unpacked
+def _as_tuples(columns: Sequence[pa.Array]) -> Iterator[Iterator[tuple]]:
+    for first in range(0, len(columns[0]), ROWS_AT_ONCE):
+        yield zip(*(column.slice(first, ROWS_AT_ONCE).to_pylist() for column in columns))

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from adlantern.llm.tasks import evaluated_once
 
 BLOCK_BYTES = 1 << 20
 
@@ -61,22 +63,24 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Tex
         first = last
 
 
-def map_blocks(
-    texts: Column, work: Callable[[TextBlock], pa.Array], result_type: str, block_bytes: int = BLOCK_BYTES
-) -> Column:
+def map_blocks(texts: Column, work: Callable[[TextBlock], pa.Array], result_type: DataType | str) -> Column:
     """A column with one value per text, which `work` computes for a block of texts at once."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(work, text_blocks(batch, block_bytes))
+            yield from map(work, text_blocks(batch))
+
+    return evaluated_once(apply, result_type)(texts)
+
 
-    # Spark would copy a deterministic function into any later filter, and so run it twice.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(texts)
+def lower_cased(block: TextBlock) -> TextBlock:
+    """The block with A to Z lower-cased."""
+    return TextBlock(np.frombuffer(block.data.tobytes().lower(), np.uint8), block.bounds)
 
 
 def letters_and_digits(data: np.ndarray) -> np.ndarray:
     """Which bytes belong to words: all but white space, ASCII signs and common Unicode punctuation."""
-    inside = _LETTER_OR_DIGIT[data]
+    inside = _LETTER_OR_DIGIT.take(data)
     wide = np.flatnonzero(data[:-1] >= 0xC2)
     lead, second = data[wide], data[wide + 1]
     latin_signs = wide[lead == 0xC2]
