@@ -59,7 +59,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             parser.error(str(error))
 
     spark = build_session(f"adlantern {flags.job}")
-    if "out_dir" in inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    if "published_dir" in parameters:
+        options["published_dir"] = flags.out
+    if "out_dir" in parameters:
         result = job(spark, flags.exports, out_dir=flags.out, **options)
     else:
         result = publish_report(job(spark, flags.exports, **options), f"{flags.out}/analyses/{flags.job}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,26 +14,29 @@ _STANDARD_JSON_ONLY = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
+# No text can know this name, and so none can forge the envelope's end.
+_MARKER = f"end_{uuid4().hex}"
 
 
 def parse_complete_json(text: ColumnOrName, fields: str) -> Column:
     """The declared fields of one complete JSON object, or null for any other text.
 
     Alone, `from_json` returns what it could read of a cut document and ignores text after the
-    end. Here the text is parsed as a member of an envelope whose closing marker is only reached
-    if the text is exactly one value.
+    end. Here the text is parsed as the first entry of a list, and a marker comes out as the second
+    and last only if the text is exactly one value.
 
     The result is a generator of one row, to be given an alias in `select`. Later filters can't
     be pushed through it, so every text is parsed once.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}')),
-        f"document struct<{fields}>, complete boolean, damaged string",
+        F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}')),
+        f"{_MARKER} array<struct<{fields}, {_MARKER} boolean>>, damaged string",
         _STANDARD_JSON_ONLY,
     )
-    return F.explode_outer(
-        F.transform(
-            F.array(envelope),
-            lambda read: F.when(read["complete"] & read["damaged"].isNull(), read["document"]),
-        )
-    )
+
+    def document(read: Column) -> Column:
+        entries = read[_MARKER]
+        complete = read["damaged"].isNull() & (F.array_size(entries) == 2) & F.get(entries, 1)[_MARKER]
+        return F.when(complete, F.get(entries, 0).dropFields(_MARKER))
+
+    return F.explode_outer(F.transform(F.array(envelope), document))

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlantern.operators.joins import lookup, with_group_totals
 from adlantern.operators.ranking import running_totals, top_per_group
 from adlantern.session import shuffle_partitions
 
-# How many of an account's other interests, on each side, make up an interest's context.
-CONTEXT = 8
 # The weight of plain popularity, which decides where nothing else is known.
 POPULARITY_WEIGHT = 1e-3
 
@@ -32,17 +30,16 @@ def account_interests(criteria: DataFrame, min_interests: int = 3) -> DataFrame:
 def interest_affinities(known: DataFrame) -> DataFrame:
     """How strongly each `criterion_id` leads to a `neighbour`; an interest's affinities sum to 1.
 
-    An account's interests, of which the service's catalogue allows few hundred, are shuffled into
-    a line, and each is linked to the `CONTEXT` on either side, as words are in a sentence. So the
-    work is linear in an account's interests. The links of a broad account say less and weigh less.
+    Every two interests of an account are linked. The service's catalogue has a few hundred, which
+    bounds both an account's set and the sums that a task sends on. The links of a broad account say
+    less and weigh less.
     """
-    account = Window.partitionBy("account_id")
-    line = account.orderBy(F.xxhash64("account_id", "criterion_id"), "criterion_id")
-    links = known.select(
-        "criterion_id",
-        F.collect_list("criterion_id").over(line.rowsBetween(-CONTEXT, CONTEXT)).alias("context"),
-        F.pow(F.count("*").over(account), -0.5).alias("weight"),
-    ).select("criterion_id", F.explode("context").alias("neighbour"), "weight")
+    links = (
+        known.groupBy("account_id")
+        .agg(F.collect_set("criterion_id").alias("interests"))
+        .select(F.explode("interests").alias("criterion_id"), "interests")
+        .selectExpr("criterion_id", "explode(interests) AS neighbour", "1 / size(interests) AS weight")
+    )
     strengths = (
         links.where("neighbour != criterion_id")
         .groupBy("criterion_id", "neighbour")

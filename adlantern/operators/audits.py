@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adlantern.functions import last_segment, sum_micros, total, usd
 from adlantern.operators.accounts import attach_rates, micros_to_units
-from adlantern.operators.campaigns import CAMPAIGN, campaign_timeline, resolve_bid_targets
+from adlantern.operators.campaigns import CAMPAIGN, resolve_bid_targets
 from adlantern.operators.creatives import ASSET_COUNTS
 from adlantern.operators.ranking import first_per_group, top_per_group
 from adlantern.operators.videos import attach_aspect_ratios, lookup_first_video
@@ -32,18 +32,22 @@ FORMAT_CHECKS = {
     "headlines_ok": "aga_headlines_count",
 }
 CREATIVE_CHECKS = ("image_plus_video_ok", *FORMAT_CHECKS)
+_COVERAGE_TOTALS = (*CAMPAIGN, "campaign_name", "checks_passed", "asset_count")
 
 
 def audit_bid_changes(
-    days: DataFrame, max_change: float = MAX_BID_CHANGE, learning: float = LEARNING_CONVERSIONS
+    days: DataFrame,
+    max_change: float = MAX_BID_CHANGE,
+    learning: float = LEARNING_CONVERSIONS,
+    campaign: Sequence[str] = CAMPAIGN,
 ) -> DataFrame:
     """Target moves above `max_change` that were made before `learning` conversions had come in.
 
     Setting a first target is no move, and removing one is a move of 100%. `days` should reach
     back to each campaign's start, since only its conversions count. Comparisons are made on
-    rounded values, so that 2.0 to 1.7 is exactly 15%.
+    rounded values, so that 2.0 to 1.7 is exactly 15%. The `campaign` columns tell timelines apart.
     """
-    timeline = campaign_timeline()
+    timeline = Window.partitionBy(*campaign).orderBy("date")
     earlier_days = timeline.rowsBetween(Window.unboundedPreceding, -1)
     moves = [
         F.struct(
@@ -58,16 +62,16 @@ def audit_bid_changes(
     return (
         micros_to_units(resolve_bid_targets(days), ["tcpa"])
         .select(
-            *CAMPAIGN,
+            *campaign,
             "date",
             F.array(*moves).alias("moves"),
             F.zeroifnull(F.sum("conversions").over(earlier_days)).alias("prior_conversions"),
         )
         .where(F.round("prior_conversions", 6) < learning)
-        .select(*CAMPAIGN, "date", F.inline("moves"), "prior_conversions")
+        .select(*campaign, "date", F.inline("moves"), "prior_conversions")
         .where(F.round(change, 9) > max_change)
         .select(
-            *CAMPAIGN,
+            *campaign,
             "date",
             "target_kind",
             "previous_target",
@@ -198,18 +202,21 @@ def rank_accounts(
     )
 
 
+def _best_covered_first() -> list[Column | str]:
+    ties = ["campaign_id", "account_id", F.asc_nulls_last("campaign_name")]
+    return [F.desc("checks_passed"), F.desc("asset_count"), *ties]
+
+
+def best_campaign_overall(coverage: DataFrame) -> DataFrame:
+    """The one campaign with most checks passed, then most assets; no row if there is none."""
+    return coverage.select(*_COVERAGE_TOTALS).orderBy(*_best_covered_first()).limit(1)
+
+
 def best_covered_campaign(coverage: DataFrame) -> DataFrame:
     """Each account's campaign with most checks passed, then most assets; and the best of all."""
-    order = [
-        F.desc("checks_passed"),
-        F.desc("asset_count"),
-        "campaign_id",
-        "account_id",
-        F.asc_nulls_last("campaign_name"),
-    ]
-    candidates = coverage.select(*CAMPAIGN, "campaign_name", "checks_passed", "asset_count")
-    winners = materialize(first_per_group(candidates, ["account_id"], order))
-    champion = winners.orderBy(*order).limit(1).select("account_id").scalar()
+    candidates = coverage.select(*_COVERAGE_TOTALS)
+    winners = materialize(first_per_group(candidates, ["account_id"], _best_covered_first()))
+    champion = best_campaign_overall(winners).select("account_id").scalar()
     return winners.withColumn("best_overall", F.col("account_id") == champion)
 
 

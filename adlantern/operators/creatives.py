@@ -52,9 +52,9 @@ def uses_product_feed() -> Column:
 
 
 def flag_product_feed(campaign_days: DataFrame) -> DataFrame:
-    """Every combination of account name and `has_product_feed` that a campaign has had."""
+    """Every combination of account name and `has_product_feed` that a campaign has had, in any account."""
     return campaign_days.select(
-        *CAMPAIGN, "account_name", yes_no(uses_product_feed()).alias("has_product_feed")
+        "campaign_id", "account_name", yes_no(uses_product_feed()).alias("has_product_feed")
     ).distinct()
 
 
@@ -72,7 +72,7 @@ def attach_campaign_context(
 ) -> DataFrame:
     """Add feed flags and video counts. A campaign without daily rows is dropped."""
     return (
-        counts.join(feed_flags, list(CAMPAIGN))
+        counts.join(feed_flags, "campaign_id")
         .join(video_counts, "campaign_id", "left")
         .fillna(0, list(VIDEO_COUNTS))
     )

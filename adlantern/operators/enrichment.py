@@ -20,6 +20,7 @@ from adlantern.operators.videos import (
     lookup_first_video,
     video_orientation_counts,
 )
+from adlantern.sources.scratch import materialize
 
 
 def slot_ratios(ads: DataFrame, assets: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -27,6 +28,12 @@ def slot_ratios(ads: DataFrame, assets: DataFrame, shapes: DataFrame) -> DataFra
     return attach_aspect_ratios(lookup_first_video(explode_ad_videos(ads), assets), shapes)
 
 
+def asset_ratios(ads: DataFrame, assets: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Every asset that some ad shows as a video, once, with the aspect ratio of that video."""
+    shown = explode_ad_videos(ads).select("asset_id").distinct()
+    return attach_aspect_ratios(lookup_first_video(shown, assets), shapes)
+
+
 def apply_video_counts(counts: DataFrame, orientation_counts: DataFrame) -> DataFrame:
     """Replace the coverage report's video counts; a campaign without any gets zeros."""
     real_counts = orientation_counts.select(*CAMPAIGN, *VIDEO_COUNTS)
@@ -49,8 +56,8 @@ def relabel_video_assets(performance: DataFrame, video_ratios: DataFrame) -> Dat
 def enrich_videos(
     ads: DataFrame, assets: DataFrame, shapes: DataFrame, counts: DataFrame, performance: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The coverage report and the asset report, both patched."""
-    ratios = slot_ratios(ads, assets, shapes)
+    """The coverage report and the asset report, both patched from one reading of the shapes."""
+    ratios = materialize(slot_ratios(ads, assets, shapes))
     return (
         apply_video_counts(counts, video_orientation_counts(ratios, CAMPAIGN)),
         relabel_video_assets(performance, ratios),

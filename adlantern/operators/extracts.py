@@ -89,6 +89,13 @@ def is_update() -> Column:
     return F.expr("change_operation = 'UPDATE'")
 
 
+def is_enabled_lookalike() -> Column:
+    """The criterion targets a lookalike list and is enabled."""
+    return F.expr("criterion_type = 'USER_LIST' AND user_list_type = 'LOOKALIKE'") & (
+        F.col("criterion_status") == "ENABLED"
+    )
+
+
 def report_window(rows: DataFrame, period: Period) -> DataFrame:
     """The rows dated within the period."""
     return rows.where(f"date BETWEEN DATE '{period.start}' AND DATE '{period.end}'")
@@ -149,9 +156,7 @@ def extract_ads(rows: DataFrame, accounts: DataFrame, fields: Sequence[str] = AD
 
 def enabled_lookalikes(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """The criteria that target an enabled lookalike list, on any channel."""
-    lookalikes = rows.where(
-        "criterion_type = 'USER_LIST' AND user_list_type = 'LOOKALIKE' AND criterion_status = 'ENABLED'"
-    )
+    lookalikes = rows.where(is_enabled_lookalike())
     return of_accounts(lookalikes, accounts).dropDuplicates(list(EXPORTS["ad_group_criteria"].key))
 
 
@@ -250,6 +255,17 @@ def cap_change_events(events: DataFrame, limit: int = CHANGE_LOG_EVENTS) -> Data
     return top_per_group(events, ["account_id"], newest_first, limit).drop("place")
 
 
+def recent_edits(rows: DataFrame, accounts: DataFrame, as_of: date, days: int = CHANGE_LOG_DAYS) -> DataFrame:
+    """All edits to live campaigns, from midnight `days` before `as_of` to its own midnight."""
+    edits = (
+        rows.where(is_live() & is_update())
+        .where(f"changed_at BETWEEN TIMESTAMP_NTZ '{as_of - timedelta(days)}' AND TIMESTAMP_NTZ '{as_of}'")
+        .select("change_id", "account_id", "changed_at", "campaign_id")
+        .distinct()
+    )
+    return of_accounts(edits, accounts)
+
+
 def extract_change_events(
     rows: DataFrame,
     accounts: DataFrame,
@@ -257,14 +273,8 @@ def extract_change_events(
     days: int = CHANGE_LOG_DAYS,
     limit: int = CHANGE_LOG_EVENTS,
 ) -> DataFrame:
-    """Edits to live campaigns, from midnight `days` before `as_of` to its own midnight."""
-    edits = (
-        rows.where(is_live() & is_update())
-        .where(f"changed_at BETWEEN TIMESTAMP_NTZ '{as_of - timedelta(days)}' AND TIMESTAMP_NTZ '{as_of}'")
-        .select("change_id", "account_id", "changed_at", "campaign_id")
-        .distinct()
-    )
-    newest = cap_change_events(of_accounts(edits, accounts), limit)
+    """Each account's newest `limit` recent edits."""
+    newest = cap_change_events(recent_edits(rows, accounts, as_of, days), limit)
     return newest.selectExpr("account_id", "changed_at AS date", "campaign_id")
 
 

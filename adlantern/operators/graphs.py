@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from adlantern.operators.joins import lookup
 from adlantern.sources.scratch import materialize
 
+# A task contracts so many Arrow batches of edges at a time, by default two million edges.
+_BATCHES_AT_ONCE = 200
+
 
 def ancestors(links: DataFrame) -> DataFrame:
     """Every `ancestor` of every `node` with its `distance`, given at most one `parent` per node.
@@ -67,12 +70,13 @@ def _priority(node: str, seed: int) -> Column:
 
 
 def _contract_partitions(edges: DataFrame, seed: int) -> DataFrame:
-    """Each `node` of a partition with its `root`: the connected node there of lowest priority."""
+    """Each `node` of a bounded run of edges with its `root`: the connected node there of lowest priority."""
+
+    def contract_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while run := list(islice(batches, _BATCHES_AT_ONCE)):
+            yield contract(run)
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
+    def contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         source, target, *priorities = (column.to_numpy() for column in pa.Table.from_batches(batches))
         # Number the nodes by priority, so that a smaller number wins.
         nodes, first, ends = np.unique([source, target], return_index=True, return_inverse=True)
@@ -85,7 +89,7 @@ def _contract_partitions(edges: DataFrame, seed: int) -> DataFrame:
             while not np.array_equal(root, above := root[root]):
                 root = above
             ends = root[ends]
-        yield pa.record_batch({"node": nodes, "root": nodes[root]})
+        return pa.record_batch({"node": nodes, "root": nodes[root]})
 
     drawn = edges.select("source", "target", _priority("source", seed), _priority("target", seed))
-    return drawn.mapInArrow(contract, "node bigint, root bigint")
+    return drawn.mapInArrow(contract_runs, "node bigint, root bigint")

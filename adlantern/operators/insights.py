@@ -1,15 +1,13 @@
-"""Insights: a short summary and a headline for each audit, from rules or from a language model."""
+"""Insights: a short summary and a headline for each audit, and the prompts that ask a model for them."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from adlantern.operators.audits import (
     ASSETS_PER_FORMAT,
@@ -17,8 +15,6 @@ from adlantern.operators.audits import (
     LEARNING_CONVERSIONS,
     MAX_BID_CHANGE,
 )
-from adlantern.operators.ranking import running_totals
-from adlantern.operators.service_calls import CALLS_PER_SECOND, call_per_row
 from adlantern.sources.csv_files import csv_line
 from adlantern.sources.scratch import materialize
 from adlantern.sources.tables import StoredTable
@@ -33,54 +29,63 @@ SUMMARY_LENGTH = 400
 HEADLINE_LENGTH = 49
 NAME_LENGTH = 40
 
-# With names of up to 255 characters, this many rows still fit into one Spark value.
-MAX_PAYLOAD_ROWS = 1_000_000
-
-_PROMPT = (
-    "You advise a team that runs advertising campaigns. The attached CSV lists {content}. "
-    "Judge it by these practices: {practices}. "
-    f"Answer with one paragraph of {SUMMARY_LENGTH} characters that names three accounts to act "
-    "on first and one account that follows every practice."
-)
-PROMPTS = {
-    BUDGET_SOURCE: _PROMPT.format(
-        content="each campaign's daily budget and cost in USD, its conversions and its target cpa",
-        practices=(
-            f"move a bid target by at most {MAX_BID_CHANGE:.0%} until the campaign has "
-            f"{LEARNING_CONVERSIONS} conversions; give every campaign a daily budget of at least "
-            f"{BUDGET_FLOOR_USD} USD; serve a lookalike audience in every campaign"
-        ),
+# A Spark value holds 2 GB, and while it is built each line needs some bytes more than its text.
+MAX_PAYLOAD_BYTES = 2_000_000_000
+_LINE_OVERHEAD_BYTES = 40
+
+# What each report's digest lists, and the practices by which to judge it.
+_BRIEFS = {
+    BUDGET_SOURCE: (
+        "each campaign's daily budget and cost in USD, its conversions and its target cpa",
+        f"move a bid target by at most {MAX_BID_CHANGE:.0%} until the campaign has "
+        f"{LEARNING_CONVERSIONS} conversions; give every campaign a daily budget of at least "
+        f"{BUDGET_FLOOR_USD} USD; serve a lookalike audience in every campaign",
     ),
-    CREATIVE_SOURCE: _PROMPT.format(
-        content="how many texts, images and videos each campaign has",
-        practices=(
-            f"combine image and video in every campaign; supply at least {ASSETS_PER_FORMAT} each "
-            "of portrait images, landscape images, portrait videos, landscape videos, "
-            "descriptions and headlines"
-        ),
+    CREATIVE_SOURCE: (
+        "how many texts, images and videos each campaign has",
+        f"combine image and video in every campaign; supply at least {ASSETS_PER_FORMAT} each "
+        "of portrait images, landscape images, portrait videos, landscape videos, "
+        "descriptions and headlines",
     ),
 }
-HEADLINE_PROMPT = (
-    f"Give this summary a one-sentence headline of at most {HEADLINE_LENGTH} characters "
-    "that makes a manager read on.\n\n"
-)
 
-# A language model takes a prompt and a CSV payload, and returns text.
-Model = Callable[[str, str], str]
+
+def summary_prompt(source_table: str, to_name: str) -> str:
+    """The request for a summary of one report's digest that names the given things."""
+    content, practices = _BRIEFS[source_table]
+    return (
+        f"You advise a team that runs advertising campaigns. The attached CSV digest lists {content}. "
+        f"Judge it by these practices: {practices}. "
+        f"Answer with one paragraph of {SUMMARY_LENGTH} characters that names {to_name}."
+    )
+
+
+PROMPTS = {
+    source: summary_prompt(source, "three accounts to act on first and one that follows every practice")
+    for source in _BRIEFS
+}
 
 
 class InvalidInsightsError(ValueError):
     """A batch holds an insight without a source, a text or a headline."""
 
 
-def summarize_audits(ranked: DataFrame, source_table: str) -> DataFrame:
-    """Put an account ranking, which has a handful of rows, into a summary and a headline."""
+def _display_name(kind: str) -> Column:
+    short_name = F.nullif(F.substring(f"{kind}_name", 1, NAME_LENGTH), F.lit(""))
+    return F.coalesce(short_name, F.col(f"{kind}_id").cast("string"))
+
+
+def summarize_audits(
+    ranked: DataFrame, source_table: str, best_campaign: DataFrame | None = None
+) -> DataFrame:
+    """Put an account ranking, which has a handful of rows, into a summary and a headline.
+
+    The summary ends with the one campaign of `best_campaign`, if there is any.
+    """
     topic = TOPICS[source_table]
-    name = F.coalesce(
-        F.nullif(F.substring("account_name", 1, NAME_LENGTH), F.lit("")),
-        F.col("account_id").cast("string"),
-    )
-    mention = F.format_string("%s (%.0f%%)", name, F.col("score") * 100).alias("mention")
+    praise = F.format_string("The best covered campaign is %s.", _display_name("campaign"))
+    ending = [] if best_campaign is None else [best_campaign.select(praise).scalar()]
+    mention = F.format_string("%s (%.0f%%)", _display_name("account"), F.col("score") * 100).alias("mention")
     is_worst = F.col("standing") == "worst"
     standings = ranked.agg(
         F.array_sort(F.collect_list(F.when(is_worst, F.struct("place", mention)))).alias("worst"),
@@ -91,12 +96,14 @@ def summarize_audits(ranked: DataFrame, source_table: str) -> DataFrame:
     worst, unranked = F.array_join("worst.mention", ", "), F.col("best").isNull()
     on_track = f"No account needs action: %s pass every {topic} check. The best is %s."
     behind = f"Act first on %s, which pass the smallest share of {topic} checks. The best is %s."
-    return standings.select(
-        F.lit(source_table).alias("source_table"),
+    summary = (
         F.when(unranked, f"No accounts could be ranked on {topic} practices: the ranking is empty.")
         .when(F.col("flawless"), F.format_string(on_track, worst, "best"))
         .otherwise(F.format_string(behind, worst, "best"))
-        .alias("insights"),
+    )
+    return standings.select(
+        F.lit(source_table).alias("source_table"),
+        F.concat_ws(" ", summary, *ending).alias("insights"),
         F.when(unranked, f"No {topic} ranking today.")
         .when(F.col("flawless"), f"Every {topic} check passes.")
         .otherwise(F.format_string(f"Lowest {topic} score is %.0f%%.", F.col("lowest") * 100))
@@ -104,29 +111,32 @@ def summarize_audits(ranked: DataFrame, source_table: str) -> DataFrame:
     )
 
 
-def insights(rankings: Mapping[str, DataFrame]) -> DataFrame:
-    """One rule-based insight for each source table's account ranking."""
-    summaries = (summarize_audits(ranked, source) for source, ranked in rankings.items())
+def insights(rankings: Mapping[str, DataFrame], best_campaign: DataFrame | None = None) -> DataFrame:
+    """One rule-based insight for each source table's ranking. The creative one names `best_campaign`."""
+    summaries = (
+        summarize_audits(ranked, source, best_campaign if source == CREATIVE_SOURCE else None)
+        for source, ranked in rankings.items()
+    )
     return reduce(DataFrame.unionByName, summaries)
 
 
 def build_insight_requests(
-    digests: Mapping[str, DataFrame],
-    prompts: Mapping[str, str] = PROMPTS,
-    max_rows: int = MAX_PAYLOAD_ROWS,
+    digests: Mapping[str, DataFrame], prompts: Mapping[str, str] = PROMPTS, max_bytes: int = MAX_PAYLOAD_BYTES
 ) -> DataFrame:
-    """A prompt and a CSV payload for each source table and account name, newest rows first.
+    """One prompt and one CSV payload for each source table and account name, newest rows first.
 
-    A name with more than `max_rows` rows gets several requests, numbered in `part`. So no row is
-    left out, and no task gathers more than `max_rows` for one value.
+    A payload is a single value, so sizes are added up before any is built, and one that can't fit
+    is an error. `model_insights` hands digests over as files instead, which have no such limit.
     """
     request = ("source_table", "account_name")
-    lines = reduce(DataFrame.unionByName, (_digest_lines(*item) for item in digests.items()))
-    numbered = running_totals(lines, request, [F.desc("date"), "campaign_name"], rows=F.lit(1))
+    lines = materialize(reduce(DataFrame.unionByName, (_digest_lines(*item) for item in digests.items())))
+    sizes = lines.groupBy(*request).agg(F.sum(F.octet_length("line") + _LINE_OVERHEAD_BYTES).alias("size"))
+    if large := sizes.where(F.col("size") > max_bytes).first():
+        raise ValueError(f"the {large.source_table} digest of {large.account_name!r} exceeds one value")
     headers = {source: ",".join(digest.columns) for source, digest in digests.items()}
-    body = F.sort_array(F.collect_list(F.struct("running_rows", "line")))["line"]
+    body = F.sort_array(F.collect_list(F.struct("date", "line")), asc=False)["line"]
     return (
-        numbered.groupBy(*request, F.ceil(F.col("running_rows") / max_rows).alias("part"))
+        lines.groupBy(*request)
         .agg(
             F.count("*").alias("row_count"),
             F.array_size(F.collect_set("campaign_name")).cast("bigint").alias("campaign_names"),
@@ -150,34 +160,6 @@ def _digest_lines(source_table: str, digest: DataFrame) -> DataFrame:
     )
 
 
-def generate_insights(
-    requests: DataFrame, generate: Model, max_per_sec: float = CALLS_PER_SECOND
-) -> DataFrame:
-    """Ask the model for each request's summary, then for a headline to that summary.
-
-    An error is logged and leaves null, which `validate_insights` rejects; no headline is asked
-    for a missing summary. The answers are stored at once, so that the model is paid once.
-    """
-    identity = ("source_table", "account_name", "part")
-
-    def ask(prompt: str, payload: str) -> str | None:
-        try:
-            return generate(prompt, payload).strip()
-        except Exception:
-            logging.getLogger("adlantern").exception("the language model gave no answer")
-            return None
-
-    def answer(request: dict) -> dict:
-        summary = ask(request["prompt"], request["payload"])
-        headline = ask(HEADLINE_PROMPT + summary, request["payload"]) if summary else None
-        return {name: request[name] for name in identity} | {"insights": summary, "headline": headline}
-
-    schema = StructType.fromDDL(
-        "source_table string, account_name string, part bigint, insights string, headline string"
-    )
-    return materialize(call_per_row(requests, answer, schema, max_per_sec / 2))
-
-
 def validate_insights(batch: DataFrame) -> None:
     """Reject the whole batch if any source, summary or headline is null or empty."""
     required = F.array("source_table", "insights", "headline")

@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from adlantern.sources.scratch import materialize
 
 _ALL_PARTITIONS = 2**31 - 1
 
+# So many ids make a hash table of a few hundred megabytes.
+MAX_BROADCAST_IDS = 5_000_000
+
 
 def lookup(
     facts: DataFrame, table: DataFrame, on: str | Sequence[str] | Column, how: str = "left"
@@ -26,6 +30,16 @@ def lookup(
     return _hide_partitioning(facts.join(_hide_partitioning(table), on, how))
 
 
+def broadcast_if_few(ids: DataFrame, max_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """Count a stored list of ids, and mark it for broadcasting if it is short enough and the session allows.
+
+    Spark's own threshold is far lower, and beyond it every fact table that the list filters would
+    be shuffled. A longer list is still joined by a shuffle.
+    """
+    allowed = not ids.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return F.broadcast(ids) if allowed and ids.count() <= max_ids else ids
+
+
 def _hide_partitioning(rows: DataFrame) -> DataFrame:
     """Coalescing to more partitions than exist merges nothing and moves no row."""
     return rows.coalesce(_ALL_PARTITIONS)

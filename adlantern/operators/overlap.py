@@ -49,27 +49,26 @@ def _pairs_sharing(members: DataFrame, item: str, carried: Sequence[str], band_s
     return _meet_holders(side("a"), side("b"), item, band_size).where("campaign_a < campaign_b")
 
 
-def _jaccard(shared: str, size: str) -> Column:
-    return F.col(shared) / (F.col(f"{size}_a") + F.col(f"{size}_b") - F.col(shared))
+def _jaccard() -> Column:
+    return F.expr("shared / (size_a + size_b - shared)")
 
 
 def audience_overlap(criteria: DataFrame, band_size: int = BAND_SIZE) -> DataFrame:
     """Pairs of an account's campaigns that target the same enabled user lists.
 
-    Campaigns meet only through a list that both hold, so every pair formed is part of the result.
+    Campaigns with equal lists form a family, and only its first campaign meets others, through the
+    lists that both hold. So every pair formed is part of the result, and copies add no other work.
     """
     targeted = criteria.where(
         (F.col("criterion_type") == "USER_LIST") & (F.col("criterion_status") == "ENABLED")
     )
     members = materialize(targeted.select(*CAMPAIGN, "criterion_id").distinct())
-    sizes = members.groupBy(*CAMPAIGN).agg(F.count("*").alias("lists"))
-    shared = members.groupBy("account_id", "criterion_id").agg(F.count("*").alias("holders"))
-    contested = lookup(members, shared.where("holders > 1"), ["account_id", "criterion_id"], "inner")
-    return (
-        _pairs_sharing(lookup(contested, sizes, CAMPAIGN), "criterion_id", ["lists"], band_size)
-        .groupBy(*PAIR, "lists_a", "lists_b")
-        .agg(F.count("*").alias("shared_lists"))
-        .withColumn("jaccard", _jaccard("shared_lists", "lists"))
+    families = materialize(_families(members, "criterion_id"))
+    founding = _of_founders(members, families)
+    held = with_group_totals(founding, ["account_id", "criterion_id"], holders=F.count("*"))
+    links = _pairs_sharing(held.where("holders > 1"), "criterion_id", [], band_size).groupBy(*PAIR).count()
+    return _pairs_of_families(links, families, band_size).withColumnsRenamed(
+        {"size_a": "lists_a", "size_b": "lists_b", "shared": "shared_lists"}
     )
 
 
@@ -82,36 +81,53 @@ def cloned_campaigns(
     compared with others, so a mass of exact copies costs no more than its rows in the result.
     """
     shown = materialize(media_slots(nested_ads, *CAMPAIGN).distinct())
-    families = materialize(_families(shown).where(F.col("size") >= min_assets))
-    founders = families.where("campaign_id = family")
-    similar = _similar_pairs(lookup(shown, founders, CAMPAIGN, "left_semi"), similarity, band_size)
-    equal = founders.where("holders > 1").selectExpr("account_id", "family", "family", "size", "1D")
-    links = similar.union(equal).toDF("account_id", "other_family", "family", "shared_assets", "jaccard")
+    families = materialize(_families(shown, "asset_id").where(F.col("size") >= min_assets))
+    links = _similar_pairs(_of_founders(shown, families), similarity, band_size)
+    pairs = _pairs_of_families(links, families, band_size)
+    return pairs.selectExpr(*PAIR, "shared AS shared_assets", "jaccard")
+
+
+def _of_founders(rows: DataFrame, families: DataFrame) -> DataFrame:
+    return lookup(rows, families.where("campaign_id = family"), CAMPAIGN, "left_semi")
+
+
+def _pairs_of_families(links: DataFrame, families: DataFrame, band_size: int) -> DataFrame:
+    """All pairs of campaigns within a family or of two linked ones, with sizes, `shared` and `jaccard`.
 
-    firsts = families.selectExpr("account_id", "family AS other_family", "campaign_id AS campaign_a")
-    seconds = families.withColumnRenamed("campaign_id", "campaign_b")
+    `links` has the `PAIR` of two founders, and then the number of items that they share.
+    """
+    founders = families.where("campaign_id = family")
+    equal = founders.where("holders > 1").select("account_id", "family", "family", "size")
+    links = links.union(equal).toDF("account_id", "other_family", "family", "shared")
     sized = lookup(links, founders.select("account_id", "family", "holders"), ["account_id", "family"])
+
+    member = "struct(campaign_id, size)"
+    firsts = families.selectExpr("account_id", "family AS other_family", f"{member} AS one")
+    seconds = families.selectExpr(
+        "account_id", "family", "holders", f"{member} AS other", "campaign_id AS campaign_b"
+    )
     halves = lookup(firsts, sized, ["account_id", "other_family"], "inner")
+    ends = {"a": F.least("one", "other"), "b": F.greatest("one", "other")}
     return (
         _meet_holders(halves, seconds, "family", band_size)
-        .where("other_family != family OR campaign_a < campaign_b")
+        .where("other_family != family OR one < other")
         .select(
             "account_id",
-            F.least("campaign_a", "campaign_b").alias("campaign_a"),
-            F.greatest("campaign_a", "campaign_b").alias("campaign_b"),
-            "shared_assets",
-            "jaccard",
+            *(end["campaign_id"].alias(f"campaign_{side}") for side, end in ends.items()),
+            *(end["size"].alias(f"size_{side}") for side, end in ends.items()),
+            "shared",
         )
+        .withColumn("jaccard", _jaccard())
     )
 
 
-def _families(shown: DataFrame) -> DataFrame:
-    """Each campaign's `size` and `family`: the first of the `holders` of the same set of assets.
+def _families(held: DataFrame, item: str) -> DataFrame:
+    """Each campaign's `size` and `family`: the first of the `holders` of the same set of items.
 
     Sets are told apart by their size and a 128-bit digest that doesn't depend on their order.
     """
-    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "asset_id")) for seed in (1, 2)))
-    sets = shown.groupBy(*CAMPAIGN).agg(F.count("*").alias("size"), digest.alias("digest"))
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), item)) for seed in (1, 2)))
+    sets = held.groupBy(*CAMPAIGN).agg(F.count("*").alias("size"), digest.alias("digest"))
     return with_group_totals(
         sets, ["account_id", "size", "digest"], family=F.min("campaign_id"), holders=F.count("*")
     ).drop("digest")
@@ -139,16 +155,12 @@ def _similar_pairs(shown: DataFrame, similarity: float, band_size: int) -> DataF
         .select(*PAIR, "size_a", "size_b")
         .distinct()
     )
-    held_by_a = members.selectExpr("account_id", "campaign_id AS campaign_a", "asset_id")
-    held_by_b = members.selectExpr("account_id", "campaign_id AS campaign_b", "asset_id")
-    to_check = lookup(nominees, held_by_a, ["account_id", "campaign_a"], "inner")
-    return (
-        lookup(to_check, held_by_b, held_by_b.columns, "left_semi")
-        .groupBy(*nominees.columns)
-        .agg(F.count("*").alias("shared_assets"))
-        .select(*PAIR, "shared_assets", _jaccard("shared_assets", "size").alias("jaccard"))
-        .where(F.col("jaccard") >= similarity)
-    )
+    sets = members.groupBy(*CAMPAIGN).agg(F.collect_list("asset_id"))
+    for side in "ab":
+        own = ["account_id", f"campaign_{side}"]
+        nominees = lookup(nominees, sets.toDF(*own, f"assets_{side}"), own, "inner")
+    compared = nominees.withColumn("shared", F.size(F.array_intersect("assets_a", "assets_b")))
+    return compared.where(_jaccard() >= similarity).select(*PAIR, "shared")
 
 
 def shared_video_clusters(ads: DataFrame, assets: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlantern.operators.extracts import on_channel, report_window
-from adlantern.operators.versions import current_rows, distinct_dates
+from adlantern.operators.versions import current_rows, distinct_partitions
 from adlantern.period import Period
 from adlantern.sources.schemas import EXPORTS
 from adlantern.sources.tables import StoredTable
@@ -43,7 +43,7 @@ def advance_window(table: StoredTable, delivered: DataFrame, run_date: date) ->
     unseen = ~_fetched_by(old.run_date) | (F.col("date") > old.end)
     arrivals = report_window(delivered, new).where(unseen & _fetched_by(run_date))
     expired = [day for day in table.partitions() if day < str(new.start)]
-    affected = [*expired, *distinct_dates(arrivals, "date")]
+    affected = [*expired, *distinct_partitions(arrivals, "date")]
     before = table.read(affected)
     if new != old:
         merged = window_state(before.unionByName(arrivals), run_date)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlantern.functions import ColumnOrName
+from adlantern.functions import ColumnOrName, month_of
 from adlantern.operators.ranking import first_per_group
+from adlantern.sources.scratch import materialize, scratch_scope
 from adlantern.sources.tables import StoredTable
 
 
@@ -23,18 +23,36 @@ def current_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return first_per_group(rows, key, newest_first)
 
 
-def distinct_dates(rows: DataFrame, day: ColumnOrName) -> list[date]:
-    """The dates that occur in a column, in order. The calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(day).distinct().collect())
+def distinct_partitions(rows: DataFrame, column: ColumnOrName) -> list:
+    """The dates or buckets that occur in a column, in order. The calendar or the bucket count bounds them."""
+    return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
-def upsert(table: StoredTable, batch: DataFrame, key: Sequence[str]) -> list[date]:
-    """Merge a batch into a table stored by date, and return the dates that it rewrote.
+def upsert(table: StoredTable, batch: DataFrame, key: Sequence[str], **notes) -> list:
+    """Merge a batch into a table stored by date or bucket, and return those that it rewrote.
 
     A new key is inserted, a later fetch replaces the stored row whole, and anything else changes
-    nothing. So batches may come in any order or twice. All rows of a key must share one date.
+    nothing. So batches may come in any order or twice. All rows of a key must share one partition.
     """
     table.create(batch.schema)
-    if touched := distinct_dates(batch, table.stored_by):
-        table.replace_partitions(current_rows(table.read(touched).unionByName(batch), key), touched)
+    if touched := distinct_partitions(batch, table.stored_by):
+        table.replace_partitions(current_rows(table.read(touched).unionByName(batch), key), touched, **notes)
     return touched
+
+
+def merge_by_month(table: StoredTable, delivered: DataFrame, key: Sequence[str]) -> None:
+    """Upsert one batch per month of `fetched_at`, skipping the months that are merged and unchanged.
+
+    With each batch the table notes a checksum of that month's keys and times of fetch, which
+    determine its rows. So an unchanged export costs one scan of those columns, and no write.
+    """
+    by_month = delivered.withColumn("month", month_of("fetched_at"))
+    checksum = F.sum(F.xxhash64(*key, "fetched_at").cast("decimal(20)"))
+    checksums = {str(month): str(value) for month, value in by_month.groupBy("month").agg(checksum).collect()}
+    merged = table.create(delivered.schema).notes().get("merged", {})
+    if pending := sorted(month for month in checksums if merged.get(month) != checksums[month]):
+        with scratch_scope():
+            staged = materialize(by_month.where(F.col("month").isin(pending)), "month")
+            for month in pending:
+                merged[month] = checksums[month]
+                upsert(table, staged.where(F.col("month") == month).drop("month"), key, merged=merged)

@@ -1,37 +1,48 @@
-"""Audit jobs: who follows the best practices, and who needs attention first."""
+"""Audit jobs: who follows the best practices, and who needs attention first.
+
+Given the daily run's folder as `published_dir`, they read its tables instead of building them again.
+"""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from adlantern.operators import audits
+from adlantern.operators import audits, history
 from adlantern.operators.campaigns import CAMPAIGN
 from adlantern.period import DEFAULT_PERIOD, Period
 from adlantern.plans.catalog import Catalog
 
+HISTORY_PERIOD = Period.for_run(DEFAULT_PERIOD.run_date, start=date(2024, 3, 11))
+
 
 def audit_bid_changes(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Bid target moves of over 15% made before a campaign had 50 conversions."""
     return Catalog(spark, exports_dir).bid_changes
 
 
-def audit_budget_floor(spark: SparkSession, exports_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def audit_budget_floor(
+    spark: SparkSession, exports_dir: str, published_dir: str | None = None, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Whether each campaign's latest daily budget is at least 100 USD."""
-    return Catalog(spark, exports_dir, period=period).budget_floor
+    return Catalog(spark, exports_dir, published_dir, period).resume().budget_floor
 
 
-def audit_lookalikes(spark: SparkSession, exports_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def audit_lookalikes(
+    spark: SparkSession, exports_dir: str, published_dir: str | None = None, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Whether each campaign serves a lookalike audience."""
-    catalog = Catalog(spark, exports_dir, period=period)
+    catalog = Catalog(spark, exports_dir, published_dir, period).resume()
     campaigns = catalog.settings.select(*CAMPAIGN).distinct()
     return audits.audit_lookalikes(campaigns, catalog.lookalike_campaigns)
 
 
 def audit_creative_coverage(
-    spark: SparkSession, exports_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, exports_dir: str, published_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Whether each campaign mixes image and video, and has three creatives of each main format."""
-    return Catalog(spark, exports_dir, period=period).creative_checks
+    return Catalog(spark, exports_dir, published_dir, period).resume().creative_checks
 
 
 def audit_ad_group_coverage(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -41,29 +52,32 @@ def audit_ad_group_coverage(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def rank_accounts_bid_budget(
-    spark: SparkSession, exports_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, exports_dir: str, published_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """The three accounts that follow the bid, budget and lookalike practices least, and the best."""
-    return Catalog(spark, exports_dir, period=period).budget_ranking
+    return Catalog(spark, exports_dir, published_dir, period).resume().share_campaign_rows().budget_ranking
 
 
 def rank_accounts_creative(
-    spark: SparkSession, exports_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, exports_dir: str, published_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """The three accounts with the poorest creative coverage, and the one with the best."""
-    return Catalog(spark, exports_dir, period=period).creative_ranking
+    return Catalog(spark, exports_dir, published_dir, period).resume().creative_ranking
 
 
 def best_covered_campaign(
-    spark: SparkSession, exports_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, exports_dir: str, published_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Each account's campaign with the best creative coverage, and the best of all."""
-    return audits.best_covered_campaign(Catalog(spark, exports_dir, period=period).creative_checks)
+    catalog = Catalog(spark, exports_dir, published_dir, period).resume()
+    return audits.best_covered_campaign(catalog.creative_checks)
 
 
-def account_scorecard(spark: SparkSession, exports_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def account_scorecard(
+    spark: SparkSession, exports_dir: str, published_dir: str | None = None, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """One line per account: spend, adoption of each practice and measurement setup."""
-    catalog = Catalog(spark, exports_dir, period=period)
+    catalog = Catalog(spark, exports_dir, published_dir, period).resume().share_campaign_rows()
     return audits.account_scorecard(
         catalog.settings,
         catalog.budget_checks,
@@ -72,3 +86,16 @@ def account_scorecard(spark: SparkSession, exports_dir: str, period: Period = DE
         catalog.customers,
         catalog.rates,
     )
+
+
+def practice_adoption_history(
+    spark: SparkSession, exports_dir: str, out_dir: str | None = None, period: Period = HISTORY_PERIOD
+) -> DataFrame:
+    """Publish `history/practice_adoption`: each account's budget checks by week, as known at the time.
+
+    The audits are replayed on the run date and on every seventh day back to the period's start.
+    """
+    catalog = Catalog(spark, exports_dir, out_dir, period)
+    exports = ("campaign_days", "audience_days", "ad_group_criteria", "ad_accounts", "rate_responses")
+    adoption = history.practice_adoption_history(*map(catalog.export, exports), period)
+    return catalog.store("history/practice_adoption", adoption)

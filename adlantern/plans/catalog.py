@@ -18,11 +18,13 @@ from adlantern.operators import (
     videos,
 )
 from adlantern.operators.accounts import convert_currency
+from adlantern.operators.joins import broadcast_if_few
 from adlantern.operators.versions import current_rows
 from adlantern.period import DEFAULT_PERIOD, Period
 from adlantern.session import side_by_side
 from adlantern.sources.exports import read_table
-from adlantern.sources.responses import parse_exchange_rates, parse_video_metadata
+from adlantern.sources.rates import rates_in_force
+from adlantern.sources.responses import parse_video_metadata
 from adlantern.sources.schemas import EXPORTS
 from adlantern.sources.scratch import materialize, scratch_folder
 from adlantern.sources.tables import StoredTable, publish_report
@@ -70,6 +72,7 @@ class Catalog:
         self.period = period
         self._given_out_dir = out_dir
         self._published: dict[str, dict] = {}
+        self._shared: set[str] = set()
 
     @cached_property
     def out_dir(self) -> str:
@@ -116,9 +119,18 @@ class Catalog:
 
     def share(self, *names: str) -> Catalog:
         """Compute tables now that several branches of a job are about to read."""
-        lazy = [name for name in names if name not in self._published]
+        lazy = [name for name in names if name not in self._published and name not in self._shared]
         computed = side_by_side(self.spark, materialize, [getattr(self, name) for name in lazy])
         vars(self).update(zip(lazy, computed))
+        self._shared.update(lazy)
+        return self
+
+    def share_campaign_rows(self) -> Catalog:
+        """Pick the channel's current rows once, for a job that needs accounts, settings and bid changes."""
+        if "settings" not in self._published:
+            days = self.share("channel_days").channel_days
+            self.accounts = materialize(days.where(extracts.is_live()).select("account_id").distinct())
+            self.settings = extracts.of_accounts(extracts.report_window(days, self.period), self.scope)
         return self
 
     def _adopt(self, name: str, rows: DataFrame, notes: dict) -> None:
@@ -132,72 +144,84 @@ class Catalog:
         # Every extract joins to this list. Stored, it is found once and its size is known.
         return materialize(extracts.discover_accounts(self.export("campaign_days")))
 
+    @cached_property
+    def scope(self) -> DataFrame:
+        return broadcast_if_few(self.accounts)
+
     @cached_property
     def settings(self) -> DataFrame:
-        return extracts.extract_campaign_settings(self.export("campaign_days"), self.accounts, self.period)
+        return extracts.extract_campaign_settings(self.export("campaign_days"), self.scope, self.period)
 
     @cached_property
     def ads(self) -> DataFrame:
-        return extracts.extract_ads(self.export("ad_group_ads"), self.accounts)
+        return extracts.extract_ads(self.export("ad_group_ads"), self.scope)
 
     @cached_property
     def criteria(self) -> DataFrame:
-        return extracts.extract_lookalike_criteria(self.export("ad_group_criteria"), self.accounts)
+        return extracts.extract_lookalike_criteria(self.export("ad_group_criteria"), self.scope)
 
     @cached_property
     def asset_metrics(self) -> DataFrame:
-        return extracts.extract_asset_metrics(self.export("asset_days"), self.accounts, self.period)
+        return extracts.extract_asset_metrics(self.export("asset_days"), self.scope, self.period)
 
     @cached_property
     def video_assets(self) -> DataFrame:
-        return extracts.extract_video_assets(self.export("ad_assets"), self.accounts)
+        return extracts.extract_video_assets(self.export("ad_assets"), self.scope)
 
     @cached_property
     def audience_metrics(self) -> DataFrame:
-        return extracts.extract_audience_metrics(self.export("audience_days"), self.accounts, self.period)
+        return extracts.extract_audience_metrics(self.export("audience_days"), self.scope, self.period)
 
     @cached_property
     def actions(self) -> DataFrame:
-        return extracts.extract_conversion_actions(self.export("conversion_days"), self.accounts, self.period)
+        return extracts.extract_conversion_actions(self.export("conversion_days"), self.scope, self.period)
 
     @cached_property
     def dda_actions(self) -> DataFrame:
-        return extracts.extract_dda_actions(self.export("conversion_actions"), self.accounts)
+        return extracts.extract_dda_actions(self.export("conversion_actions"), self.scope)
 
     @cached_property
     def changes(self) -> DataFrame:
         events = self.export("change_events")
-        return extracts.extract_change_events(events, self.accounts, self.period.run_date)
+        return extracts.extract_change_events(events, self.scope, self.period.run_date)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return extracts.extract_customers(self.export("ad_accounts"), self.accounts)
+        return extracts.extract_customers(self.export("ad_accounts"), self.scope)
 
     @cached_property
     def links(self) -> DataFrame:
         return extracts.extract_account_links(self.customers)
 
-    # Campaign rows with channel and status: all current ones, and those of the settings extract
+    # Campaign rows with channel and status: all current ones, the channel's, and the settings extract's
 
     @cached_property
     def campaign_days(self) -> DataFrame:
         flat = extracts.flatten_campaign_days(self.export("campaign_days"))
         return current_rows(flat, EXPORTS["campaign_days"].key)
 
+    @cached_property
+    def channel_days(self) -> DataFrame:
+        return self.campaign_days.where(extracts.on_channel())
+
     @cached_property
     def reported_days(self) -> DataFrame:
-        return extracts.reported_campaign_days(self.export("campaign_days"), self.accounts, self.period)
+        return extracts.reported_campaign_days(self.export("campaign_days"), self.scope, self.period)
 
     # Lookups
 
+    @cached_property
+    def _stored_rates(self) -> StoredTable | None:
+        return self.stored(LOCATIONS["exchange_rates"]) if self._given_out_dir else None
+
     @cached_property
     def rates(self) -> DataFrame:
         # An account converts if the service quotes its currency at all, under an ISO code or not.
-        return parse_exchange_rates(self.export("rate_responses"), iso_only=False)
+        return rates_in_force(self.export("rate_responses"), self._stored_rates, iso_only=False)
 
     @cached_property
     def exchange_rates(self) -> DataFrame:
-        return parse_exchange_rates(self.export("rate_responses"))
+        return rates_in_force(self.export("rate_responses"), self._stored_rates)
 
     @cached_property
     def lookalike_metrics(self) -> DataFrame:
@@ -206,7 +230,7 @@ class Catalog:
         if "audience_metrics" in vars(self):
             return self.audience_metrics
         rows = campaigns.lookalike_rows(self.export("audience_days"), self.criteria)
-        return extracts.extract_audience_metrics(rows, self.accounts, self.period)
+        return extracts.extract_audience_metrics(rows, self.scope, self.period)
 
     @cached_property
     def video_shapes(self) -> DataFrame:
@@ -224,8 +248,9 @@ class Catalog:
 
     @cached_property
     def campaign_data(self) -> DataFrame:
+        # The settings give both the daily rows and each campaign's latest targets.
         return campaigns.campaign_data(
-            self.settings,
+            self.share("settings").settings,
             self.ads,
             self.lookalike_metrics,
             self.criteria,
@@ -268,10 +293,12 @@ class Catalog:
     @cached_property
     def bid_changes(self) -> DataFrame:
         # The learning period starts with the campaign, so this looks beyond the report window.
-        return audits.audit_bid_changes(self.campaign_days.where(extracts.on_channel()))
+        return audits.audit_bid_changes(self.channel_days)
 
     @cached_property
     def budget_floor(self) -> DataFrame:
+        if "campaign_data" in vars(self):
+            return audits.audit_budget_floor(self.campaign_data)
         budgets = convert_currency(self.settings, self.customers, self.rates, ["budget_amount"])
         return audits.audit_budget_floor(budgets)
 
@@ -294,3 +321,7 @@ class Catalog:
     @cached_property
     def creative_ranking(self) -> DataFrame:
         return audits.rank_accounts(self.creative_checks, audits.CREATIVE_CHECKS, self.customers)
+
+    @cached_property
+    def best_campaign(self) -> DataFrame:
+        return audits.best_campaign_overall(self.creative_checks)

@@ -12,7 +12,7 @@ from adlantern.period import DEFAULT_PERIOD, Period
 from adlantern.plans.catalog import LOCATIONS, Catalog
 from adlantern.plans.videos import PATCHED_REPORTS, patch_reports
 from adlantern.session import side_by_side
-from adlantern.sources.exports import require_columns
+from adlantern.sources.column_checks import require_columns
 from adlantern.sources.schemas import EXPORTS
 
 # A table reads only those of earlier stages, so the tables of a stage are built side by side.
@@ -48,7 +48,8 @@ def daily_refresh_run(
     """Publish everything that the dashboard reads, and return each table's size as read back.
 
     Nothing is written unless all exports have their columns. Each table notes the period that it
-    was built for, so a run that is started again goes on with the tables that are left.
+    was built for, so a run that is started again goes on with the tables that are left. If every
+    answer of the rate service failed, the stored rates stay and the reports use them.
     """
     side_by_side(spark, partial(require_columns, spark, exports_dir), EXPORTS)
     catalog = Catalog(spark, exports_dir, out_dir, period).resume()

@@ -5,24 +5,30 @@ After the daily run they read the tables that it published; otherwise they start
 
 from __future__ import annotations
 
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlantern.operators import digests, insights
+from adlantern.operators import digests, insights, model_insights
 from adlantern.operators.insights import BUDGET_SOURCE, CREATIVE_SOURCE
 from adlantern.operators.service_calls import CALLS_PER_SECOND
 from adlantern.period import DEFAULT_PERIOD, Period
 from adlantern.plans.catalog import Catalog
 from adlantern.sources.csv_files import export_digest_csv, read_digest_csv
 
-# About what a language model reads in one request.
-ROWS_PER_MODEL_REQUEST = 10_000
+# The log that the dashboard shows, and the one with an insight for every account name.
+INSIGHT_LOG = "insights/audits"
+ACCOUNT_INSIGHT_LOG = "insights/model"
+
+
+def _new_folder(catalog: Catalog, name: str) -> str:
+    """Each run writes its digests elsewhere, so that a rerun overwrites nothing."""
+    return f"{catalog.out_dir}/digests/{name}/{catalog.period.run_date}-{uuid4().hex[:8]}"
 
 
 def _export(catalog: Catalog, name: str, digest: DataFrame) -> DataFrame:
-    """Write a digest to a new folder, so that a rerun overwrites nothing, and read it back."""
-    folder = f"{catalog.out_dir}/digests/{name}/{catalog.period.run_date}-{uuid4().hex[:8]}"
+    folder = _new_folder(catalog, name)
     export_digest_csv(digest, folder)
     return read_digest_csv(catalog.spark, folder, digest.schema)
 
@@ -34,6 +40,11 @@ def _both_digests(catalog: Catalog) -> dict[str, DataFrame]:
     }
 
 
+def _both_rankings(catalog: Catalog) -> dict[str, DataFrame]:
+    catalog.share("budget_ranking", "creative_checks")
+    return {BUDGET_SOURCE: catalog.budget_ranking, CREATIVE_SOURCE: catalog.creative_ranking}
+
+
 def budget_digest(
     spark: SparkSession, exports_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
@@ -53,35 +64,74 @@ def creative_digest(
 def insight_requests(spark: SparkSession, exports_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """A language-model request, a prompt and a CSV payload, for each digest and account name."""
     catalog = Catalog(spark, exports_dir, period=period)
-    return insights.build_insight_requests(_both_digests(catalog)).drop("part")
+    return insights.build_insight_requests(_both_digests(catalog))
 
 
 def insights_daily_append(
     spark: SparkSession, exports_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Summarise both audits without a model, append to `insights/audits` and return that log."""
-    catalog = Catalog(spark, exports_dir, out_dir, period).resume()
-    rankings = {BUDGET_SOURCE: catalog.budget_ranking, CREATIVE_SOURCE: catalog.creative_ranking}
-    log = catalog.stored("insights/audits")
-    insights.append_insights(insights.insights(rankings), log, period.run_date)
+    catalog = Catalog(spark, exports_dir, out_dir, period).resume().share_campaign_rows()
+    rankings, log = _both_rankings(catalog), catalog.stored(INSIGHT_LOG)
+    insights.append_insights(insights.insights(rankings, catalog.best_campaign), log, period.run_date)
     return log.read()
 
 
+def report_insights(
+    spark: SparkSession,
+    exports_dir: str,
+    client: model_insights.Model,
+    out_dir: str | None = None,
+    period: Period = DEFAULT_PERIOD,
+) -> DataFrame:
+    """Have the caller's model summarise each report, append to `insights/audits` and return that log.
+
+    The model gets the whole `digest` and the account `ranking`, and for creatives the `best_campaign`.
+    """
+    catalog = Catalog(spark, exports_dir, out_dir, period).resume().share_campaign_rows()
+    catalog.publish_once("campaign_data")
+    if not catalog.is_patched(CREATIVE_SOURCE):
+        catalog.enriched_counts = catalog.publish(CREATIVE_SOURCE, catalog.enriched_counts, patched=True)
+    rankings = _both_rankings(catalog)
+    attachments = {
+        source: {"digest": digest, "ranking": rankings[source]}
+        for source, digest in _both_digests(catalog).items()
+    }
+    attachments[CREATIVE_SOURCE]["best_campaign"] = catalog.best_campaign
+    requests = [
+        model_insights.report_request(source, attached, _new_folder(catalog, source))
+        for source, attached in attachments.items()
+    ]
+    return _ask_and_append(catalog, requests, client, INSIGHT_LOG, CALLS_PER_SECOND)
+
+
 def insights_from_model(
     spark: SparkSession,
     exports_dir: str,
-    client: insights.Model,
+    client: model_insights.Model,
     out_dir: str | None = None,
     period: Period = DEFAULT_PERIOD,
     max_per_sec: float = CALLS_PER_SECOND,
-    max_rows: int = ROWS_PER_MODEL_REQUEST,
 ) -> DataFrame:
-    """Have the caller's model summarise every request, append to `insights/model`, return that log.
+    """Have the caller's model summarise each account name, append to `insights/model`, return that log.
 
-    If the model fails on any request, the job raises and the log stays as it was.
+    There is one insight per digest and name, for which the model gets all of its rows as `digest`.
     """
     catalog = Catalog(spark, exports_dir, out_dir, period).resume()
-    requests = insights.build_insight_requests(_both_digests(catalog), max_rows=max_rows)
-    log = catalog.stored("insights/model")
-    insights.append_insights(insights.generate_insights(requests, client, max_per_sec), log, period.run_date)
+    requests = [
+        model_insights.account_requests(source, digest, _new_folder(catalog, f"{source}_by_name"))
+        for source, digest in _both_digests(catalog).items()
+    ]
+    return _ask_and_append(catalog, requests, client, ACCOUNT_INSIGHT_LOG, max_per_sec)
+
+
+def _ask_and_append(
+    catalog: Catalog, requests: list[DataFrame], client: model_insights.Model, location: str, rate: float
+) -> DataFrame:
+    """If the model fails on any request, raise and leave the log alone; the next run repeats only those."""
+    run_date = catalog.period.run_date
+    log, answers = catalog.stored(location), catalog.stored(f"{location}_answers/{run_date}")
+    batch = model_insights.generate_insights(reduce(DataFrame.union, requests), client, answers, rate)
+    insights.append_insights(batch, log, run_date)
+    answers.clear()
     return log.read()

@@ -39,8 +39,8 @@ def best_practice_lift(spark: SparkSession, exports_dir: str, period: Period = D
     catalog = Catalog(spark, exports_dir, period=period)
     campaigns = lift.campaign_practices(
         catalog.reported_days,
-        extract_ads(catalog.export("ad_group_ads"), catalog.accounts, lift.AD_FORMAT_FIELDS),
-        enabled_lookalikes(catalog.export("ad_group_criteria"), catalog.accounts),
+        extract_ads(catalog.export("ad_group_ads"), catalog.scope, lift.AD_FORMAT_FIELDS),
+        enabled_lookalikes(catalog.export("ad_group_criteria"), catalog.scope),
         catalog.customers,
         catalog.rates,
     )

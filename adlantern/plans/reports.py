@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlantern.functions import month_of
+from adlantern.operators.campaigns import CAMPAIGN
+from adlantern.operators.joins import lookup
 from adlantern.operators.masking import mask_names
 from adlantern.period import DEFAULT_PERIOD, Period
-from adlantern.plans.catalog import Catalog
+from adlantern.plans.catalog import LOCATIONS, Catalog
 from adlantern.session import side_by_side
+from adlantern.sources.rates import RATE_COLUMNS
 
 BACKFILL_PERIOD = Period.for_run(DEFAULT_PERIOD.run_date, start=date(2024, 3, 1))
 
@@ -23,6 +26,21 @@ def campaign_data(
     return Catalog(spark, exports_dir, out_dir, period).publish("campaign_data")
 
 
+def report_with_stored_rates(
+    spark: SparkSession, exports_dir: str, out_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Publish the bid and budget report at the monthly job's stored rates, and show each row's rate.
+
+    The rate service's answers aren't read. Without a stored rate a row stays, with null amounts.
+    """
+    catalog = Catalog(spark, exports_dir, out_dir, period)
+    catalog.rates = catalog.stored(LOCATIONS["exchange_rates"]).create(RATE_COLUMNS).read()
+    quotes = catalog.rates.selectExpr("target_currency AS currency_code", "rate", "date AS rate_date")
+    by_account = lookup(catalog.customers.select("account_id", "currency_code"), quotes, "currency_code")
+    report = lookup(catalog.publish("campaign_data"), by_account, "account_id")
+    return report.select("date", *CAMPAIGN, *quotes.columns, "budget_amount", "cost")
+
+
 def video_aspect_ratio(
     spark: SparkSession, exports_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:

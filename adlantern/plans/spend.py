@@ -12,17 +12,18 @@ from adlantern.sources.responses import rate_snapshots, unpivot_rates
 
 
 def practice_performance_cube(
-    spark: SparkSession, exports_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, exports_dir: str, published_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Spend and cost per conversion for every combination of four campaign settings."""
-    return spend.practice_performance_cube(Catalog(spark, exports_dir, period=period).campaign_data)
+    catalog = Catalog(spark, exports_dir, published_dir, period).resume()
+    return spend.practice_performance_cube(catalog.campaign_data)
 
 
 def account_period_comparison(
-    spark: SparkSession, exports_dir: str, period: Period = DEFAULT_PERIOD
+    spark: SparkSession, exports_dir: str, published_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Each account's last 28 days against the 28 before."""
-    catalog = Catalog(spark, exports_dir, period=period)
+    catalog = Catalog(spark, exports_dir, published_dir, period).resume()
     return spend.account_period_comparison(catalog.settings, catalog.customers, catalog.rates, period.end)
 
 
@@ -31,9 +32,12 @@ def rolling_campaign_kpis(spark: SparkSession, exports_dir: str) -> DataFrame:
     return spend.rolling_campaign_kpis(Catalog(spark, exports_dir).campaign_days)
 
 
-def target_attainment(spark: SparkSession, exports_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def target_attainment(
+    spark: SparkSession, exports_dir: str, published_dir: str | None = None, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Whether each campaign achieves its latest bid targets."""
-    return spend.target_attainment(Catalog(spark, exports_dir, period=period).settings)
+    catalog = Catalog(spark, exports_dir, published_dir, period).resume()
+    return spend.target_attainment(catalog.settings)
 
 
 def spend_anomalies(spark: SparkSession, exports_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
@@ -42,9 +46,11 @@ def spend_anomalies(spark: SparkSession, exports_dir: str, period: Period = DEFA
     return spend.spend_anomalies(catalog.campaign_days.where(F.col("date") <= period.end))
 
 
-def spend_concentration(spark: SparkSession, exports_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def spend_concentration(
+    spark: SparkSession, exports_dir: str, published_dir: str | None = None, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """All campaigns ranked by USD spend, marking those that make up the first 80% of it."""
-    catalog = Catalog(spark, exports_dir, period=period)
+    catalog = Catalog(spark, exports_dir, published_dir, period).resume()
     return spend.spend_concentration(catalog.settings, catalog.customers, catalog.rates)
 
 
@@ -67,9 +73,11 @@ def budget_limited_streaks(spark: SparkSession, exports_dir: str) -> DataFrame:
     return budgets.budget_limited_streaks(Catalog(spark, exports_dir).campaign_days)
 
 
-def budget_reallocation(spark: SparkSession, exports_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def budget_reallocation(
+    spark: SparkSession, exports_dir: str, published_dir: str | None = None, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Budgets that meet the 100 USD floor and follow conversions, at each account's present total."""
-    catalog = Catalog(spark, exports_dir, period=period)
+    catalog = Catalog(spark, exports_dir, published_dir, period).resume()
     return budgets.budget_reallocation(catalog.reported_days, catalog.customers, catalog.rates, period.end)
 
 
@@ -95,7 +103,9 @@ def manager_account_tree(spark: SparkSession, exports_dir: str) -> DataFrame:
     return hierarchy.manager_account_tree(Catalog(spark, exports_dir).export("ad_accounts"))
 
 
-def manager_spend_rollup(spark: SparkSession, exports_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def manager_spend_rollup(
+    spark: SparkSession, exports_dir: str, published_dir: str | None = None, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """USD spend, conversions and budget-limited campaigns, rolled up the manager hierarchy."""
-    catalog = Catalog(spark, exports_dir, period=period)
+    catalog = Catalog(spark, exports_dir, published_dir, period).resume()
     return hierarchy.manager_spend_rollup(catalog.export("ad_accounts"), catalog.settings, catalog.rates)

@@ -5,7 +5,7 @@ WITH lists AS (
     FROM (SELECT account_id, campaign_id, campaign_name, multi_asset_ad.* FROM scoped_ads)
     GROUP BY 1, 2, 3
 ), contexts AS (
-    SELECT DISTINCT account_id, campaign_id, account_name,
+    SELECT DISTINCT campaign_id, account_name,
         if(NOT shopping.disable_product_feed AND shopping.merchant_id IS NOT NULL, 'YES', 'NO') AS feed
     FROM scoped_campaign_days
 ), videos AS (
@@ -19,7 +19,7 @@ SELECT campaign_id, campaign_name, contexts.account_name, feed AS has_product_fe
     coalesce(entries, 0) AS portrait_video_count,
     if(square_images + logo_images + portrait_images > 0 AND entries > 0, 'YES', 'NO') AS has_image_plus_video
 FROM lists
-JOIN contexts USING (account_id, campaign_id)
+JOIN contexts USING (campaign_id)
 JOIN ad_accounts USING (account_id)
 LEFT JOIN videos USING (campaign_id)
 WHERE ocid IS NOT NULL

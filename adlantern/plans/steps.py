@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlantern.operators import campaigns, conversions, videos
+from adlantern.operators import campaigns, conversions, extracts, videos
 from adlantern.period import DEFAULT_PERIOD, Period
 from adlantern.plans.catalog import Catalog
 from adlantern.sources import responses
@@ -24,8 +24,10 @@ def channel_coverage(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def daily_change_counts(spark: SparkSession, exports_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """The extracted edits per campaign and day, those that belong to no campaign included."""
-    return campaigns.daily_change_counts(Catalog(spark, exports_dir, period=period).changes)
+    """All recent edits per campaign and day, also those without a campaign or past the extract's limit."""
+    catalog = Catalog(spark, exports_dir, period=period)
+    edits = extracts.recent_edits(catalog.export("change_events"), catalog.scope, period.run_date)
+    return campaigns.daily_change_counts(edits.withColumnRenamed("changed_at", "date"))
 
 
 def distinct_video_lists(spark: SparkSession, exports_dir: str) -> DataFrame:

@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlantern.functions import month_of
 from adlantern.operators import edits
 from adlantern.operators.rolling_window import advance_window, store_window
-from adlantern.operators.versions import distinct_dates, upsert
+from adlantern.operators.versions import merge_by_month
 from adlantern.period import DEFAULT_PERIOD, Period
 from adlantern.plans.catalog import LOCATIONS, Catalog
 from adlantern.sources.json_lines import load_json_exports
-from adlantern.sources.responses import parse_exchange_rates
+from adlantern.sources.rates import refresh_exchange_rates
 from adlantern.sources.schemas import EXPORTS
-from adlantern.sources.tables import StoredTable
 
 
 def load_landed_export(
@@ -27,17 +25,6 @@ def load_landed_export(
     return load_json_exports(spark, f"{exports_dir}/{export}", out_dir, export).quarantine
 
 
-def refresh_exchange_rates(responses: DataFrame, table: StoredTable) -> DataFrame:
-    """Swap the stored rates for the newest usable answer's, so a vanished code is gone.
-
-    If every answer failed, the rates that are stored stay: stale rates beat none.
-    """
-    fresh = parse_exchange_rates(responses)
-    if not (table.exists() and fresh.isEmpty()):
-        table.replace(fresh)
-    return table.read()
-
-
 def exchange_rates_refresh(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
     """The monthly rate job: refresh the stored USD rates from the rate service's answers."""
     catalog = Catalog(spark, exports_dir, out_dir)
@@ -48,24 +35,19 @@ def exchange_rates_refresh(spark: SparkSession, exports_dir: str, out_dir: str |
 def asset_days_upsert(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the asset export into `current/asset_days`, and sum that table up by account and day.
 
-    Rows are merged in one batch per month of delivery. Merging is idempotent, so a run that
-    stopped is finished by starting it again.
+    Rows are merged in one batch per month of delivery. A later run merges only the months that are
+    new or have changed, so one that stopped is finished by starting it again.
     """
     catalog = Catalog(spark, exports_dir, out_dir)
-    delivered, table = catalog.export("asset_days"), catalog.stored("current/asset_days", "date")
-    table.create(delivered.schema)
-    fetched_at = F.col("fetched_at")
-    for month in distinct_dates(delivered, month_of(fetched_at)):
-        start = F.lit(month).cast("timestamp_ntz")
-        batch = delivered.where((fetched_at >= start) & (fetched_at < start + F.expr("INTERVAL 1 MONTH")))
-        upsert(table, batch, EXPORTS["asset_days"].key)
+    table = catalog.stored("current/asset_days", "date")
+    merge_by_month(table, catalog.export("asset_days"), EXPORTS["asset_days"].key)
     return (
         table.read()
         .groupBy("account_id", "date")
         .agg(
             F.count("*").alias("row_count"),
             *(F.sum(name).alias(name) for name in ("impressions", "clicks", "cost", "conversions")),
-            F.max(fetched_at).alias("last_fetched_at"),
+            F.max("fetched_at").alias("last_fetched_at"),
         )
     )
 

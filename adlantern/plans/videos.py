@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlantern.operators import videos
-from adlantern.operators.enrichment import apply_video_counts, enrich_videos, relabel_video_assets
+from adlantern.operators.enrichment import (
+    apply_video_counts,
+    asset_ratios,
+    enrich_videos,
+    relabel_video_assets,
+)
 from adlantern.operators.extracts import video_assets
 from adlantern.operators.service_calls import CALLS_PER_SECOND, lookup_distinct_keys
 from adlantern.period import DEFAULT_PERIOD, Period
@@ -97,7 +102,7 @@ def enrich_video_counts(
     spark: SparkSession, exports_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Patch the period's published coverage report, building it first if needed, with real counts."""
-    catalog = Catalog(spark, exports_dir, out_dir, period).resume()
+    catalog = Catalog(spark, exports_dir, out_dir, period).resume().share("ads", "video_assets")
     recounted = apply_video_counts(catalog.publish_once("campaigns_assets_count"), catalog.video_counts)
     return catalog.publish("campaigns_assets_count", recounted, patched=True)
 
@@ -107,7 +112,8 @@ def enrich_asset_labels(
 ) -> DataFrame:
     """Patch the period's published asset report, building it first if needed, with video labels."""
     catalog = Catalog(spark, exports_dir, out_dir, period).resume()
-    relabelled = relabel_video_assets(catalog.publish_once("assets_performance"), catalog.slot_ratios)
+    ratios = asset_ratios(catalog.ads, catalog.video_assets, catalog.video_shapes)
+    relabelled = relabel_video_assets(catalog.publish_once("assets_performance"), ratios)
     return catalog.publish("assets_performance", relabelled, patched=True)
 
 

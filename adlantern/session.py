@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,5 +40,7 @@ def side_by_side(
 ) -> list[Result]:
     """Submit one Spark action per item at the same time, so that none leaves executors idle."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
+        ]
         return [future.result() for future in started]

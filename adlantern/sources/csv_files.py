@@ -23,9 +23,9 @@ def csv_line(columns: Sequence[str]) -> Column:
     return F.to_csv(F.struct(*columns), _DIALECT)
 
 
-def export_digest_csv(digest: DataFrame, path: str) -> None:
+def export_digest_csv(digest: DataFrame, path: str, *stored_by: str) -> None:
     """Write rows to a new folder as CSV files with headers, which keep the rows' order by name."""
-    digest.write.options(header=True, **_DIALECT).csv(path)
+    digest.write.partitionBy(*stored_by).options(header=True, **_DIALECT).csv(path)
 
 
 def read_digest_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

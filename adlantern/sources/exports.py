@@ -6,10 +6,8 @@ or a stored table called `<name>`, such as the JSON loader leaves behind.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import StructType
 
 from adlantern.sources.files import Folder
 from adlantern.sources.schemas import EXPORTS
@@ -43,34 +41,11 @@ def read_table(
     """All delivered rows of an export, repeats and superseded versions included."""
     file_format = file_format or export_format(spark, exports_dir, name)
     if file_format == STORED_TABLE:
-        return StoredTable(spark, f"{exports_dir}/{name}").read().select(*_declared(name).names)
+        return StoredTable(spark, f"{exports_dir}/{name}").read().select(*declared_schema(name).names)
     path = f"{exports_dir}/{name}.{file_format}"
     return spark.read.load(path, file_format, EXPORTS[name].schema, **READ_OPTIONS)
 
 
-def require_columns(spark: SparkSession, exports_dir: str, name: str) -> None:
-    """Fail if an export lacks a declared column or nested field, which would read as all null.
-
-    JSON lines carry no schema and a stored table has the declared one, so both only need to exist.
-    """
-    file_format = export_format(spark, exports_dir, name)
-    if file_format in ("json", STORED_TABLE):
-        return
-    delivered = spark.read.load(f"{exports_dir}/{name}.{file_format}", file_format).schema
-    missing = sorted(set(_field_paths(_declared(name))) - set(_field_paths(delivered)))
-    if missing:
-        raise IncompleteExportError(f"export {name} lacks {', '.join(missing)}")
-
-
-def _declared(name: str) -> StructType:
+def declared_schema(name: str) -> StructType:
+    """The columns that an export must have."""
     return StructType.fromDDL(EXPORTS[name].schema)
-
-
-def _field_paths(data_type: DataType, parent: str = "") -> Iterator[str]:
-    if isinstance(data_type, ArrayType):
-        yield from _field_paths(data_type.elementType, parent)
-    elif isinstance(data_type, StructType):
-        for field in data_type:
-            path = parent + field.name.lower()
-            yield path
-            yield from _field_paths(field.dataType, f"{path}.")

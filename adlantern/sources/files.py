@@ -48,9 +48,16 @@ class Folder:
         if self.holds(name) or not self._system.rename(draft, self._entry(name)):
             raise FileExistsError(f"another writer created {self.path}/{name}")
 
-    def temporary_subfolder(self, prefix: str) -> str:
-        """Make a new subfolder that is removed again when this Spark application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._system.mkdirs(self._entry(name))
-        self._system.deleteOnExit(self._entry(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new folder of a random name, which is removed when this Spark application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/adlantern-{uuid4().hex}")
+        self._system.mkdirs(self._entry())
+        self._system.deleteOnExit(self._entry())
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._entry(), True)
+        self._system.cancelDeleteOnExit(self._entry())

@@ -26,10 +26,10 @@ def parse_lines(lines: DataFrame, export: str) -> DataFrame:
     """Replace each sound `line` by its `record`, and leave the text of every other.
 
     A sound line is one complete JSON object whose members fit the export's declared types and
-    whose key is filled.
+    whose key, owners and time of fetch are filled.
     """
-    key, schema = EXPORTS[export]
-    sound = F.expr(" AND ".join(f"record.{column} IS NOT NULL" for column in key))
+    key, schema, also_filled = EXPORTS[export]
+    sound = F.expr(" AND ".join(f"record.{column} IS NOT NULL" for column in key + also_filled))
     return lines.select("*", parse_complete_json("line", schema).alias("record")).withColumns(
         {"line": F.when(~sound, F.col("line")), "record": F.when(sound, F.col("record"))}
     )

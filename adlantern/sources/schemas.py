@@ -11,10 +11,11 @@ from typing import NamedTuple
 
 
 class Export(NamedTuple):
-    """The columns that identify a row, and all columns as DDL."""
+    """The columns that identify a row, all columns as DDL, and those beside the key that are never null."""
 
     key: tuple[str, ...]
     schema: str
+    also_filled: tuple[str, ...] = ()
 
 
 _TARGETS = "struct<mcv_troas double, troas double, mc_tcpa bigint, tcpa bigint>"
@@ -35,6 +36,7 @@ EXPORTS = {
         shopping struct<disable_product_feed boolean, merchant_id bigint>,
         campaign_bid {_TARGETS}, strategy_bid {_TARGETS}, cost bigint, conversions double,
         conversions_value double, all_conversions_value double, fetched_at timestamp_ntz""",
+        ("account_id", "fetched_at"),
     ),
     "ad_group_ads": Export(
         ("aga_id", "ag_id"),
@@ -47,11 +49,13 @@ EXPORTS = {
         video_ad struct<videos {_ASSETS}, logo_images {_ASSETS}, long_headlines {_TEXTS},
             descriptions {_TEXTS}, headlines {_TEXTS}>,
         channel_controls struct<channel_config string, channel_strategy string>""",
+        ("account_id", "campaign_id"),
     ),
     "ad_group_criteria": Export(
         ("criterion_id", "ag_id"),
         """criterion_id bigint, ag_id bigint, campaign_id bigint, account_id bigint,
         criterion_type string, criterion_status string, user_list string, user_list_type string""",
+        ("account_id", "campaign_id"),
     ),
     "ad_assets": Export(
         ("asset_id", "account_id"),
@@ -63,6 +67,7 @@ EXPORTS = {
         date date, account_name string, campaign_name string, channel_type string,
         image_url string, impressions bigint, clicks bigint, ctr double, cost bigint,
         conversions double, conversions_value double, fetched_at timestamp_ntz""",
+        ("account_id", "campaign_id", "asset_id", "fetched_at"),
     ),
     "audience_days": Export(
         ("ag_id", "criterion_id", "date"),
@@ -70,6 +75,7 @@ EXPORTS = {
         channel_type string, campaign_status string, audience_type string, audience_name string,
         impressions bigint, clicks bigint, cost bigint, conversions double,
         conversions_value double, vt_conversions bigint, roas double, fetched_at timestamp_ntz""",
+        ("account_id", "campaign_id", "fetched_at"),
     ),
     "conversion_actions": Export(
         ("conversion_action_id", "account_id"),
@@ -81,12 +87,14 @@ EXPORTS = {
         """account_id bigint, campaign_id bigint, conversion_action string, date date,
         channel_type string, campaign_status string, conversion_action_name string,
         conversion_action_category string, all_conversions double, fetched_at timestamp_ntz""",
+        ("account_id", "campaign_id", "fetched_at"),
     ),
     "change_events": Export(
         ("change_id",),
         """change_id bigint, account_id bigint, campaign_id bigint, changed_at timestamp_ntz,
         change_operation string, resource_type string, client_type string, channel_type string,
         campaign_status string, fetched_at timestamp_ntz""",
+        ("account_id", "changed_at", "fetched_at"),
     ),
     "video_responses": Export(
         ("video_id", "fetched_at"),

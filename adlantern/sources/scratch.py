@@ -3,32 +3,52 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlantern.sources.files import Folder
+from adlantern.sources.files import TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder inside `spark.checkpoint.dir` that lasts as long as the application.
+    """A new folder inside `spark.checkpoint.dir` that lasts as long as its scope or the application.
 
     Only a local session may do without the setting: executors on other machines would not see
-    this machine's temporary folder.
+    this machine's temporary folder. On a cluster, a `file:` path must be mounted on every machine.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared and context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return Folder(spark, shared or f"file://{tempfile.gettempdir()}").temporary_subfolder("adlantern")
+    folder = TemporaryFolder(spark, shared or f"file://{tempfile.gettempdir()}")
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside this block at its end. Nothing may read them afterwards."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *stored_by: str) -> DataFrame:
     """Compute rows once, now, and continue from the stored result.
 
     This cuts the lineage like a checkpoint. As Parquet, the result also has a measured size for
-    choosing joins, and each reader scans only the columns that it needs.
+    choosing joins, and each reader scans only the columns and the `stored_by` values that it needs.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
+    rows.write.parquet(folder, "append", list(stored_by) or None)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from adlantern.sources.exports import READ_OPTIONS, STORED_TABLE, export_format
 from adlantern.sources.schemas import EXPORTS
+from adlantern.sources.scratch import scratch_scope
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -32,9 +33,12 @@ def stream_table(
 
 
 def drain(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], progress_dir: str) -> None:
-    """Apply all batches that are waiting, then stop. `progress_dir` remembers how far it came."""
+    """Apply all batches that are waiting, then stop. `progress_dir` remembers how far it came.
+
+    A batch's intermediate tables are released when it ends.
+    """
     query = (
-        stream.writeStream.foreachBatch(apply_batch)
+        stream.writeStream.foreachBatch(scratch_scope()(apply_batch))
         .option("checkpointLocation", progress_dir)
         .trigger(availableNow=True)
         .start()

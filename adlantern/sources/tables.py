@@ -19,7 +19,7 @@ from adlantern.sources.files import Folder
 
 
 class StoredTable:
-    """A table in a folder, optionally stored by one date column that is never null."""
+    """A table in a folder, optionally stored by one column of dates or buckets that is never null."""
 
     def __init__(self, spark: SparkSession, path: str, stored_by: str | None = None):
         self.spark = spark
@@ -44,11 +44,11 @@ class StoredTable:
         return self._newest()["notes"]
 
     def partitions(self) -> list[str]:
-        """The stored dates, as ISO text."""
+        """The stored dates or buckets, as text."""
         return sorted({_partition(folder) for folder in self._newest()["folders"]})
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The table as it stands now, or only the given dates of it."""
+        """The table as it stands now, or only the given dates or buckets of it."""
         version = self._newest()
         if not version["number"]:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
@@ -72,13 +72,17 @@ class StoredTable:
         """Replace the whole table."""
         self._commit(self._newest(), self._write(rows), rows.schema, notes)
 
+    def clear(self) -> None:
+        """Leave an existing table without rows."""
+        self._commit(self._newest(), [], self.read([]).schema, {})
+
     def append(self, rows: DataFrame, **notes) -> None:
         """Add all of the rows or, if the job stops, none."""
         version = self._version_to_extend(rows)
         self._commit(version, version["folders"] + self._write(rows), rows.schema, notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, **notes) -> None:
-        """Swap the given dates for `rows`, which must lie within them. Other dates stay as they are."""
+        """Swap the given dates or buckets for `rows`, which must lie within them. The others stay."""
         version, replaced = self._version_to_extend(rows), set(map(str, partitions))
         written = self._write(rows)
         if strays := set(map(_partition, written)) - replaced:

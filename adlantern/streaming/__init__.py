@@ -2,7 +2,7 @@
 
 Each call takes in what has arrived since the last one, and returns the result as it then stands.
 Rows come days late, twice or restated, and none may be dropped, so no watermark could ever free
-a state store. State lives in tables instead, mostly stored by week: a micro-batch merges its rows
-and works out again only the weeks that it touches. Every step can be repeated without effect, so
-the batch that Spark replays after a stop neither loses nor doubles a row.
+a state store. State lives in tables instead, stored by week or by a hash of the key: a micro-batch
+merges its rows and works out again only the parts that it touches. Every step can be repeated without
+effect, so the batch that Spark replays after a stop neither loses nor doubles a row.
 """

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from adlantern.functions import week_of
 from adlantern.operators.campaigns import CAMPAIGN, is_budget_limited
-from adlantern.operators.edits import BUDGET_RESOURCE, EDITOR, edit_sessions
+from adlantern.operators.edits import BUDGET_RESOURCE, EDITOR, SESSION_GAP_MINUTES, edit_sessions
 from adlantern.operators.extracts import is_live, is_update
 from adlantern.operators.joins import lookup
-from adlantern.operators.versions import upsert
+from adlantern.operators.versions import distinct_partitions, upsert
 from adlantern.plans.catalog import Catalog
 from adlantern.session import side_by_side
+from adlantern.sources.scratch import materialize
 from adlantern.sources.streams import drain, stream_table
 from adlantern.streaming.weekly import maintain_weekly
 
@@ -49,7 +50,7 @@ def stream_edit_sessions(
     """Each account's working sessions per tool, to tell bulk changes from small fixes.
 
     Sessions are stored by the week in which they end. A late edit may lengthen or join sessions,
-    so a batch reopens those that end in the week before its oldest edit or later.
+    so a batch reopens those of its own accounts and tools that its edits come near.
     """
     catalog = Catalog(spark, exports_dir, out_dir)
     events = (
@@ -59,25 +60,44 @@ def stream_edit_sessions(
     )
     ledger = catalog.stored("streams/edit_sessions/ledger", "week").create(events.schema)
 
-    def sessions_in(weeks: list[str]) -> DataFrame:
-        return edit_sessions(ledger.read(weeks)).withColumn("week", week_of("session_end"))
+    def sessions_of(edits: DataFrame) -> DataFrame:
+        return edit_sessions(edits).withColumn("week", week_of("session_end"))
 
-    sessions = catalog.stored("streams/edit_sessions/result", "week").create(sessions_in([]).schema)
+    sessions = catalog.stored("streams/edit_sessions/result", "week")
+    sessions.create(sessions_of(ledger.read([])).schema)
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         touched = upsert(ledger, batch, ["change_id"])
         if not touched:
             return
-        since = touched[0] - WEEK
-        reopened = [week for week in ledger.partitions() if week >= str(since)]
-        oldest = sessions.read(reopened).agg(F.min(week_of("session_start"))).first()[0]
-        needed = [week for week in ledger.partitions() if week >= str(min(since, oldest or since))]
-        sessions.replace_partitions(sessions_in(needed).where(F.col("week") >= since), reopened)
+        recent = sessions.read(week for week in sessions.partitions() if week >= str(touched[0] - WEEK))
+        spans = materialize(reopened_spans(batch, recent))
+        spanned = F.sequence(week_of("since"), week_of("until"), F.expr("INTERVAL 7 DAYS"))
+        weeks = distinct_partitions(spans, F.explode(spanned))
+        edits = _within(ledger.read(weeks), "changed_at", spans, "left_semi")
+        untouched = _within(sessions.read(weeks), "session_end", spans, "left_anti")
+        sessions.replace_partitions(untouched.unionByName(sessions_of(materialize(edits))), weeks)
 
     drain(events, apply_batch, f"{catalog.out_dir}/streams/edit_sessions/progress")
     return sessions.read().drop("week")
 
 
+def reopened_spans(batch: DataFrame, sessions: DataFrame) -> DataFrame:
+    """For each `editor` of a batch, the time from `since` to `until` in which its sessions may change."""
+    editor, gap = F.struct(*EDITOR).alias("editor"), F.lit(timedelta(minutes=SESSION_GAP_MINUTES))
+    edited = batch.groupBy(editor).agg(F.min("changed_at").alias("since"), F.max("changed_at").alias("until"))
+    near = lookup(sessions.select(editor, "session_start", "session_end"), edited, "editor", "inner").where(
+        (F.col("session_end") + gap > F.col("since")) & (F.col("session_start") - gap < F.col("until"))
+    )
+    both = edited.union(near.drop("since", "until"))
+    return both.groupBy("editor").agg(F.min("since").alias("since"), F.max("until").alias("until"))
+
+
+def _within(rows: DataFrame, time: str, spans: DataFrame, how: str) -> DataFrame:
+    inside = (F.struct(*EDITOR) == F.col("editor")) & F.col(time).between(F.col("since"), F.col("until"))
+    return lookup(rows, spans, inside, how)
+
+
 def budget_edit_outcomes(edits: DataFrame, results: DataFrame) -> DataFrame:
     """Each edit with its campaign's rows of the next days. Naming those days makes it an equi-join."""
     awaited = edits.withColumn("days_after", F.explode(F.sequence(F.lit(1), F.lit(OUTCOME_DAYS))))

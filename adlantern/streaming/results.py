@@ -10,10 +10,11 @@ from adlantern.operators.accounts import convert_currency
 from adlantern.operators.campaigns import flag_budget_limited, resolve_bid_targets
 from adlantern.operators.extracts import flatten_campaign_days
 from adlantern.operators.ranking import first_per_group
-from adlantern.operators.versions import distinct_dates
+from adlantern.operators.versions import distinct_partitions
 from adlantern.plans.catalog import Catalog
 from adlantern.sources.schemas import EXPORTS
 from adlantern.sources.streams import drain, stream_table
+from adlantern.streaming.buckets import with_bucket
 from adlantern.streaming.weekly import maintain_weekly
 
 AUDIENCE_METRICS = ("impressions", "clicks", "cost", "conversions", "vt_conversions")
@@ -30,7 +31,7 @@ def stream_campaign_state(
     """
     catalog = Catalog(spark, exports_dir, out_dir)
     days = flatten_campaign_days(stream_table(spark, exports_dir, "campaign_days", files_per_batch))
-    arrivals = flag_budget_limited(resolve_bid_targets(days)).select(
+    arrivals = with_bucket(flag_budget_limited(resolve_bid_targets(days)), "campaign_id").select(
         "campaign_id",
         "account_id",
         "date",
@@ -41,19 +42,21 @@ def stream_campaign_state(
         units("tcpa").alias("tcpa"),
         "is_limited_by_budget",
         "fetched_at",
+        "bucket",
     )
     accounts, rates = catalog.export("ad_accounts"), catalog.rates
-    state = catalog.stored("streams/campaign_state/result").create(arrivals.schema)
+    state = catalog.stored("streams/campaign_state/result", "bucket").create(arrivals.schema)
 
     def latest(rows: DataFrame) -> DataFrame:
         return first_per_group(rows, ["campaign_id"], [F.desc("date"), F.desc("fetched_at")])
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        updates = convert_currency(latest(batch), accounts, rates, ["budget_usd"])
-        state.replace(latest(state.read().unionByName(updates)))
+        if touched := distinct_partitions(batch, "bucket"):
+            updates = convert_currency(latest(batch), accounts, rates, ["budget_usd"])
+            state.replace_partitions(latest(state.read(touched).unionByName(updates)), touched)
 
     drain(arrivals, apply_batch, f"{catalog.out_dir}/streams/campaign_state/progress")
-    return state.read().drop("fetched_at")
+    return state.read().drop("fetched_at", "bucket")
 
 
 def stream_audience_totals(
@@ -79,7 +82,9 @@ def stream_overspend_alerts(
 ) -> DataFrame:
     """One alert per campaign-day, from the first version that shows over twice the budget spent.
 
-    The log only grows: an alert is neither repeated nor withdrawn when the day is restated.
+    The log only grows: an alert is neither repeated nor withdrawn when the day is restated. Files
+    need not arrive in the order of their fetches, so batches only stage candidates, and the earliest
+    of each day is logged once all waiting files are read.
     """
     catalog = Catalog(spark, exports_dir, out_dir)
     key = list(EXPORTS["campaign_days"].key)
@@ -98,10 +103,11 @@ def stream_overspend_alerts(
         )
     )
     log = catalog.stored("streams/overspend_alerts/result", "week").create(overspent.schema)
-
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        if weeks := distinct_dates(batch, "week"):
-            log.append(first_per_group(batch, key, ["alerted_at"]).join(log.read(weeks), key, "left_anti"))
-
-    drain(overspent, apply_batch, f"{catalog.out_dir}/streams/overspend_alerts/progress")
+    staged = catalog.stored("streams/overspend_alerts/candidates").create(overspent.schema)
+    progress = f"{catalog.out_dir}/streams/overspend_alerts/progress"
+    drain(overspent, lambda batch, _batch_id: staged.append(batch), progress)
+    candidates = staged.read()
+    if weeks := distinct_partitions(candidates, "week"):
+        log.append(first_per_group(candidates, key, ["alerted_at"]).join(log.read(weeks), key, "left_anti"))
+        staged.clear()
     return log.read().drop("week")

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlantern.operators import videos
 from adlantern.operators.campaigns import CAMPAIGN
 from adlantern.operators.joins import lookup
-from adlantern.operators.versions import current_rows
+from adlantern.operators.versions import distinct_partitions, upsert
 from adlantern.plans.catalog import Catalog
 from adlantern.sources.responses import parse_video_metadata
 from adlantern.sources.scratch import materialize
 from adlantern.sources.streams import drain, stream_table
+from adlantern.streaming.buckets import with_bucket
 
 
 def stream_video_count_updates(
@@ -20,30 +22,39 @@ def stream_video_count_updates(
     """Each campaign's video slots by orientation, as the answers about their videos come in.
 
     A call first counts the present ads against the ratios known so far. After that, a batch
-    counts again only the campaigns that show one of its videos.
+    counts again only the campaigns that show a video whose ratio it changed. Either way only the
+    buckets of those campaigns are written.
     """
     catalog = Catalog(spark, exports_dir, out_dir)
     shown = videos.lookup_first_video(videos.explode_ad_videos(catalog.ads), catalog.video_assets)
-    slots = materialize(shown.drop("asset_id"))
-    ratios = catalog.stored("streams/video_counts/ratios")
-    ratios.create("video_id string, fetched_at timestamp_ntz, aspect_ratio double")
+    slots = materialize(with_bucket(shown.drop("asset_id"), "campaign_id"))
+    ratios = catalog.stored("streams/video_counts/ratios", "bucket")
+    ratios.create("video_id string, fetched_at timestamp_ntz, aspect_ratio double, bucket int")
 
     def count(some_slots: DataFrame) -> DataFrame:
         rated = videos.attach_aspect_ratios(some_slots, ratios.read())
-        return videos.video_orientation_counts(rated, CAMPAIGN)
+        return videos.video_orientation_counts(rated, ["bucket", *CAMPAIGN])
 
-    counts = catalog.stored("streams/video_counts/result")
-    counts.replace(count(slots))
+    present = materialize(count(slots))
+    counts = catalog.stored("streams/video_counts/result", "bucket").create(present.schema)
+    on_one_side = present.unionByName(counts.read()).groupBy(present.columns).count().where("count = 1")
+    if stale := distinct_partitions(on_one_side, "bucket"):
+        counts.replace_partitions(present.where(F.col("bucket").isin(stale)), stale)
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        known = ratios.read()
-        answers = materialize(videos.newest_video_shapes(batch).select(*known.columns))
-        ratios.replace(current_rows(known.unionByName(answers), ["video_id"]))
-        affected = lookup(slots, answers, "video_id", "left_semi").select(*CAMPAIGN).distinct()
-        unchanged = counts.read().join(affected, list(CAMPAIGN), "left_anti")
-        counts.replace(unchanged.unionByName(count(lookup(slots, affected, CAMPAIGN, "left_semi"))))
+        earlier = ratios.read()
+        answers = with_bucket(videos.newest_video_shapes(batch), "video_id").select(earlier.columns)
+        merged = upsert(ratios, materialize(answers), ["video_id"])
+        earlier = earlier.where(F.col("bucket").isin(merged))
+        changed = ratios.read(merged).drop("fetched_at").subtract(earlier.drop("fetched_at"))
+        showing = lookup(slots, changed, "video_id", "left_semi")
+        affected = materialize(showing.select("bucket", *CAMPAIGN).distinct())
+        if touched := distinct_partitions(affected, "bucket"):
+            unchanged = counts.read(touched).join(affected, affected.columns, "left_anti")
+            recounted = count(lookup(slots, affected, affected.columns, "left_semi"))
+            counts.replace_partitions(unchanged.unionByName(recounted), touched)
 
     responses = stream_table(spark, exports_dir, "video_responses", files_per_batch)
     metadata = parse_video_metadata(responses).drop("body")
     drain(metadata, apply_batch, f"{catalog.out_dir}/streams/video_counts/progress")
-    return counts.read()
+    return counts.read().drop("bucket")

@@ -74,6 +74,13 @@ def ad_row(aga_id: int, **fields) -> dict:
     return ids | {"ad_status": "ENABLED"} | LIVE | fields
 
 
+def lookalike(criterion_id: int, **fields) -> dict:
+    """An enabled lookalike audience of ad group 100."""
+    ids = {"criterion_id": criterion_id, "ag_id": 100, "campaign_id": 10, "account_id": 1}
+    kind = {"criterion_type": "USER_LIST", "user_list_type": "LOOKALIKE", "criterion_status": "ENABLED"}
+    return ids | kind | fields
+
+
 def slots(*asset_ids) -> list[dict]:
     """An image or video list."""
     return [{"asset": f"customers/1/assets/{asset_id}"} for asset_id in asset_ids]

@@ -12,12 +12,13 @@ from adlantern.plain_sql import plain_sql
 from adlantern.plans.catalog import LOCATIONS, Catalog
 from adlantern.plans.daily import daily_refresh_run
 from adlantern.plans.insights import budget_digest, creative_digest
-from adlantern.plans.reports import campaign_data
+from adlantern.plans.reports import campaign_data, report_with_stored_rates
+from adlantern.plans.upkeep import exchange_rates_refresh
 from adlantern.plans.videos import enrich_video_counts
 from adlantern.sources.exports import IncompleteExportError
 from adlantern.sources.schemas import EXPORTS
 from adlantern.sources.tables import StoredTable
-from tests.builders import daily_row, day, deliver, write_exports
+from tests.builders import DAY, MILLION, answer, daily_row, day, deliver, export_frame, write_exports
 from tests.compare import assert_matches_sql, rows_of
 
 PATCHED = {"campaigns_assets_count": "enrich_video_counts", "assets_performance": "enrich_asset_labels"}
@@ -64,6 +65,45 @@ def test_nothing_is_written_if_an_export_lacks_a_column(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_nothing_is_written_if_a_later_delivery_lacks_a_column(spark, tmp_path):
+    exports = write_exports(tmp_path, campaign_days=[daily_row()])
+    later = export_frame("campaign_days", [daily_row(date=day(1))]).drop("cost")
+    later.write.parquet(f"{exports}/campaign_days.parquet", "append")
+    with pytest.raises(IncompleteExportError, match="campaign_days lacks cost"):
+        daily_refresh_run(spark, exports, f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_nothing_is_written_if_no_json_line_has_a_column(spark, tmp_path):
+    for name in EXPORTS.keys() - {"campaign_days"}:
+        deliver(tmp_path, name, [])
+    (tmp_path / "campaign_days.json").write_text('{"campaign_id": 10}\n')
+    with pytest.raises(IncompleteExportError, match="campaign_days lacks account_id"):
+        daily_refresh_run(spark, str(tmp_path), f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_stored_rates_keep_serving_while_the_rate_service_fails(spark, tmp_path):
+    out, quoted = f"{tmp_path}/out", answer('{"date": "2024-06-01", "usd": {"eur": 0.5, "gold": 2}}')
+    exchange_rates_refresh(spark, write_exports(tmp_path / "june", rate_responses=[quoted]), out)
+    outage = write_exports(
+        tmp_path / "july",
+        ad_accounts=[(1, "Acme", "EUR"), (2, "Mint", "GOLD")],
+        campaign_days=[daily_row(account_id=n, campaign_id=n, cost=MILLION) for n in (1, 2)],
+        rate_responses=[answer("<html>", status_code=503)],
+    )
+    daily_refresh_run(spark, outage, out)
+    published = Catalog(spark, outage, out).resume()
+    assert rows_of(published.exchange_rates, "target_currency", "rate") == [("EUR", 0.5)]
+    assert rows_of(published.campaign_data, "account_id", "cost") == [(1, 2.0), (2, None)]
+
+    deliver(outage, "rate_responses", [answer('{"usd": {"eur": 8}}', minute=1)])
+    assert rows_of(report_with_stored_rates(spark, outage, out)) == [
+        (DAY, 1, 1, "EUR", 0.5, date(2024, 6, 1), None, 2.0),
+        (DAY, 2, 2, "GOLD", None, None, None, None),
+    ]
+
+
 def test_the_command_line_passes_dates_and_stores_analyses(spark, tmp_path, capsys):
     exports = write_exports(
         tmp_path, campaign_days=[daily_row(date=date(2023, 1, number)) for number in (1, 2, 4)]

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from adlantern.operators import insights
+from adlantern.operators import insights, model_insights
 from adlantern.operators.insights import BUDGET_SOURCE, CREATIVE_SOURCE, InvalidInsightsError
 from adlantern.plain_sql import plain_sql
 from adlantern.plans import insights as jobs
@@ -118,42 +118,98 @@ def test_payloads_read_back_as_exactly_the_digest_rows(spark, messy_dir):
                 assert lines == sorted(lines, key=lambda line: line[2], reverse=True)
 
 
-def test_a_large_account_is_split_into_parts_without_losing_rows(like_a_cluster):
-    digest = frame(
-        "campaign_name string, account_name string, date date", [("c", None, day(n)) for n in range(25)]
+def large_digest(spark, size):
+    """So many rows without an account name, and one more that has one."""
+    return spark.range(size + 1).selectExpr(
+        "string(id % 7) AS campaign_name",
+        "IF(id = 0, 'a/b=c', NULL) AS account_name",
+        "DATE '2024-01-01' + int(id % 90) AS date",
     )
-    requests = rows_of(
-        insights.build_insight_requests({BUDGET_SOURCE: digest}, max_rows=10), "part", "payload"
-    )
-    parts = [[line[2] for line in records(payload)[1:]] for _, payload in requests]
-    assert list(map(len, parts)) == [10, 10, 5]
-    assert sum(parts, []) == [str(day(n)) for n in reversed(range(25))]
 
 
-def test_the_model_writes_a_headline_from_its_own_summary(spark, messy_dir):
-    def model(prompt, payload):
-        return prompt.splitlines()[-1].upper() if "headline of" in prompt else f"about {payload[:13]}"
+def test_a_very_large_name_gets_one_request_or_a_clear_error(spark):
+    requests = insights.build_insight_requests({BUDGET_SOURCE: large_digest(spark, 1_000_001)})
+    sizes = requests.selectExpr("account_name", "row_count", "campaign_names", "regexp_count(payload, '\n')")
+    assert rows_of(sizes) == [(None, 1_000_001, 7, 1_000_001), ("a/b=c", 1, 1, 1)]
+    with pytest.raises(ValueError, match="campaign_data digest of None exceeds one value"):
+        insights.build_insight_requests({BUDGET_SOURCE: large_digest(spark, 100)}, max_bytes=1000)
+
+
+def counting_model():
+    """A model that tells how many rows each attachment has, and shouts that as the headline."""
+
+    def model(prompt, attachments):
+        if "headline of" in prompt:
+            return prompt.splitlines()[-1].upper()
+        sizes = dict.fromkeys(sorted(attachments), 0)
+        for name, folder in attachments.items():
+            for path in Path(folder).glob("*.csv"):
+                with path.open(newline="", encoding="utf-8") as lines:
+                    sizes[name] += sum(1 for _ in csv.DictReader(lines))
+        return "".join(f"{size} {name} " for name, size in sizes.items())
+
+    return model
+
 
-    log = rows_of(jobs.insights_from_model(spark, messy_dir, model), "insights", "headline", "date")
-    names = [{row[1] for row in run_sql(messy_dir, plain_sql(digest))[1]} for digest in DIGESTS.values()]
-    assert log == [("about campaign_name", "ABOUT CAMPAIGN_NAME", date(2024, 7, 1))] * sum(map(len, names))
+def test_one_summary_draws_on_all_rows_of_a_large_name(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+    requests = model_insights.account_requests(BUDGET_SOURCE, large_digest(spark, 30_000), f"{tmp_path}/csv")
+    answers = StoredTable(spark, f"{tmp_path}/answers")
+    generated = model_insights.generate_insights(requests, counting_model(), answers)
+    assert rows_of(generated, "account_name", "insights") == [(None, "30000 digest "), ("a/b=c", "1 digest ")]
+    assert len(list(tmp_path.glob("csv/*/*.csv"))) > 2, "several tasks should write the large name"
 
 
-def test_one_model_error_appends_nothing_and_asks_for_no_headline(spark, tmp_path):
-    def model(prompt, payload):
-        if payload == "bad" and prompt == "summarise":
+def test_the_model_writes_a_headline_from_its_own_summary(spark, messy_dir, tmp_path):
+    expected = [
+        (source, name, f"{size} digest ", f"{size} DIGEST ", date(2024, 7, 1))
+        for source, digest in DIGESTS.items()
+        for name, size in Counter(row[1] for row in run_sql(messy_dir, plain_sql(digest))[1]).items()
+    ]
+    log = jobs.insights_from_model(spark, messy_dir, counting_model(), str(tmp_path))
+    assert_same_rows(rows_of(log), expected)
+
+
+def test_report_insights_get_everything_whole_and_join_the_dashboards_log(spark, messy_dir, tmp_path):
+    earlier = ("older", "text", "head", DAY)
+    StoredTable(spark, f"{tmp_path}/{jobs.INSIGHT_LOG}").append(frame(f"{BATCH}, date date", [earlier]))
+    budget, creative = (len(run_sql(messy_dir, plain_sql(digest))[1]) for digest in DIGESTS.values())
+    summaries = {
+        BUDGET_SOURCE: f"{budget} digest 4 ranking ",
+        CREATIVE_SOURCE: f"1 best_campaign {creative} digest 4 ranking ",
+    }
+    assert rows_of(jobs.report_insights(spark, messy_dir, counting_model(), str(tmp_path))) == [
+        *((source, summary, summary.upper(), date(2024, 7, 1)) for source, summary in summaries.items()),
+        earlier,
+    ]
+
+
+def test_one_model_error_appends_nothing_and_only_that_request_is_repeated(spark, tmp_path):
+    calls, outage = tmp_path / "calls", tmp_path / "outage"
+
+    def model(prompt, attachments):
+        with calls.open("a") as record:
+            record.write(attachments["digest"] + "\n")
+        if attachments["digest"] == "bad" and not outage.exists():
+            outage.touch()
             raise TimeoutError
         return "fine"
 
     requests = frame(
-        "source_table string, account_name string, part bigint, prompt string, payload string",
-        [("t", "a", 1, "summarise", "good"), ("t", "b", 1, "summarise", "bad")],
+        "request string, source_table string, prompt string, attachments map<string, string>",
+        [(name, "t", "summarise", [("digest", name)]) for name in ("good", "bad")],
     )
-    generated, log = insights.generate_insights(requests, model), StoredTable(spark, str(tmp_path))
+    answers, log = StoredTable(spark, f"{tmp_path}/answers"), StoredTable(spark, f"{tmp_path}/log")
+    generated = model_insights.generate_insights(requests, model, answers)
     assert rows_of(generated, "insights", "headline") == [(None, None), ("fine", "fine")]
     with pytest.raises(InvalidInsightsError):
         insights.append_insights(generated, log, DAY)
     assert not log.exists()
+    assert Counter(calls.read_text().split()) == {"good": 2, "bad": 1}
+
+    insights.append_insights(model_insights.generate_insights(requests, model, answers), log, DAY)
+    assert rows_of(log.read()) == [("t", "fine", "fine", DAY)] * 2
+    assert Counter(calls.read_text().split()) == {"good": 2, "bad": 3}
 
 
 def test_the_budget_digest_files_run_from_newest_to_oldest(spark, messy_dir, tmp_path, like_a_cluster):

@@ -21,7 +21,9 @@ def results(request, spark, folders):
     """The selected cases' results. Small jobs mostly wait, so several run at a time."""
 
     def run(name, exports):
-        frame = EXACT_JOBS[name](spark, folders[exports])
+        # Views belong to a session, so two runs that register them at once can't share one.
+        session = spark.newSession() if name == "dashboard_views" else spark
+        frame = EXACT_JOBS[name](session, folders[exports])
         return frame.columns, rows_of(frame)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]

@@ -2,13 +2,14 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from adlantern.models import budget_risk, click_rate, forecast, lift
+from adlantern.models import budget_risk, click_rate, forecast, lift, recommendations
 from adlantern.models.segments import FEATURES
 from adlantern.plain_sql import plain_sql
 from adlantern.plans import models
@@ -181,3 +182,16 @@ def test_recommendations_find_more_hidden_interests_than_popularity(spark, sampl
     by_model = models.audience_recommendations(spark, sample_dir).where("was_hidden").count()
     assert len(hidden) >= 300
     assert by_model >= 1.5 * by_popularity
+
+
+def test_affinities_count_every_pair_even_of_a_very_broad_account():
+    interests = {1: range(70), 2: (0, 69, 80), 3: (90,)}
+    weights = defaultdict(Counter)
+    for own in interests.values():
+        for one, other in permutations(own, 2):
+            weights[one][other] += 1 / len(own)
+    known = frame("account_id long, criterion_id long", [(n, one) for n in interests for one in interests[n]])
+    assert_same_rows(
+        rows_of(recommendations.interest_affinities(known)),
+        [(one, other, links[other] / links.total()) for one, links in weights.items() for other in links],
+    )

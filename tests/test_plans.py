@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from adlantern.operators.joins import lookup
+from adlantern.jobs import all_jobs
+from adlantern.operators.joins import broadcast_if_few, lookup
 from adlantern.plans.catalog import Catalog
 
 REPORTS = (
@@ -18,7 +20,7 @@ REPORTS = (
 )
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def catalog(spark, messy_dir):
     return Catalog(spark, messy_dir)
 
@@ -76,3 +78,33 @@ def test_repeated_rows_are_dropped_before_the_shuffle(catalog, plan_of):
 @pytest.mark.parametrize("report", REPORTS)
 def test_reports_need_no_broadcast_no_cross_join_and_no_python(catalog, like_a_cluster, plan_of, report):
     assert not re.search("Broadcast|Cartesian|Python|Arrow", plan_of(getattr(catalog, report)))
+
+
+def test_a_list_of_ids_is_broadcast_only_up_to_its_limit(spark, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    plans = (plan_of(lookup(spark.range(99), broadcast_if_few(spark.range(n), 10), "id")) for n in (10, 11))
+    assert ["Broadcast" in plan for plan in plans] == [True, False]
+
+
+@pytest.mark.parametrize(
+    ("job", "export", "scans"),
+    [
+        ("campaign_data", "campaign_days", 2),
+        ("insights_daily_append", "campaign_days", 1),
+        ("account_scorecard", "campaign_days", 1),
+        ("enrich_video_counts", "ad_group_ads", 1),
+        ("daily_refresh_run", "video_responses", 1),
+    ],
+)
+def test_jobs_share_their_scans_of_an_export(spark, messy_dir, configure, monkeypatch, job, export, scans):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    computed, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments):
+        computed.append(writer._df)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    computed.append(all_jobs()[job](spark, messy_dir))
+    plans = "".join(rows._jdf.queryExecution().sparkPlan().toString() for rows in computed)
+    assert plans.count(f"{messy_dir}/{export}.parquet") == scans

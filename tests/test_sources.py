@@ -9,13 +9,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from adlantern.plans.upkeep import load_landed_export
+from adlantern.sources.column_checks import require_columns
 from adlantern.sources.csv_files import export_digest_csv, read_digest_csv
-from adlantern.sources.exports import IncompleteExportError, read_table, require_columns
+from adlantern.sources.exports import IncompleteExportError, read_table
 from adlantern.sources.files import Folder
 from adlantern.sources.json_lines import campaign_load_summary, load_json_exports
+from adlantern.sources.responses import parse_exchange_rates, parse_video_metadata
 from adlantern.sources.scratch import materialize, scratch_folder
+from adlantern.sources.streams import drain, stream_table
 from adlantern.sources.tables import StoredTable, publish_report
-from tests.builders import DAY, daily_row, day, export_frame, frame
+from tests.builders import DAY, answer, daily_row, day, deliver, export_frame, frame, video_body
 from tests.compare import rows_of
 from tests.messy_exports import NAMES
 
@@ -49,6 +52,31 @@ def test_a_missing_export_or_nested_field_is_reported(spark, messy_dir, tmp_path
         require_columns(spark, str(tmp_path), "campaign_days")
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_every_delivery_must_have_all_columns(spark, tmp_path, file_format):
+    exports, whole = tmp_path / "with space", export_frame("campaign_days", [daily_row()]).coalesce(1)
+    folder = exports / f"campaign_days.{file_format}"
+    for number in range(3):
+        whole.write.save(f"{folder}/delivery={number}", file_format)
+    require_columns(spark, str(exports), "campaign_days")
+    for number in range(3):
+        whole.drop("cost").write.save(f"{folder}/delivery={number}", file_format, "overwrite")
+        with pytest.raises(IncompleteExportError, match=f"lacks cost in .*delivery={number}"):
+            require_columns(spark, str(exports), "campaign_days")
+        whole.write.save(f"{folder}/delivery={number}", file_format, "overwrite")
+
+
+def test_any_text_after_a_complete_answer_makes_it_unusable():
+    # Bodies corrupted on purpose for this test.
+    tails = [',"date":"2024-02-01"', ',"etag":"x"', ",{}", ",{}]}", '],"d":[{}', ",", "}", "]", " x", "{}"]
+    later = [answer('{"usd":{"eur":9}}' + tail, minute) for minute, tail in enumerate(tails, 1)]
+    rates = parse_exchange_rates(export_frame("rate_responses", [answer('{"usd":{"eur":0.5}} '), *later]))
+    assert rows_of(rates, "target_currency", "rate") == [("EUR", 0.5)]
+    answers = [answer(video_body(16, 9) + tail, video_id=tail) for tail in ["", *tails]]
+    usable = parse_video_metadata(export_frame("video_responses", answers)).where("usable")
+    assert rows_of(usable, "video_id") == [("",)]
+
+
 def test_sound_lines_load_exactly_and_broken_ones_are_quarantined(spark, tmp_path):
     rows = [
         daily_row(
@@ -63,6 +91,8 @@ def test_sound_lines_load_exactly_and_broken_ones_are_quarantined(spark, tmp_pat
     ]
     # Lines corrupted on purpose for this test.
     broken = [as_line(rows[0])[:-20], as_line(rows[0] | {"cost": "many"}), "{}", ""]
+    broken += [as_line(rows[0] | {name: None}) for name in ("account_id", "fetched_at")]
+    broken.append(as_line(rows[0]) + ',"cost":5')
     load = load_json_exports(spark, land(tmp_path, DAY, [*map(as_line, rows), *broken]), str(tmp_path))
     assert rows_of(read_table(spark, f"{tmp_path}/loaded", "campaign_days")) == rows_of(
         export_frame("campaign_days", rows)
@@ -70,7 +100,7 @@ def test_sound_lines_load_exactly_and_broken_ones_are_quarantined(spark, tmp_pat
     assert rows_of(load.quarantine, "line") == [(line,) for line in sorted(broken)]
     assert all(path.endswith(f"{DAY}/0.json") for (path,) in rows_of(load.quarantine, "source_file"))
     assert StoredTable(spark, f"{tmp_path}/loaded/campaign_days").partitions() == [str(DAY), str(day(1))]
-    assert rows_of(campaign_load_summary(load)) == [(DAY, 11, 4, 11, 10, 10, 33)]
+    assert rows_of(campaign_load_summary(load)) == [(DAY, 11, 7, 11, 10, 10, 33)]
 
 
 def test_loading_again_or_after_a_stop_adds_only_what_is_new(spark, tmp_path, stop_after_writes):
@@ -146,6 +176,23 @@ def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark, tmp_path
     assert all(str(tmp_path) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_batch_releases_its_own_intermediate_tables_and_no_others(spark, tmp_path, configure):
+    shared = tmp_path / "shared"
+    configure(
+        {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(shared)}
+    )
+    lasting, folders_seen = materialize(spark.range(3)), []
+
+    def apply_batch(batch, _batch_id):
+        materialize(batch)
+        folders_seen.append(len(list(shared.iterdir())))
+
+    for _ in range(2):
+        deliver(tmp_path, "campaign_days", [daily_row()])
+    drain(stream_table(spark, str(tmp_path), "campaign_days", 1), apply_batch, f"{tmp_path}/progress")
+    assert (folders_seen, len(list(shared.iterdir())), lasting.count()) == ([2, 2], 1, 3)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -1,15 +1,27 @@
 """Streams end where the batch statement does, whatever the batches, their order and any stops."""
 
 from datetime import datetime, timedelta
-from operator import itemgetter
 
 import pytest
 
 from adlantern.jobs import all_jobs
 from adlantern.plain_sql import plain_sql
-from adlantern.streaming.edits import stream_budget_edit_outcomes, stream_edit_sessions
-from adlantern.streaming.results import stream_overspend_alerts
-from tests.builders import DAY, daily_row, day, deliver, morning_after, write_exports
+from adlantern.streaming.edits import reopened_spans, stream_budget_edit_outcomes, stream_edit_sessions
+from adlantern.streaming.results import stream_campaign_state, stream_overspend_alerts
+from adlantern.streaming.videos import stream_video_count_updates
+from tests.builders import (
+    DAY,
+    ad_row,
+    answer,
+    daily_row,
+    day,
+    deliver,
+    frame,
+    morning_after,
+    slots,
+    video_body,
+    write_exports,
+)
 from tests.compare import assert_matches_sql, rows_of
 from tests.messy_exports import messy_tables
 
@@ -28,9 +40,6 @@ STREAMED_EXPORTS = {
 def test_three_deliveries_and_a_stop_change_nothing(spark, tmp_path, stop_after_writes, name):
     tables, job, out = messy_tables(seed=2), all_jobs()[name], f"{tmp_path}/out"
     streamed = {export: tables.pop(export) for export in STREAMED_EXPORTS[name]}
-    if job is stream_overspend_alerts:
-        # An alert is final, so this stream alone depends on getting rows in the order of fetching.
-        streamed["campaign_days"].sort(key=itemgetter("fetched_at"))
     for export, rows in tables.items():
         deliver(tmp_path, export, rows)
 
@@ -82,3 +91,53 @@ def test_an_alert_is_neither_changed_nor_withdrawn(spark, tmp_path):
             ]
         )
         assert rows_of(stream_overspend_alerts(spark, str(tmp_path), f"{tmp_path}/out"), "cost") == alerts
+
+
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_the_earliest_fetch_alerts_even_if_its_file_was_written_last(spark, tmp_path, files_per_batch):
+    for lag, cost in ((2, 50), (1, 21)):
+        version = daily_row(budget_amount=10, cost=cost, fetched_at=morning_after(DAY, lag))
+        deliver(tmp_path, "campaign_days", [version])
+    alerts = stream_overspend_alerts(spark, str(tmp_path), files_per_batch=files_per_batch)
+    assert rows_of(alerts, "cost") == [(21,)]
+
+
+def test_a_batch_reopens_only_its_own_editors_sessions_within_the_gap():
+    def at(minute):
+        return datetime(2024, 6, 1) + timedelta(minutes=minute)
+
+    editor = "account_id bigint, client_type string"
+    stored = [(1, None, 0, 70), (1, None, 129, 200), (1, None, 300, 310), (1, "WEB", 0, 500), (2, None, 0, 500)]
+    sessions = frame(
+        f"{editor}, session_start timestamp_ntz, session_end timestamp_ntz",
+        [(account_id, tool, at(start), at(end)) for account_id, tool, start, end in stored],
+    )
+    spans = reopened_spans(frame(f"{editor}, changed_at timestamp_ntz", [(1, None, at(100))]), sessions)
+    assert rows_of(spans, "editor.*", "since", "until") == [(1, None, at(100), at(200))]
+
+
+def test_one_new_campaign_row_replaces_one_file_of_the_state(spark, tmp_path):
+    exports = write_exports(tmp_path, campaign_days=[daily_row(campaign_id=n) for n in range(12)])
+    before = set(stream_campaign_state(spark, exports, f"{tmp_path}/out").inputFiles())
+    deliver(tmp_path, "campaign_days", [daily_row(date=day(1))])
+    state = stream_campaign_state(spark, exports, f"{tmp_path}/out")
+    assert rows_of(state, "campaign_id", "date") == [(n, day(n == 10)) for n in range(12)]
+    assert len(before) > 5 and len(before - set(state.inputFiles())) == 1
+
+
+def test_one_new_video_answer_writes_one_bucket_of_each_table_that_it_changes(spark, tmp_path):
+    exports = write_exports(
+        tmp_path,
+        campaign_days=[daily_row()],
+        ad_group_ads=[ad_row(n, campaign_id=n, video_ad={"videos": slots(n)}) for n in range(12)],
+        ad_assets=[(n, 1, "YOUTUBE_VIDEO", f"v{n}") for n in range(12)],
+        video_responses=[answer(video_body(16, 9), video_id=f"v{n}") for n in range(12)],
+    )
+    out = tmp_path / "out"
+    stream_video_count_updates(spark, exports, str(out))
+    for minute, tables in ((1, ["ratios", "result"]), (2, ["ratios"])):
+        before = set(out.rglob("*.parquet"))
+        deliver(tmp_path, "video_responses", [answer(video_body(9, 9), minute, video_id="v3")])
+        counts = stream_video_count_updates(spark, exports, str(out))
+        assert rows_of(counts, "campaign_id", "square_video_count") == [(n, n == 3) for n in range(12)]
+        assert sorted(path.parents[3].name for path in set(out.rglob("*.parquet")) - before) == tables

@@ -8,11 +8,22 @@ import pytest
 from adlantern.operators.rolling_window import advance_window, store_window, window_state
 from adlantern.operators.versions import upsert
 from adlantern.plain_sql import plain_sql
-from adlantern.plans.upkeep import asset_days_upsert, refresh_exchange_rates
+from adlantern.plans.upkeep import asset_days_upsert
 from adlantern.sources.exports import read_table
+from adlantern.sources.rates import refresh_exchange_rates
 from adlantern.sources.responses import parse_exchange_rates
 from adlantern.sources.tables import StoredTable
-from tests.builders import DAY, answer, daily_row, day, export_frame, frame, morning_after, write_exports
+from tests.builders import (
+    DAY,
+    answer,
+    daily_row,
+    day,
+    deliver,
+    export_frame,
+    frame,
+    morning_after,
+    write_exports,
+)
 from tests.compare import assert_matches_sql, rows_of
 
 
@@ -80,6 +91,19 @@ def test_a_stopped_merge_leaves_a_readable_table_and_is_finished_by_a_restart(
     assert_matches_sql(asset_days_upsert(spark, exports, out), exports, plain_sql("asset_days_upsert"))
 
 
+def test_a_later_merge_writes_only_the_months_that_changed(spark, tmp_path):
+    rows = [daily_row(resource_name="a", date=day(offset), cost=1) for offset in (-30, 0)]
+    exports, out = write_exports(tmp_path, asset_days=rows), tmp_path / "out"
+    asset_days_upsert(spark, exports, str(out))
+    written = set(out.rglob("*"))
+    asset_days_upsert(spark, exports, str(out))
+    assert set(out.rglob("*")) == written
+
+    deliver(tmp_path, "asset_days", [daily_row(resource_name="a", cost=2, fetched_at=morning_after(DAY, 3))])
+    assert rows_of(asset_days_upsert(spark, exports, str(out)), "date", "cost") == [(day(-30), 1), (DAY, 2)]
+    assert {path.parent.name for path in set(out.rglob("*.parquet")) - written} == {f"date={DAY}"}
+
+
 def test_an_advanced_window_equals_a_rebuild(spark, messy_dir, tmp_path):
     delivered = read_table(spark, messy_dir, "campaign_days")
     table = StoredTable(spark, str(tmp_path), "date")
