@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adlantern.llm.frames import text_or_empty
 from adlantern.llm.piece_splitter import Pieces, PieceSplitter, character_kinds
-from adlantern.llm.tasks import list_array, per_worker
+from adlantern.llm.tasks import ROWS_AT_ONCE, list_array, per_worker
 from adlantern.llm.text_blocks import TextBlock, map_blocks
 from adlantern.llm.vocabulary import Vocabulary
 
@@ -53,14 +53,15 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def concatenate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for first in range(0, len(batch), 256):
-                lists = batch.slice(first, 256)
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                lists = batch.slice(first, ROWS_AT_ONCE)
                 ids = np.minimum(lists.flatten().fill_null(unknown).to_numpy().view(np.uint32), unknown)
                 bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
                 joined = pc.binary_join(list_array(bounds, strings.take(ids)), b"")
                 yield pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    return rows.withColumn("decoded_text", F.arrow_udf(concatenate, "string")(F.col("token_ids").cast("array<int>")))
+    decoded = F.arrow_udf(concatenate, "string")(F.col("token_ids").cast("array<int>"))
+    return rows.withColumn("decoded_text", decoded)
 
 
 class PairMerger:

@@ -92,7 +92,8 @@ def format_conversations(
         "turn",
         *(F.make_valid_utf8(text_or_empty(name)).alias(name) for name in Turn._fields),
     )
-    return map_rows(rows.repartition("conv_id", "stretch").sortWithinPartitions(rows.columns), examples, _EXAMPLES)
+    ordered = rows.repartition("conv_id", "stretch").sortWithinPartitions(rows.columns)
+    return map_rows(ordered, examples, _EXAMPLES)
 
 
 def locate_turns(template: Template, turns: Sequence[Turn]) -> tuple[str, list[Span], bool]:
@@ -136,7 +137,7 @@ def read_back(examples: DataFrame) -> DataFrame:
     def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
         for conv_id, parts in groupby(rows, itemgetter(0)):
             said, learned = sha256(), sha256()
-            n_turns, loss_chars, formatted_chars, rewrites = 0, 0, 0, False
+            n_turns, loss_chars, length, rewrites = 0, 0, 0, False
             for _, formatted, loss_spans, part_rewrites in parts:
                 turns = parse(formatted)
                 loss = "".join(unescape(formatted[span["start"] : span["stop"]]) for span in loss_spans)
@@ -144,9 +145,10 @@ def read_back(examples: DataFrame) -> DataFrame:
                 learned.update(loss.encode())
                 n_turns += len(turns)
                 loss_chars += len(loss)
-                formatted_chars += len(formatted)
+                length += len(formatted)
                 rewrites |= part_rewrites
-            yield conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars, rewrites
+            yield conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), length, rewrites
 
     ordered = examples.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_rows(ordered.select("conv_id", "formatted", "loss_spans", "rewrites_history"), digests, _READ_BACK)
+    outputs = ordered.select("conv_id", "formatted", "loss_spans", "rewrites_history")
+    return map_rows(outputs, digests, _READ_BACK)

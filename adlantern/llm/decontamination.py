@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 from adlantern.llm.frames import row_key, settle, text_or_empty, with_fields, with_findings
 from adlantern.llm.string_tiling import greedy_tiles
 from adlantern.llm.tasks import per_worker, spark_type
-from adlantern.llm.text_blocks import TextBlock, Words, as_block, find_words, letters_and_digits, map_blocks, window_hashes
+from adlantern.llm.text_blocks import (
+    TextBlock,
+    Words,
+    as_block,
+    find_words,
+    letters_and_digits,
+    map_blocks,
+    window_hashes,
+)
 
 _FILTER_BITS = 24
-_LEAKS = pa.list_(
-    pa.struct({"coverage": pa.float64(), "item_id": pa.int64(), "n_tiles": pa.int32(), "longest_tile": pa.int32()})
-)
+_LEAK = {"coverage": pa.float64(), "item_id": pa.int64(), "n_tiles": pa.int32(), "longest_tile": pa.int32()}
+_LEAKS = pa.list_(pa.struct(_LEAK))
 
 
 def flag_contamination(
@@ -51,7 +58,10 @@ def flag_contamination(
 
     if n_blocks == 1:
         return with_fields(docs.withColumn("leaks", leaks_of_block(0)), _verdict(F.col("leaks")))
-    found = (settle(docs.select(row_key(), F.explode(leaks_of_block(n)).alias("leak"))) for n in range(n_blocks))
+    found = (
+        settle(docs.select(row_key(), F.explode(leaks_of_block(number)).alias("leak")))
+        for number in range(n_blocks)
+    )
     findings = reduce(DataFrame.union, found).groupBy("key").agg(F.collect_set("leak").alias("leaks"))
     return with_findings(docs, findings, lambda found: _verdict(F.coalesce(found.leaks, F.array())))
 
@@ -83,7 +93,8 @@ class SeedIndex:
         hits = np.flatnonzero(self._filter[seeds >> (64 - _FILTER_BITS)] & inside)
         hits = hits[self._seeds.take(np.searchsorted(self._seeds, seeds[hits]), mode="clip") == seeds[hits]]
         per_text = np.split(hits, np.searchsorted(hits, words.bounds[1:-1]))
-        return pa.array([list(self._tile(words.hashes, own, seeds[own])) if len(own) else [] for own in per_text], _LEAKS)
+        leaks = [list(self._tile(words.hashes, own, seeds[own])) if len(own) else [] for own in per_text]
+        return pa.array(leaks, _LEAKS)
 
     def _read(self, block: TextBlock) -> tuple[Words, np.ndarray, np.ndarray]:
         """The words, the seed that starts at each, and whether that seed lies inside one text."""
@@ -92,7 +103,7 @@ class SeedIndex:
         return words, seeds, owners[: len(seeds)] == owners[self._seed_words - 1 :]
 
     def _tile(self, words: np.ndarray, hits: np.ndarray, seeds: np.ndarray) -> Iterator[tuple]:
-        """Join one text's seeds with the items'. Tiles consist of shared seeds, which so bound the coverage."""
+        """Join one text's seeds with the items'. Tiles consist of shared seeds, so those bound coverage."""
         distinct = np.unique(seeds)
         ranges = zip(np.searchsorted(self._seeds, distinct), np.searchsorted(self._seeds, distinct, "right"))
         seeded = self._under_seeds(np.concatenate([self._places[first:last] for first, last in ranges]))

@@ -67,12 +67,13 @@ def settle(rows: DataFrame) -> DataFrame:
     Nothing reads those files again, yet Spark would keep them until it happens to collect garbage.
     """
     settings = rows.sparkSession.conf
-    earlier = settings.get(_RELEASE_SHUFFLES)
+    if settings.get(_RELEASE_SHUFFLES) == "true":
+        return materialize(rows)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
         return materialize(rows)
     finally:
-        settings.set(_RELEASE_SHUFFLES, earlier)
+        settings.set(_RELEASE_SHUFFLES, "false")
 
 
 def _unused_name(rows: DataFrame) -> str:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 MAX_WORD_LENGTH = 24
 REMEMBERED_NAMES = 100_000
 
+# Short words are mostly known, so an unknown one is no likelier for having fewer letters than this.
+USUAL_UNKNOWN_LENGTH = 5
+
 # The probability given to a word that must be known, unless the corpus gives it more.
 KNOWN_WORD_PROBABILITY = 1e-4
 
@@ -25,7 +28,9 @@ class WordSegmenter:
         total = max(sum(counts.values()), 1 / KNOWN_WORD_PROBABILITY)
         floor = {word: max(counts.get(word, 0), total * KNOWN_WORD_PROBABILITY) for word in known_words}
         self._costs = {word: log(total / count) for word, count in {**counts, **floor}.items()}
-        self._unknown_costs = [log(total) + length * log(10) for length in range(MAX_WORD_LENGTH + 1)]
+        self._unknown_costs = [
+            log(total) + max(length, USUAL_UNKNOWN_LENGTH) * log(10) for length in range(MAX_WORD_LENGTH + 1)
+        ]
         self._remembered: dict[str, list[str]] = {}
 
     def cost(self, word: str) -> float:

@@ -41,17 +41,18 @@ class CirculantMinHash:
     """
 
     def __init__(self, bands: int, band_width: int, seed: int = 0):
-        random, size = np.random.default_rng(seed), 1 << UNIVERSE_BITS
+        random, universe = np.random.default_rng(seed), np.arange(1 << UNIVERSE_BITS, dtype=np.uint32)
         self._coordinates = bands * band_width
-        self._initial = random.permutation(np.arange(size, dtype=np.uint32))
-        self._circulant = np.pad(random.permutation(np.arange(size, dtype=np.uint32)), (0, self._coordinates), "wrap")
+        self._initial = random.permutation(universe)
+        self._circulant = np.pad(random.permutation(universe), (0, self._coordinates), "wrap")
         self._band_weights = random.integers(2**64, size=(bands, band_width), dtype=np.uint64) | 1
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
-        """All coordinates for a set that isn't empty. Two sets agree in each with their Jaccard similarity."""
-        shifts = np.ndarray((len(self._initial), self._coordinates), np.uint32, self._circulant, strides=(4, 4))
+        """All coordinates of a non-empty set. Two sets agree in each with their Jaccard similarity."""
+        shape = len(self._initial), self._coordinates
+        shifts = np.ndarray(shape, np.uint32, self._circulant, strides=(4, 4))
         places = self._initial[shingles >> (64 - UNIVERSE_BITS)]
-        slabs = (places[first : first + SHINGLES_AT_ONCE] for first in range(0, len(places), SHINGLES_AT_ONCE))
+        slabs = (places[at : at + SHINGLES_AT_ONCE] for at in range(0, len(places), SHINGLES_AT_ONCE))
         return reduce(np.minimum, (shifts[slab].min(axis=0) for slab in slabs))
 
     def buckets(self, shingles: np.ndarray) -> np.ndarray:

@@ -43,13 +43,15 @@ def group_near_duplicates(
     sketches = settle(_sketches(docs, shingle_words, CirculantMinHash(bands, band_width)))
     nodes = settle(
         sketches.groupBy("set_digest", "size")
-        .agg(F.min("doc_id").alias("first_id"), F.min("key").alias("key"), F.first("buckets").alias("buckets"))
+        .agg(F.min("doc_id"), F.min("key"), F.first("buckets"))
+        .toDF("set_digest", "size", "first_id", "key", "buckets")
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = settle(_members_of_shared_buckets(nodes))
     sets = settle(_full_sets(docs, nodes.join(members, "node", "left_semi"), shingle_words))
 
-    labels = settle(connected_components(_confirmed(_pairs_with_centres(members, threshold), sets, threshold)))
+    links = _confirmed(_pairs_with_centres(members, threshold), sets, threshold)
+    labels = settle(connected_components(links))
     prefixes = settle(_prefixes(sets.join(_unsettled_nodes(members, labels), "node"), threshold))
     if not (further := _confirmed(_pairs_across_components(prefixes, threshold), sets, threshold)).isEmpty():
         labels = connected_components(labels.toDF("source", "target").unionByName(further))
@@ -88,7 +90,8 @@ def _sketches(docs: DataFrame, shingle_words: int, minhash: CirculantMinHash) ->
         )
 
     sketched = map_blocks(text_or_empty(), sketch, "size long, set_digest binary, buckets array<long>")
-    return docs.select(row_key(), "doc_id", sketched.alias("sketch")).select("key", "doc_id", "sketch.*").where("size > 0")
+    sketches = docs.select(row_key(), "doc_id", sketched.alias("sketch"))
+    return sketches.select("key", "doc_id", "sketch.*").where("size > 0")
 
 
 def _members_of_shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -105,8 +108,12 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFra
     def shingles(block: TextBlock) -> pa.Array:
         return lists_of([each.view(np.int64) for each in shingle_sets(block, shingle_words)])
 
-    texts = lookup(docs.select(row_key(), text_or_empty().alias("text")), nodes.select("key", "node"), "key", "inner")
-    return texts.dropDuplicates(["node"]).select("node", map_blocks(F.col("text"), shingles, "array<long>").alias("shingles"))
+    texts = docs.select(row_key(), text_or_empty().alias("text"))
+    return (
+        lookup(texts, nodes.select("key", "node"), "key", "inner")
+        .dropDuplicates(["node"])
+        .select("node", map_blocks(F.col("text"), shingles, "array<long>").alias("shingles"))
+    )
 
 
 def _pairs_with_centres(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -123,7 +130,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     """The pairs whose full sets reach the threshold. A target may be in very many, so its set comes last."""
     pairs = lookup(pairs.distinct(), sets.toDF("source", "ours"), "source", "inner")
     pairs = lookup(pairs, sets.toDF("target", "theirs"), "target", "inner")
-    similar = _enough(F.size(F.array_intersect("ours", "theirs")), F.size("ours"), F.size("theirs"), threshold)
+    overlap = F.size(F.array_intersect("ours", "theirs"))
+    similar = _enough(overlap, F.size("ours"), F.size("theirs"), threshold)
     return settle(pairs.where(similar).select("source", "target"))
 
 
@@ -145,7 +153,7 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     common, and `rest` counts them from each one on: if it is the rarest that two nodes share, they
     share at most so many. Documents that have only boilerplate in common get no prefix at all.
     """
-    held = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    held = sets.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
     shared = held.groupBy("shingle").agg(
         F.count("*").alias("holders"), (F.min("component") < F.max("component")).alias("mixed")
     )
@@ -174,6 +182,6 @@ def _pairs_across_components(prefixes: DataFrame, threshold: Fraction) -> DataFr
         & (F.col("other_size") <= F.col("size"))
         & _enough(F.least("rest", "other_rest"), F.col("size"), F.col("other_size"), threshold)
     )
-    hopeful = lookup(prefixes, best_cases, "shingle", "inner").where(possible).drop("other_size", "other_rest")
-    pairs = lookup(hopeful, smaller, ["shingle", "other_component"], "inner").where(possible)
-    return pairs.selectExpr("node AS source", "target")
+    hopeful = lookup(prefixes, best_cases, "shingle", "inner").where(possible)
+    pairs = lookup(hopeful.drop("other_size", "other_rest"), smaller, ["shingle", "other_component"], "inner")
+    return pairs.where(possible).selectExpr("node AS source", "target")

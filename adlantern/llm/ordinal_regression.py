@@ -26,12 +26,13 @@ class SparseRows:
 
     def column_sums(self, row_weights: np.ndarray, n_columns: int) -> np.ndarray:
         """Each column's weighted sum."""
-        return np.bincount(self.columns, np.repeat(row_weights, np.diff(self.bounds)) * self.values, n_columns)
+        weighted = np.repeat(row_weights, np.diff(self.bounds)) * self.values
+        return np.bincount(self.columns, weighted, n_columns)
 
     def restricted(self, chosen: np.ndarray) -> SparseRows:
         """Only the columns marked in `chosen`, numbered anew."""
-        kept = np.flatnonzero(chosen[self.columns])
-        return SparseRows(np.searchsorted(kept, self.bounds), (np.cumsum(chosen) - 1)[self.columns[kept]], self.values[kept])
+        kept, numbers = np.flatnonzero(chosen[self.columns]), np.cumsum(chosen) - 1
+        return SparseRows(np.searchsorted(kept, self.bounds), numbers[self.columns[kept]], self.values[kept])
 
 
 @dataclass(frozen=True)
@@ -67,15 +68,19 @@ def fit_ordinal_model(
     scales = np.sqrt(np.bincount(rows.columns, np.square(rows.values), n_features) + 1e-9)
     for _ in range(rounds):
         by_score, _ = _gradients(model, rows, grades)
-        gains = np.where(model.weights == 0, (abs(rows.column_sums(by_score, n_features)) - penalty) / scales, 0)
+        slopes = abs(rows.column_sums(by_score, n_features))
+        gains = np.where(model.weights == 0, (slopes - penalty) / scales, 0)
         chosen = (model.weights != 0) | (gains > max(0, np.sort(gains)[-features_per_round - 1 :][0]))
-        fitted = _descend(OrdinalModel(model.weights[chosen], model.thresholds), rows.restricted(chosen), grades, penalty, steps)
+        start = OrdinalModel(model.weights[chosen], model.thresholds)
+        fitted = _descend(start, rows.restricted(chosen), grades, penalty, steps)
         model = OrdinalModel(np.zeros(n_features), fitted.thresholds)
         model.weights[chosen] = fitted.weights
     return model
 
 
-def _descend(model: OrdinalModel, rows: SparseRows, grades: np.ndarray, penalty: float, steps: int) -> OrdinalModel:
+def _descend(
+    model: OrdinalModel, rows: SparseRows, grades: np.ndarray, penalty: float, steps: int
+) -> OrdinalModel:
     """Proximal Adam: momentum, a step size for each parameter, and shrinking of the weights towards zero."""
     n_weights = len(model.weights)
     rates = np.repeat([WEIGHT_STEP, THRESHOLD_STEP], [n_weights, len(model.thresholds)])
@@ -85,7 +90,8 @@ def _descend(model: OrdinalModel, rows: SparseRows, grades: np.ndarray, penalty:
         gradient = np.append(rows.column_sums(by_score, n_weights), by_threshold)
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.95 * energy + 0.05 * gradient**2
         sizes = rates * (1 - step / (steps + 1)) / (np.sqrt(energy / (1 - 0.95**step)) + penalty)
-        weights, thresholds = np.split(np.append(model.weights, model.thresholds) - sizes * momentum, [n_weights])
+        moved = np.append(model.weights, model.thresholds) - sizes * momentum
+        weights, thresholds = np.split(moved, [n_weights])
         shrunk = np.sign(weights) * np.maximum(abs(weights) - penalty * sizes[:n_weights], 0)
         model = OrdinalModel(shrunk, _rising(thresholds))
     return model
@@ -96,8 +102,9 @@ def _gradients(model: OrdinalModel, rows: SparseRows, grades: np.ndarray) -> tup
     scores, edges = rows.times(model.weights), np.concatenate([[-np.inf], model.thresholds, [np.inf]])
     lower, upper = edges[grades], edges[grades + 1]
     below, above, narrowness = _sigmoid(lower - scores), _sigmoid(scores - upper), 1 / np.expm1(upper - lower)
-    by_edge = np.bincount(grades, below + narrowness, len(edges)) - np.bincount(grades + 1, above + narrowness, len(edges))
-    return above - below, by_edge[1:-1]
+    as_lower = np.bincount(grades, below + narrowness, len(edges))
+    as_upper = np.bincount(grades + 1, above + narrowness, len(edges))
+    return above - below, (as_lower - as_upper)[1:-1]
 
 
 def _rising(thresholds: np.ndarray) -> np.ndarray:

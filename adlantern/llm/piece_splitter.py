@@ -33,7 +33,8 @@ LETTER, S_T_M_D, R_V, E, L, DIGIT, SIGN, APOSTROPHE, BLANK, OTHER_SPACE = range(
 N_KINDS = 10
 
 # States: what the open piece holds so far. Those of white space record how it ends and if it is a run.
-FRESH, LETTERS, DIGITS, SIGNS, QUOTE, QUOTE_R_V, QUOTE_L, ONE_BLANK, ONE_SPACE, RUN_BLANK, RUN_SPACE = range(11)
+FRESH, LETTERS, DIGITS, SIGNS, QUOTE, QUOTE_R_V, QUOTE_L = range(7)
+ONE_BLANK, ONE_SPACE, RUN_BLANK, RUN_SPACE = range(7, 11)
 N_STATES = 11
 
 CUT_HERE, CUT_BEFORE_PREVIOUS = 1, 2
@@ -41,7 +42,7 @@ CUT_HERE, CUT_BEFORE_PREVIOUS = 1, 2
 
 @dataclass(frozen=True)
 class Pieces:
-    """Piece `i` of a block is its bytes `edges[i]:edges[i + 1]`; text `i` has pieces `bounds[i]:bounds[i + 1]`."""
+    """Piece `i` is the bytes `edges[i]:edges[i + 1]`, and text `i` has pieces `bounds[i]:bounds[i + 1]`."""
 
     edges: np.ndarray
     bounds: np.ndarray
@@ -77,8 +78,8 @@ class PieceSplitter:
     def _symbols(self, block: TextBlock, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         data = block.data.tobytes()
         symbols = self._kinds.take(np.frombuffer(data.decode().encode("utf-32-le"), "<u4"))
-        found = [match.span() for text in pairwise(block.bounds) for match in self._specials.finditer(data, *text)]
-        spans = np.array(found, np.int64).reshape(-1, 2)
+        found = (match for text in pairwise(block.bounds) for match in self._specials.finditer(data, *text))
+        spans = np.array([match.span() for match in found], np.int64).reshape(-1, 2)
         for first, after in np.searchsorted(offsets, spans):
             symbols[first:after] = SIGN
         firsts = np.searchsorted(offsets, np.append(block.bounds, spans))
@@ -121,7 +122,8 @@ def _state_maps(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
         maps += sorted({tuple(row) for row in targets[:, earlier].tolist()} - set(maps))
     number = {each: at for at, each in enumerate(maps)}
     composed = [[number[tuple(second[state] for state in first)] for second in maps] for first in maps]
-    return np.array(maps, np.uint8), np.array(composed), np.array([number[tuple(row)] for row in targets.tolist()])
+    of_symbols = [number[tuple(row)] for row in targets.tolist()]
+    return np.array(maps, np.uint8), np.array(composed), np.array(of_symbols)
 
 
 def _transition(state: int, kind: int) -> tuple[int, int]:
@@ -160,6 +162,7 @@ def character_kinds() -> np.ndarray:
     library = ByteLevel(add_prefix_space=False)
     for kind, known in ((LETTER, "a"), (DIGIT, "0")):
         for character in map(chr, np.flatnonzero(kinds == kind).tolist()):
-            if unicodedata.category(character) == "Cn" and len(library.pre_tokenize_str(known + character)) > 1:
+            recent = unicodedata.category(character) == "Cn"
+            if recent and len(library.pre_tokenize_str(known + character)) > 1:
                 kinds[ord(character)] = SIGN
     return kinds

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from adlantern.llm.frames import text_or_empty, with_fields
 from adlantern.llm.ordinal_regression import OrdinalModel, SparseRows, fit_ordinal_model
 from adlantern.llm.tasks import list_array, per_worker, struct_array
-from adlantern.llm.text_blocks import TextBlock, find_words, hash_ranges, letters_and_digits, lower_cased, map_blocks
+from adlantern.llm.text_blocks import (
+    TextBlock,
+    find_words,
+    hash_ranges,
+    letters_and_digits,
+    lower_cased,
+    map_blocks,
+)
 
 FEATURE_BITS = 20
 STEM_BYTES = 5
@@ -21,7 +28,7 @@ _IN_CAPITALS, _SAME_AS_PREVIOUS = 0, 1
 
 def grades_from_labels(labels: DataFrame) -> DataFrame:
     """A `grade` per label row: a point if `quality` is 1, and one if `toxic` is 0. Null if either is."""
-    return labels.select("doc_id", (F.col("quality").cast("int") + 1 - F.col("toxic").cast("int")).alias("grade"))
+    return labels.selectExpr("doc_id", "int(quality) + 1 - int(toxic) AS grade")
 
 
 def fit_quality_model(
@@ -83,8 +90,8 @@ def score_quality(
         kept = has_content & (tail >= min_probability)
         return struct_array(expected_grade=tails.sum(axis=1), tail_probability=tail, kept=kept)
 
-    scores = map_blocks(text_or_empty(), score, "expected_grade double, tail_probability double, kept boolean")
-    return with_fields(docs, scores)
+    fields = "expected_grade double, tail_probability double, kept boolean"
+    return with_fields(docs, map_blocks(text_or_empty(), score, fields))
 
 
 def text_features(block: TextBlock) -> SparseRows:
@@ -104,7 +111,8 @@ def text_features(block: TextBlock) -> SparseRows:
     hashed = ((owners, words.hashes), (owners[long], stems), (signs.owners(), signs.hashes))
     sightings = [(texts, (hashes >> (64 - FEATURE_BITS)).view(np.int64)) for texts, hashes in hashed]
     sightings += [(owners[in_capitals], _IN_CAPITALS), (owners[1:][same_as_previous], _SAME_AS_PREVIOUS)]
-    cells, counts = np.unique(np.concatenate([texts << FEATURE_BITS | feature for texts, feature in sightings]), return_counts=True)
+    seen = np.concatenate([texts << FEATURE_BITS | feature for texts, feature in sightings])
+    cells, counts = np.unique(seen, return_counts=True)
     texts, columns = cells >> FEATURE_BITS, cells & ((1 << FEATURE_BITS) - 1)
     lengths = np.maximum(np.diff(words.bounds), np.diff(signs.bounds))
     values = np.sqrt(counts / lengths[texts], dtype=np.float32)
@@ -113,4 +121,5 @@ def text_features(block: TextBlock) -> SparseRows:
 
 def _feature_lists(block: TextBlock) -> pa.Array:
     rows = text_features(block)
-    return struct_array(columns=list_array(rows.bounds, rows.columns), values=list_array(rows.bounds, rows.values))
+    columns, values = (list_array(rows.bounds, entries) for entries in (rows.columns, rows.values))
+    return struct_array(columns=columns, values=values)

@@ -124,7 +124,7 @@ def _repeat_words(words: Column) -> Column:
 
     def covered(ordered: Column) -> Column:
         def has_twin(this: Column, at: Column) -> Column:
-            return (F.get(ordered, at - 1).digest == this.digest) | (F.get(ordered, at + 1).digest == this.digest)
+            return this.digest.isin(F.get(ordered, at - 1).digest, F.get(ordered, at + 1).digest)
 
         spans = F.transform(F.filter(ordered, has_twin), lambda this: F.sequence(this.start, this.start + 2))
         return F.size(F.array_distinct(F.flatten(spans)))

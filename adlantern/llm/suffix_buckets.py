@@ -11,7 +11,7 @@ windows are equal exactly if their suffixes agree up to the windows' end, and ba
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,9 +20,11 @@ from adlantern.llm.multikey_sort import common_prefixes, multikey_quicksort, nei
 MAX_LEAD_BYTES = 32
 WINDOWS_AT_ONCE = 1 << 16
 
+# Well-mixed constants for hashing leads. They decide which suffixes are sorted, not the result.
+_HASH_MASK, _HASH_FACTOR, _FINAL_FACTOR = 0x5BD1E995, 0x9E3779B1, 0x85EBCA6B
 
-@dataclass(frozen=True)
-class Comparison:
+
+class Comparison(NamedTuple):
     """What a bucket found, by the number of each suffix and offsets into its context.
 
     `repeats` has rows (suffix, start, stop) for bytes covered by windows that the bucket holds twice.
@@ -45,9 +47,10 @@ def anchored_suffixes(text: bytes, window: int) -> Iterator[tuple[int, int, int]
     for first in range(0, len(text) - window + 1, WINDOWS_AT_ONCE):
         hashes = np.frombuffer(text[first : first + WINDOWS_AT_ONCE + window - 1], np.uint8).astype(np.uint32)
         for doubling in range(lead.bit_length() - 1):
-            hashes = (hashes[: -1 << doubling] ^ np.uint32(0x5BD1E995)) * np.uint32(0x9E3779B1) + hashes[1 << doubling :]
+            half = 1 << doubling
+            hashes = (hashes[:-half] ^ _HASH_MASK) * _HASH_FACTOR + hashes[half:]
         # The place in the low bits makes the leftmost of equal leads the lowest.
-        lowest = (hashes * np.uint32(0x85EBCA6B)).astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64)
+        lowest = (hashes * _FINAL_FACTOR).astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64)
         reach = 1
         while step := min(reach, choices - reach):
             lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step

@@ -35,17 +35,19 @@ STRETCHES_PER_BUCKET, STRETCH_WINDOWS = 16, 1024
 # Contexts overlap, so they add up to three times the corpus. They travel compressed by a dictionary.
 DICTIONARY_BYTES, DICTIONARY_SAMPLES = 32 << 10, 2000
 
+_RANGE = {"start": pa.int32(), "stop": pa.int32()}
 _SAMPLE = pa.schema({"sort_key": pa.binary(), "context": pa.binary()})
-_SUFFIXES = pa.schema(
-    {"bucket": pa.int32(), "key": pa.binary(), "start": pa.int32(), "stop": pa.int32()}
-    | {"anchor": pa.int32(), "context": pa.binary()}
-)
-_SPANS = pa.schema({"key": pa.binary(), "start": pa.int32(), "stop": pa.int32()})
+_SPANS = pa.schema({"key": pa.binary(), **_RANGE})
+_SUFFIXES = pa.schema([("bucket", pa.int32()), *_SPANS, ("anchor", pa.int32()), ("context", pa.binary())])
 _SPANS_AND_CROSSINGS = pa.schema([*_SPANS, ("slot", pa.int32()), ("windows", pa.binary())])
 _CROSSING_WINDOW = np.dtype([("digest", "V16"), ("key", "V16"), ("start", "<i4")])
 _RESULT = pa.struct(
-    {"n_bytes": pa.int64(), "n_removed": pa.int64()}
-    | {"removed_spans": pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()})), "kept_bytes": pa.binary()}
+    {
+        "n_bytes": pa.int64(),
+        "n_removed": pa.int64(),
+        "removed_spans": pa.list_(pa.struct(_RANGE)),
+        "kept_bytes": pa.binary(),
+    }
 )
 
 
@@ -90,7 +92,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, bucket_bytes
 
 @dataclass(frozen=True)
 class _Layout:
-    """What all tasks must agree on. Bucket `i` holds the sort keys from splitter `i - 1` up to splitter `i`."""
+    """What all tasks must agree on. Bucket `i` holds the sort keys from splitter `i - 1` up to `i`."""
 
     window: int
     splitters: list[bytes]
@@ -124,22 +126,21 @@ class _Layout:
         decompress = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(self.dictionary)).decompress
         contexts = list(map(decompress, suffixes["context"].to_numpy()))
         ends = [splitter[:LEADING_BYTES] for splitter in self.splitters[max(bucket - 1, 0) : bucket + 1]]
-        comparison = compare_suffixes(contexts, suffixes["anchor"].to_numpy(), self.window, ends)
-
-        starts = suffixes["start"].to_numpy()
-        which, start, stop = comparison.repeats.T
-        spans = pa.table([suffixes["key"].take(which), starts[which] + start, starts[which] + stop], schema=_SPANS)
-        which, start = comparison.crossing.T
-        windows = np.empty(len(which), _CROSSING_WINDOW)
-        digests = (xxhash.xxh3_128_digest(contexts[each][at : at + self.window]) for each, at in zip(which, start))
-        windows["digest"] = np.fromiter(digests, "V16", len(which))
-        windows["key"] = np.frombuffer(b"".join(suffixes["key"].to_numpy()), "V16")[which]
-        windows["start"] = starts[which] + start
-        parts = [_SPANS_AND_CROSSINGS.empty_table(), known.select(_SPANS.names), spans, self._deal_out(windows)]
+        repeats, crossing = compare_suffixes(contexts, suffixes["anchor"].to_numpy(), self.window, ends)
+
+        keys, starts = np.array(suffixes["key"].to_pylist(), "V16"), suffixes["start"].to_numpy()
+        which, start, stop = repeats.T
+        spans = pa.table([keys[which].tolist(), starts[which] + start, starts[which] + stop], schema=_SPANS)
+        which, start = crossing.T
+        windows = np.empty(len(crossing), _CROSSING_WINDOW)
+        windows["key"], windows["start"] = keys[which], starts[which] + start
+        contents = (contexts[suffix][at : at + self.window] for suffix, at in zip(which, start))
+        windows["digest"] = np.fromiter(map(xxhash.xxh3_128_digest, contents), "V16", len(crossing))
+        parts = [known.select(_SPANS.names), spans, self._deal_out(windows)]
         return pa.concat_tables(parts, promote_options="permissive").cast(_SPANS_AND_CROSSINGS)
 
     def _deal_out(self, windows: np.ndarray) -> pa.Table:
-        """Pack windows by slot. A bucket sends each digest once, so no slot can be much fuller than others."""
+        """Pack windows by slot. A bucket sends each digest once, so no slot is much fuller than others."""
         slots = np.frombuffer(windows["digest"].tobytes(), "<u4")[::4] % (len(self.splitters) + 1)
         order = np.argsort(slots)
         used, firsts = np.unique(slots[order], return_index=True)
@@ -152,17 +153,18 @@ def _sample_layout(texts: DataFrame, window: int, bucket_bytes: int) -> _Layout:
     n_windows = F.length("text") - window + 1
     n_stretches = F.ceil(n_windows / STRETCH_WINDOWS)
     total_windows, total_stretches = texts.agg(F.sum(n_windows), F.sum(n_stretches)).fillna(1).first()
-    buckets = min(MAX_BUCKETS, max(shuffle_partitions(texts.sparkSession), ceil(total_windows / bucket_bytes)))
+    wanted = max(shuffle_partitions(texts.sparkSession), ceil(total_windows / bucket_bytes))
+    buckets = min(wanted, MAX_BUCKETS)
     one_in = max(1, total_stretches // (buckets * STRETCHES_PER_BUCKET))
     stretches = (
-        texts.select("key", "text", F.explode(F.sequence(F.lit(1), n_windows, F.lit(STRETCH_WINDOWS))).alias("at"))
+        texts.withColumn("at", F.explode(F.sequence(F.lit(1), n_windows, F.lit(STRETCH_WINDOWS))))
         .where(F.pmod(F.xxhash64("key", "at"), one_in) == 0)
         .select("key", F.substring("text", F.col("at"), STRETCH_WINDOWS + window - 1))
     )
     sample = settle(map_rows(stretches, partial(_sampled_suffixes, window=window), _SAMPLE))
     distance = max(1, ceil(sample.count() / buckets))
     ranked = sample.orderBy("sort_key").select("sort_key", F.monotonically_increasing_id().alias("rank"))
-    splitters = ranked.where(F.col("rank") % distance == distance - 1).limit(MAX_BUCKETS).toArrow()["sort_key"]
+    splitters = ranked.where(F.col("rank") % distance == distance - 1).limit(MAX_BUCKETS).toArrow()[0]
     contexts = sample.orderBy(F.xxhash64("sort_key")).limit(DICTIONARY_SAMPLES).toArrow()["context"]
     return _Layout(window, sorted(splitters.to_pylist()), _train_dictionary(contexts.to_pylist()))
 
@@ -209,12 +211,14 @@ def _merged(spans: Iterable[Sequence[int]]) -> list[list[int]]:
 
 
 def _sort_key(context: bytes, anchor: int, key: bytes, start: int) -> bytes:
-    return context[anchor : anchor + LEADING_BYTES].ljust(LEADING_BYTES, b"\0") + xxhash.xxh3_64_digest(key, start)
+    leading = context[anchor : anchor + LEADING_BYTES].ljust(LEADING_BYTES, b"\0")
+    return leading + xxhash.xxh3_64_digest(key, start)
 
 
 def _compare_across(crossings: pa.Table, window: int) -> pa.Table:
     windows = np.frombuffer(b"".join(crossings["windows"].to_numpy()), _CROSSING_WINDOW)
-    kinds = pa.array(np.ascontiguousarray(windows["digest"]).view("S16"), pa.binary(16)).dictionary_encode().indices
+    digests = pa.array(np.ascontiguousarray(windows["digest"]).view("S16"), pa.binary(16))
+    kinds = digests.dictionary_encode().indices
     twins = windows[np.bincount(kinds)[kinds] > 1]
     return pa.table([twins["key"].tolist(), twins["start"].tolist(), twins["start"] + window], schema=_SPANS)
 

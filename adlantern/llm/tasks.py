@@ -39,13 +39,15 @@ def spark_type(arrow_type: pa.Schema | pa.DataType) -> DataType:
     return from_arrow_type(pa.struct(arrow_type) if isinstance(arrow_type, pa.Schema) else arrow_type)
 
 
-def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
+def map_rows(
+    rows: DataFrame, work: Callable[[Iterator[tuple]], Iterator[tuple]], schema: pa.Schema
+) -> DataFrame:
     """Stream each partition through a function from tuples to tuples."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = work(row for batch in batches for some in _as_tuples(batch.columns) for row in some)
         while columns := list(zip(*islice(results, ROWS_AT_ONCE))):
-            yield pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, schema)], schema)
+            yield pa.record_batch(list(map(pa.array, columns, schema.types)), schema)
 
     return rows.mapInArrow(apply, spark_type(schema))
 

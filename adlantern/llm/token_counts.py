@@ -160,7 +160,8 @@ class CountingTransducer:
     def _compile(self, state: int, byte: int) -> None:
         alive = self._guesser.advance(self._states[state], byte)
         emitted = min([pending for _, _, pending in alive])
-        target = self._number(tuple([(begun, previous, pending - emitted) for begun, previous, pending in alive]))
+        rest = [(begun, previous, pending - emitted) for begun, previous, pending in alive]
+        target = self._number(tuple(rest))
         if not (row := self._rows.item(state << 4 | byte >> 4)):
             self._n_rows += 1
             row = self._rows[state << 4 | byte >> 4] = self._n_rows << 4

@@ -84,7 +84,7 @@ def fit_url_model(
     features = F.explode(F.array_append("address.features", N_FEATURES))
     tallies = (
         pages.select(judged.alias("blocked"), parsed(F.concat(_host(), _path())).alias("address"))
-        .select(F.coalesce("blocked", "address.seeded").cast("int").alias("blocked"), features.alias("feature"))
+        .select(F.expr("int(coalesce(blocked, address.seeded)) AS blocked"), features.alias("feature"))
         .groupBy("blocked", "feature")
         .count()
         .toArrow()
@@ -95,7 +95,8 @@ def fit_url_model(
     counts[1, _features(seeds)] += seed_count
     sizes = counts.sum(axis=1, keepdims=True) + 1
     for_allowing, for_blocking = np.log1p(counts / (smoothing * sizes / sizes.sum()))
-    return UrlModel(segmenter, float(np.log(addresses[1] / addresses[0])), np.float32(for_blocking - for_allowing))
+    prior = float(np.log(addresses[1] / addresses[0]))
+    return UrlModel(segmenter, prior, np.float32(for_blocking - for_allowing))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel) -> DataFrame:
@@ -114,7 +115,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel) -> D
         host_words = model.segmenter.words(host)
         return host_words, model.log_odds(host_words + model.segmenter.words(path))
 
-    scored = map_values(score, pa.struct({"host_words": pa.list_(pa.string()), "block_log_odds": pa.float64()}))
+    fields = pa.struct({"host_words": pa.list_(pa.string()), "block_log_odds": pa.float64()})
+    scored = map_values(score, fields)
     pages = with_fields(pages.withColumns({"host": _host(), "path": _path()}), scored("host", "path"))
     by_rule = [
         F.when(_fits(rule), F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")))

@@ -53,17 +53,18 @@ def load_vocabulary(path: str | os.PathLike | None = None) -> Vocabulary:
 
 def _byte_alphabet() -> list[str]:
     """How the file spells each byte: visible ones as themselves, the others from U+0100 onwards."""
-    spare = map(chr, range(256, 512))
-    return [letter if letter.isprintable() and letter != " " else next(spare) for letter in map(chr, range(256))]
+    own, spare = map(chr, range(256)), map(chr, range(256, 512))
+    return [letter if letter.isprintable() and letter != " " else next(spare) for letter in own]
 
 
 def _is_plain_byte_bpe(spec: dict) -> bool:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    token_options = ("single_word", "lstrip", "rstrip")
     return (
         model.get("type", "BPE") == "BPE"
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter.get("add_prefix_space") or spec.get("normalizer") or any(map(model.get, options)))
-        and not any(token[flag] for token in spec["added_tokens"] for flag in ("single_word", "lstrip", "rstrip"))
+        and not any(token[flag] for token in spec["added_tokens"] for flag in token_options)
     )

@@ -22,8 +22,8 @@ ODD_ROWS = [
 
 def words(seed, count):
     """So many made-up words, the same for the same seed."""
-    draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghijklmnopqrstuvwxyzéß", k=draw.randint(3, 9))) for _ in range(count)]
+    draw, letters = random.Random(seed), "abcdefghijklmnopqrstuvwxyzéß"
+    return ["".join(draw.choices(letters, k=draw.randint(3, 9))) for _ in range(count)]
 
 
 def prose(seed, count):

@@ -10,10 +10,11 @@ from adlantern.llm.chat_format import format_conversations, locate_turns, read_b
 from adlantern.llm.chat_template import CONTROL_STRINGS, Turn, escape, parse, render, unescape
 
 TURNS = "conv_id long, turn long, role string, text string"
-CHAT = [Turn("user", "Hi"), Turn("assistant", "hm|Hello"), Turn("user", " Bye "), Turn("assistant", "so|See you")]
+CHAT = [Turn("user", "Hi"), Turn("assistant", "hm|Hey"), Turn("user", " Bye "), Turn("assistant", "so|Ciao")]
 
 hostile_text = st.lists(st.sampled_from([*CONTROL_STRINGS, *"\\[]<>/s\n01😀", "INST"])).map("".join)
-hostile_turns = st.lists(st.builds(Turn, st.sampled_from(["user", "assistant", "system"]) | hostile_text, hostile_text))
+hostile_role = st.sampled_from(["user", "assistant", "system"]) | hostile_text
+hostile_turns = st.lists(st.builds(Turn, hostile_role, hostile_text))
 
 
 def words_of(formatted, spans):
@@ -41,7 +42,7 @@ def test_an_unknown_template_with_a_preamble_numbers_and_trimming():
         return "BEGIN\n" + "".join(f"{n} {role}: {text.strip()}\n" for n, (role, text) in enumerate(turns))
 
     formatted, spans, rewrites = locate_turns(template, CHAT)
-    assert (words_of(formatted, spans), rewrites) == (["Hi", "hm|Hello", "Bye", "so|See you"], False)
+    assert (words_of(formatted, spans), rewrites) == (["Hi", "hm|Hey", "Bye", "so|Ciao"], False)
 
 
 def test_templates_that_rewrite_history_are_detected_and_still_masked_rightly():
@@ -52,9 +53,9 @@ def test_templates_that_rewrite_history_are_detected_and_still_masked_rightly():
         return "".join(f"<{text}>" for _, text in turns[-2:]) + "END"
 
     formatted, spans, rewrites = locate_turns(drops_old_reasoning, CHAT)
-    assert (words_of(formatted, spans), rewrites) == (["Hi", "Hello", " Bye ", "so|See you"], True)
+    assert (words_of(formatted, spans), rewrites) == (["Hi", "Hey", " Bye ", "so|Ciao"], True)
     formatted, spans, rewrites = locate_turns(forgets_old_turns, CHAT)
-    assert (words_of(formatted, spans), rewrites) == (["", "", " Bye ", "so|See you"], True)
+    assert (words_of(formatted, spans), rewrites) == (["", "", " Bye ", "so|Ciao"], True)
 
 
 def test_an_example_has_its_text_and_mask(spark):
@@ -69,7 +70,8 @@ def test_nulls_ties_and_long_conversations_lose_no_turn(spark, spread_out):
     rows = [(1, n, *turn) for n, turn in enumerate(long)] + [(2, 7, "assistant", "again")] * 50
     rows += [(3, 0, "user", "b"), (3, 0, "user", "a"), (3, None, None, "first"), (3, 1, "assistant", None)]
     rows += [(None, 0, "assistant", "x" * 300_000)]
-    turns = spark.createDataFrame(rows[::-1], TURNS).withColumns(dict.fromkeys(["stretch", "part"], F.lit("x")))
+    clashing = dict.fromkeys(["stretch", "part"], F.lit("theirs"))
+    turns = spark.createDataFrame(rows[::-1], TURNS).withColumns(clashing)
     examples = format_conversations(turns, part_turns=20)
     assert examples.agg(F.max(F.size("turn_spans"))).first()[0] == 20
     assert {row.conv_id: row[1:5] for row in read_back(examples).collect()} == {

@@ -25,7 +25,7 @@ def corpus_dir(spark, tmp_path_factory):
     ]
     tables = {
         "documents": documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")),
-        "labels": spark.range(100).selectExpr("id AS doc_id", "int(id % 5 > 0) AS quality", "int(id % 5 = 1) AS toxic"),
+        "labels": spark.range(100).selectExpr("id AS doc_id", "id % 5 > 0 AS quality", "id % 5 = 1 AS toxic"),
         "benchmark": spark.createDataFrame([(1, ITEM)], "item_id long, text string"),
     }
     for name, table in tables.items():

@@ -46,7 +46,8 @@ def test_whole_rearranged_and_partial_leaks(spark, block_bytes):
         9: item[15:30] + filler[:100],
     }
     docs = documents(spark, [*((n, " ".join(text)) for n, text in texts.items()), *ODD_ROWS])
-    flagged = flag_contamination(docs, spark.createDataFrame(items, BENCHMARK), block_bytes=block_bytes).collect()
+    benchmark = spark.createDataFrame(items, BENCHMARK)
+    flagged = flag_contamination(docs, benchmark, block_bytes=block_bytes).collect()
     assert len(flagged) == len(texts) + len(ODD_ROWS)
     assert all(row.contaminated == (row.leaks != []) for row in flagged)
     assert {row.doc_id: list(map(tuple, row.leaks)) for row in flagged if row.contaminated} == {

@@ -16,7 +16,9 @@ def by_brute_force(rows, min_documents):
         for line in (text or "").split("\n"):
             holders[key(line)].add(doc_id)
     keepers = {
-        line: min(ids - {None}) for line, ids in holders.items() if len(line) >= 10 and len(ids) >= min_documents
+        line: min(ids - {None})
+        for line, ids in holders.items()
+        if len(line) >= 10 and len(ids) >= min_documents
     }
     for doc_id, text in rows:
         lines = (text or "").split("\n")

@@ -48,16 +48,20 @@ def tangled_rows():
 
 
 def test_set_sizes_follow_ascii_case_and_white_space():
-    texts = ["", "a", "A b\tc\vd", "a b c d e A B C D E", "É x x x x é x x x x", "a\u00a0b c d e f", "a " * 50]
-    assert list(map(len, shingle_sets(as_block(pa.array(texts)), 5))) == [len(shingles(text)) for text in texts]
+    texts = ["", "a", "A b\tc\vd", "a b c d e A B C D E", "a " * 50]
+    texts += ["É x x x x é x x x x", "a\u00a0b c d e f"]
+    sets = shingle_sets(as_block(pa.array(texts)), 5)
+    assert list(map(len, sets)) == [len(shingles(text)) for text in texts]
 
 
 def test_coordinates_are_minima_under_circular_shifts_and_estimate_similarity():
     minhash = CirculantMinHash(bands=200, band_width=5)
     items = np.random.default_rng(1).integers(2**64, size=900, dtype=np.uint64)
     second, places = minhash._circulant[: 1 << 22], minhash._initial[items >> 42]
-    assert minhash.signature(items)[[0, 1, 999]].tolist() == [np.roll(second, -k)[places].min() for k in (0, 1, 999)]
-    assert np.mean(minhash.signature(items[:600]) == minhash.signature(items[300:])) == pytest.approx(1 / 3, abs=0.05)
+    for shift in (0, 1, 999):
+        assert minhash.signature(items)[shift] == np.roll(second, -shift)[places].min()
+    agreement = np.mean(minhash.signature(items[:600]) == minhash.signature(items[300:]))
+    assert agreement == pytest.approx(1 / 3, abs=0.05)
 
 
 def test_the_threshold_exact_copies_long_texts_and_odd_rows(spark):

@@ -79,7 +79,9 @@ def test_passages_at_the_length_limit_overlaps_and_odd_rows(spark):
     assert_exact(spark, rows, 400, bucket_bytes=10_000)
 
 
-@pytest.mark.parametrize(("window", "letters"), [(1, "abcdefgh"), (13, "a\0"), (150, ["x" * 40, "y" * 35, "z"])])
+@pytest.mark.parametrize(
+    ("window", "letters"), [(1, "abcdefgh"), (13, "a\0"), (150, ["x" * 40, "y" * 35, "z"])]
+)
 def test_partial_matches_across_many_bucket_boundaries(spark, spread_out, window, letters):
     draw = random.Random(window)
     rows = [(n, "".join(draw.choices(letters, k=draw.randrange(60))) + chr(200 + n)) for n in range(120)]

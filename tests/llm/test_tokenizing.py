@@ -57,22 +57,21 @@ def test_the_scan_composes_maps_in_order():
 
 def test_round_trip_and_counts_on_long_and_odd_rows(spark, vocabulary, library):
     rows = [(1, prose(2, 2000) * 70), (2, "ab" * 10_000), (3, " a" * 512), (4, " a" * 513), *ODD_ROWS]
-    ids = [library.encode(text or "", add_special_tokens=False).ids for _, text in rows]
+    encodings, counts = [], []
+    for doc_id, text in ((doc_id, text or "") for doc_id, text in rows):
+        ids = library.encode(text, add_special_tokens=False).ids
+        encodings.append((doc_id, ids, len(ids), text))
+        counts.append((doc_id, len(text.encode()), len(ids), len(ids) > 512))
     docs = documents(spark, rows)
-
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    assert in_any_order(decoded.select("doc_id", "token_ids", "n_tokens", "decoded_text").collect()) == in_any_order(
-        (doc_id, own, len(own), text or "") for (doc_id, text), own in zip(rows, ids)
-    )
-    assert in_any_order(count_tokens(docs, vocabulary).drop("text").collect()) == in_any_order(
-        (doc_id, len((text or "").encode()), len(own), len(own) > 512) for (doc_id, text), own in zip(rows, ids)
-    )
+    assert in_any_order(decoded.drop("text").collect()) == in_any_order(encodings)
+    assert in_any_order(count_tokens(docs, vocabulary).drop("text").collect()) == in_any_order(counts)
 
 
 def test_decoding_any_ids_equals_the_librarys(spark, vocabulary, library):
     draw = random.Random(3)
-    lists = [[draw.choice([draw.randrange(256), draw.randrange(50_300)]) for _ in range(9)] for _ in range(300)]
-    rows = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -1, 50256]]], "token_ids array<long>")
+    lists = [[draw.randrange(draw.choice([256, 50_300])) for _ in range(9)] for _ in range(300)]
+    rows = spark.createDataFrame(list(zip([*lists, None, [None, -1, 50256]])), "token_ids array<long>")
     expected = [*library.decode_batch(lists, skip_special_tokens=False), "", "<|endoftext|>"]
     assert [row.decoded_text for row in bpe.decode(rows.coalesce(1), vocabulary).collect()] == expected
 

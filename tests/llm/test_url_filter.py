@@ -19,7 +19,8 @@ def pages(spark, urls):
 
 
 def test_viterbi_finds_the_cheapest_of_all_splits():
-    segmenter, draw = WordSegmenter({"a": 900, "ab": 5000, "ba": 300, "abb": 2000, "bab": 70}), random.Random(1)
+    segmenter = WordSegmenter({"a": 900, "ab": 5000, "ba": 300, "abb": 2000, "bab": 70})
+    draw = random.Random(1)
     for name in ("".join(draw.choices("abc", [5, 5, 1], k=9)) for _ in range(50)):
         cuts = (inner for n in range(9) for inner in combinations(range(1, 9), n))
         cheapest = min(sum(segmenter.cost(name[a:b]) for a, b in pairwise((0, *inner, 9))) for inner in cuts)
@@ -27,6 +28,10 @@ def test_viterbi_finds_the_cheapest_of_all_splits():
         assert sum(map(segmenter.cost, segmenter.words(name))) == pytest.approx(cheapest)
 
 
+def test_a_common_word_is_not_cut_out_of_a_short_unknown_one():
+    assert WordSegmenter({"in": 9000, "big": 1000}).words("win-biginbig") == ["win", "big", "in", "big"]
+
+
 def test_held_out_hosts_are_judged_by_the_words_inside_them(spark):
     texts = spark.createDataFrame([(" ".join(SHADY + PLAIN).title(),), (None,)], "text string")
     segmenter, draw = fit_segmenter(texts), random.Random(2)
@@ -35,13 +40,13 @@ def test_held_out_hosts_are_judged_by_the_words_inside_them(spark):
     urls = sorted({f"http://{''.join(draw.sample(kind, 3))}.test/a" for kind in [SHADY, PLAIN, PLAIN] * 40})
     is_shady = F.col("url").rlike("|".join(SHADY))
     model = fit_url_model(pages(spark, urls[::2]), segmenter, blocked=is_shady)
-    judged = judge_urls(pages(spark, urls[1::2]), [], model)
-    assert set(map(tuple, judged.select(is_shady, "verdict").collect())) == {(True, "block"), (False, "allow")}
+    judged = judge_urls(pages(spark, urls[1::2]), [], model).select(is_shady, "verdict")
+    assert set(map(tuple, judged.collect())) == {(True, "block"), (False, "allow")}
 
 
 def test_seed_words_label_the_addresses_and_counts_give_the_odds(spark):
-    urls = ["http://casino-win/"] * 3 + ["http://school/news"] * 5
-    model = fit_url_model(pages(spark, urls), WordSegmenter({}), seed_words=["casino"], seed_count=4, smoothing=2)
+    table = pages(spark, ["http://casino-win/"] * 3 + ["http://school/news"] * 5)
+    model = fit_url_model(table, WordSegmenter({}), seed_words=["casino"], seed_count=4, smoothing=2)
     assert model.log_odds(["unseen"]) == pytest.approx(log(4 / 6))
     assert model.log_odds(["win", "win", "casino", "news"]) == pytest.approx(log(4 / 6 * 4 * 4 * 8 / 6))
 
@@ -62,7 +67,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "http://" + "a" * 5000: ("a" * 5000, "", None, "allow"),
         **dict.fromkeys(["example.net/en/", "", None], ("", "", None, "allow")),
     }
-    table = pages(spark, [*expected, *expected]).withColumns(dict.fromkeys(["host", "Rule", "address"], F.lit(1)))
+    clashing = dict.fromkeys(["host", "Rule", "address"], F.lit(1))
+    table = pages(spark, [*expected, *expected]).withColumns(clashing)
     judged = judge_urls(table, URL_RULES, fit_url_model(table, WordSegmenter({}))).collect()
     assert len(judged) == 2 * len(expected)
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in judged} == expected
