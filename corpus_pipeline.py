@@ -25,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Repeated rows and rows without an id are judged like any other.
     """
     model = fit_quality_model(docs, grades_from_labels(read_corpus_table(spark, sf_dir, "labels")))
-    return score_quality(_beside_original(docs), model).where("kept").select("original.*")
+    return _restored(score_quality(_set_aside(docs), model).where("kept"), docs)
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,12 +33,13 @@ def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Every row stays, even if its text ends up empty. One that loses no line is unchanged, nulls included.
     """
-    changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text")}
-    updated = F.col("original")
-    for name in changed.keys() & docs.columns:
-        updated = updated.withField(name, changed[name].cast(docs.schema[name].dataType))
-    result = F.when(F.col("n_dropped") > 0, updated).otherwise(F.col("original"))
-    return drop_repeated_lines(_beside_original(docs)).select(result.alias("result")).select("result.*")
+    stripped, changed = drop_repeated_lines(_set_aside(docs)), F.col("n_dropped") > 0
+    updates = {"text": F.when(changed, F.col("kept_text")).otherwise(F.col("text"))}
+    if "n_chars" in docs.columns:
+        length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
+        others = F.col("others")
+        updates["others"] = F.when(changed, others.withField("n_chars", length)).otherwise(others)
+    return _restored(stripped.withColumns(updates), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,14 +47,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without words are copies of nothing, and stay.
     """
-    kept = group_near_duplicates(_beside_original(docs)).where("kept")
-    return kept.dropDuplicates(["doc_id", "text"]).select("original.*")
+    kept = _restored(group_near_duplicates(_set_aside(docs)).where("kept"), docs)
+    # Rows rarely share an id, and the ids alone tell whether the texts need another shuffle.
+    ids_are_unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return kept if ids_are_unique else kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds half of an item of the folder's `benchmark`. Null and empty texts stay."""
-    flagged = flag_contamination(_beside_original(docs), read_corpus_table(spark, sf_dir, "benchmark"))
-    return flagged.where("NOT contaminated").select("original.*")
+    flagged = flag_contamination(_set_aside(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    return _restored(flagged.where("NOT contaminated"), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,6 +84,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _beside_original(docs: DataFrame) -> DataFrame:
-    """What operators read, and the whole row in one column, where no finding can replace any of it."""
-    return docs.select("doc_id", "text", F.struct("*").alias("original"))
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """What operators read, with all `others` columns in one struct, where no finding can replace them."""
+    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows with the columns of `docs` again."""
+    return rows.select([name if name == "text" else rows.others[name].alias(name) for name in docs.columns])
