@@ -227,7 +227,8 @@ def test_all_four_demo_reports_are_masked_and_otherwise_unchanged(spark, publish
     }
     reports.mask_demo_reports(spark, "no exports", published)
     for report, names in expected.items():
-        masked, plain = (StoredTable(spark, f"{published}/{at}/{report}").read() for at in ("demo", "reports"))
+        masked = StoredTable(spark, f"{published}/demo/{report}").read()
+        plain = StoredTable(spark, f"{published}/reports/{report}").read()
         columns = {"account_name", "campaign_name", "audience_name"}.intersection(masked.columns)
         assert {name for row in rows_of(masked, *columns) for name in row} == names
         assert masked.dtypes == plain.dtypes

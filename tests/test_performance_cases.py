@@ -221,7 +221,7 @@ def test_each_replayed_week_sees_only_what_was_fetched_by_its_monday(result_of):
     assert result_of(
         history,
         campaign_days=days,
-        rate_responses=[answer(json.dumps({"usd": {"eur": eur}}), fetched_at=at) for at, eur in rates.items()],
+        rate_responses=[answer(json.dumps({"usd": {"eur": n}}), fetched_at=at) for at, n in rates.items()],
         ad_group_criteria=[lookalike(1)],
         audience_days=[daily_row(ag_id=100, criterion_id=1, date=day(1))],
     ) == [

@@ -107,7 +107,8 @@ def test_a_batch_reopens_only_its_own_editors_sessions_within_the_gap():
         return datetime(2024, 6, 1) + timedelta(minutes=minute)
 
     editor = "account_id bigint, client_type string"
-    stored = [(1, None, 0, 70), (1, None, 129, 200), (1, None, 300, 310), (1, "WEB", 0, 500), (2, None, 0, 500)]
+    stored = [(1, None, 0, 70), (1, None, 129, 200), (1, None, 300, 310)]
+    stored += [(1, "WEB", 0, 500), (2, None, 0, 500)]
     sessions = frame(
         f"{editor}, session_start timestamp_ntz, session_end timestamp_ntz",
         [(account_id, tool, at(start), at(end)) for account_id, tool, start, end in stored],
