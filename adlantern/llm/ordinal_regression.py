@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +10,9 @@ import numpy as np
 # How far the first steps move a weight and a threshold. Features are well below 1, so weights are large.
 WEIGHT_STEP, THRESHOLD_STEP = 2.0, 0.2
 
+# Products are formed for so many rows at a time, so they take far less memory than the matrix.
+ROWS_PER_SLAB = 2000
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -20,20 +24,32 @@ class SparseRows:
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's weighted sum."""
-        sums, filled = np.zeros(len(self.bounds) - 1), np.diff(self.bounds) > 0
-        sums[filled] = np.add.reduceat(weights.take(self.columns) * self.values, self.bounds[:-1][filled])
+        sums = np.zeros(len(self.bounds) - 1)
+        for rows, bounds, columns, values in self._slabs():
+            filled = np.diff(bounds) > 0
+            sums[rows][filled] = np.add.reduceat(weights.take(columns) * values, bounds[:-1][filled])
         return sums
 
-    def column_sums(self, row_weights: np.ndarray, n_columns: int) -> np.ndarray:
-        """Each column's weighted sum."""
-        weighted = np.repeat(row_weights, np.diff(self.bounds)) * self.values
-        return np.bincount(self.columns, weighted, n_columns)
+    def column_sums(self, row_weights: np.ndarray, n_columns: int, power: int = 1) -> np.ndarray:
+        """Each column's weighted sum of a power of its values."""
+        sums = np.zeros(n_columns)
+        for rows, bounds, columns, values in self._slabs():
+            weighted = np.repeat(row_weights[rows], np.diff(bounds)) * values**power
+            sums += np.bincount(columns, weighted, n_columns)
+        return sums
 
     def restricted(self, chosen: np.ndarray) -> SparseRows:
         """Only the columns marked in `chosen`, numbered anew."""
         kept, numbers = np.flatnonzero(chosen[self.columns]), np.cumsum(chosen) - 1
         return SparseRows(np.searchsorted(kept, self.bounds), numbers[self.columns[kept]], self.values[kept])
 
+    def _slabs(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        for first in range(0, len(self.bounds) - 1, ROWS_PER_SLAB):
+            bounds = self.bounds[first : first + ROWS_PER_SLAB + 1]
+            entries = slice(bounds[0], bounds[-1])
+            rows = slice(first, first + ROWS_PER_SLAB)
+            yield rows, bounds - bounds[0], self.columns[entries], self.values[entries]
+
 
 @dataclass(frozen=True)
 class OrdinalModel:
@@ -65,7 +81,7 @@ def fit_ordinal_model(
     """
     at_least = (np.bincount(grades, minlength=n_grades) + 0.5)[::-1].cumsum()[::-1]
     model = OrdinalModel(np.zeros(n_features), np.log(at_least[0] / at_least[1:] - 1))
-    scales = np.sqrt(np.bincount(rows.columns, np.square(rows.values), n_features) + 1e-9)
+    scales = np.sqrt(rows.column_sums(np.ones(len(grades)), n_features, power=2) + 1e-9)
     for _ in range(rounds):
         by_score, _ = _gradients(model, rows, grades)
         slopes = abs(rows.column_sums(by_score, n_features))

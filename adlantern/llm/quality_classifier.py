@@ -46,7 +46,7 @@ def fit_quality_model(
         ratings.where(F.col("grade").between(0, n_grades - 1))
         .groupBy("doc_id")
         .agg(F.min(F.col("grade").cast("int")).alias("grade"))
-        .join(docs.select("doc_id").distinct(), "doc_id")
+        .join(docs.select("doc_id"), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
@@ -56,10 +56,9 @@ def fit_quality_model(
         .join(F.broadcast(sample), "doc_id")
         .groupBy("doc_id", "grade")
         .agg(F.min("text").alias("text"))
-        .select("doc_id", "grade", features.alias("features"))
-        .select("doc_id", "grade", "features.*")
+        .select("grade", features.alias("features"))
+        .select("grade", "features.*")
         .toArrow()
-        .sort_by("doc_id")
     )
     if not examples:
         return OrdinalModel(np.zeros(1 << FEATURE_BITS), np.full(n_grades - 1, -np.inf))
