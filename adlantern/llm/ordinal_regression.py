@@ -69,24 +69,24 @@ def fit_ordinal_model(
     n_grades: int,
     n_features: int,
     penalty: float = 0.02,
-    rounds: int = 4,
+    passes: int = 4,
     steps: int = 150,
-    features_per_round: int = 300,
+    features_per_pass: int = 300,
 ) -> OrdinalModel:
     """Maximise the likelihood, less `penalty` times the sum of the weights' sizes.
 
-    That penalty leaves most weights at zero, as it should: few words decide a grade. So each round
+    That penalty leaves most weights at zero, as it should: few words decide a grade. So each pass
     admits the features with the steepest gradients, and takes its `steps` on those and the ones in
     use, not on the whole matrix.
     """
     at_least = (np.bincount(grades, minlength=n_grades) + 0.5)[::-1].cumsum()[::-1]
     model = OrdinalModel(np.zeros(n_features), np.log(at_least[0] / at_least[1:] - 1))
     scales = np.sqrt(rows.column_sums(np.ones(len(grades)), n_features, power=2) + 1e-9)
-    for _ in range(rounds):
+    for _ in range(passes):
         by_score, _ = _gradients(model, rows, grades)
         slopes = abs(rows.column_sums(by_score, n_features))
         gains = np.where(model.weights == 0, (slopes - penalty) / scales, 0)
-        chosen = (model.weights != 0) | (gains > max(0, np.sort(gains)[-features_per_round - 1 :][0]))
+        chosen = (model.weights != 0) | (gains > max(0, np.sort(gains)[-features_per_pass - 1 :][0]))
         start = OrdinalModel(model.weights[chosen], model.thresholds)
         fitted = _descend(start, rows.restricted(chosen), grades, penalty, steps)
         model = OrdinalModel(np.zeros(n_features), fitted.thresholds)

@@ -24,6 +24,8 @@ from adlantern.llm.vocabulary import Vocabulary
 # A worker that has compiled more transitions than this starts afresh, to bound its memory.
 MAX_TRANSITIONS = 700_000
 PIECES_AT_ONCE = 1 << 15
+# A step on arrays pays off only while many pieces are running, so the rare longer ones run alone.
+LONG_PIECE_BYTES = 128
 
 # A token that may be under way: its bytes so far, the token before it, and the tokens not yet emitted.
 _Guess = tuple[bytes, int, int]
@@ -122,14 +124,27 @@ class CountingTransducer:
         """The number of tokens in each text of a block."""
         if not self._states:
             self._start_afresh()
-        counts = np.zeros(len(pieces.edges), np.int64)
-        for first in range(0, len(counts), PIECES_AT_ONCE):
-            edges = pieces.edges[first : first + PIECES_AT_ONCE + 1]
-            counts[first + 1 : first + len(edges)] = self._run(block.data, edges[:-1], np.diff(edges))
-        counts[pieces.special + 1] = 1
-        return np.diff(np.cumsum(counts)[pieces.bounds])
-
-    def _run(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        starts, lengths = pieces.edges[:-1], np.diff(pieces.edges)
+        counts, is_long = np.empty_like(lengths), lengths > LONG_PIECE_BYTES
+        short = np.flatnonzero(~is_long)
+        for first in range(0, len(short), PIECES_AT_ONCE):
+            some = short[first : first + PIECES_AT_ONCE]
+            counts[some] = self._run_together(block.data, starts[some], lengths[some])
+        for piece in np.flatnonzero(is_long):
+            counts[piece] = self._run_alone(block.data[starts[piece] : pieces.edges[piece + 1]].tobytes())
+        counts[pieces.special] = 1
+        return np.diff(np.cumulative_sum(counts, include_initial=True)[pieces.bounds])
+
+    def _run_alone(self, piece: bytes) -> int:
+        state = total = 0
+        for byte in piece:
+            place = self._rows.item(state << 4 | byte >> 4) | byte & 15
+            if not self._targets.item(place):
+                place = self._transitions(np.array([state]), np.array([byte])).item()
+            state, total = self._targets.item(place), total + self._emitted.item(place)
+        return total + self._emitted_at_end.item(state)
+
+    def _run_together(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Advance all pieces in step. With the longest first, those still running are always a prefix."""
         order = np.argsort(-lengths)
         running = len(order) - np.cumsum(np.bincount(lengths))
