@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import count, islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlantern.operators.joins import lookup
-from adlantern.sources.scratch import materialize
+from adlantern.sources.scratch import materialize, scratch_folder, scratch_scope
 
-# A task contracts so many Arrow batches of edges at a time, by default two million edges.
+EDGES_PER_TASK = 250_000
+# However uneven tasks are, each holds at most so many Arrow batches, by default two million edges.
 _BATCHES_AT_ONCE = 200
 
 
@@ -38,17 +40,28 @@ def ancestors(links: DataFrame) -> DataFrame:
     return known
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """A `component` label for each `node` of the undirected edges (`source`, `target`).
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """A `component` label for each `node` of the stored, undirected edges (`source`, `target`).
 
     Every task contracts the edges that it holds to one root per piece. A node that was given
     different roots by different tasks ties those roots together, which makes a much smaller graph
     for the next pass. Roots are drawn by a fresh hash in every pass, so that even a long chain
     shrinks by a constant factor. A node's edges may lie in any number of tasks.
+
+    The number of tasks shrinks with the graph, which ends it in few passes. Only the labels are kept.
     """
-    labels = None
+    spark = edges.sparkSession
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        _labels_by_contraction(edges, edges_per_task).write.parquet(folder, "append")
+    return spark.read.schema("node bigint, component bigint").parquet(folder)
+
+
+def _labels_by_contraction(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    labels, n_edges = None, edges.count()
     for seed in count():
-        pieces = materialize(_contract_partitions(edges.hint("rebalance", "source"), seed))
+        by_source = edges.hint("rebalance", "source").coalesce(ceil(n_edges / edges_per_task) or 1)
+        pieces = materialize(_contract_partitions(by_source, seed))
         roots = pieces.groupBy("node").agg(F.min_by("root", _priority("root", seed)).alias("component"))
         if labels is None:
             labels = roots
@@ -61,7 +74,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .selectExpr("root AS source", "component AS target")
             .distinct()
         )
-        if edges.isEmpty():
+        if not (n_edges := edges.count()):
             return labels
 
 

@@ -172,7 +172,8 @@ def shared_video_clusters(ads: DataFrame, assets: DataFrame) -> DataFrame:
     slots = lookup_first_video(explode_ad_videos(ads), assets)
     uses = materialize(slots.select("campaign_id", "video_id").dropna().distinct())
     anchors = uses.groupBy("video_id").agg(F.min("campaign_id").alias("anchor"))
-    edges = lookup(uses, anchors, "video_id").selectExpr("campaign_id AS source", "anchor AS target")
+    anchored = lookup(uses, anchors, "video_id")
+    edges = materialize(anchored.selectExpr("campaign_id AS source", "anchor AS target"))
     # A video is counted for its cluster at its anchor, and so exactly once.
     campaigns = edges.groupBy(F.col("source").alias("node")).agg(
         F.count("*").alias("videos"), F.count_if(F.col("source") == F.col("target")).alias("anchored")

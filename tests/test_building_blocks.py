@@ -70,13 +70,14 @@ def test_ancestors_of_deep_chains_and_cycles():
     assert_same_rows(rows_of(ancestors(frame("node bigint, parent bigint", parents.items()))), expected)
 
 
-def test_components_of_a_long_chain_a_large_star_and_loners():
+@pytest.mark.parametrize("edges_per_task", [1, 10_000])
+def test_components_of_a_long_chain_a_large_star_and_loners(edges_per_task):
     chain = [(node, node + 1) for node in range(150)]
     star = [(1000, leaf) for leaf in range(1001, 1400)] + [(leaf, 1000) for leaf in range(1400, 1800)]
     others = [(-1, -1), (5000, 5001), (5001, 5000), (5000, 5001)]
     members = defaultdict(list)
     for node, component in rows_of(
-        connected_components(frame("source bigint, target bigint", chain + star + others))
+        connected_components(frame("source bigint, target bigint", chain + star + others), edges_per_task)
     ):
         members[component].append(node)
     assert sorted(members.values()) == [[-1], list(range(151)), list(range(1000, 1800)), [5000, 5001]]
