@@ -51,7 +51,7 @@ def group_near_duplicates(
     sets = settle(_full_sets(docs, nodes.join(members, "node", "left_semi"), shingle_words))
 
     links = _confirmed(_pairs_with_centres(members, threshold), sets, threshold)
-    labels = settle(connected_components(links))
+    labels = connected_components(links)
     prefixes = settle(_prefixes(sets.join(_unsettled_nodes(members, labels), "node"), threshold))
     if not (further := _confirmed(_pairs_across_components(prefixes, threshold), sets, threshold)).isEmpty():
         labels = connected_components(labels.toDF("source", "target").unionByName(further))
