@@ -12,9 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlantern.llm.frames import text_or_empty
-from adlantern.llm.piece_splitter import Pieces, PieceSplitter, character_kinds
-from adlantern.llm.tasks import ROWS_AT_ONCE, list_array, per_worker
+from adlantern.llm.frames import text_or_empty, with_fields
+from adlantern.llm.piece_splitter import PieceSplitter
+from adlantern.llm.tasks import ROWS_AT_ONCE, list_array, per_worker, struct_array
 from adlantern.llm.text_blocks import TextBlock, map_blocks
 from adlantern.llm.vocabulary import Vocabulary
 
@@ -31,15 +31,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     or empty text has no tokens. Bytes that aren't UTF-8 are read as U+FFFD. Each row is encoded by
     itself, whatever its id.
     """
-    splitter = PieceSplitter(character_kinds(), vocabulary.specials)
-    tokenizer = per_worker(docs.sparkSession, (splitter, PairMerger(vocabulary)))
-
-    def encode_block(block: TextBlock) -> pa.Array:
-        splitter, merger = tokenizer()
-        return merger.encode(block, splitter.split(block))
-
-    ids = map_blocks(F.make_valid_utf8(text_or_empty()), encode_block, "array<int>")
-    return docs.withColumn("token_ids", ids).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    codec = per_worker(docs.sparkSession, BytePairCodec(vocabulary))
+    ids = map_blocks(F.make_valid_utf8(text_or_empty()), lambda block: codec().encode(block), "array<int>")
+    return _with_count(docs.withColumn("token_ids", ids))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -48,35 +42,58 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and unknown ids are skipped, a null list gives an empty text, and bytes that don't form a
     character become U+FFFD.
     """
-    unknown = len(vocabulary.tokens)
-    strings = pa.array([*vocabulary.tokens, b""], pa.binary())
+    codec = per_worker(rows.sparkSession, BytePairCodec(vocabulary))
 
     def concatenate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for first in range(0, len(batch), ROWS_AT_ONCE):
-                lists = batch.slice(first, ROWS_AT_ONCE)
-                ids = np.minimum(lists.flatten().fill_null(unknown).to_numpy().view(np.uint32), unknown)
-                bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
-                joined = pc.binary_join(list_array(bounds, strings.take(ids)), b"")
-                yield pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+                yield codec().decode(batch.slice(first, ROWS_AT_ONCE))
 
     decoded = F.arrow_udf(concatenate, "string")(F.col("token_ids").cast("array<int>"))
     return rows.withColumn("decoded_text", decoded)
 
 
-class PairMerger:
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode`, then `decode`, with one Python worker per task where the two steps would hold two."""
+    codec = per_worker(docs.sparkSession, BytePairCodec(vocabulary))
+
+    def there_and_back(block: TextBlock) -> pa.Array:
+        ids = codec().encode(block)
+        return struct_array(token_ids=ids, decoded_text=codec().decode(ids))
+
+    fields = "token_ids array<int>, decoded_text string"
+    both = map_blocks(F.make_valid_utf8(text_or_empty()), there_and_back, fields)
+    return _with_count(with_fields(docs, both))
+
+
+def _with_count(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+
+
+class BytePairCodec:
     """Encodes each distinct piece of a block once, and remembers the result for the next blocks."""
 
     def __init__(self, vocabulary: Vocabulary):
+        self._splitter = PieceSplitter(vocabulary.specials)
         self._byte_ids, self._specials = vocabulary.byte_ids, vocabulary.specials
         self._ranks = [*vocabulary.ranks(), {}]
         self._merged = [merged for _, _, merged in vocabulary.merges]
+        self._strings = pa.array([*vocabulary.tokens, b""], pa.binary())
         self._remembered: dict[bytes, bytes] = {}
 
-    def encode(self, block: TextBlock, pieces: Pieces) -> pa.ListArray:
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        unknown = len(self._strings) - 1
+        ids = np.minimum(lists.flatten().fill_null(unknown).to_numpy().view(np.uint32), unknown)
+        bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
+        joined = pc.binary_join(list_array(bounds, self._strings.take(ids)), b"")
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
+    def encode(self, block: TextBlock) -> pa.ListArray:
         """The ids of each text of a block."""
         if len(self._remembered) > REMEMBERED_PIECES:
             self._remembered.clear()
+        pieces = self._splitter.split(block)
         buffers = [None, pa.py_buffer(pieces.edges), pa.py_buffer(block.data)]
         coded = pa.Array.from_buffers(pa.large_binary(), len(pieces.edges) - 1, buffers).dictionary_encode()
         recall, distinct = self._remembered.get, coded.dictionary.to_numpy(zero_copy_only=False).tolist()

@@ -53,9 +53,8 @@ def near_duplicate_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def bpe_round_trip_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's token count, with digests of its token ids and of the text decoded from them."""
-    vocabulary = load_vocabulary()
-    encoded = bpe.encode(read_corpus_table(spark, corpus_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    docs = read_corpus_table(spark, corpus_dir, "documents")
+    return bpe.encode_and_decode(docs, load_vocabulary()).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -17,7 +17,6 @@ import sys
 import unicodedata
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -52,8 +51,8 @@ class Pieces:
 class PieceSplitter:
     """The compiled transducer. Each special string is one piece, and cuts the text like its end does."""
 
-    def __init__(self, kinds: np.ndarray, specials: Iterable[bytes] = ()):
-        self._kinds = kinds
+    def __init__(self, specials: Iterable[bytes] = ()):
+        self._kinds = _character_kinds()
         longest_first = sorted(specials, key=len, reverse=True)
         self._specials = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
         # A symbol is a kind of character, plus N_KINDS if it is the first of a text.
@@ -148,8 +147,7 @@ def _transition(state: int, kind: int) -> tuple[int, int]:
     return (QUOTE if kind == APOSTROPHE else run), CUT_HERE
 
 
-@cache
-def character_kinds() -> np.ndarray:
+def _character_kinds() -> np.ndarray:
     """The kind of every code point."""
     everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
     kinds = np.full(len(everything), SIGN, np.uint8)

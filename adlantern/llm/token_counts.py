@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlantern.llm.frames import text_or_empty
-from adlantern.llm.piece_splitter import Pieces, PieceSplitter, character_kinds
+from adlantern.llm.piece_splitter import Pieces, PieceSplitter
 from adlantern.llm.tasks import per_worker
 from adlantern.llm.text_blocks import TextBlock, map_blocks
 from adlantern.llm.vocabulary import Vocabulary
@@ -39,7 +39,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = 512) -> D
     ends, and a null or empty text counts 0. Each row is counted by itself, whatever its id, and
     nothing is shuffled.
     """
-    splitter = PieceSplitter(character_kinds(), vocabulary.specials)
+    splitter = PieceSplitter(vocabulary.specials)
     cascade = per_worker(docs.sparkSession, (splitter, CountingTransducer(vocabulary)))
 
     def count(block: TextBlock) -> pa.Array:

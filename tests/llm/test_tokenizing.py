@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from adlantern.llm import bpe
-from adlantern.llm.piece_splitter import PieceSplitter, character_kinds, prefix_scan
+from adlantern.llm.piece_splitter import PieceSplitter, prefix_scan
 from adlantern.llm.text_blocks import as_block
 from adlantern.llm.token_counts import CountingTransducer, count_tokens
 from adlantern.llm.vocabulary import DEFAULT_TOKENIZER, load_vocabulary
@@ -42,8 +42,8 @@ def test_ids_and_counts_equal_the_librarys(vocabulary, library):
     texts = tricky_texts()
     expected = [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
     block = as_block(pa.array(texts))
-    pieces = PieceSplitter(character_kinds(), vocabulary.specials).split(block)
-    assert bpe.PairMerger(vocabulary).encode(block, pieces).to_pylist() == expected
+    pieces = PieceSplitter(vocabulary.specials).split(block)
+    assert bpe.BytePairCodec(vocabulary).encode(block).to_pylist() == expected
     for transducer in (CountingTransducer(vocabulary), CountingTransducer(vocabulary, max_transitions=500)):
         assert transducer.count(block, pieces).tolist() == list(map(len, expected))
 
@@ -63,8 +63,9 @@ def test_round_trip_and_counts_on_long_and_odd_rows(spark, vocabulary, library):
         encodings.append((doc_id, ids, len(ids), text))
         counts.append((doc_id, len(text.encode()), len(ids), len(ids) > 512))
     docs = documents(spark, rows)
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    assert in_any_order(decoded.drop("text").collect()) == in_any_order(encodings)
+    in_two_steps = bpe.decode(bpe.encode(docs, vocabulary), vocabulary).drop("text")
+    for decoded in (in_two_steps, bpe.encode_and_decode(docs, vocabulary).select(in_two_steps.columns)):
+        assert in_any_order(decoded.collect()) == in_any_order(encodings)
     assert in_any_order(count_tokens(docs, vocabulary).drop("text").collect()) == in_any_order(counts)
 
 
