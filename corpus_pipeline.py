@@ -61,8 +61,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether decoding them gives its text back. A null text has none."""
-    vocabulary = load_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(docs.select("doc_id", "text"), load_vocabulary())
     round_trip = F.col("decoded_text") == text_or_empty()
     return decoded.select("doc_id", "n_tokens", "token_ids", round_trip.alias("round_trip"))
 
