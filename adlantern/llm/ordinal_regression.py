@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,9 +10,6 @@ import numpy as np
 # How far the first steps move a weight and a threshold. Features are well below 1, so weights are large.
 WEIGHT_STEP, THRESHOLD_STEP = 2.0, 0.2
 
-# Products are formed for so many rows at a time, so they take far less memory than the matrix.
-ROWS_PER_SLAB = 2000
-
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -22,33 +19,28 @@ class SparseRows:
     columns: np.ndarray
     values: np.ndarray
 
+    def __len__(self) -> int:
+        return len(self.bounds) - 1
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's weighted sum."""
-        sums = np.zeros(len(self.bounds) - 1)
-        for rows, bounds, columns, values in self._slabs():
-            filled = np.diff(bounds) > 0
-            sums[rows][filled] = np.add.reduceat(weights.take(columns) * values, bounds[:-1][filled])
+        sums, filled = np.zeros(len(self)), np.diff(self.bounds) > 0
+        sums[filled] = np.add.reduceat(weights.take(self.columns) * self.values, self.bounds[:-1][filled])
         return sums
 
-    def column_sums(self, row_weights: np.ndarray, n_columns: int, power: int = 1) -> np.ndarray:
-        """Each column's weighted sum of a power of its values."""
-        sums = np.zeros(n_columns)
-        for rows, bounds, columns, values in self._slabs():
-            weighted = np.repeat(row_weights[rows], np.diff(bounds)) * values**power
-            sums += np.bincount(columns, weighted, n_columns)
-        return sums
+    def column_sums(self, row_weights: np.ndarray, n_columns: int) -> np.ndarray:
+        """Each column's weighted sum."""
+        weighted = np.repeat(row_weights, np.diff(self.bounds)) * self.values
+        return np.bincount(self.columns, weighted, n_columns)
 
     def restricted(self, chosen: np.ndarray) -> SparseRows:
         """Only the columns marked in `chosen`, numbered anew."""
-        kept, numbers = np.flatnonzero(chosen[self.columns]), np.cumsum(chosen) - 1
+        kept, numbers = np.flatnonzero(chosen[self.columns]), np.cumsum(chosen, dtype=np.int32) - 1
         return SparseRows(np.searchsorted(kept, self.bounds), numbers[self.columns[kept]], self.values[kept])
 
-    def _slabs(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        for first in range(0, len(self.bounds) - 1, ROWS_PER_SLAB):
-            bounds = self.bounds[first : first + ROWS_PER_SLAB + 1]
-            entries = slice(bounds[0], bounds[-1])
-            rows = slice(first, first + ROWS_PER_SLAB)
-            yield rows, bounds - bounds[0], self.columns[entries], self.values[entries]
+
+# Some rows, and their grades. Examples stay in such batches, so no step needs a copy of them all.
+Examples = tuple[SparseRows, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -64,8 +56,7 @@ class OrdinalModel:
 
 
 def fit_ordinal_model(
-    rows: SparseRows,
-    grades: np.ndarray,
+    batches: Sequence[Examples],
     n_grades: int,
     n_features: int,
     penalty: float = 0.02,
@@ -79,31 +70,28 @@ def fit_ordinal_model(
     admits the features with the steepest gradients, and takes its `steps` on those and the ones in
     use, not on the whole matrix.
     """
-    at_least = (np.bincount(grades, minlength=n_grades) + 0.5)[::-1].cumsum()[::-1]
+    per_grade = sum(np.bincount(grades, minlength=n_grades) for _, grades in batches) + 0.5
+    at_least = per_grade[::-1].cumsum()[::-1]
     model = OrdinalModel(np.zeros(n_features), np.log(at_least[0] / at_least[1:] - 1))
-    scales = np.sqrt(rows.column_sums(np.ones(len(grades)), n_features, power=2) + 1e-9)
+    scales = np.sqrt(sum(np.bincount(rows.columns, rows.values**2, n_features) for rows, _ in batches) + 1e-9)
     for _ in range(passes):
-        by_score, _ = _gradients(model, rows, grades)
-        slopes = abs(rows.column_sums(by_score, n_features))
-        gains = np.where(model.weights == 0, (slopes - penalty) / scales, 0)
+        slopes, _ = _gradients(model, batches)
+        gains = np.where(model.weights == 0, (abs(slopes) - penalty) / scales, 0)
         chosen = (model.weights != 0) | (gains > max(0, np.sort(gains)[-features_per_pass - 1 :][0]))
-        start = OrdinalModel(model.weights[chosen], model.thresholds)
-        fitted = _descend(start, rows.restricted(chosen), grades, penalty, steps)
+        narrowed = [(rows.restricted(chosen), grades) for rows, grades in batches]
+        fitted = _descend(OrdinalModel(model.weights[chosen], model.thresholds), narrowed, penalty, steps)
         model = OrdinalModel(np.zeros(n_features), fitted.thresholds)
         model.weights[chosen] = fitted.weights
     return model
 
 
-def _descend(
-    model: OrdinalModel, rows: SparseRows, grades: np.ndarray, penalty: float, steps: int
-) -> OrdinalModel:
+def _descend(model: OrdinalModel, batches: Sequence[Examples], penalty: float, steps: int) -> OrdinalModel:
     """Proximal Adam: momentum, a step size for each parameter, and shrinking of the weights towards zero."""
     n_weights = len(model.weights)
     rates = np.repeat([WEIGHT_STEP, THRESHOLD_STEP], [n_weights, len(model.thresholds)])
     momentum = energy = 0
     for step in range(1, steps + 1):
-        by_score, by_threshold = _gradients(model, rows, grades)
-        gradient = np.append(rows.column_sums(by_score, n_weights), by_threshold)
+        gradient = np.concatenate(_gradients(model, batches))
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.95 * energy + 0.05 * gradient**2
         sizes = rates * (1 - step / (steps + 1)) / (np.sqrt(energy / (1 - 0.95**step)) + penalty)
         moved = np.append(model.weights, model.thresholds) - sizes * momentum
@@ -113,14 +101,18 @@ def _descend(
     return model
 
 
-def _gradients(model: OrdinalModel, rows: SparseRows, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slopes of the negative log-likelihood, by each row's score and by each threshold."""
-    scores, edges = rows.times(model.weights), np.concatenate([[-np.inf], model.thresholds, [np.inf]])
-    lower, upper = edges[grades], edges[grades + 1]
-    below, above, narrowness = _sigmoid(lower - scores), _sigmoid(scores - upper), 1 / np.expm1(upper - lower)
-    as_lower = np.bincount(grades, below + narrowness, len(edges))
-    as_upper = np.bincount(grades + 1, above + narrowness, len(edges))
-    return above - below, (as_lower - as_upper)[1:-1]
+def _gradients(model: OrdinalModel, batches: Sequence[Examples]) -> tuple[np.ndarray, np.ndarray]:
+    """The slopes of the negative log-likelihood, by each weight and by each threshold."""
+    edges = np.concatenate([[-np.inf], model.thresholds, [np.inf]])
+    by_weight, by_edge = np.zeros(len(model.weights)), np.zeros(len(edges))
+    for rows, grades in batches:
+        scores, lower, upper = rows.times(model.weights), edges[grades], edges[grades + 1]
+        below, above = _sigmoid(lower - scores), _sigmoid(scores - upper)
+        narrowness = 1 / np.expm1(upper - lower)
+        by_weight += rows.column_sums(above - below, len(by_weight))
+        by_edge += np.bincount(grades, below + narrowness, len(edges))
+        by_edge -= np.bincount(grades + 1, above + narrowness, len(edges))
+    return by_weight, by_edge[1:-1]
 
 
 def _rising(thresholds: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlantern.llm.frames import text_or_empty, with_fields
-from adlantern.llm.ordinal_regression import OrdinalModel, SparseRows, fit_ordinal_model
+from adlantern.llm.ordinal_regression import Examples, OrdinalModel, SparseRows, fit_ordinal_model
 from adlantern.llm.tasks import list_array, per_worker, struct_array
 from adlantern.llm.text_blocks import (
     TextBlock,
@@ -21,6 +21,7 @@ from adlantern.llm.text_blocks import (
 
 FEATURE_BITS = 20
 STEM_BYTES = 5
+EXAMPLES_PER_BATCH = 2000
 
 # Two features that stand for a word's shape instead of its letters.
 _IN_CAPITALS, _SAME_AS_PREVIOUS = 0, 1
@@ -62,9 +63,8 @@ def fit_quality_model(
     )
     if not examples:
         return OrdinalModel(np.zeros(1 << FEATURE_BITS), np.full(n_grades - 1, -np.inf))
-    columns, values = (examples[name].combine_chunks() for name in ("columns", "values"))
-    rows = SparseRows(columns.offsets.to_numpy(), columns.values.to_numpy(), values.values.to_numpy())
-    return fit_ordinal_model(rows, examples["grade"].to_numpy(), n_grades, 1 << FEATURE_BITS)
+    batches = [_as_examples(*batch.columns) for batch in examples.to_batches(EXAMPLES_PER_BATCH)]
+    return fit_ordinal_model(batches, n_grades, 1 << FEATURE_BITS)
 
 
 def score_quality(
@@ -122,3 +122,9 @@ def _feature_lists(block: TextBlock) -> pa.Array:
     rows = text_features(block)
     columns, values = (list_array(rows.bounds, entries) for entries in (rows.columns, rows.values))
     return struct_array(columns=columns, values=values)
+
+
+def _as_examples(grades: pa.Array, columns: pa.ListArray, values: pa.ListArray) -> Examples:
+    bounds = columns.offsets.to_numpy()
+    rows = SparseRows(bounds - bounds[0], columns.flatten().to_numpy(), values.flatten().to_numpy())
+    return rows, grades.to_numpy()

@@ -24,7 +24,7 @@ def test_the_fit_recovers_the_weights_and_thresholds_behind_its_grades():
     values, weights, thresholds = draw.uniform(-0.3, 0.3, (6000, 3)), [12, -6, 0], [-2, 0.5, 1.5]
     grades = np.searchsorted(thresholds, values @ weights + draw.logistic(size=len(values)))
     rows = SparseRows(np.arange(0, values.size + 1, 3), np.tile(np.arange(3), len(values)), values.ravel())
-    model = fit_ordinal_model(rows, grades, n_grades=4, n_features=3)
+    model = fit_ordinal_model([(rows, grades)], n_grades=4, n_features=3)
     assert model.weights == pytest.approx(weights, abs=0.6)
     assert model.thresholds == pytest.approx(thresholds, abs=0.15)
 
@@ -45,8 +45,8 @@ def test_the_sample_is_bounded_and_without_one_every_text_passes(spark, monkeypa
     docs = documents(spark, [(n, graded_text(n)) for n in range(30)] * 2)
     ratings = spark.createDataFrame([(n, n % 3) for n in range(300)], RATINGS)
     assert score_quality(docs, fit_quality_model(docs, ratings.limit(0))).where("NOT kept").isEmpty()
-    monkeypatch.setattr(quality_classifier, "fit_ordinal_model", lambda rows, grades, *_: len(grades))
-    assert fit_quality_model(docs, ratings, max_examples=12) == 12
+    monkeypatch.setattr(quality_classifier, "fit_ordinal_model", lambda batches, *_: batches)
+    assert sum(len(grades) for _, grades in fit_quality_model(docs, ratings, max_examples=12)) == 12
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
