@@ -27,9 +27,10 @@ _MERGED_AWAY = -1
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the `token_ids` of each whole text, and their number `n_tokens`.
 
-    No token is added at either end; a special token's string inside a text becomes its id. A null
-    or empty text has no tokens. Bytes that aren't UTF-8 are read as U+FFFD. Each row is encoded by
-    itself, whatever its id.
+    No token is added at either end; a special token's string inside a text becomes its id. A null or
+    empty text has no tokens. Bytes that aren't UTF-8 are read as U+FFFD. Each row is encoded by itself,
+    whatever its id. A long text is read whole, no rows give no rows, and other columns pass through
+    unless a finding of the same name replaces them.
     """
     codec = per_worker(docs.sparkSession, BytePairCodec(vocabulary))
     ids = map_blocks(F.make_valid_utf8(text_or_empty()), lambda block: codec().encode(block), "array<int>")

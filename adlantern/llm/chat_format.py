@@ -75,7 +75,8 @@ def format_conversations(
     very long conversation over tasks and bounds the rendering, which is quadratic; no turn is lost.
 
     A null role or text is empty, a null turn comes first, and rows without `conv_id` form one
-    conversation. Rows that share a turn number all stay, ordered by role and text.
+    conversation. Rows that share a turn number all stay, ordered by role and text. A long text is
+    formatted whole, and no rows give no examples.
     """
 
     def examples(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -42,8 +42,10 @@ def flag_contamination(
     `longest_tile`; the best covered comes first. A document with any is `contaminated`. Words are
     runs of letters and digits, compared in lower case.
 
-    An item that is null or has fewer than `min_tile_words` words matches nothing, and neither does
-    such a document. A repeated item counts once. Each document row is judged by itself.
+    An item that is null or has fewer than `min_tile_words` words matches nothing, and neither does such
+    a document. A repeated item counts once. Each document row is judged by itself. A long text is read
+    whole, no rows give no rows, and other columns pass through unless a finding of the same name
+    replaces them.
 
     The benchmark is broadcast in blocks of about `block_bytes`, each of which is set against all
     documents in a scan of its own. A benchmark that fits into one block needs no shuffle of the corpus.

@@ -17,7 +17,8 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 2, min_length: int
     the document that keeps a line. Adds `n_lines`, `n_dropped` and `kept_text`.
 
     A null or empty text is one empty line. Rows that share an id count as one document and are each
-    returned; so do rows with a null id, which ranks last.
+    returned; so do rows with a null id, which ranks last. A long text is read whole, no rows give no
+    rows, and other columns pass through unless a finding of the same name replaces them.
 
     Only 128-bit hashes and positions are counted and joined, so a text is shuffled once, to meet
     the positions that it loses. A line common to most documents is counted in all tasks at once.

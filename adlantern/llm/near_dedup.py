@@ -37,7 +37,9 @@ def group_near_duplicates(
     times, and one at 0.8 five times in a billion.
 
     A null text, or one without words, is linked with nothing. Repeated rows are each returned, with
-    equal results. A null id ranks last, so it labels only a group without any other.
+    equal results. A null id ranks last, so it labels only a group without any other. A long text is
+    read whole, no rows give no rows, and other columns pass through unless a finding of the same name
+    replaces them.
     """
     threshold = Fraction(similarity).limit_denominator(10_000)
     sketches = settle(_sketches(docs, shingle_words, CirculantMinHash(bands, band_width)))

@@ -74,8 +74,9 @@ def apply_quality_rules(
     - `n_lines` (those with a word), and of them `n_dup_lines` (equal to an earlier one),
       `n_bullet_lines` and `n_ellipsis_lines`.
 
-    A null or empty text has all counts 0 and no ratios, so only rules on counts can reject it. Each
-    row is judged by itself, whatever its id, and nothing is shuffled.
+    A null or empty text has all counts 0 and no ratios, so only rules on counts can reject it. Each row
+    is judged by itself, whatever its id, and nothing is shuffled. A long text is read whole, no rows
+    give no rows, and other columns pass through unless a finding of the same name replaces them.
     """
 
     def judge(counts: Column) -> Column:

@@ -36,8 +36,9 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = 512) -> D
     """Add each whole text's `n_bytes`, `n_tokens`, and `over_limit` if it has more than `limit` tokens.
 
     The count is that of `bpe.encode`: a special token's string counts once, nothing is added at the
-    ends, and a null or empty text counts 0. Each row is counted by itself, whatever its id, and
-    nothing is shuffled.
+    ends, and a null or empty text counts 0. Each row is counted by itself, whatever its id, and nothing
+    is shuffled. A long text is read whole, no rows give no rows, and other columns pass through unless
+    a finding of the same name replaces them.
     """
     splitter = PieceSplitter(vocabulary.specials)
     cascade = per_worker(docs.sparkSession, (splitter, CountingTransducer(vocabulary)))

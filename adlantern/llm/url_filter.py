@@ -102,11 +102,12 @@ def fit_url_model(
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel) -> DataFrame:
     """Add each `url`'s `host`, `path`, `host_words`, `block_log_odds`, fitting `rule` and `verdict`.
 
-    The longest rule that fits decides, the first listed among equals; without one, the model does.
-    The host is all between the first `://` and the next `/`, `?` or `#`, with A to Z lower-cased.
-    A null address, or one without `://`, has an empty host and path, and the model's prior decides.
-    Each row is judged by itself, and nothing is shuffled. Rules become part of the plan, so they
-    are meant to be a hand-kept list.
+    The longest rule that fits decides, the first listed among equals; without one, the model does. The
+    host is all between the first `://` and the next `/`, `?` or `#`, with A to Z lower-cased. A null
+    address, or one without `://`, has an empty host and path, and the model's prior decides. Each row
+    is judged by itself, and nothing is shuffled. Rules become part of the plan, so they are meant to be
+    a hand-kept list. A long address is read whole, no rows give no rows, and other columns pass through
+    unless a finding of the same name replaces them.
     """
     shared = per_worker(pages.sparkSession, model)
 
