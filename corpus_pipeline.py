@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes the documents that the one before it kept, and all but the last return the columns
-that they were given. A table without rows passes through every stage as one.
+that they were given, whatever their names. Texts are read whole, however long, and a table without
+rows passes through every stage as one.
 """
 
 from __future__ import annotations
