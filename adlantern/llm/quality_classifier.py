@@ -68,14 +68,16 @@ def fit_quality_model(
 
 
 def score_quality(
-    docs: DataFrame, model: OrdinalModel, min_grade: int | None = None, min_probability: float = 0.5
+    docs: DataFrame, model: OrdinalModel, min_grade: int | None = None, min_probability: float = 0.8
 ) -> DataFrame:
     """Add each text's `expected_grade`, its `tail_probability` of reaching `min_grade`, and `kept`.
 
-    `min_grade` is by default the best. A text is kept if that probability is at least
-    `min_probability`. A null or blank text is never kept, and both of its figures are 0. Each row is
-    scored by itself, whatever its id, and nothing is shuffled. A long text is read whole, no rows give
-    no rows, and other columns pass through unless a finding of the same name replaces them.
+    `min_grade` is by default the best. A text is kept if that probability is at least `min_probability`;
+    the default takes keeping a bad text to be four times as costly as losing a good one.
+
+    A null or blank text is never kept, and both of its figures are 0. Each row is scored by itself,
+    whatever its id, and nothing is shuffled. A long text is read whole, no rows give no rows, and other
+    columns pass through unless a finding of the same name replaces them.
     """
     min_grade = len(model.thresholds) if min_grade is None else min_grade
     if not 1 <= min_grade <= len(model.thresholds):
