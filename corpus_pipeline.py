@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from adlantern.llm import bpe
 from adlantern.llm.decontamination import flag_contamination
-from adlantern.llm.frames import settle, text_or_empty
+from adlantern.llm.frames import text_or_empty
 from adlantern.llm.jobs import read_corpus_table
 from adlantern.llm.line_dedup import drop_repeated_lines
 from adlantern.llm.near_dedup import group_near_duplicates
 from adlantern.llm.quality_classifier import fit_quality_model, grades_from_labels, score_quality
 from adlantern.llm.vocabulary import load_vocabulary
+from adlantern.sources.scratch import scratch_folder, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,10 +78,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, storing each result as Parquet in the shared folder."""
+    """Apply all stages to the folder's `documents`, storing each result as Parquet in the shared folder.
+
+    A stage's own intermediate tables are released as soon as its result is stored.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder, "append")
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
 
 
