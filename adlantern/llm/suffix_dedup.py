@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from adlantern.llm.frames import row_key, settle, text_or_empty, with_findings
 from adlantern.llm.suffix_buckets import anchored_suffixes, compare_suffixes
 from adlantern.llm.tasks import map_rows, map_values, per_worker, spark_type
+from adlantern.operators.ranking import running_totals
 from adlantern.session import shuffle_partitions
 
 # Splitters are broadcast: at most MAX_BUCKETS of them, each of LEADING_BYTES and a tie-breaker.
@@ -56,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, bucket_bytes
 
     Every occurrence goes, overlapping ones and those within one document too. Adds `n_bytes`,
     `n_removed`, the maximal `removed_spans` as byte offsets, and `kept_bytes`, which is binary
-    because a cut may fall inside a character. `bucket_bytes` is the text that one bucket stands for.
+    because a cut may fall inside a character. A bucket stands for at most about `bucket_bytes` of text.
 
     A null text, or one shorter than `min_bytes`, loses nothing. Every row is a document, whatever
     its id, so a row that comes twice repeats itself and loses all of its text.
@@ -149,12 +150,12 @@ class _Layout:
 
 
 def _sample_layout(texts: DataFrame, window: int, bucket_bytes: int) -> _Layout:
-    """Sample stretches of text, sort their suffixes, and take splitters at even distances."""
+    """Sample stretches of text, and split their suffixes evenly into the same number of buckets per task."""
     n_windows = F.length("text") - window + 1
     n_stretches = F.ceil(n_windows / STRETCH_WINDOWS)
     total_windows, total_stretches = texts.agg(F.sum(n_windows), F.sum(n_stretches)).fillna(1).first()
-    wanted = max(shuffle_partitions(texts.sparkSession), ceil(total_windows / bucket_bytes))
-    buckets = min(wanted, MAX_BUCKETS)
+    tasks = shuffle_partitions(texts.sparkSession)
+    buckets = min(tasks * ceil(total_windows / bucket_bytes / tasks), MAX_BUCKETS)
     one_in = max(1, total_stretches // (buckets * STRETCHES_PER_BUCKET))
     stretches = (
         texts.withColumn("at", F.explode(F.sequence(F.lit(1), n_windows, F.lit(STRETCH_WINDOWS))))
@@ -162,11 +163,18 @@ def _sample_layout(texts: DataFrame, window: int, bucket_bytes: int) -> _Layout:
         .select("key", F.substring("text", F.col("at"), STRETCH_WINDOWS + window - 1))
     )
     sample = settle(map_rows(stretches, partial(_sampled_suffixes, window=window), _SAMPLE))
-    distance = max(1, ceil(sample.count() / buckets))
-    ranked = sample.orderBy("sort_key").select("sort_key", F.monotonically_increasing_id().alias("rank"))
-    splitters = ranked.where(F.col("rank") % distance == distance - 1).limit(MAX_BUCKETS).toArrow()[0]
-    contexts = sample.orderBy(F.xxhash64("sort_key")).limit(DICTIONARY_SAMPLES).toArrow()["context"]
-    return _Layout(window, sorted(splitters.to_pylist()), _train_dictionary(contexts.to_pylist()))
+    sample_size = sample.count()
+    spread = F.pmod(F.xxhash64("sort_key"), sample_size // DICTIONARY_SAMPLES + 1)
+    contexts = sample.where(spread == 0).select("context").limit(DICTIONARY_SAMPLES).toArrow()[0]
+    splitters = _splitters(sample, ceil(sample_size / buckets) or 1)
+    return _Layout(window, splitters, _train_dictionary(contexts.to_pylist()))
+
+
+def _splitters(sample: DataFrame, distance: int) -> list[bytes]:
+    """The sort keys that cut the ordered sample into runs of `distance`."""
+    ranked = running_totals(sample.select("sort_key"), [], ["sort_key"], rank=F.lit(1))
+    chosen = ranked.where(f"running_rank % {distance} = 0 AND running_rank < total_rank")
+    return sorted(chosen.select("sort_key").toArrow()[0].to_pylist())
 
 
 def _sampled_suffixes(rows: Iterator[tuple[bytes, bytes]], window: int) -> Iterator[tuple[bytes, bytes]]:
