@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Mapping
-from math import log
+from itertools import accumulate
+from math import inf, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlantern.llm.frames import settle
+
 MAX_WORD_LENGTH = 24
 REMEMBERED_NAMES = 100_000
 
@@ -64,11 +67,17 @@ class WordSegmenter:
 def fit_segmenter(
     texts: DataFrame, known_words: Collection[str] = (), vocabulary_size: int = 200_000
 ) -> WordSegmenter:
-    """Count the words of every `text`. The model lists the commonest, and rates all others by length."""
-    counts = (
+    """Count the words of every `text`. The model lists the commonest, and rates all others by length.
+
+    The least count that fits into `vocabulary_size` is found first, so only listed words are gathered.
+    """
+    counts = settle(
         texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word"))
         .where(F.length("word") <= MAX_WORD_LENGTH)
         .groupBy("word")
         .count()
     )
-    return WordSegmenter(dict(counts.orderBy(F.desc("count"), "word").take(vocabulary_size)), known_words)
+    levels = counts.groupBy("count").agg(F.count("word")).orderBy(F.desc("count")).take(vocabulary_size)
+    sizes = accumulate(n_words for _, n_words in levels)
+    least = min((count for (count, _), size in zip(levels, sizes) if size <= vocabulary_size), default=inf)
+    return WordSegmenter(dict(counts.where(F.col("count") >= least).collect()), known_words)

@@ -32,6 +32,12 @@ def test_a_common_word_is_not_cut_out_of_a_short_unknown_one():
     assert WordSegmenter({"in": 9000, "big": 1000}).words("win-biginbig") == ["win", "big", "in", "big"]
 
 
+def test_the_vocabulary_lists_only_as_many_of_the_commonest_words_as_fit(spark):
+    texts = spark.createDataFrame([("sun sun sun set set rise shine",)], "text string")
+    segmenter = fit_segmenter(texts, vocabulary_size=3)
+    assert segmenter.cost("sun") < segmenter.cost("set") < segmenter.cost("rise") == segmenter.cost("moon")
+
+
 def test_held_out_hosts_are_judged_by_the_words_inside_them(spark):
     texts = spark.createDataFrame([(" ".join(SHADY + PLAIN).title(),), (None,)], "text string")
     segmenter, draw = fit_segmenter(texts), random.Random(2)
