@@ -19,7 +19,7 @@ from adlantern.llm.text_blocks import TextBlock, map_blocks
 from adlantern.llm.vocabulary import Vocabulary
 
 # A worker remembers the ids of so many pieces of at most so many bytes.
-REMEMBERED_PIECES, REMEMBERED_BYTES = 1_200_000, 32
+REMEMBERED_PIECES, REMEMBERED_BYTES = 600_000, 32
 
 _MERGED_AWAY = -1
 
@@ -92,8 +92,10 @@ class BytePairCodec:
 
     def encode(self, block: TextBlock) -> pa.ListArray:
         """The ids of each text of a block."""
+        # Common pieces tend to be met first, so the newest entries are the ones to go.
         if len(self._remembered) > REMEMBERED_PIECES:
-            self._remembered.clear()
+            while len(self._remembered) > REMEMBERED_PIECES * 3 // 4:
+                self._remembered.popitem()
         pieces = self._splitter.split(block)
         buffers = [None, pa.py_buffer(pieces.edges), pa.py_buffer(block.data)]
         coded = pa.Array.from_buffers(pa.large_binary(), len(pieces.edges) - 1, buffers).dictionary_encode()

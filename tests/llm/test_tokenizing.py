@@ -48,6 +48,14 @@ def test_ids_and_counts_equal_the_librarys(vocabulary, library):
         assert transducer.count(block, pieces).tolist() == list(map(len, expected))
 
 
+def test_a_full_memory_of_pieces_changes_no_ids(vocabulary, library, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_PIECES", 40)
+    codec = bpe.BytePairCodec(vocabulary)
+    for text in (prose(seed % 5, 20) for seed in range(15)):
+        assert codec.encode(as_block(pa.array([text]))).to_pylist() == [library.encode(text).ids]
+        assert len(codec._remembered) < 70
+
+
 def test_the_scan_composes_maps_in_order():
     keep, to_first, to_second = range(3)
     composed = np.array([[second or first for second in range(3)] for first in range(3)])
