@@ -7,9 +7,9 @@ longer prefixes of the conversation and comparing each output with the one befor
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from hashlib import sha256
-from itertools import count, groupby, islice
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from adlantern.llm.chat_template import Turn, parse, render, unescape
 from adlantern.llm.frames import text_or_empty
-from adlantern.llm.tasks import map_rows
+from adlantern.llm.tasks import map_rows, map_values
 
 Template = Callable[[Sequence[Turn]], str]
 
@@ -39,6 +39,7 @@ _EXAMPLES = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.struct({"stretch": pa.int64(), "overflow": pa.int32()}),
+        "whole": pa.bool_(),
         "formatted": pa.string(),
         "turn_spans": pa.list_(
             pa.struct({"role": pa.string(), **_RANGE, "text_start": pa.int32(), "text_stop": pa.int32()})
@@ -47,9 +48,8 @@ _EXAMPLES = pa.schema(
         "rewrites_history": pa.bool_(),
     }
 )
-_READ_BACK = pa.schema(
+_DIGESTS = pa.struct(
     {
-        "conv_id": pa.int64(),
         "n_turns": pa.int64(),
         "turns_sha256": pa.string(),
         "loss_chars": pa.int64(),
@@ -73,6 +73,7 @@ def format_conversations(
 
     Every `part_turns` turn numbers begin a further example, and `part` sorts them. That spreads a
     very long conversation over tasks and bounds the rendering, which is quadratic; no turn is lost.
+    An example is `whole` if its turn numbers are below `part_turns` and no other follows it.
 
     A null role or text is empty, a null turn comes first, and rows without `conv_id` form one
     conversation. Rows that share a turn number all stay, ordered by role and text. A long text is
@@ -81,11 +82,15 @@ def format_conversations(
 
     def examples(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (conv_id, stretch), group in groupby(rows, itemgetter(0, 1)):
-            said, overflow = (Turn(role, text) for *_, role, text in group), count()
-            while part := list(islice(said, part_turns)):
+            said = (Turn(role, text) for *_, role, text in group)
+            first = next(said)
+            goes_on = first.role is None
+            parts = _in_parts(said if goes_on else chain([first], said), part_turns)
+            for overflow, (part, following) in enumerate(pairwise(chain(parts, [None]))):
                 formatted, spans, rewrites = locate_turns(template, part)
                 loss = [(span.text_start, span.text_stop) for span in spans if span.role in loss_roles]
-                yield conv_id, (stretch, next(overflow)), formatted, spans, loss, rewrites
+                whole = not (stretch or overflow or following or goes_on)
+                yield conv_id, (stretch, overflow), whole, formatted, spans, loss, rewrites
 
     rows = turns.select(
         F.col("conv_id").cast("long"),
@@ -93,10 +98,18 @@ def format_conversations(
         "turn",
         *(F.make_valid_utf8(text_or_empty(name)).alias(name) for name in Turn._fields),
     )
+    # A row without a role sorts first, and tells a conversation's first stretch that it goes on.
+    long = turns.where(F.col("turn") >= part_turns).selectExpr("bigint(conv_id) AS conv_id", "0L AS stretch")
+    rows = rows.unionByName(long.distinct(), allowMissingColumns=True)
     ordered = rows.repartition("conv_id", "stretch").sortWithinPartitions(rows.columns)
     return map_rows(ordered, examples, _EXAMPLES)
 
 
+def _in_parts(turns: Iterator[Turn], size: int) -> Iterator[list[Turn]]:
+    while part := list(islice(turns, size)):
+        yield part
+
+
 def locate_turns(template: Template, turns: Sequence[Turn]) -> tuple[str, list[Span], bool]:
     """The rendered conversation, each turn's span in it, and whether the template rewrote history.
 
@@ -131,25 +144,40 @@ def read_back(examples: DataFrame) -> DataFrame:
     """Parse examples of the default template again, and digest each conversation's turns and loss text.
 
     `turns_sha256` covers role, line feed, text, line feed for every turn; `loss_sha256` covers the
-    unescaped text under the mask. A digest can only be taken in order, so the parts of a
-    conversation stream through one task here, with one part in memory at a time.
+    unescaped text under the mask. A `whole` example is digested where it lies, so its text is not
+    shuffled. A digest can only be taken in order, so the parts of any other conversation stream
+    through one task here, a batch at a time.
     """
 
-    def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def in_order(rows: Iterator[tuple]) -> Iterator[tuple]:
         for conv_id, parts in groupby(rows, itemgetter(0)):
-            said, learned = sha256(), sha256()
-            n_turns, loss_chars, length, rewrites = 0, 0, 0, False
-            for _, formatted, loss_spans, part_rewrites in parts:
-                turns = parse(formatted)
-                loss = "".join(unescape(formatted[span["start"] : span["stop"]]) for span in loss_spans)
-                said.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-                learned.update(loss.encode())
-                n_turns += len(turns)
-                loss_chars += len(loss)
-                length += len(formatted)
-                rewrites |= part_rewrites
-            yield conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), length, rewrites
-
-    ordered = examples.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    outputs = ordered.select("conv_id", "formatted", "loss_spans", "rewrites_history")
-    return map_rows(outputs, digests, _READ_BACK)
+            _, digests, output = next(parts)
+            yield conv_id, digests or _digests(chain([output], map(itemgetter(2), parts)))
+
+    in_place = map_values(lambda output: output and _digests([output]), _DIGESTS)
+    whole, output = F.col("whole"), F.struct("formatted", "loss_spans", "rewrites_history")
+    rows = examples.select(
+        "conv_id",
+        "part",
+        in_place(F.when(whole, output)).alias("digests"),
+        F.when(~whole, output).alias("output"),
+    )
+    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "part").drop("part")
+    digested = map_rows(ordered, in_order, pa.schema({"conv_id": pa.int64(), "digests": _DIGESTS}))
+    return digested.select("conv_id", "digests.*")
+
+
+def _digests(outputs: Iterable[dict]) -> dict:
+    said, learned = sha256(), sha256()
+    totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
+    for output in outputs:
+        formatted = output["formatted"]
+        turns = parse(formatted)
+        loss = "".join(unescape(formatted[span["start"] : span["stop"]]) for span in output["loss_spans"])
+        said.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
+        learned.update(loss.encode())
+        totals["n_turns"] += len(turns)
+        totals["loss_chars"] += len(loss)
+        totals["formatted_chars"] += len(formatted)
+        totals["rewrites_history"] |= output["rewrites_history"]
+    return {**totals, "turns_sha256": said.hexdigest(), "loss_sha256": learned.hexdigest()}

@@ -65,6 +65,16 @@ def test_an_example_has_its_text_and_mask(spark):
     assert list(map(tuple, example.loss_spans)) == [(18, 24)]
 
 
+def test_only_an_example_with_no_part_before_or_after_it_is_whole(spark, spread_out):
+    numbers = {1: [0, 1], 2: [0, 1, 2], 3: [0, 9], 4: [0, 0, 0], 5: [4], 6: [None, -5], None: [1, 2]}
+    rows = [(conv_id, number, "assistant", "ok") for conv_id, some in numbers.items() for number in some]
+    examples = format_conversations(spark.createDataFrame(rows, TURNS), part_turns=2)
+    assert sorted(row.conv_id for row in examples.where("whole").collect()) == [1, 6]
+    assert {row.conv_id: row[1:5] for row in read_back(examples).collect()} == {
+        conv_id: digests([("assistant", "ok")] * len(some)) for conv_id, some in numbers.items()
+    }
+
+
 def test_nulls_ties_and_long_conversations_lose_no_turn(spark, spread_out):
     long = [("assistant" if n % 2 else "user", f"turn {n}") for n in range(3000)]
     rows = [(1, n, *turn) for n, turn in enumerate(long)] + [(2, 7, "assistant", "again")] * 50
