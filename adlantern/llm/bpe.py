@@ -41,7 +41,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded_text`: the strings of the row's `token_ids`, special ones included, joined together.
 
     Null and unknown ids are skipped, a null list gives an empty text, and bytes that don't form a
-    character become U+FFFD.
+    character become U+FFFD. Each row is decoded by itself, however long, no rows give no rows, and
+    other columns pass through, except that an earlier `decoded_text` is replaced.
     """
     codec = per_worker(rows.sparkSession, BytePairCodec(vocabulary))
 

@@ -60,7 +60,9 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, bucket_bytes
     because a cut may fall inside a character. A bucket stands for at most about `bucket_bytes` of text.
 
     A null text, or one shorter than `min_bytes`, loses nothing. Every row is a document, whatever
-    its id, so a row that comes twice repeats itself and loses all of its text.
+    its id, so a row that comes twice repeats itself and loses all of its text. A long text is read
+    whole, no rows give no rows, and other columns pass through unless a finding of the same name
+    replaces them.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
