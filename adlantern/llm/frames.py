@@ -35,6 +35,11 @@ def row_key() -> Column:
     return F.unhex(F.concat(*halves)).alias("key")
 
 
+def text_key(text: Column) -> Column:
+    """16 bytes that stand for a text of any length."""
+    return F.unhex(F.md5(text)).alias("key")
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Evaluate a struct once per row and add its fields as columns, replacing any of the same name."""
     name = _unused_name(rows)
@@ -43,14 +48,16 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in names}).drop(name)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
-    """Join documents to `findings`, which has at most one row per `row_key`, and add what follows.
+def with_findings(
+    docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Column], by: Column | None = None
+) -> DataFrame:
+    """Join documents to `findings`, which has at most one row per `key`, and add what follows.
 
-    `fields` gets the document's row of findings as a struct, null if there is none, and returns
-    the struct whose fields are added.
+    A document's key is `by`, or else its `row_key`. `fields` gets the document's row of findings as a
+    struct, null if there is none, and returns the struct whose fields are added.
     """
     key = _unused_name(docs)
-    keyed = docs.withColumn(key, row_key())
+    keyed = docs.withColumn(key, row_key() if by is None else by)
     found = _unused_name(keyed)
     packed = findings.select(F.col("key").alias(key), F.struct(*findings.drop("key").columns).alias(found))
     return with_fields(lookup(keyed, packed, key), fields(F.col(found))).drop(key, found)

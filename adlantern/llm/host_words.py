@@ -1,19 +1,24 @@
-"""Splitting run-together names, such as `cheappills`, into words by a unigram model."""
+"""Splitting run-together names, such as `cheappills`, into words by a unigram model.
+
+The model is a table of every word of a corpus, however many there are. Each distinct name is joined
+with the words that it contains, and is then split once, from those alone.
+"""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection, Mapping
-from itertools import accumulate
-from math import inf, log
+from dataclasses import dataclass
+from math import log
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlantern.llm.frames import settle
+from adlantern.llm.frames import settle, text_key
+from adlantern.llm.tasks import map_values
+from adlantern.operators.joins import lookup
 
 MAX_WORD_LENGTH = 24
-REMEMBERED_NAMES = 100_000
 
 # Short words are mostly known, so an unknown one is no likelier for having fewer letters than this.
 USUAL_UNKNOWN_LENGTH = 5
@@ -21,33 +26,30 @@ USUAL_UNKNOWN_LENGTH = 5
 # The probability given to a word that must be known, unless the corpus gives it more.
 KNOWN_WORD_PROBABILITY = 1e-4
 
-_LETTERS = re.compile(r"[^\W\d_]+")
 
+@dataclass(frozen=True)
+class Unigrams:
+    """A table of each `word` and its `cost`: the negative logarithm of its share of `total` sightings."""
+
+    costs: DataFrame
+    total: float
 
+
+@dataclass(frozen=True)
 class WordSegmenter:
     """Finds the likeliest split by the Viterbi algorithm. An unknown word is ten times rarer per letter."""
 
-    def __init__(self, counts: Mapping[str, int], known_words: Collection[str] = ()):
-        total = max(sum(counts.values()), 1 / KNOWN_WORD_PROBABILITY)
-        floor = {word: max(counts.get(word, 0), total * KNOWN_WORD_PROBABILITY) for word in known_words}
-        self._costs = {word: log(total / count) for word, count in {**counts, **floor}.items()}
-        self._unknown_costs = [
-            log(total) + max(length, USUAL_UNKNOWN_LENGTH) * log(10) for length in range(MAX_WORD_LENGTH + 1)
-        ]
-        self._remembered: dict[str, list[str]] = {}
+    costs: Mapping[str, float]
+    total: float
 
     def cost(self, word: str) -> float:
         """The negative logarithm of a word's probability."""
-        return self._costs.get(word, self._unknown_costs[len(word)])
-
-    def words(self, text: str) -> list[str]:
-        """The lower-cased words of every run of letters in a text."""
-        if len(self._remembered) > REMEMBERED_NAMES:
-            self._remembered.clear()
-        names = _LETTERS.findall(text.lower())
-        return [word for name in names for word in self._remembered.get(name) or self._segment(name)]
+        if word in self.costs:
+            return self.costs[word]
+        return log(self.total) + max(len(word), USUAL_UNKNOWN_LENGTH) * log(10)
 
-    def _segment(self, name: str) -> list[str]:
+    def words(self, name: str) -> list[str]:
+        """The words that spell the name at the least cost."""
         # For each prefix of the name: the cost of its best split, and where that split's last word starts.
         best = [(0.0, 0)]
         for stop in range(1, len(name) + 1):
@@ -58,26 +60,56 @@ class WordSegmenter:
             start = best[stop][1]
             words.append(name[start:stop])
             stop = start
-        words.reverse()
-        if len(name) <= 2 * MAX_WORD_LENGTH:
-            self._remembered[name] = words
-        return words
+        return words[::-1]
 
 
-def fit_segmenter(
-    texts: DataFrame, known_words: Collection[str] = (), vocabulary_size: int = 200_000
-) -> WordSegmenter:
-    """Count the words of every `text`. The model lists the commonest, and rates all others by length.
+def names_in(text: Column) -> Column:
+    """Every run of letters in a text, lower-cased."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
-    The least count that fits into `vocabulary_size` is found first, so only listed words are gathered.
-    """
+
+def count_unigrams(texts: DataFrame, known_words: Collection[str] = ()) -> Unigrams:
+    """Count the words of every `text`. A run of over `MAX_WORD_LENGTH` letters is a name, not a word."""
     counts = settle(
-        texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word"))
+        texts.select(F.explode(names_in(F.col("text"))).alias("word"))
         .where(F.length("word") <= MAX_WORD_LENGTH)
         .groupBy("word")
         .count()
     )
-    levels = counts.groupBy("count").agg(F.count("word")).orderBy(F.desc("count")).take(vocabulary_size)
-    sizes = accumulate(n_words for _, n_words in levels)
-    least = min((count for (count, _), size in zip(levels, sizes) if size <= vocabulary_size), default=inf)
-    return WordSegmenter(dict(counts.where(F.col("count") >= least).collect()), known_words)
+    total = max(counts.agg(F.sum("count")).first()[0] or 0, 1 / KNOWN_WORD_PROBABILITY)
+    known = texts.sparkSession.tvf.explode(F.lit(sorted(known_words)).cast("array<string>")).toDF("word")
+    floored = counts.unionByName(known.withColumn("count", F.lit(total * KNOWN_WORD_PROBABILITY)))
+    return Unigrams(settle(floored.groupBy("word").agg(F.log(total / F.max("count")).alias("cost"))), total)
+
+
+def split_texts(texts: DataFrame, unigrams: Unigrams) -> DataFrame:
+    """For the `text_key` of each distinct `text` with a letter: its `splits`, a list of words per name."""
+    text = F.col("text")
+    distinct = texts.select("text").distinct().select(text_key(text), names_in(text).alias("names"))
+    placed = settle(distinct.select("key", F.posexplode("names").alias("position", "name")))
+    splits = settle(_split_names(settle(placed.select("name").distinct()), unigrams))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "words")))
+    return lookup(placed, splits, "name").groupBy("key").agg(in_order.words.alias("splits"))
+
+
+def _split_names(names: DataFrame, unigrams: Unigrams) -> DataFrame:
+    """Each distinct `name` with its `words`. Its substrings travel with its key, as a name may be long."""
+    total = unigrams.total
+
+    def split(name: str, known: list[dict] | None) -> list[str]:
+        return WordSegmenter({entry["word"]: entry["cost"] for entry in known or ()}, total).words(name)
+
+    names = names.select(text_key(F.col("name")), "name")
+    from_each_letter = F.regexp_extract_all("name", F.lit(f"(?=(.{{1,{MAX_WORD_LENGTH}}}))."), 1)
+    substrings = (
+        names.select("key", F.explode(from_each_letter).alias("ahead"))
+        .select("key", "ahead", F.explode(F.sequence(F.lit(1), F.length("ahead"))).alias("length"))
+        .select("key", F.left("ahead", "length").alias("word"))
+    )
+    contained = (
+        lookup(substrings, unigrams.costs, "word", "inner")
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("word", "cost")).alias("known"))
+    )
+    words = map_values(split, pa.list_(pa.string()))
+    return names.join(contained, "key", "left").select("name", words("name", "known").alias("words"))

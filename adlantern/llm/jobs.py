@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from adlantern.llm import bpe
 from adlantern.llm.decontamination import flag_contamination
-from adlantern.llm.host_words import fit_segmenter
+from adlantern.llm.frames import settle
+from adlantern.llm.host_words import count_unigrams
 from adlantern.llm.line_dedup import drop_repeated_lines
 from adlantern.llm.near_dedup import group_near_duplicates
 from adlantern.llm.quality_classifier import fit_quality_model, grades_from_labels, score_quality
 from adlantern.llm.quality_rules import BASE_RULES, apply_quality_rules
 from adlantern.llm.suffix_dedup import remove_repeated_passages
 from adlantern.llm.token_counts import count_tokens
-from adlantern.llm.url_filter import SPAM_WORDS, UrlRule, fit_url_model, judge_urls
+from adlantern.llm.url_filter import SPAM_WORDS, UrlRule, fit_url_model, judge_urls, split_addresses
 from adlantern.llm.vocabulary import load_vocabulary
 
 URL_RULES = (
@@ -79,8 +80,8 @@ def url_verdict_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The verdict on each page's address. The words of host names are learned from the pages' titles."""
     pages = read_corpus_table(spark, corpus_dir, "pages")
     titles = pages.select(F.regexp_extract("html", "(?i)<title[^<>]*>([^<]*)", 1).alias("text"))
-    model = fit_url_model(pages, fit_segmenter(titles, SPAM_WORDS))
-    return judge_urls(pages, URL_RULES, model).select(
+    addresses = settle(split_addresses(pages.select("page_id", "url"), count_unigrams(titles, SPAM_WORDS)))
+    return judge_urls(addresses, URL_RULES, fit_url_model(addresses)).select(
         *("page_id", "host", "path", "rule", "verdict", "block_log_odds"),
         F.array_join("host_words", " ").alias("host_words"),
     )

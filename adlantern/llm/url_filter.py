@@ -11,8 +11,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlantern.llm.frames import lower_ascii, text_or_empty, with_fields
-from adlantern.llm.host_words import WordSegmenter
+from adlantern.llm.frames import lower_ascii, text_key, text_or_empty, with_fields, with_findings
+from adlantern.llm.host_words import Unigrams, names_in, split_texts
 from adlantern.llm.tasks import map_values, per_worker
 
 # Words are hashed to so many features, which bounds the model whatever the number of addresses.
@@ -48,7 +48,6 @@ class UrlRule:
 class UrlModel:
     """Multinomial naive Bayes, as log odds of blocking: a prior, and what each hashed word adds."""
 
-    segmenter: WordSegmenter
     prior: float
     weights: np.ndarray
 
@@ -57,34 +56,49 @@ class UrlModel:
         return self.prior + sum(map(self.weights.item, _features(words)))
 
 
+def split_addresses(pages: DataFrame, unigrams: Unigrams) -> DataFrame:
+    """Add each `url`'s `host` and `path`, and the `host_words` and `path_words` that they run together.
+
+    The host is all between the first `://` and the next `/`, `?` or `#`, with A to Z lower-cased. A null
+    address, or one without `://`, has an empty host and path, and no words. Repeated rows are each
+    returned. A long address is read whole, no rows give no rows, and other columns pass through unless
+    a finding of the same name replaces them. Those are shuffled once, so leave out any large ones.
+    """
+
+    def words(found: Column) -> Column:
+        splits, in_host = F.coalesce(found.splits, F.array()), F.size(names_in(F.col("host")))
+        return F.struct(
+            F.flatten(F.slice(splits, 1, in_host)).alias("host_words"),
+            F.flatten(F.slice(splits, in_host + 1, F.size(splits))).alias("path_words"),
+        )
+
+    pages, address = pages.withColumns({"host": _host(), "path": _path()}), F.concat("host", "path")
+    findings = split_texts(pages.select(address.alias("text")), unigrams)
+    return with_findings(pages, findings, words, text_key(address))
+
+
 def fit_url_model(
-    pages: DataFrame,
-    segmenter: WordSegmenter,
+    addresses: DataFrame,
     blocked: Column | None = None,
     seed_words: Collection[str] = SPAM_WORDS,
     seed_count: float = 10,
     smoothing: float = 1,
 ) -> UrlModel:
-    """Count the host and path words of every `url` by class.
+    """Count the host and path words of every row of `split_addresses` by class.
 
     `blocked` gives the class where somebody has judged the page. Elsewhere an address counts as
     blocked if it has one of `seed_words`, so the model also learns the words that go with those.
     Each seed word starts with `seed_count` sightings. Smoothing is shared between the classes by
     their size, so a word that was never seen favours neither.
     """
-    shared, seeds = per_worker(pages.sparkSession, segmenter), frozenset(seed_words)
-
-    def read(address: str) -> tuple:
-        words = shared().words(address)
-        return _features(words), not seeds.isdisjoint(words)
-
-    parsed = map_values(read, pa.struct({"features": pa.list_(pa.int32()), "seeded": pa.bool_()}))
-    judged = F.lit(blocked).cast("boolean")
+    seeds = sorted(set(seed_words))
+    seeded = F.arrays_overlap(_words(), F.lit(seeds).cast("array<string>"))
+    label = F.coalesce(F.lit(blocked).cast("boolean"), seeded).cast("int")
     # One more feature, which every address has once, counts the classes.
-    features = F.explode(F.array_append("address.features", N_FEATURES))
+    features = F.array_append(map_values(_features, pa.list_(pa.int32()))(_words()), N_FEATURES)
     tallies = (
-        pages.select(judged.alias("blocked"), parsed(F.concat(_host(), _path())).alias("address"))
-        .select(F.expr("int(coalesce(blocked, address.seeded)) AS blocked"), features.alias("feature"))
+        addresses.select(label.alias("blocked"), features.alias("features"))
+        .select("blocked", F.explode("features").alias("feature"))
         .groupBy("blocked", "feature")
         .count()
         .toArrow()
@@ -96,36 +110,27 @@ def fit_url_model(
     sizes = counts.sum(axis=1, keepdims=True) + 1
     for_allowing, for_blocking = np.log1p(counts / (smoothing * sizes / sizes.sum()))
     prior = float(np.log(addresses[1] / addresses[0]))
-    return UrlModel(segmenter, prior, np.float32(for_blocking - for_allowing))
+    return UrlModel(prior, np.float32(for_blocking - for_allowing))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel) -> DataFrame:
-    """Add each `url`'s `host`, `path`, `host_words`, `block_log_odds`, fitting `rule` and `verdict`.
+def judge_urls(addresses: DataFrame, rules: Sequence[UrlRule], model: UrlModel) -> DataFrame:
+    """Add the `block_log_odds`, fitting `rule` and `verdict` of each row of `split_addresses`.
 
-    The longest rule that fits decides, the first listed among equals; without one, the model does. The
-    host is all between the first `://` and the next `/`, `?` or `#`, with A to Z lower-cased. A null
-    address, or one without `://`, has an empty host and path, and the model's prior decides. Each row
-    is judged by itself, and nothing is shuffled. Rules become part of the plan, so they are meant to be
-    a hand-kept list. A long address is read whole, no rows give no rows, and other columns pass through
-    unless a finding of the same name replaces them.
+    The longest rule that fits decides, the first listed among equals; without one, the model does, and
+    for an address without words its prior. Each row is judged by itself, and nothing is shuffled. Rules
+    become part of the plan, so they are meant to be a hand-kept list. A long address is read whole, no
+    rows give no rows, and other columns pass through unless a finding of the same name replaces them.
     """
-    shared = per_worker(pages.sparkSession, model)
-
-    def score(host: str, path: str) -> tuple:
-        model = shared()
-        host_words = model.segmenter.words(host)
-        return host_words, model.log_odds(host_words + model.segmenter.words(path))
-
-    fields = pa.struct({"host_words": pa.list_(pa.string()), "block_log_odds": pa.float64()})
-    scored = map_values(score, fields)
-    pages = with_fields(pages.withColumns({"host": _host(), "path": _path()}), scored("host", "path"))
+    shared = per_worker(addresses.sparkSession, model)
+    log_odds = map_values(lambda words: shared().log_odds(words), pa.float64())
+    scored = addresses.withColumn("block_log_odds", log_odds(_words()))
     by_rule = [
         F.when(_fits(rule), F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")))
         for rule in sorted(rules, key=lambda rule: -len(rule.name))
     ]
     guess = F.when(F.col("block_log_odds") > 0, "block").otherwise("allow")
     by_model = F.struct(F.lit(None).cast("string").alias("rule"), guess.alias("verdict"))
-    return with_fields(pages, F.coalesce(*by_rule, by_model))
+    return with_fields(scored, F.coalesce(*by_rule, by_model))
 
 
 def _fits(rule: UrlRule) -> Column:
@@ -141,5 +146,9 @@ def _path() -> Column:
     return F.regexp_extract(text_or_empty("url"), "://[^/?#]*([^?#]*)", 1)
 
 
+def _words() -> Column:
+    return F.concat("host_words", "path_words")
+
+
 def _features(words: Iterable[str]) -> list[int]:
     return [xxhash.xxh3_64_intdigest(word.encode()) % N_FEATURES for word in words]

@@ -1,15 +1,17 @@
 """Splitting host names, and judging addresses. All addresses are made up for the tests."""
 
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 from math import log
 
 import pytest
 from pyspark.sql import functions as F
 
-from adlantern.llm.host_words import WordSegmenter, fit_segmenter
+from adlantern.llm.host_words import WordSegmenter, count_unigrams
 from adlantern.llm.jobs import URL_RULES
-from adlantern.llm.url_filter import fit_url_model, judge_urls
+from adlantern.llm.url_filter import fit_url_model, judge_urls, split_addresses
+from tests.llm.samples import words
 
 SHADY, PLAIN = ["lucky", "spin", "bonus", "cash", "win"], ["garden", "river", "school", "news", "book"]
 
@@ -18,8 +20,17 @@ def pages(spark, urls):
     return spark.createDataFrame([(url,) for url in urls], "url string").coalesce(2)
 
 
+def unigrams(spark, texts=(), known_words=()):
+    return count_unigrams(pages(spark, texts).toDF("text"), known_words)
+
+
+def segmenter_of(counts):
+    total = max(sum(counts.values()), 10_000)
+    return WordSegmenter({word: log(total / count) for word, count in counts.items()}, total)
+
+
 def test_viterbi_finds_the_cheapest_of_all_splits():
-    segmenter = WordSegmenter({"a": 900, "ab": 5000, "ba": 300, "abb": 2000, "bab": 70})
+    segmenter = segmenter_of({"a": 900, "ab": 5000, "ba": 300, "abb": 2000, "bab": 70})
     draw = random.Random(1)
     for name in ("".join(draw.choices("abc", [5, 5, 1], k=9)) for _ in range(50)):
         cuts = (inner for n in range(9) for inner in combinations(range(1, 9), n))
@@ -29,30 +40,48 @@ def test_viterbi_finds_the_cheapest_of_all_splits():
 
 
 def test_a_common_word_is_not_cut_out_of_a_short_unknown_one():
-    assert WordSegmenter({"in": 9000, "big": 1000}).words("win-biginbig") == ["win", "big", "in", "big"]
+    segmenter = segmenter_of({"in": 9000, "big": 1000})
+    assert segmenter.words("win") + segmenter.words("biginbig") == ["win", "big", "in", "big"]
 
 
-def test_the_vocabulary_lists_only_as_many_of_the_commonest_words_as_fit(spark):
-    texts = spark.createDataFrame([("sun sun sun set set rise shine",)], "text string")
-    segmenter = fit_segmenter(texts, vocabulary_size=3)
-    assert segmenter.cost("sun") < segmenter.cost("set") < segmenter.cost("rise") == segmenter.cost("moon")
+def test_the_rarest_words_of_a_large_vocabulary_split_names_as_the_whole_model_would(spark, spread_out):
+    vocabulary, draw = [*words(1, 300_000), "𐐨𐐩", "w" * 24], random.Random(3)
+    names = ["".join(draw.sample(vocabulary, 2)) for _ in range(200)] + ["𐐨𐐩" + "w" * 24 + "𐐨𐐩"]
+    counts = Counter(vocabulary)
+    model, whole = unigrams(spark, [" ".join(vocabulary)]), segmenter_of(counts)
+    assert model.costs.count() == len(counts) > 250_000
+    split = split_addresses(pages(spark, [f"http://{name}" for name in names]), model).collect()
+    assert sorted("".join(row.host_words) for row in split) == sorted(names)
+    for row in split:
+        assert set(row.host_words) <= counts.keys()
+        found, best = (sum(map(whole.cost, parts)) for parts in (row.host_words, whole.words(row.host)))
+        assert found == pytest.approx(best)
 
 
-def test_held_out_hosts_are_judged_by_the_words_inside_them(spark):
-    texts = spark.createDataFrame([(" ".join(SHADY + PLAIN).title(),), (None,)], "text string")
-    segmenter, draw = fit_segmenter(texts), random.Random(2)
-    assert segmenter.words("LuckySpin24-unheardof.test") == ["lucky", "spin", "unheardof", "test"]
+def test_host_and_path_words_come_in_order(spark):
+    expected = {
+        "http://LuckySpin24-unheardof.test": (["lucky", "spin", "unheardof", "test"], []),
+        "http://10.0.0.1/spin/casinospin?cash": ([], ["spin", "casino", "spin"]),
+        "http://win.winwin/" + "cashbonus" * 2000: (["win"] * 3, ["cash", "bonus"] * 2000),
+        None: ([], []),
+    }
+    split = split_addresses(pages(spark, expected), unigrams(spark, SHADY, ["casino"])).collect()
+    assert {row.url: (row.host_words, row.path_words) for row in split} == expected
 
+
+def test_held_out_hosts_are_judged_by_the_words_inside_them(spark):
+    known, draw = unigrams(spark, [" ".join(SHADY + PLAIN).title(), None]), random.Random(2)
     urls = sorted({f"http://{''.join(draw.sample(kind, 3))}.test/a" for kind in [SHADY, PLAIN, PLAIN] * 40})
     is_shady = F.col("url").rlike("|".join(SHADY))
-    model = fit_url_model(pages(spark, urls[::2]), segmenter, blocked=is_shady)
-    judged = judge_urls(pages(spark, urls[1::2]), [], model).select(is_shady, "verdict")
+    seen, held_out = (split_addresses(pages(spark, urls[half::2]), known) for half in (0, 1))
+    judged = judge_urls(held_out, [], fit_url_model(seen, blocked=is_shady)).select(is_shady, "verdict")
     assert set(map(tuple, judged.collect())) == {(True, "block"), (False, "allow")}
 
 
 def test_seed_words_label_the_addresses_and_counts_give_the_odds(spark):
     table = pages(spark, ["http://casino-win/"] * 3 + ["http://school/news"] * 5)
-    model = fit_url_model(table, WordSegmenter({}), seed_words=["casino"], seed_count=4, smoothing=2)
+    addresses = split_addresses(table, unigrams(spark))
+    model = fit_url_model(addresses, seed_words=["casino"], seed_count=4, smoothing=2)
     assert model.log_odds(["unseen"]) == pytest.approx(log(4 / 6))
     assert model.log_odds(["win", "win", "casino", "news"]) == pytest.approx(log(4 / 6 * 4 * 4 * 8 / 6))
 
@@ -73,13 +102,14 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "http://" + "a" * 5000: ("a" * 5000, "", None, "allow"),
         **dict.fromkeys(["example.net/en/", "", None], ("", "", None, "allow")),
     }
-    clashing = dict.fromkeys(["host", "Rule", "address"], F.lit(1))
+    clashing = dict.fromkeys(["host", "Rule", "key", "text", "features", "path_words"], F.lit(1))
     table = pages(spark, [*expected, *expected]).withColumns(clashing)
-    judged = judge_urls(table, URL_RULES, fit_url_model(table, WordSegmenter({}))).collect()
+    addresses = split_addresses(table, unigrams(spark))
+    judged = judge_urls(addresses, URL_RULES, fit_url_model(addresses)).collect()
     assert len(judged) == 2 * len(expected)
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in judged} == expected
 
 
 def test_no_pages_give_no_verdicts(spark):
-    table = pages(spark, [])
-    assert judge_urls(table, URL_RULES, fit_url_model(table, fit_segmenter(table.toDF("text")))).isEmpty()
+    addresses = split_addresses(pages(spark, []), unigrams(spark))
+    assert judge_urls(addresses, URL_RULES, fit_url_model(addresses)).isEmpty()
