@@ -115,3 +115,16 @@ def quality_rule_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
         "kept",
         F.array_join("failed_rules", ",").alias("failed_rules"),
     )
+
+
+REPORTS = (
+    repeated_passage_report,
+    near_duplicate_report,
+    bpe_round_trip_report,
+    token_count_report,
+    repeated_line_report,
+    url_verdict_report,
+    quality_grade_report,
+    contamination_report,
+    quality_rule_report,
+)
