@@ -57,7 +57,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, bucket_bytes
 
     Every occurrence goes, overlapping ones and those within one document too. Adds `n_bytes`,
     `n_removed`, the maximal `removed_spans` as byte offsets, and `kept_bytes`, which is binary
-    because a cut may fall inside a character. A bucket stands for at most about `bucket_bytes` of text.
+    because a cut may fall inside a character. A bucket stands for about `bucket_bytes` of text or less,
+    until there are `MAX_BUCKETS` of them; a larger corpus has larger buckets and is just as exact.
 
     A null text, or one shorter than `min_bytes`, loses nothing. Every row is a document, whatever
     its id, so a row that comes twice repeats itself and loses all of its text. A long text is read
