@@ -26,6 +26,9 @@ from adlantern.llm.text_blocks import TextBlock, map_blocks
 from adlantern.operators.graphs import connected_components
 from adlantern.operators.joins import lookup
 
+# Before a node meets more than so many nodes of one component, it is compared with all of them at once.
+CROWD = 32
+
 
 def group_near_duplicates(
     docs: DataFrame, similarity: float = 0.75, shingle_words: int = 5, bands: int = 48, band_width: int = 5
@@ -54,8 +57,8 @@ def group_near_duplicates(
 
     links = _confirmed(_pairs_with_centres(members, threshold), sets, threshold)
     labels = connected_components(links)
-    prefixes = settle(_prefixes(sets.join(_unsettled_nodes(members, labels), "node"), threshold))
-    if not (further := _confirmed(_pairs_across_components(prefixes, threshold), sets, threshold)).isEmpty():
+    unsettled = sets.join(_unsettled_nodes(members, labels), "node")
+    if not (further := _confirmed(_pairs_across_components(unsettled, threshold), sets, threshold)).isEmpty():
         labels = connected_components(labels.toDF("source", "target").unionByName(further))
 
     labelled = settle(_with_component(nodes.select("node", "set_digest", "first_id"), labels))
@@ -167,23 +170,40 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _pairs_across_components(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+def _pairs_across_components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pair each node with the no larger ones of other components that its prefix doesn't rule out.
 
     A node first meets one summary per shingle and component, and a component's nodes only if the
-    best case among them could do. So the nodes of one large group never meet each other.
+    best case among them could do. So the nodes of one large group never meet each other, and neither
+    do those of two large groups whose pooled shingles have too little in common.
     """
+    prefixes = settle(_prefixes(sets, threshold))
     smaller = prefixes.where(_enough(F.col("rest"), F.col("size"), F.col("size"), threshold)).toDF(
         "shingle", "target", "other_component", "other_size", "other_rest"
     )
     best_cases = smaller.groupBy("shingle", "other_component").agg(
-        F.min("other_size").alias("other_size"), F.max("other_rest").alias("other_rest")
+        F.min("other_size").alias("other_size"),
+        F.max("other_rest").alias("other_rest"),
+        (F.count("*") > CROWD).alias("crowded"),
     )
     possible = (
         (F.col("component") != F.col("other_component"))
         & (F.col("other_size") <= F.col("size"))
         & _enough(F.least("rest", "other_rest"), F.col("size"), F.col("other_size"), threshold)
     )
-    hopeful = lookup(prefixes, best_cases, "shingle", "inner").where(possible)
+    hopeful = settle(lookup(prefixes, best_cases, "shingle", "inner").where(possible))
+    if not (crowded := hopeful.where("crowded")).isEmpty():
+        bounded = lookup(hopeful, _pooled_overlaps(crowded, sets), ["node", "other_component"])
+        hopeful = bounded.withColumn("rest", F.least("rest", "overlap")).where(possible)
     pairs = lookup(hopeful.drop("other_size", "other_rest"), smaller, ["shingle", "other_component"], "inner")
     return pairs.where(possible).selectExpr("node AS source", "target")
+
+
+def _pooled_overlaps(meetings: DataFrame, sets: DataFrame) -> DataFrame:
+    """How many of each `node`'s shingles its `other_component` has at all. No one set there has more."""
+    meetings, shingle = meetings.select("node", "other_component").distinct(), "explode(shingles) AS shingle"
+    met = meetings.selectExpr("other_component AS component").distinct()
+    pooled = lookup(sets, met, "component", "inner").selectExpr("component AS other_component", shingle)
+    held = lookup(meetings, sets, "node", "inner").selectExpr("node", "other_component", shingle)
+    shared = lookup(held, pooled.distinct(), ["other_component", "shingle"], "inner")
+    return shared.groupBy("node", "other_component").agg(F.count("*").alias("overlap"))

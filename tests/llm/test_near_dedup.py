@@ -85,7 +85,9 @@ def test_groups_without_a_centre_lose_no_link(spark, spread_out):
     assert_exact(spark, tangled_rows())
 
 
-def test_the_prefix_filter_finds_what_the_centres_miss(spark, monkeypatch):
+@pytest.mark.parametrize("crowd", [near_dedup.CROWD, 1])
+def test_the_prefix_filter_finds_what_the_centres_miss(spark, monkeypatch, crowd):
+    monkeypatch.setattr(near_dedup, "CROWD", crowd)
     with_centres = near_dedup._pairs_with_centres
     monkeypatch.setattr(
         near_dedup,
@@ -93,3 +95,20 @@ def test_the_prefix_filter_finds_what_the_centres_miss(spark, monkeypatch):
         lambda members, threshold: with_centres(members.where("bucket_size = 2"), threshold),
     )
     assert_exact(spark, tangled_rows())
+
+
+@pytest.mark.parametrize(("crowd", "linear"), [(near_dedup.CROWD, True), (1000, False)])
+def test_pooling_keeps_large_groups_just_short_of_the_threshold_apart(spark, monkeypatch, crowd, linear):
+    core, passages = words(7, 136), [words(seed, 32) for seed in (8, 9, 10)]
+    originals = [one + core + other for one, other in combinations(passages, 2)]
+    rows = [(n, " ".join([*originals[n % 3], f"own{n}"])) for n in range(300)]
+    confirmed, compared = near_dedup._confirmed, []
+
+    def counting(pairs, sets, threshold):
+        compared.append(pairs.distinct().count())
+        return confirmed(pairs, sets, threshold)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    monkeypatch.setattr(near_dedup, "CROWD", crowd)
+    assert set(assert_exact(spark, rows).values()) == {0, 1, 2}
+    assert (sum(compared) < 10 * len(rows)) == linear
