@@ -35,8 +35,12 @@ def flag_contamination(
     min_coverage: float = 0.5,
     min_tile_words: int = 4,
     block_bytes: int = 32 << 20,
+    passage_words: int = 8,
 ) -> DataFrame:
-    """Add the `leaks` of each document: the items of which tiles cover `min_coverage` of the words.
+    """Add the `leaks` of each document: the items of which it holds a large share or a verbatim passage.
+
+    An item leaks if tiles cover `min_coverage` of its words, or if one tile has at least `passage_words`,
+    however long the item is.
 
     `benchmark` has `item_id` and `text`. A leak has the `coverage`, `item_id`, `n_tiles` and
     `longest_tile`; the best covered comes first. A document with any is `contaminated`. Words are
@@ -55,7 +59,7 @@ def flag_contamination(
 
     def leaks_of_block(number: int) -> Column:
         block = items.where(F.pmod(F.xxhash64(*items.columns), n_blocks) == number).toArrow()
-        index = per_worker(docs.sparkSession, SeedIndex(block, min_tile_words, min_coverage))
+        index = per_worker(docs.sparkSession, SeedIndex(block, min_tile_words, min_coverage, passage_words))
         return map_blocks(_comparable_text(), lambda texts: index().leaks(texts), spark_type(_LEAKS))
 
     if n_blocks == 1:
@@ -79,8 +83,8 @@ def _verdict(leaks: Column) -> Column:
 class SeedIndex:
     """A block of items by their seeds: the runs of words as long as the shortest tile."""
 
-    def __init__(self, items: pa.Table, seed_words: int, min_coverage: float):
-        self._seed_words, self._min_coverage = seed_words, min_coverage
+    def __init__(self, items: pa.Table, seed_words: int, min_coverage: float, passage_words: int):
+        self._seed_words, self._min_coverage, self._passage_words = seed_words, min_coverage, passage_words
         self._item_ids = items["item_id"].to_pylist()
         words, seeds, inside = self._read(as_block(items["text"].combine_chunks()))
         self._words, self._bounds = words.hashes, words.bounds
@@ -90,7 +94,7 @@ class SeedIndex:
         self._filter[self._seeds >> (64 - _FILTER_BITS)] = True
 
     def leaks(self, block: TextBlock) -> pa.Array:
-        """For each text, the items that it covers well enough."""
+        """For each text, the items that it covers well enough or quotes a passage of."""
         words, seeds, inside = self._read(block)
         hits = np.flatnonzero(self._filter[seeds >> (64 - _FILTER_BITS)] & inside)
         hits = hits[self._seeds.take(np.searchsorted(self._seeds, seeds[hits]), mode="clip") == seeds[hits]]
@@ -110,13 +114,15 @@ class SeedIndex:
         ranges = zip(np.searchsorted(self._seeds, distinct), np.searchsorted(self._seeds, distinct, "right"))
         seeded = self._under_seeds(np.concatenate([self._places[first:last] for first, last in ranges]))
         items, n_seeded = np.unique_counts(np.searchsorted(self._bounds, seeded, "right") - 1)
-        for item in items[n_seeded / (self._bounds[items + 1] - self._bounds[items]) >= self._min_coverage]:
+        shares = n_seeded / (self._bounds[items + 1] - self._bounds[items])
+        for item in items[(shares >= self._min_coverage) | (n_seeded >= self._passage_words)]:
             pattern = self._words[self._bounds[item] : self._bounds[item + 1]]
             # Of a long text, only words under this item's seeds can be tiled. A zero stands for each gap.
             places = self._under_seeds(hits[np.isin(seeds, window_hashes(pattern, self._seed_words))])
             text = np.insert(words[places], np.flatnonzero(np.diff(places) > 1) + 1, 0)
             lengths = [length for *_, length in greedy_tiles(pattern, text, self._seed_words)]
-            if lengths and (coverage := sum(lengths) / len(pattern)) >= self._min_coverage:
+            coverage = sum(lengths) / len(pattern)
+            if lengths and (coverage >= self._min_coverage or lengths[0] >= self._passage_words):
                 yield coverage, self._item_ids[item], len(lengths), lengths[0]
 
     def _under_seeds(self, starts: np.ndarray) -> np.ndarray:

@@ -95,7 +95,7 @@ def quality_grade_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def contamination_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Whether each document holds at least half of some benchmark item, and of which it holds most."""
+    """Whether each document holds half or a passage of some benchmark item, and of which it holds most."""
     docs, benchmark = (read_corpus_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
     worst = F.get("leaks", 0)
     return flag_contamination(docs, benchmark).select(

@@ -56,7 +56,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds half of an item of the folder's `benchmark`. Null and empty texts stay."""
+    """Drop every row that holds half of an item of the folder's `benchmark`, or eight of its words in a row.
+
+    Null and empty texts stay.
+    """
     flagged = flag_contamination(_set_aside(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return _restored(flagged.where("NOT contaminated"), docs)
 

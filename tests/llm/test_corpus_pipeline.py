@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from adlantern.llm import bpe
-from tests.llm.samples import ODD_ROWS, documents, prose
+from tests.llm.samples import ODD_ROWS, documents, prose, words
 
 FOOTER, ITEM = prose(500, 12), prose(501, 20)
 
@@ -41,6 +41,19 @@ def test_every_stage_takes_effect(spark, corpus_dir, vocabulary):
     assert (texts[200], texts[201]) == (f"{prose(200, 80)}\n{FOOTER}", prose(201, 80))
 
 
+def test_a_quoted_item_is_found_after_line_dedup_took_its_middle(spark, tmp_path):
+    item = "\n".join(" ".join(words(600 + n, length)) for n, length in enumerate([11, 30, 11]))
+    rows = [(n, f"{prose(n, 80)} {item} {prose(10 + n, 80)}") for n in (1, 2)]
+    tables = {
+        "documents": documents(spark, [*rows, (3, prose(3, 80))]),
+        "labels": spark.createDataFrame([], "doc_id long, quality int, toxic int"),
+        "benchmark": spark.createDataFrame([(1, item)], "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [3]
+
+
 def test_lengths_follow_the_stripped_texts(spark, corpus_dir):
     docs = documents(spark, [(1, FOOTER), (2, f"own\n{FOOTER}"), (3, None)]).withColumn("n_chars", F.lit(-1))
     stripped = corpus_pipeline.strip_repeated_lines(spark, docs, corpus_dir)

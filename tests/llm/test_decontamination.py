@@ -55,10 +55,23 @@ def test_whole_rearranged_and_partial_leaks(spark, block_bytes):
         2: [(1.0, 1, 3, 20)],
         3: [(1.0, 1, 1, 40)],
         4: [(0.5, 1, 1, 20)],
+        5: [(0.475, 1, 1, 19)],
         7: [(1.0, None, 1, 20), (0.75, 1, 1, 30)],
+        8: [(0.375, 1, 1, 15)],
+        9: [(0.375, 1, 1, 15)],
     }
 
 
+def test_a_leak_is_one_long_passage_or_half_an_item_in_short_ones(spark):
+    item, long_item = words(1, 40), words(2, 1000)
+    pieces = [word for at in range(0, 40, 10) for word in (*item[at : at + 5], "x")]
+    texts = {1: long_item[500:508], 2: long_item[500:507], 3: pieces, 4: pieces[1:]}
+    docs = documents(spark, [(n, " ".join(text)) for n, text in texts.items()])
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(long_item))], BENCHMARK)
+    leaks = {row.doc_id: list(map(tuple, row.leaks)) for row in flag_contamination(docs, benchmark).collect()}
+    assert leaks == {1: [(0.008, 2, 1, 8)], 2: [], 3: [(0.5, 1, 4, 5)], 4: []}
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     flagged = flag_contamination(documents(spark, ODD_ROWS), spark.createDataFrame([], BENCHMARK))
     assert [row.contaminated for row in flagged.collect()] == [False] * len(ODD_ROWS)
