@@ -9,7 +9,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from hashlib import sha256
-from itertools import chain, groupby, islice, pairwise
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -38,7 +38,7 @@ _RANGE = {"start": pa.int32(), "stop": pa.int32()}
 _EXAMPLES = pa.schema(
     {
         "conv_id": pa.int64(),
-        "part": pa.struct({"stretch": pa.int64(), "overflow": pa.int32()}),
+        "part": pa.int32(),
         "whole": pa.bool_(),
         "formatted": pa.string(),
         "turn_spans": pa.list_(
@@ -64,16 +64,19 @@ def format_conversations(
     turns: DataFrame,
     template: Template = render,
     loss_roles: Collection[str] = ("assistant",),
-    part_turns: int = 256,
+    part_turns: int | None = None,
 ) -> DataFrame:
     """One training example per conversation, from rows of `conv_id`, `turn`, `role` and `text`.
 
     An example has the `formatted` text, its `turn_spans`, the `loss_spans` over the words of
     `loss_roles`, and whether the template `rewrites_history`. Other input columns are ignored.
 
-    Every `part_turns` turn numbers begin a further example, and `part` sorts them. That spreads a
-    very long conversation over tasks and bounds the rendering, which is quadratic; no turn is lost.
-    An example is `whole` if its turn numbers are below `part_turns` and no other follows it.
+    A conversation is always rendered in full, since a template may look at any earlier turn. That
+    happens in one task, and takes time quadratic in the number of turns.
+
+    With `part_turns`, the finished text comes in rows of so many turns, however those are numbered.
+    Joined in the order of `part` they are the example, and a row that holds all of it is `whole`.
+    Rewritten history has no borders between turns, so such an example stays in one row.
 
     A null role or text is empty, a null turn comes first, and rows without `conv_id` form one
     conversation. Rows that share a turn number all stay, ordered by role and text. A long text is
@@ -81,33 +84,30 @@ def format_conversations(
     """
 
     def examples(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (conv_id, stretch), group in groupby(rows, itemgetter(0, 1)):
-            said = (Turn(role, text) for *_, role, text in group)
-            first = next(said)
-            goes_on = first.role is None
-            parts = _in_parts(said if goes_on else chain([first], said), part_turns)
-            for overflow, (part, following) in enumerate(pairwise(chain(parts, [None]))):
-                formatted, spans, rewrites = locate_turns(template, part)
-                loss = [(span.text_start, span.text_stop) for span in spans if span.role in loss_roles]
-                whole = not (stretch or overflow or following or goes_on)
-                yield conv_id, (stretch, overflow), whole, formatted, spans, loss, rewrites
-
+        for conv_id, group in groupby(rows, itemgetter(0)):
+            formatted, spans, rewrites = locate_turns(template, [Turn(*row[2:]) for row in group])
+            whole = rewrites or part_turns is None or len(spans) <= part_turns
+            parts = [(formatted, spans)] if whole else _in_parts(formatted, spans, part_turns)
+            for part, (text, own) in enumerate(parts):
+                loss = [(span.text_start, span.text_stop) for span in own if span.role in loss_roles]
+                yield conv_id, part, whole, text, own, loss, rewrites
+
+    if part_turns is not None and part_turns < 1:
+        raise ValueError("part_turns must be at least 1")
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        F.greatest(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("stretch"),
         "turn",
         *(F.make_valid_utf8(text_or_empty(name)).alias(name) for name in Turn._fields),
     )
-    # A row without a role sorts first, and tells a conversation's first stretch that it goes on.
-    long = turns.where(F.col("turn") >= part_turns).selectExpr("bigint(conv_id) AS conv_id", "0L AS stretch")
-    rows = rows.unionByName(long.distinct(), allowMissingColumns=True)
-    ordered = rows.repartition("conv_id", "stretch").sortWithinPartitions(rows.columns)
-    return map_rows(ordered, examples, _EXAMPLES)
+    return map_rows(rows.repartition("conv_id").sortWithinPartitions(rows.columns), examples, _EXAMPLES)
 
 
-def _in_parts(turns: Iterator[Turn], size: int) -> Iterator[list[Turn]]:
-    while part := list(islice(turns, size)):
-        yield part
+def _in_parts(formatted: str, spans: list[Span], size: int) -> Iterator[tuple[str, list[Span]]]:
+    """The text of every `size` turns, with their spans counted from its start."""
+    for first in range(0, len(spans), size):
+        own = spans[first : first + size]
+        start, stop = own[0].start, own[-1].stop
+        yield formatted[start:stop], [Span(role, *(at - start for at in offsets)) for role, *offsets in own]
 
 
 def locate_turns(template: Template, turns: Sequence[Turn]) -> tuple[str, list[Span], bool]:

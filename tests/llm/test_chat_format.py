@@ -69,12 +69,35 @@ def test_only_an_example_with_no_part_before_or_after_it_is_whole(spark, spread_
     numbers = {1: [0, 1], 2: [0, 1, 2], 3: [0, 9], 4: [0, 0, 0], 5: [4], 6: [None, -5], None: [1, 2]}
     rows = [(conv_id, number, "assistant", "ok") for conv_id, some in numbers.items() for number in some]
     examples = format_conversations(spark.createDataFrame(rows, TURNS), part_turns=2)
-    assert sorted(row.conv_id for row in examples.where("whole").collect()) == [1, 6]
+    assert [row.conv_id for row in examples.where("whole").sort("conv_id").collect()] == [None, 1, 3, 5, 6]
     assert {row.conv_id: row[1:5] for row in read_back(examples).collect()} == {
         conv_id: digests([("assistant", "ok")] * len(some)) for conv_id, some in numbers.items()
     }
 
 
+def test_neither_many_turns_nor_gaps_in_their_numbers_split_an_example(spark):
+    rows = [(1, 0, *CHAT[0]), (1, 1000, *CHAT[1]), *((2, n, *turn) for n, turn in enumerate(CHAT * 75))]
+    examples = format_conversations(spark.createDataFrame(rows, TURNS)).sort("conv_id").collect()
+    assert [row.formatted for row in examples] == [render(CHAT[:2]), render(CHAT * 75)]
+
+
+def test_a_template_sees_all_earlier_turns_across_parts(spark):
+    def numbered(turns):
+        return "BEGIN\n" + "".join(f"{n} {role}: {text}\n" for n, (role, text) in enumerate(turns))
+
+    def changes_its_preamble_late(turns):
+        return ("LONG " if len(turns) > 6 else "") + numbered(turns)
+
+    chat = CHAT * 2
+    turns = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(chat)], TURNS)
+    parts = format_conversations(turns, numbered, part_turns=2).sort("part").collect()
+    assert "".join(row.formatted for row in parts) == numbered(chat)
+    masked = [[row.formatted[start:stop] for start, stop in row.loss_spans] for row in parts]
+    assert masked == [[turn.text] for turn in chat[1::2]]
+    rewritten = format_conversations(turns, changes_its_preamble_late, part_turns=2).collect()
+    assert [(row.formatted, row.rewrites_history) for row in rewritten] == [(f"LONG {numbered(chat)}", True)]
+
+
 def test_nulls_ties_and_long_conversations_lose_no_turn(spark, spread_out):
     long = [("assistant" if n % 2 else "user", f"turn {n}") for n in range(3000)]
     rows = [(1, n, *turn) for n, turn in enumerate(long)] + [(2, 7, "assistant", "again")] * 50
