@@ -60,29 +60,32 @@ def fit_ordinal_model(
     n_grades: int,
     n_features: int,
     penalty: float = 0.02,
-    passes: int = 4,
     steps: int = 150,
     features_per_pass: int = 300,
 ) -> OrdinalModel:
     """Maximise the likelihood, less `penalty` times the sum of the weights' sizes.
 
     That penalty leaves most weights at zero, as it should: few words decide a grade. So each pass
-    admits the features with the steepest gradients, and takes its `steps` on those and the ones in
-    use, not on the whole matrix.
+    admits the features with the steepest gradients, and takes its `steps` on all admitted so far, not
+    on the whole matrix. The fit ends once no feature left out has a slope above the penalty, so that
+    none could improve it. Every further pass admits a new feature, so that point is always reached.
     """
     per_grade = sum(np.bincount(grades, minlength=n_grades) for _, grades in batches) + 0.5
     at_least = per_grade[::-1].cumsum()[::-1]
     model = OrdinalModel(np.zeros(n_features), np.log(at_least[0] / at_least[1:] - 1))
     scales = np.sqrt(sum(np.bincount(rows.columns, rows.values**2, n_features) for rows, _ in batches) + 1e-9)
-    for _ in range(passes):
+    chosen = np.zeros(n_features, bool)
+    while True:
         slopes, _ = _gradients(model, batches)
-        gains = np.where(model.weights == 0, (abs(slopes) - penalty) / scales, 0)
-        chosen = (model.weights != 0) | (gains > max(0, np.sort(gains)[-features_per_pass - 1 :][0]))
+        wanted = np.flatnonzero(~chosen & (abs(slopes) > penalty))
+        if not len(wanted):
+            return model
+        gains = (abs(slopes[wanted]) - penalty) / scales[wanted]
+        chosen[wanted[np.argsort(gains, stable=True)[-features_per_pass:]]] = True
         narrowed = [(rows.restricted(chosen), grades) for rows, grades in batches]
         fitted = _descend(OrdinalModel(model.weights[chosen], model.thresholds), narrowed, penalty, steps)
         model = OrdinalModel(np.zeros(n_features), fitted.thresholds)
         model.weights[chosen] = fitted.weights
-    return model
 
 
 def _descend(model: OrdinalModel, batches: Sequence[Examples], penalty: float, steps: int) -> OrdinalModel:

@@ -29,6 +29,16 @@ def test_the_fit_recovers_the_weights_and_thresholds_behind_its_grades():
     assert model.thresholds == pytest.approx(thresholds, abs=0.15)
 
 
+@pytest.mark.parametrize("spread", [0.1, 0], ids=["distinct slopes", "tied slopes"])
+def test_the_fit_uses_as_many_features_as_the_grades_need(spread):
+    columns = np.tile(np.arange(3000), 3)
+    values, grades = 0.5 + np.random.default_rng(1).uniform(0, spread, len(columns)), columns % 2
+    rows = SparseRows(np.arange(len(columns) + 1), columns, values)
+    model = fit_ordinal_model([(rows, grades)], n_grades=2, n_features=3000)
+    assert np.count_nonzero(model.weights) == 3000
+    assert model.tail_probabilities(rows)[:, 0] == pytest.approx(grades, abs=0.1)
+
+
 def test_unrated_texts_get_their_grades_despite_odd_ratings(spark):
     docs = documents(spark, [*((n, graded_text(n)) for n in range(240)), (302, prose(1, 50_000)), *ODD_ROWS])
     odd = [(0, 2), (1, None), (None, 0), (2, 9), (5000, 0), (900, 2), (903, 2)]
