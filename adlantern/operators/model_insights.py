@@ -7,9 +7,9 @@ digest whole, however large it is, and no task ever gathers one.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,18 +45,24 @@ def report_request(source_table: str, attachments: Mapping[str, DataFrame], fold
     )
 
 
-def account_requests(source_table: str, digest: DataFrame, folder: str) -> DataFrame:
+def account_requests(
+    source_table: str, digest: DataFrame, folder: str, totals: Sequence[Column] = ()
+) -> DataFrame:
     """Write a digest by account name, and return one request for each name, null included.
 
     A small name's rows are gathered into one file, and a large one's are written by many tasks.
+    If aggregates are given as `totals`, each request also gets one row of them over its name's rows.
     """
     request = F.md5(F.to_json(F.array(F.lit(source_table), "account_name")))
     rows = materialize(digest.withColumn("request", request))
     export_digest_csv(rows.hint("rebalance", "request"), folder, "request")
     prompt = summary_prompt(source_table, "the three campaigns to act on first, and what to change")
-    attachments = F.create_map(F.lit("digest"), F.concat(F.lit(f"{folder}/request="), "request"))
+    attachments = [F.lit("digest"), F.concat(F.lit(f"{folder}/request="), "request")]
+    if totals:
+        export_digest_csv(rows.groupBy("request").agg(*totals), f"{folder}/_totals", "request")
+        attachments += [F.lit("totals"), F.concat(F.lit(f"{folder}/_totals/request="), "request")]
     names = rows.select("request", F.lit(source_table).alias("source_table"), "account_name").distinct()
-    return names.withColumns({"prompt": F.lit(prompt), "attachments": attachments})
+    return names.withColumns({"prompt": F.lit(prompt), "attachments": F.create_map(*attachments)})
 
 
 def generate_insights(

@@ -5,10 +5,11 @@ After the daily run they read the tables that it published; otherwise they start
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from adlantern.operators import digests, insights, model_insights
 from adlantern.operators.insights import BUDGET_SOURCE, CREATIVE_SOURCE
@@ -21,6 +22,9 @@ from adlantern.sources.csv_files import export_digest_csv, read_digest_csv
 INSIGHT_LOG = "insights/audits"
 ACCOUNT_INSIGHT_LOG = "insights/model"
 
+# By source table, aggregates over its digest. Spark computes them, so the model need not count rows itself.
+Totals = Mapping[str, Sequence[Column]]
+
 
 def _new_folder(catalog: Catalog, name: str) -> str:
     """Each run writes its digests elsewhere, so that a rerun overwrites nothing."""
@@ -83,10 +87,12 @@ def report_insights(
     client: model_insights.Model,
     out_dir: str | None = None,
     period: Period = DEFAULT_PERIOD,
+    totals: Totals | None = None,
 ) -> DataFrame:
     """Have the caller's model summarise each report, append to `insights/audits` and return that log.
 
     The model gets the whole `digest` and the account `ranking`, and for creatives the `best_campaign`.
+    Any `totals` are a further attachment, of one row.
     """
     catalog = Catalog(spark, exports_dir, out_dir, period).resume().share_campaign_rows()
     catalog.publish_once("campaign_data")
@@ -98,6 +104,8 @@ def report_insights(
         for source, digest in _both_digests(catalog).items()
     }
     attachments[CREATIVE_SOURCE]["best_campaign"] = catalog.best_campaign
+    for source, aggregates in (totals or {}).items():
+        attachments[source]["totals"] = attachments[source]["digest"].agg(*aggregates)
     requests = [
         model_insights.report_request(source, attached, _new_folder(catalog, source))
         for source, attached in attachments.items()
@@ -112,14 +120,18 @@ def insights_from_model(
     out_dir: str | None = None,
     period: Period = DEFAULT_PERIOD,
     max_per_sec: float = CALLS_PER_SECOND,
+    totals: Totals | None = None,
 ) -> DataFrame:
     """Have the caller's model summarise each account name, append to `insights/model`, return that log.
 
     There is one insight per digest and name, for which the model gets all of its rows as `digest`.
+    Any `totals` over those rows are a further attachment, of one row.
     """
     catalog = Catalog(spark, exports_dir, out_dir, period).resume()
     requests = [
-        model_insights.account_requests(source, digest, _new_folder(catalog, f"{source}_by_name"))
+        model_insights.account_requests(
+            source, digest, _new_folder(catalog, f"{source}_by_name"), (totals or {}).get(source, ())
+        )
         for source, digest in _both_digests(catalog).items()
     ]
     return _ask_and_append(catalog, requests, client, ACCOUNT_INSIGHT_LOG, max_per_sec)
