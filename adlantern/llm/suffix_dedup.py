@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlantern.llm.frames import row_key, settle, text_or_empty, with_findings
@@ -31,6 +31,8 @@ from adlantern.session import shuffle_partitions
 
 # Splitters are broadcast: at most MAX_BUCKETS of them, each of LEADING_BYTES and a tie-breaker.
 MAX_BUCKETS, LEADING_BYTES = 1 << 20, 128
+# A task sorts at most so many buckets, however few partitions the session asks for.
+BUCKETS_PER_TASK = 8
 # The sample has about so many stretches of so many windows for each bucket.
 STRETCHES_PER_BUCKET, STRETCH_WINDOWS = 16, 1024
 # Contexts overlap, so they add up to three times the corpus. They travel compressed by a dictionary.
@@ -67,10 +69,12 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, bucket_bytes
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    spark, partitions = docs.sparkSession, shuffle_partitions(docs.sparkSession)
+    spark = docs.sparkSession
     texts = docs.select(row_key(), text_or_empty().cast("binary").alias("text"))
     texts = texts.where(F.length("text") >= min_bytes)
-    layout = per_worker(spark, _sample_layout(texts, min_bytes, bucket_bytes))
+    sampled = _sample_layout(texts, min_bytes, bucket_bytes)
+    layout = per_worker(spark, sampled)
+    partitions = max(shuffle_partitions(spark), ceil(len(sampled.splitters) / BUCKETS_PER_TASK))
     found = settle(
         map_rows(texts, lambda rows: layout().route(rows), _SUFFIXES)
         .repartitionById(partitions, "bucket")
@@ -90,8 +94,15 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, bucket_bytes
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
     )
-    cut = map_values(_cut, _RESULT)
-    return with_findings(docs, spans, lambda found: cut(text_or_empty().cast("binary"), found.spans))
+    return with_findings(docs, spans, _what_remains)
+
+
+def _what_remains(found: Column) -> Column:
+    """Only a text that loses something is sent to Python to be cut."""
+    text, loses = text_or_empty().cast("binary"), found.isNotNull()
+    cut = map_values(_cut, _RESULT)(F.when(loses, text).otherwise(F.lit(b"")), found.spans)
+    whole = F.struct(F.length(text), F.lit(0), F.array(), text).cast(spark_type(_RESULT))
+    return F.when(loses, cut).otherwise(whole)
 
 
 @dataclass(frozen=True)
