@@ -6,10 +6,14 @@ implementations can be compared cheaply. Call the operators themselves for the t
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlantern.llm import bpe
+from adlantern.llm.chat_format import format_conversations, read_back
+from adlantern.llm.conversation_repair import repair_conversations, summarize_repairs
 from adlantern.llm.decontamination import flag_contamination
 from adlantern.llm.frames import settle
 from adlantern.llm.host_words import count_unigrams
@@ -17,10 +21,17 @@ from adlantern.llm.line_dedup import drop_repeated_lines
 from adlantern.llm.near_dedup import group_near_duplicates
 from adlantern.llm.quality_classifier import fit_quality_model, grades_from_labels, score_quality
 from adlantern.llm.quality_rules import BASE_RULES, apply_quality_rules
+from adlantern.llm.spelling_variants import count_words, group_spelling_variants, words_of
 from adlantern.llm.suffix_dedup import remove_repeated_passages
 from adlantern.llm.token_counts import count_tokens
 from adlantern.llm.url_filter import SPAM_WORDS, UrlRule, fit_url_model, judge_urls, split_addresses
 from adlantern.llm.vocabulary import load_vocabulary
+from adlantern.llm.warc_reader import read_warc, resolve_revisits
+from adlantern.llm.warc_writer import write_warc
+from adlantern.sources.scratch import scratch_folder
+
+# The pages don't say when they were fetched, and jobs never read the clock.
+UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 URL_RULES = (
     UrlRule("block", "net"),
@@ -36,13 +47,15 @@ def read_corpus_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFr
 
 
 def repeated_passage_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """What each document loses when every 400 bytes that occur twice are removed."""
+    """What each document loses when every 400 bytes that occur twice are removed, and what is left of it."""
     return remove_repeated_passages(read_corpus_table(spark, corpus_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.col("n_removed") > 0).alias("has_duplicate_passage"),
+        F.length("kept_bytes").cast("long").alias("n_kept"),
     )
 
 
@@ -117,6 +130,33 @@ def quality_rule_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def chat_format_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Digests of each conversation's turns and loss text, as read back from its formatted text."""
+    return read_back(format_conversations(read_corpus_table(spark, corpus_dir, "conversations")))
+
+
+def conversation_repair_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each conversation's faults, the cheapest edits that mend it, and a digest of the result."""
+    return summarize_repairs(repair_conversations(read_corpus_table(spark, corpus_dir, "conversations")))
+
+
+def warc_round_trip_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each page as read back from WARC archives: its payload's size and digest, and the page it revisits."""
+    folder = f"{scratch_folder(spark)}/archives"
+    write_warc(read_corpus_table(spark, corpus_dir, "pages"), folder, UNKNOWN_CAPTURE_TIME)
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    measured = read_warc(spark, folder).withColumns(measures)
+    records = settle(measured.select("page_id", *measures, "record_type", "record_id", "refers_to"))
+    return resolve_revisits(records, list(measures)).selectExpr(
+        "page_id", *measures, "record_type", "original_page_id AS refers_to"
+    )
+
+
+def spelling_variant_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each recurring word of the documents, with the commoner spelling that it is a variant of."""
+    return group_spelling_variants(count_words(words_of(read_corpus_table(spark, corpus_dir, "documents"))))
+
+
 REPORTS = (
     repeated_passage_report,
     near_duplicate_report,
@@ -127,4 +167,8 @@ REPORTS = (
     quality_grade_report,
     contamination_report,
     quality_rule_report,
+    chat_format_report,
+    conversation_repair_report,
+    warc_round_trip_report,
+    spelling_variant_report,
 )
