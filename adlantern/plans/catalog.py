@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,7 @@ from adlantern.operators.versions import current_rows
 from adlantern.period import DEFAULT_PERIOD, Period
 from adlantern.session import side_by_side
 from adlantern.sources.exports import read_table
-from adlantern.sources.rates import rates_in_force
+from adlantern.sources.rates import RatesInForce
 from adlantern.sources.responses import parse_video_metadata
 from adlantern.sources.schemas import EXPORTS
 from adlantern.sources.scratch import materialize, scratch_folder
@@ -51,6 +53,9 @@ LOCATIONS = {
     "audience_performance": "reports/audience_performance",
     "assets_performance": "reports/assets_performance",
 }
+REPORTS = tuple(name for name, location in LOCATIONS.items() if location.startswith("reports/"))
+# These are first built with placeholders for their videos, which no reader may see.
+PATCHED_REPORTS = ("campaigns_assets_count", "assets_performance")
 
 
 class Catalog:
@@ -73,6 +78,7 @@ class Catalog:
         self._given_out_dir = out_dir
         self._published: dict[str, dict] = {}
         self._shared: set[str] = set()
+        self._held: tuple[str, ...] = ()
 
     @cached_property
     def out_dir(self) -> str:
@@ -95,20 +101,37 @@ class Catalog:
         return publish_report(rows, f"{self.out_dir}/{location}", **notes)
 
     def publish(self, name: str, rows: DataFrame | None = None, **notes) -> DataFrame:
-        """Replace one of the `LOCATIONS` with the catalog's table of that name, or with `rows`."""
+        """Replace one of the `LOCATIONS` with the catalog's table of that name, or with `rows`.
+
+        A report that awaits its video patch is provisional: later jobs resume it, but readers skip it.
+        """
         rows = getattr(self, name) if rows is None else rows
-        self._adopt(name, self.store(LOCATIONS[name], rows, period=str(self.period), **notes), notes)
-        return getattr(self, name)
+        if name == "exchange_rates":
+            notes |= self._rates_in_force.notes()
+        provisional = name in self._held or (name in PATCHED_REPORTS and "patched" not in notes)
+        stored = self.store(LOCATIONS[name], rows, provisional=provisional, period=str(self.period), **notes)
+        self._adopt(name, stored, notes)
+        return stored
+
+    @contextmanager
+    def holding_back(self, names: tuple[str, ...]) -> Iterator[None]:
+        """Keep these tables provisional until the block has finished them all, and then confirm them."""
+        self._held = names
+        try:
+            yield
+        finally:
+            self._held = ()
+        side_by_side(self.spark, lambda name: self.stored(LOCATIONS[name]).confirm(), names)
 
     def publish_once(self, name: str) -> DataFrame:
         """Like `publish`, unless this catalog has already published or resumed the table."""
         return getattr(self, name) if name in self._published else self.publish(name)
 
     def resume(self) -> Catalog:
-        """Continue from the tables that earlier jobs have published for this period."""
+        """Continue from the tables that earlier jobs have published for this period, even provisionally."""
         if self._given_out_dir:
             for name, location in LOCATIONS.items():
-                table = self.stored(location)
+                table = self.stored(location).draft.snapshot()
                 if (notes := table.notes()).get("period") == str(self.period):
                     self._adopt(name, table.read(), notes)
         return self
@@ -211,17 +234,18 @@ class Catalog:
     # Lookups
 
     @cached_property
-    def _stored_rates(self) -> StoredTable | None:
-        return self.stored(LOCATIONS["exchange_rates"]) if self._given_out_dir else None
+    def _rates_in_force(self) -> RatesInForce:
+        stored = self.stored(LOCATIONS["exchange_rates"]) if self._given_out_dir else None
+        return RatesInForce(self.export("rate_responses"), stored)
 
     @cached_property
     def rates(self) -> DataFrame:
         # An account converts if the service quotes its currency at all, under an ISO code or not.
-        return rates_in_force(self.export("rate_responses"), self._stored_rates, iso_only=False)
+        return self._rates_in_force.rows(iso_only=False)
 
     @cached_property
     def exchange_rates(self) -> DataFrame:
-        return rates_in_force(self.export("rate_responses"), self._stored_rates)
+        return self._rates_in_force.rows()
 
     @cached_property
     def lookalike_metrics(self) -> DataFrame:

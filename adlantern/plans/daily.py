@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from adlantern.functions import total
 from adlantern.period import DEFAULT_PERIOD, Period
-from adlantern.plans.catalog import LOCATIONS, Catalog
-from adlantern.plans.videos import PATCHED_REPORTS, patch_reports
+from adlantern.plans.catalog import LOCATIONS, PATCHED_REPORTS, REPORTS, Catalog
+from adlantern.plans.videos import patch_reports
 from adlantern.session import side_by_side
 from adlantern.sources.column_checks import require_columns
 from adlantern.sources.schemas import EXPORTS
+from adlantern.sources.tables import StoredTable
 
 # A table reads only those of earlier stages, so the tables of a stage are built side by side.
 STAGES = (
@@ -50,14 +51,26 @@ def daily_refresh_run(
     Nothing is written unless all exports have their columns. Each table notes the period that it
     was built for, so a run that is started again goes on with the tables that are left. If every
     answer of the rate service failed, the stored rates stay and the reports use them.
+
+    The six reports are provisional until all are built and patched. So a run that stops leaves the
+    dashboard on the last finished day, not on placeholders or a mix of two days.
     """
-    side_by_side(spark, partial(require_columns, spark, exports_dir), EXPORTS)
-    catalog = Catalog(spark, exports_dir, out_dir, period).resume()
-    for stage in STAGES:
-        side_by_side(spark, catalog.publish_once, stage)
-    if pending := [name for name in PATCHED_REPORTS if not catalog.is_patched(name)]:
-        patch_reports(catalog, catalog.video_shapes, pending)
-    return _table_sizes(catalog)
+    return _table_sizes(finish_day(Catalog(spark, exports_dir, out_dir, period)))
+
+
+def finish_day(catalog: Catalog) -> Catalog:
+    """Publish those tables of the catalog's period that aren't finished yet."""
+    spark = catalog.spark
+    side_by_side(spark, partial(require_columns, spark, catalog.exports_dir), EXPORTS)
+    with catalog.resume().holding_back(REPORTS):
+        for stage in STAGES:
+            side_by_side(spark, catalog.publish_once, stage)
+        if pending := [name for name in PATCHED_REPORTS if not catalog.is_patched(name)]:
+            patch_reports(catalog, catalog.video_shapes, pending)
+    # A run that stopped right after writing one of the other tables has not moved its catalog names.
+    others = [catalog.stored(location) for name, location in LOCATIONS.items() if name not in REPORTS]
+    side_by_side(spark, StoredTable.confirm, others)
+    return catalog
 
 
 def _table_sizes(catalog: Catalog) -> DataFrame:

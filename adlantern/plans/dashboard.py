@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from adlantern.period import DEFAULT_PERIOD, Period
 from adlantern.plans.catalog import LOCATIONS, Catalog
-from adlantern.plans.daily import daily_refresh_run
+from adlantern.plans.daily import finish_day
 from adlantern.plans.insights import INSIGHT_LOG, insights_daily_append
 from adlantern.sources.tables import StoredTable
 
@@ -30,7 +30,8 @@ def register_views(spark: SparkSession, out_dir: str) -> list[str]:
     """Let this session's SQL query those of the `VIEWS` that are published, and return their names.
 
     This needs only the published folder. A view stays on the version that was current when it was
-    registered, so it never shows half a write. Call again to move on to newer versions.
+    registered, so it never shows half a write, nor a provisional one. Call again to move on to newer
+    versions, or see `datasets.register_dataset` for names that last and move on by themselves.
     """
     locations = LOCATIONS | {"insights": INSIGHT_LOG}
     tables = {name: StoredTable(spark, f"{out_dir}/{locations[name]}") for name in VIEWS}
@@ -40,15 +41,20 @@ def register_views(spark: SparkSession, out_dir: str) -> list[str]:
     return published
 
 
+def finish_dashboard_tables(catalog: Catalog) -> Catalog:
+    """Publish what is missing of the period's tables, and its insights unless the log has them."""
+    log, period = finish_day(catalog).stored(INSIGHT_LOG), catalog.period
+    if not log.exists() or log.read().where(F.col("date") == period.run_date).isEmpty():
+        insights_daily_append(catalog.spark, catalog.exports_dir, catalog.out_dir, period)
+    log.confirm()
+    return catalog
+
+
 def dashboard_views(
     spark: SparkSession, exports_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Finish the day's tables and insights, register their views, and show what each has per account."""
-    catalog = Catalog(spark, exports_dir, out_dir, period)
-    daily_refresh_run(spark, exports_dir, catalog.out_dir, period)
-    log = catalog.stored(INSIGHT_LOG)
-    if not log.exists() or log.read().where(F.col("date") == period.run_date).isEmpty():
-        insights_daily_append(spark, exports_dir, catalog.out_dir, period)
+    catalog = finish_dashboard_tables(Catalog(spark, exports_dir, out_dir, period))
     shown = [
         spark.sql(f"SELECT '{name}' AS view_name, {VIEWS[name]} FROM {name}")
         for name in register_views(spark, catalog.out_dir)

@@ -1,4 +1,8 @@
-"""Report jobs. Each replaces a table under `reports/` in full and returns it as published."""
+"""Report jobs. Each replaces a table under `reports/` in full and returns it as published.
+
+The two reports with video placeholders are provisional: readers keep the last patched ones until a
+video job has patched these.
+"""
 
 from __future__ import annotations
 

@@ -17,14 +17,12 @@ from adlantern.operators.enrichment import (
 from adlantern.operators.extracts import video_assets
 from adlantern.operators.service_calls import CALLS_PER_SECOND, lookup_distinct_keys
 from adlantern.period import DEFAULT_PERIOD, Period
-from adlantern.plans.catalog import Catalog
+from adlantern.plans.catalog import PATCHED_REPORTS, Catalog
 from adlantern.session import side_by_side
 from adlantern.sources.responses import parse_video_metadata
 from adlantern.sources.scratch import materialize
 from adlantern.sources.tables import StoredTable
 
-PATCHED_REPORTS = ("campaigns_assets_count", "assets_performance")
-
 # A video service takes an id and returns `width` and `height`, or None if there is no such video.
 VideoService = Callable[[str], Mapping | None]
 
@@ -62,7 +60,8 @@ def lookup_video_sizes(
 ) -> DataFrame:
     """Every video asset with the size that the caller's video service gives for its video.
 
-    Each distinct video is asked for once; the answers are kept in `lookup/video_sizes`.
+    Each distinct video is asked for once; the answers are kept in `lookup/video_sizes`. If a call
+    fails, that table stays as it was, and the next run asks only for the videos still unanswered.
     """
     catalog = Catalog(spark, exports_dir, out_dir)
     assets = video_assets(catalog.export("ad_assets"))
@@ -87,7 +86,7 @@ def enrich_from_video_service(
     """Patch both reports from the caller's video service, and return the coverage report.
 
     Videos come and go, so those that a serving ad shows are asked for once per run date. If a
-    call fails, no report is touched.
+    call fails, no report is touched, and the next run asks only for the videos still unanswered.
     """
     catalog = Catalog(spark, exports_dir, out_dir, period).resume().share("ads", "video_assets")
     slots = videos.lookup_first_video(videos.explode_ad_videos(catalog.ads), catalog.video_assets)

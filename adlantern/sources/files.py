@@ -19,6 +19,10 @@ class Folder:
     def _entry(self, name: str = ""):
         return self._path_type(f"{self.path}/{name}")
 
+    def address(self) -> str:
+        """The path in full, so that it means the same to a session that was started elsewhere."""
+        return self._system.makeQualified(self._entry()).toString()
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of this name exists here."""
         return self._system.exists(self._entry(name))

@@ -1,8 +1,11 @@
-"""The stored exchange rates, which keep serving while the rate service fails."""
+"""The stored exchange rates, which keep serving while the rate service fails, and never go back in time."""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adlantern.sources.responses import parse_exchange_rates, rate_snapshots
 from adlantern.sources.tables import StoredTable
@@ -10,14 +13,35 @@ from adlantern.sources.tables import StoredTable
 RATE_COLUMNS = "base_currency string, target_currency string, rate double, date date"
 
 
-def rates_in_force(responses: DataFrame, table: StoredTable | None, iso_only: bool = True) -> DataFrame:
-    """The rates of the newest usable answer or, if every answer failed, the stored ones: stale beats none."""
-    if table and table.exists() and rate_snapshots(responses).isEmpty():
-        return table.read()
-    return parse_exchange_rates(responses, iso_only=iso_only)
+class RatesInForce:
+    """The rates of the newest usable answer, unless there is none or the stored ones were fetched later."""
+
+    def __init__(self, responses: DataFrame, table: StoredTable | None):
+        self._responses = responses
+        self._stored = table.snapshot() if table and table.exists() else None
+
+    def rows(self, iso_only: bool = True) -> DataFrame:
+        """The rates. Only a fresh answer has any but the ISO codes."""
+        if self._stored and (not self._answered_at or self._answered_at < self._stored_at):
+            return self._stored.read()
+        return parse_exchange_rates(self._responses, iso_only=iso_only)
+
+    def notes(self) -> dict[str, str]:
+        """What to store with the rows, so that no older answer replaces them."""
+        return {"fetched_at": max(self._answered_at, self._stored_at)}
+
+    @cached_property
+    def _answered_at(self) -> str:
+        """When the newest usable answer was fetched, as text that sorts by time; empty without one."""
+        return rate_snapshots(self._responses).agg(F.max("fetched_at").cast("string")).first()[0] or ""
+
+    @property
+    def _stored_at(self) -> str:
+        return self._stored.notes().get("fetched_at", "") if self._stored else ""
 
 
 def refresh_exchange_rates(responses: DataFrame, table: StoredTable) -> DataFrame:
     """Swap the stored rates for those in force, so a code that the service no longer quotes is gone."""
-    table.replace(rates_in_force(responses, table))
+    rates = RatesInForce(responses, table)
+    table.replace(rates.rows(), **rates.notes())
     return table.read()

@@ -42,7 +42,7 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, *stored_by: str) -> DataFrame:
+def materialize(rows: DataFrame, *stored_by: str, compression: str | None = None) -> DataFrame:
     """Compute rows once, now, and continue from the stored result.
 
     This cuts the lineage like a checkpoint. As Parquet, the result also has a measured size for
@@ -50,5 +50,5 @@ def materialize(rows: DataFrame, *stored_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder, "append", list(stored_by) or None)
+    rows.write.parquet(folder, "append", list(stored_by) or None, compression)
     return spark.read.schema(rows.schema).parquet(folder)

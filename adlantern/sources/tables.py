@@ -1,66 +1,87 @@
-"""Published Parquet tables that readers never see half written.
+"""Published Parquet tables that readers never see half written or unfinished.
 
 Overwriting a Parquet folder empties it first, so a reader, or a job that stops, would meet a
 partial table. Here every write goes to a new folder under `data/`, and counts only once a small
 file under `versions/` lists it. Readers follow the newest such file. No data file is ever changed
 or removed, so a DataFrame stays valid while newer versions appear. A table has one writer at a time.
+
+Work that takes several writes goes to the table's `draft`. Its versions are provisional: they survive a
+stop, so that the job can go on from them, but each points to the last final version, and readers get that.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adlantern.sources.files import Folder
+from adlantern.sources.lasting_names import LastingName
 
 
 class StoredTable:
-    """A table in a folder, optionally stored by one column of dates or buckets that is never null."""
+    """A table in a folder, optionally stored by one column of dates or buckets that is never null.
+
+    The files of each date or bucket may be `sorted_by` further columns, so that filters skip most of them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, stored_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, stored_by: str | None = None, sorted_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.stored_by = stored_by
+        self.sorted_by = sorted_by
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
+        self._is_draft = False
+        self._pinned: dict | None = None
+
+    @property
+    def draft(self) -> StoredTable:
+        """The table as its writer sees it, with provisional versions. Writes to this are provisional."""
+        draft = copy(self)
+        draft._is_draft, draft._pinned = True, None
+        return draft
+
+    def snapshot(self) -> StoredTable:
+        """The table as it stands now, for several reads that must agree whatever is written meanwhile."""
+        snapshot = copy(self)
+        snapshot._pinned = self._current()
+        return snapshot
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._versions.last_name("*.json") is not None
+        return self._current()["number"] > 0
 
     def create(self, schema: StructType | str) -> StoredTable:
         """Start the table without rows, unless it exists."""
-        if not self.exists():
+        if not (version := self._current())["number"]:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._commit(self._newest(), [], schema, {})
+            self._commit(version, [], _column_types(schema), {})
         return self
 
     def notes(self) -> dict:
         """What the last writer recorded with its rows, such as the run that it finished."""
-        return self._newest()["notes"]
+        return self._current()["notes"]
 
     def partitions(self) -> list[str]:
         """The stored dates or buckets, as text."""
-        return sorted({_partition(folder) for folder in self._newest()["folders"]})
+        return sorted({_partition(folder) for folder in self._current()["folders"]})
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The table as it stands now, or only the given dates or buckets of it."""
-        version = self._newest()
-        if not version["number"]:
-            raise FileNotFoundError(f"nothing has been published at {self.path}")
-        folders = version["folders"]
+        version = self._existing()
+        folders, columns = version["folders"], version["columns"]
         if partitions is not None:
             wanted = set(map(str, partitions))
             folders = [folder for folder in folders if _partition(folder) in wanted]
-        columns = version["columns"]
         if not folders:
-            return self.spark.sql("SELECT 1 LIMIT 0").selectExpr(
-                *(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items())
-            )
+            return self.spark.sql(_no_rows(columns))
         return (
             self.spark.read.schema(", ".join(f"`{name}` {data_type}" for name, data_type in columns.items()))
             .option("basePath", self._data.path)
@@ -70,16 +91,17 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Replace the whole table."""
-        self._commit(self._newest(), self._write(rows), rows.schema, notes)
+        self._commit(self._current(), self._write(rows), _column_types(rows.schema), notes)
 
     def clear(self) -> None:
         """Leave an existing table without rows."""
-        self._commit(self._newest(), [], self.read([]).schema, {})
+        version = self._existing()
+        self._commit(version, [], version["columns"], {})
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add all of the rows or, if the job stops, none."""
         version = self._version_to_extend(rows)
-        self._commit(version, version["folders"] + self._write(rows), rows.schema, notes)
+        self._commit(version, version["folders"] + self._write(rows), _column_types(rows.schema), notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, **notes) -> None:
         """Swap the given dates or buckets for `rows`, which must lie within them. The others stay."""
@@ -88,40 +110,98 @@ class StoredTable:
         if strays := set(map(_partition, written)) - replaced:
             raise ValueError(f"rows of {', '.join(sorted(strays))} lie outside the dates to replace")
         kept = [folder for folder in version["folders"] if _partition(folder) not in replaced]
-        self._commit(version, kept + written, rows.schema, notes)
+        self._commit(version, kept + written, _column_types(rows.schema), notes)
+
+    def compact(self, max_writes: int = 16) -> None:
+        """Write the same rows again in one piece, if they lie in more than so many."""
+        version = self._current()
+        if len({folder.partition("/")[0] for folder in version["folders"]}) > max_writes:
+            self.replace(self.read(), **version["notes"])
+
+    def confirm(self) -> None:
+        """Show readers the draft, if there is one, without copying a row. Confirming again is harmless."""
+        final, version = StoredTable(self.spark, self.path), self.draft._current()
+        if "last_final" in version:
+            final._commit(version, version["folders"], version["columns"], version["notes"])
+        elif version["number"]:
+            # The last writer may have stopped between its version and the names.
+            final._move_names(version)
+
+    def give_name(self, name: str) -> None:
+        """Let every session on the catalog query the table as `<schema>.<table>`.
+
+        The name is recorded with the table, and each later final write on that catalog moves it on.
+        """
+        if self.stored_by:
+            raise ValueError("a table that is stored by a column can't be named")
+        lasting, names = LastingName(self.spark, name), self._names()
+        if not names.holds(name):
+            names.create_text(name, "")
+        final = StoredTable(self.spark, self.path)._existing()
+        lasting.bind(self._data.address(), self._statement(final))
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that the table no longer reads, for the storage's retention job.
+        """Data folders that neither the table nor its draft reads, for the storage's retention job.
 
         Ask while no job writes to the table: an unfinished write isn't in use yet either.
         """
-        in_use = set(self._newest()["folders"])
+        newest = self.draft._current()
+        in_use = {*newest["folders"], *self._version(newest.get("last_final", 0))["folders"]}
         writes_in_use = {folder.partition("/")[0] for folder in in_use}
         superseded = set(self._data.names()) - writes_in_use
         for write in writes_in_use - in_use:
             superseded |= {f"{write}/{name}" for name in self._data.names(write)} - in_use
         return [f"{self._data.path}/{folder}" for folder in sorted(superseded)]
 
+    def _version(self, number: int) -> dict:
+        if not number:
+            return {"number": 0, "folders": [], "notes": {}}
+        return json.loads(self._versions.read_text(_version_file(number)))
+
+    def _current(self) -> dict:
+        """The version that this reader gets, and the `next` number, which only one writer can take."""
+        if self._pinned:
+            return self._pinned
+        number = int((self._versions.last_name("[0-9]*.json") or "0").removesuffix(".json"))
+        version = self._version(number)
+        if "last_final" in version and not self._is_draft:
+            version = self._version(version["last_final"])
+        return version | {"next": number + 1}
+
+    def _existing(self) -> dict:
+        if not (version := self._current())["number"]:
+            raise FileNotFoundError(f"nothing has been published at {self.path}")
+        return version
+
     def _version_to_extend(self, rows: DataFrame) -> dict:
-        version, columns = self._newest(), _column_types(rows.schema)
+        version, columns = self._current(), _column_types(rows.schema)
         if version.get("columns", columns) != columns:
             raise ValueError(f"{self.path} holds {version['columns']}, not {columns}")
         return version
 
-    def _newest(self) -> dict:
-        name = self._versions.last_name("*.json")
-        if name is None:
-            return {"number": 0, "folders": [], "notes": {}}
-        return json.loads(self._versions.read_text(name))
-
-    def _commit(self, previous: dict, folders: list[str], schema: StructType, notes: dict) -> None:
-        version = {
-            "number": previous["number"] + 1,
-            "columns": _column_types(schema),
-            "folders": folders,
-            "notes": notes,
-        }
-        self._versions.create_text(f"{version['number']:010d}.json", json.dumps(version, indent=1))
+    def _commit(self, previous: dict, folders: list[str], columns: dict[str, str], notes: dict) -> None:
+        version = {"number": previous["next"], "columns": columns, "folders": folders, "notes": notes}
+        if self._is_draft:
+            version["last_final"] = previous.get("last_final", previous["number"])
+        self._versions.create_text(_version_file(version["number"]), json.dumps(version, indent=1))
+        if not self._is_draft:
+            self._move_names(version)
+
+    def _names(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/names")
+
+    def _move_names(self, version: dict) -> None:
+        """Point the table's names to a version, but not those since dropped or given to another table."""
+        for name in (LastingName(self.spark, name) for name in self._names().names()):
+            if name.source() == self._data.address():
+                name.show(self._statement(version))
+
+    def _statement(self, version: dict) -> str:
+        if not version["folders"]:
+            return _no_rows(version["columns"])
+        columns = ", ".join(f"`{name}`" for name in version["columns"])
+        pattern = f"{self._data.address()}/{{{','.join(version['folders'])}}}".replace("`", "``")
+        return f"SELECT {columns} FROM parquet.`{pattern}`"
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid4().hex}"
@@ -130,20 +210,34 @@ class StoredTable:
             rows.write.parquet(path)
             return [folder]
         # Rebalancing gathers a small date into one file and splits a large one between tasks.
-        rows.hint("rebalance", self.stored_by).write.partitionBy(self.stored_by).parquet(path)
+        gathered = rows.hint("rebalance", self.stored_by).sortWithinPartitions(self.stored_by, *self.sorted_by)
+        gathered.write.partitionBy(self.stored_by).parquet(path)
         return [f"{folder}/{name}" for name in self._data.names(folder)]
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
 
+def _no_rows(columns: dict[str, str]) -> str:
+    nulls = ", ".join(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items())
+    return f"SELECT {nulls} LIMIT 0"
+
+
 def _partition(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def publish_report(rows: DataFrame, path: str, **notes) -> DataFrame:
-    """Replace the table at `path` in full, and return what its readers now see."""
+def publish_report(rows: DataFrame, path: str, provisional: bool = False, **notes) -> DataFrame:
+    """Replace the table at `path` in full, and return the rows as stored.
+
+    Readers skip a `provisional` report, and keep the last final one until another is written or confirmed.
+    """
     table = StoredTable(rows.sparkSession, path)
+    table = table.draft if provisional else table
     table.replace(rows, **notes)
     return table.read()

@@ -16,13 +16,14 @@ pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "adlantern tests",
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Results must not depend on the time zone, so this one has daylight saving time.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.log.level": "OFF",

@@ -1,5 +1,6 @@
 """The daily run and the command line."""
 
+import json
 from datetime import date
 from pathlib import Path
 
@@ -36,7 +37,9 @@ def test_a_run_that_stops_twice_publishes_every_table_exactly_once(
 
     for location in LOCATIONS.values():
         name = Path(location).name
-        assert len(list((tmp_path / location / "versions").glob("[0-9]*.json"))) == 1 + (name in PATCHED)
+        versions = [json.loads(file.read_text()) for file in tmp_path.glob(f"{location}/versions/0*.json")]
+        assert len({tuple(version["folders"]) for version in versions}) == 1 + (name in PATCHED)
+        assert sum("last_final" not in version for version in versions) == 1
         published = StoredTable(spark, f"{tmp_path}/{location}").read()
         assert_matches_sql(published, messy_dir, plain_sql(PATCHED.get(name, name)))
 

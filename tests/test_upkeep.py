@@ -8,6 +8,7 @@ import pytest
 from adlantern.operators.rolling_window import advance_window, store_window, window_state
 from adlantern.operators.versions import upsert
 from adlantern.plain_sql import plain_sql
+from adlantern.plans.catalog import Catalog
 from adlantern.plans.upkeep import asset_days_upsert
 from adlantern.sources.exports import read_table
 from adlantern.sources.rates import refresh_exchange_rates
@@ -60,6 +61,15 @@ def test_a_refresh_drops_vanished_codes_but_never_empties_the_table(spark, tmp_p
     assert refresh(rate_answer(0, eur=0.5, dem=2)) == [("DEM", 2.0), ("EUR", 0.5)]
     assert refresh(rate_answer(0, eur=0.5, dem=2), rate_answer(1, eur=0.25), failure) == [("EUR", 0.25)]
     assert refresh(failure) == [("EUR", 0.25)]
+    assert refresh(rate_answer(0, eur=0.5, dem=2)) == [("EUR", 0.25)]
+    assert refresh(rate_answer(2, eur=4)) == [("EUR", 4.0)]
+
+
+def test_a_daily_run_on_older_answers_keeps_the_newer_rates(spark, tmp_path):
+    for minute, rate in ((5, 0.25), (4, 0.5), (3, 8)):
+        deliver(tmp_path / str(minute), "rate_responses", [rate_answer(minute, eur=rate)])
+        catalog = Catalog(spark, f"{tmp_path}/{minute}", f"{tmp_path}/out")
+        assert rows_of(catalog.publish("exchange_rates"), "rate") == rows_of(catalog.rates, "rate") == [(0.25,)]
 
 
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0)])
