@@ -1,53 +1,106 @@
-"""Calling outside services from Spark tasks, within the services' rate limits.
+"""Calling outside services from Spark tasks, within their rate limits and without paying twice.
 
-The caller supplies the client as a function; the library ships none. A task that is lost makes
-its calls again, so the function must be safe to repeat.
+The caller supplies the client as a function; the library ships none. Answers are stored a slice of
+calls at a time, so a job that fails or is stopped goes on where it was. A task that is lost makes its
+share of one slice again, so the function must be safe to repeat.
 """
 
 from __future__ import annotations
 
 import time
+import traceback
 from collections.abc import Callable, Iterator, Mapping
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from adlantern.operators.joins import lookup
+from adlantern.sources.scratch import materialize, scratch_scope
 from adlantern.sources.tables import StoredTable
 
 CALLS_PER_SECOND = 100.0
+# A slice has about as many calls as the limit allows in so many seconds.
+SLICE_SECONDS = 300.0
 
+# A call takes a request row and returns an answer row, or None to leave the request open.
+Call = Callable[[dict], Mapping | None]
 
-def call_per_row(
-    requests: DataFrame, call: Callable[[dict], Mapping], schema: StructType, max_per_sec: float
-) -> DataFrame:
-    """One answer row for each request row. Store the result at once: every action calls again.
+
+class ServiceError(RuntimeError):
+    """A call to an outside service failed. The answers before it are stored."""
+
+
+def call_per_row(requests: DataFrame, call: Call, schema: StructType, max_per_sec: float) -> DataFrame:
+    """The answer rows for the request rows. Store the result at once: every action calls again.
 
     The requests are dealt to a fixed number of tasks, each of which spaces out its whole-numbered
     share of a second's calls. A task also waits before its first call, so that no second exceeds
     the limit however the tasks are scheduled.
+
+    If a call raises, or its answer doesn't fit the schema, the task ends with a row that has only an
+    `_error`. It doesn't fail, since Spark would then drop its answers and make all its calls again.
     """
     if max_per_sec <= 0:
         raise ValueError("max_per_sec must be positive")
     tasks = int(max(1, min(requests.sparkSession.sparkContext.defaultParallelism, max_per_sec)))
     pause = 1 / (max_per_sec // tasks or max_per_sec)
-    answer_schema = to_arrow_schema(schema)
+    with_error = StructType([*schema, StructField("_error", StringType())])
+    reply_type = pa.struct(to_arrow_schema(with_error))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_call = time.monotonic()
+        last_call, failed = time.monotonic(), False
         for batch in batches:
-            answers = []
-            for request in batch.to_pylist():
+            replies = []
+            for request in [] if failed else batch.to_pylist():
                 if (wait := last_call + pause - time.monotonic()) > 0:
                     time.sleep(wait)
                 last_call = time.monotonic()
-                answers.append(call(request))
-            yield pa.RecordBatch.from_pylist(answers, answer_schema)
+                try:
+                    if (reply := call(request)) is not None:
+                        replies.append(pa.scalar(dict(reply), reply_type))
+                except Exception:
+                    replies.append(pa.scalar({"_error": f"{request}\n{traceback.format_exc()}"}, reply_type))
+                    failed = True
+                    break
+            yield pa.RecordBatch.from_struct_array(pa.array(replies, reply_type))
+
+    return requests.repartition(tasks).mapInArrow(answer, with_error)
+
+
+def ask_once(
+    requests: DataFrame,
+    call: Call,
+    schema: StructType,
+    answers: StoredTable,
+    max_per_sec: float = CALLS_PER_SECOND,
+    slice_seconds: float = SLICE_SECONDS,
+) -> None:
+    """Make the calls that `answers` has no row for, and append their answers after every slice.
+
+    The schema's first column is the key, which must be unique among the requests. A failed call raises a
+    `ServiceError` when its slice is over, and every answer received until then has been stored.
+    """
+    with scratch_scope():
+        pending = requests.join(answers.create(schema).read(), schema.names[0], "left_anti")
+        for some in _slices(materialize(pending), schema.names[0], max(1, max_per_sec * slice_seconds)):
+            replies = materialize(call_per_row(some, call, schema, max_per_sec))
+            answers.append(replies.where("_error IS NULL").drop("_error"))
+            if failure := replies.where("_error IS NOT NULL").first():
+                raise ServiceError(f"the service failed on {failure['_error']}")
+
 
-    return requests.repartition(tasks).mapInArrow(answer, schema)
+def _slices(rows: DataFrame, key: str, size: float) -> list[DataFrame]:
+    """Stored rows in slices of about this size, each of which is read without the others."""
+    n_slices = ceil(rows.count() / size)
+    if n_slices <= 1:
+        return [rows] * n_slices
+    dealt = rows.withColumn("slice", F.pmod(F.xxhash64(key), n_slices)).hint("rebalance", "slice")
+    stored = materialize(dealt, "slice")
+    return [stored.where(F.col("slice") == number).drop("slice") for number in range(n_slices)]
 
 
 def lookup_distinct_keys(
@@ -57,15 +110,17 @@ def lookup_distinct_keys(
     fields: str,
     answers: StoredTable,
     max_per_sec: float = CALLS_PER_SECOND,
+    slice_seconds: float = SLICE_SECONDS,
 ) -> DataFrame:
     """Give each row the `fields` that `fetch` returns for its key, with one call per distinct key.
 
     Null and empty keys are never sent. Answers are kept in `answers`, so neither reading the
-    result nor a later run asks for a key again. If any call fails, nothing is stored.
+    result nor a later run asks for a key again. They gather in that table's draft until the last has
+    come: a failed call publishes nothing, and the next run asks only for the keys still unanswered.
     """
     schema = StructType.fromDDL(f"{key} string, {fields}")
     keys = rows.select(key).where(F.col(key) != "").distinct()
-    if answers.exists():
-        keys = keys.join(answers.read(), key, "left_anti")
-    answers.append(call_per_row(keys, lambda row: {**fetch(row[key]), **row}, schema, max_per_sec))
+    ask_once(keys, lambda row: {**fetch(row[key]), **row}, schema, answers.draft, max_per_sec, slice_seconds)
+    answers.draft.compact()
+    answers.confirm()
     return lookup(rows, answers.read(), key).select(*rows.columns, *schema.names[1:])

@@ -1,10 +1,11 @@
 """Calls to a rate-limited service. The services here are made up and log their calls to a file."""
 
 import time
+from collections import Counter
 
 import pytest
-from pyspark.errors import PythonException
 
+from adlantern.operators.service_calls import ServiceError, lookup_distinct_keys
 from adlantern.plans.videos import enrich_from_video_service, lookup_video_sizes
 from adlantern.sources.tables import StoredTable
 from tests.builders import MILLION, ad_row, daily_row, deliver, slots, write_exports
@@ -52,13 +53,57 @@ def test_all_tasks_together_stay_under_the_limit(spark, tmp_path):
     assert min(later - earlier for earlier, later in zip(times, times[30:])) >= 0.95
 
 
-def test_a_failed_call_stores_nothing(spark, tmp_path):
+def test_a_failed_call_publishes_nothing(spark, tmp_path):
     exports = write_exports(tmp_path, ad_assets=library("a", "boom", "c"))
-    with pytest.raises(PythonException, match="the service is down"):
+    with pytest.raises(ServiceError, match="the service is down"):
         lookup_video_sizes(spark, exports, logging_service(tmp_path / "calls"), f"{tmp_path}/out")
     assert not StoredTable(spark, f"{tmp_path}/out/lookup/video_sizes").exists()
 
 
+def look_up_numbers(spark, count, service, table):
+    """Look up so many keys, in slices of about twenty calls."""
+    keys = spark.range(0, count, 1, 1).selectExpr("string(id) AS video_id")
+    return lookup_distinct_keys(keys, "video_id", service, "height bigint", table, 2000, slice_seconds=0.01)
+
+
+def test_after_a_failed_call_only_unanswered_keys_are_asked_for(spark, tmp_path):
+    log, outage, table = tmp_path / "calls", tmp_path / "outage", StoredTable(spark, f"{tmp_path}/answers")
+    fetch_size = logging_service(log)
+
+    def fails_once(video_id):
+        size = fetch_size(video_id)
+        if video_id == "17" and not outage.exists():
+            outage.touch()
+            raise TimeoutError("no answer in time")
+        return size
+
+    look_up_numbers(spark, 2, fails_once, table)
+    with pytest.raises(ServiceError, match="(?s)17.*no answer in time"):
+        look_up_numbers(spark, 40, fails_once, table)
+    assert rows_of(table.read()) == [("0", 100), ("1", 100)]
+    assert table.draft.read().count() == len(asked(log)) - 1 > 2
+
+    sizes = look_up_numbers(spark, 40, fails_once, table)
+    assert rows_of(sizes) == rows_of(table.read()) == sorted((str(n), 100 * len(str(n))) for n in range(40))
+    assert Counter(asked(log)) == Counter(["17", *map(str, range(40))])
+
+
+def test_a_job_that_is_stopped_repeats_one_slice_at_most(spark, tmp_path, stop_after_writes):
+    log, table = tmp_path / "calls", StoredTable(spark, f"{tmp_path}/answers")
+    with stop_after_writes(2):
+        look_up_numbers(spark, 60, logging_service(log), table)
+    assert not table.exists()
+    assert look_up_numbers(spark, 60, logging_service(log), table).dropna().count() == 60
+    assert 60 < len(asked(log)) < 90
+
+
+def test_an_answer_of_the_wrong_type_is_a_failed_call(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    with pytest.raises(ServiceError, match="tall"):
+        look_up_numbers(spark, 2, lambda video_id: {"height": "tall" if video_id == "1" else 5}, table)
+    assert not table.exists()
+
+
 def test_the_video_job_asks_only_for_shown_videos_and_patches_both_reports(spark, tmp_path):
     exports = write_exports(
         tmp_path,
