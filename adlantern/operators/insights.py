@@ -42,7 +42,8 @@ _BRIEFS = {
         f"{BUDGET_FLOOR_USD} USD; serve a lookalike audience in every campaign",
     ),
     CREATIVE_SOURCE: (
-        "how many texts, images and videos each campaign has",
+        "how many texts, images and videos each campaign has, and in has_product_feed whether it shows "
+        "products from a feed",
         f"combine image and video in every campaign; supply at least {ASSETS_PER_FORMAT} each "
         "of portrait images, landscape images, portrait videos, landscape videos, "
         "descriptions and headlines",
@@ -56,7 +57,8 @@ def summary_prompt(source_table: str, to_name: str) -> str:
     return (
         f"You advise a team that runs advertising campaigns. The attached CSV digest lists {content}. "
         f"Judge it by these practices: {practices}. "
-        f"Answer with one paragraph of {SUMMARY_LENGTH} characters that names {to_name}."
+        f"Answer with one paragraph of {SUMMARY_LENGTH} characters that names {to_name}. "
+        "Keep it upbeat and businesslike, and don't list the practices. If the digest is missing, say so."
     )
 
 

@@ -1,7 +1,9 @@
 """Insights written by the caller's language model.
 
 A request is a prompt with attachments: folders of CSV files that Spark wrote. So the model gets a
-digest whole, however large it is, and no task ever gathers one.
+digest whole, however large it is, and no task ever gathers one. A request is known by a checksum of
+the attached rows, not of their folders, so a stored answer is reused exactly if the model would be
+shown the same again.
 """
 
 from __future__ import annotations
@@ -13,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adlantern.operators.insights import HEADLINE_LENGTH, summary_prompt
-from adlantern.operators.service_calls import CALLS_PER_SECOND, call_per_row
+from adlantern.functions.checksums import checksum_of, rows_checksum
+from adlantern.operators.insights import HEADLINE_LENGTH, PROMPTS, summary_prompt
+from adlantern.operators.service_calls import CALLS_PER_SECOND, ask_once
 from adlantern.session import side_by_side
-from adlantern.sources.csv_files import export_digest_csv
+from adlantern.sources.csv_files import export_digest_csv, read_digest_csv
 from adlantern.sources.scratch import materialize
 from adlantern.sources.tables import StoredTable
 
@@ -33,12 +36,18 @@ def report_request(source_table: str, attachments: Mapping[str, DataFrame], fold
     """Write a report's `digest`, `ranking` and any `best_campaign`, and return the one request for them."""
     to_name = "the three accounts of the attached ranking to act on first, and its best account"
     if "best_campaign" in attachments:
-        to_name += ", and also the attached best covered campaign"
+        to_name += ", and also the attached best covered campaign, with what such coverage gains a campaign"
     spark = attachments["digest"].sparkSession
-    side_by_side(spark, lambda name: export_digest_csv(attachments[name], f"{folder}/{name}"), attachments)
+
+    def export(name: str) -> str:
+        export_digest_csv(attachments[name], f"{folder}/{name}")
+        written = read_digest_csv(spark, f"{folder}/{name}", attachments[name].schema)
+        return f"{name} {written.agg(rows_checksum(written)).first()[0]}"
+
+    contents = side_by_side(spark, export, sorted(attachments))
     folders = F.create_map(*(F.lit(text) for name in attachments for text in (name, f"{folder}/{name}")))
     return spark.range(0, 1, 1, 1).select(
-        F.lit(source_table).alias("request"),
+        checksum_of(*map(F.lit, (source_table, *contents))).alias("request"),
         F.lit(source_table).alias("source_table"),
         F.lit(summary_prompt(source_table, to_name)).alias("prompt"),
         folders.alias("attachments"),
@@ -53,16 +62,58 @@ def account_requests(
     A small name's rows are gathered into one file, and a large one's are written by many tasks.
     If aggregates are given as `totals`, each request also gets one row of them over its name's rows.
     """
-    request = F.md5(F.to_json(F.array(F.lit(source_table), "account_name")))
-    rows = materialize(digest.withColumn("request", request))
-    export_digest_csv(rows.hint("rebalance", "request"), folder, "request")
-    prompt = summary_prompt(source_table, "the three campaigns to act on first, and what to change")
-    attachments = [F.lit("digest"), F.concat(F.lit(f"{folder}/request="), "request")]
+    rows = _by_name(digest)
+    export_digest_csv(rows.hint("rebalance", "name_key"), folder, "name_key")
+    names = rows.groupBy("name_key", "account_name").agg(rows_checksum(digest).alias("digest"))
+    folders = {"digest": folder}
     if totals:
-        export_digest_csv(rows.groupBy("request").agg(*totals), f"{folder}/_totals", "request")
-        attachments += [F.lit("totals"), F.concat(F.lit(f"{folder}/_totals/request="), "request")]
-    names = rows.select("request", F.lit(source_table).alias("source_table"), "account_name").distinct()
-    return names.withColumns({"prompt": F.lit(prompt), "attachments": F.create_map(*attachments)})
+        folders["totals"] = f"{folder}/_totals"
+        summed = materialize(rows.groupBy("name_key").agg(*totals))
+        export_digest_csv(summed, folders["totals"], "name_key")
+        names = names.join(summed.groupBy("name_key").agg(rows_checksum(summed).alias("totals")), "name_key")
+    prompt = summary_prompt(source_table, "the three campaigns to act on first, and what to change")
+    attachments = (part for name, path in folders.items() for part in (F.lit(name), _folder_of_name(path)))
+    return names.select(
+        checksum_of(F.lit(source_table), "name_key", *folders).alias("request"),
+        F.lit(source_table).alias("source_table"),
+        "account_name",
+        F.lit(prompt).alias("prompt"),
+        F.create_map(*attachments).alias("attachments"),
+    )
+
+
+def export_insight_requests(source_table: str, digest: DataFrame, folder: str) -> DataFrame:
+    """Write a digest by account name for a model that runs elsewhere, and list one request per name.
+
+    A request has its `row_count`, the number of `campaign_names`, the `prompt`, the `payload_folder` and a
+    `checksum` of prompt and rows. In the order of their names, a folder's CSV files run from the newest
+    date to the oldest; a large name's are written by many tasks.
+    """
+    rows, prompt = _by_name(digest), F.lit(PROMPTS[source_table])
+    newest_first = [F.desc("date")] if "date" in digest.columns else []
+    # The hash spreads rows that agree in all else, such as those of one day without a campaign name.
+    in_order = rows.orderBy("name_key", *newest_first, "campaign_name", F.xxhash64(*digest.columns))
+    export_digest_csv(in_order, folder, "name_key")
+    return (
+        rows.groupBy("name_key", F.lit(source_table).alias("source_table"), "account_name")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("campaign_name").alias("campaign_names"),
+            prompt.alias("prompt"),
+            _folder_of_name(folder).alias("payload_folder"),
+            checksum_of(prompt, rows_checksum(digest)).alias("checksum"),
+        )
+        .drop("name_key")
+    )
+
+
+def _by_name(digest: DataFrame) -> DataFrame:
+    """The digest with a `name_key` that any file system takes, whatever people typed."""
+    return materialize(digest.withColumn("name_key", F.md5(F.to_json(F.array("account_name")))))
+
+
+def _folder_of_name(folder: str) -> Column:
+    return F.concat(F.lit(f"{folder}/name_key="), "name_key")
 
 
 def generate_insights(
@@ -70,22 +121,26 @@ def generate_insights(
 ) -> DataFrame:
     """Ask the model for each request's summary, then for a headline to that summary.
 
-    An error is logged and leaves both null, which `validate_insights` rejects. Complete answers are
-    kept in `answers`, so trying again asks only for the others.
+    An error is logged and, like an empty answer, leaves a null, which `validate_insights` rejects. Every
+    answer is kept in `answers` under a checksum of its prompt and `request`. So trying again makes only the
+    calls that are missing, and those whose prompt or attached rows have changed.
     """
-    schema = StructType.fromDDL("request string, insights string, headline string")
+    schema = StructType.fromDDL("question string, answer string")
 
-    def answer(request: dict) -> dict:
-        attachments = dict(request["attachments"])
+    def call(request: dict) -> dict | None:
         try:
-            summary = generate(request["prompt"], attachments)
-            headline = summary and generate(HEADLINE_PROMPT + summary, attachments)
+            answer = generate(request["prompt"], dict(request["attachments"]))
         except Exception:
             logging.getLogger("adlantern").exception("the language model gave no answer")
-            summary = headline = None
-        return {"request": request["request"], "insights": summary, "headline": headline}
-
-    missing = requests.join(answers.create(schema).read(), "request", "left_anti")
-    answered = call_per_row(missing, answer, schema, max_per_sec / 2)
-    answers.append(answered.where("insights != '' AND headline != ''"))
-    return requests.join(answers.read(), "request", "left").drop("request", "prompt", "attachments")
+            return None
+        return {"question": request["question"], "answer": answer} if answer else None
+
+    def answered(rows: DataFrame, name: str) -> DataFrame:
+        rows = materialize(rows.withColumn("question", checksum_of("request", "prompt")))
+        questions = rows.where("prompt IS NOT NULL").select("question", "prompt", "attachments")
+        ask_once(questions.dropDuplicates(["question"]), call, schema, answers, max_per_sec)
+        return rows.join(answers.read().toDF("question", name), "question", "left").drop("question")
+
+    summarised = answered(requests, "insights")
+    headed = answered(summarised.withColumn("prompt", F.concat(F.lit(HEADLINE_PROMPT), "insights")), "headline")
+    return headed.drop("request", "prompt", "attachments")

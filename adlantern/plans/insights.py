@@ -71,6 +71,18 @@ def insight_requests(spark: SparkSession, exports_dir: str, period: Period = DEF
     return insights.build_insight_requests(_both_digests(catalog))
 
 
+def insight_request_files(
+    spark: SparkSession, exports_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Publish `insights/requests`: the same requests with folders of CSV files, for names of any size."""
+    catalog = Catalog(spark, exports_dir, out_dir, period).resume()
+    requests = [
+        model_insights.export_insight_requests(source, digest, _new_folder(catalog, f"{source}_requests"))
+        for source, digest in _both_digests(catalog).items()
+    ]
+    return catalog.store("insights/requests", reduce(DataFrame.union, requests))
+
+
 def insights_daily_append(
     spark: SparkSession, exports_dir: str, out_dir: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
@@ -140,9 +152,12 @@ def insights_from_model(
 def _ask_and_append(
     catalog: Catalog, requests: list[DataFrame], client: model_insights.Model, location: str, rate: float
 ) -> DataFrame:
-    """If the model fails on any request, raise and leave the log alone; the next run repeats only those."""
+    """If the model fails on any request, raise and leave the log alone.
+
+    The next run repeats only the failed calls, and those whose digest has changed in between.
+    """
     run_date = catalog.period.run_date
-    log, answers = catalog.stored(location), catalog.stored(f"{location}_answers/{run_date}")
+    log, answers = catalog.stored(location), catalog.stored(f"{location}_replies/{run_date}")
     batch = model_insights.generate_insights(reduce(DataFrame.union, requests), client, answers, rate)
     insights.append_insights(batch, log, run_date)
     answers.clear()

@@ -212,6 +212,73 @@ def test_one_model_error_appends_nothing_and_only_that_request_is_repeated(spark
     assert Counter(calls.read_text().split()) == {"good": 2, "bad": 3}
 
 
+def test_a_failed_headline_is_asked_again_without_its_summary(spark, tmp_path):
+    calls, answers = tmp_path / "calls", StoredTable(spark, f"{tmp_path}/answers")
+
+    def model(prompt, attachments):
+        with calls.open("a") as record:
+            record.write(prompt.splitlines()[-1] + "\n")
+        return "" if len(calls.read_text().split()) == 2 else prompt.splitlines()[-1] + "!"
+
+    def generated(prompt):
+        requests = spark.sql("SELECT 'same' AS request, ? AS prompt, map('a', 'b') AS attachments", [prompt])
+        return rows_of(model_insights.generate_insights(requests, model, answers))
+
+    assert generated("old") == [("old!", None)]
+    assert generated("old") == [("old!", "old!!")]
+    assert generated("new") == [("new!", "new!!")]
+    assert calls.read_text().split() == ["old", "old!", "old!", "new", "new!"]
+
+
+def test_a_retry_after_the_report_has_changed_asks_the_model_again(spark, tmp_path):
+    answers = StoredTable(spark, f"{tmp_path}/answers")
+
+    def summary(attempt, size, model):
+        digest = large_digest(spark, size).repartition(attempt)
+        request = model_insights.report_request(BUDGET_SOURCE, {"digest": digest}, f"{tmp_path}/{attempt}")
+        return rows_of(model_insights.generate_insights(request, model, answers), "insights")
+
+    assert summary(1, 5, counting_model()) == [("6 digest ",)]
+    assert summary(2, 5, lambda *_: "asked again for the same rows") == [("6 digest ",)]
+    assert summary(3, 6, counting_model()) == [("7 digest ",)]
+
+
+def test_only_a_name_whose_rows_have_changed_gets_a_new_request(tmp_path):
+    def requests(attempt, rows):
+        digest = frame("account_name string, campaign_name string, cost double", rows).coalesce(1)
+        made = model_insights.account_requests(BUDGET_SOURCE, digest, f"{tmp_path}/{attempt}")
+        return set(rows_of(made, "account_name", "request"))
+
+    before = [("same", "a", 0.3), ("cost", "a", 1.0), ("repeat", "a", 1.0), (None, None, 1.0)]
+    after = [("same", "a", 0.1 + 0.2), ("cost", "a", 1.01), *[("repeat", "a", 1.0)] * 3, (None, "", 1.0)]
+    assert [name for name, _ in requests(1, before) & requests(2, after)] == ["same"]
+
+
+def test_the_creative_prompt_mentions_the_feed_and_the_worth_of_coverage(spark, tmp_path):
+    attachments = dict.fromkeys(("digest", "best_campaign"), spark.range(0, 1, 1, 1))
+    prompt = model_insights.report_request(CREATIVE_SOURCE, attachments, str(tmp_path)).first().prompt
+    assert "has_product_feed" in prompt and "what such coverage gains" in prompt
+
+
+def test_request_files_hold_what_the_payloads_hold(spark, messy_dir, tmp_path, like_a_cluster):
+    requests = rows_of(jobs.insight_request_files(spark, messy_dir, str(tmp_path)))
+    assert len({checksum for *_, checksum in requests}) == len(requests)
+    assert any(len(list(Path(folder).glob("*.csv"))) > 1 for *_, folder, _ in requests)
+    for source, digest in DIGESTS.items():
+        columns, rows = run_sql(messy_dir, plain_sql(digest))
+        own = [request[1:] for request in requests if request[0] == source]
+        assert Counter(name for name, *_ in own) == Counter({row[1] for row in rows})
+        for name, row_count, campaign_names, prompt, folder, _ in own:
+            expected = [row for row in rows if row[1] == name]
+            files = [records(file.read_bytes().decode()) for file in sorted(Path(folder).glob("*.csv"))]
+            lines = [line for _, *body in files for line in body]
+            assert all(header == columns for header, *_ in files) and prompt == insights.PROMPTS[source]
+            assert (row_count, campaign_names) == (len(expected), len({row[0] for row in expected} - {None}))
+            assert Counter(tuple(line[:3]) for line in lines) == Counter(as_written(row[:3]) for row in expected)
+            if source == BUDGET_SOURCE:
+                assert lines == sorted(lines, key=lambda line: line[2], reverse=True)
+
+
 def test_the_budget_digest_files_run_from_newest_to_oldest(spark, messy_dir, tmp_path, like_a_cluster):
     digest = jobs.budget_digest(spark, messy_dir, str(tmp_path))
     files = [
