@@ -19,6 +19,7 @@ _OPTIONS = {
     "client": {"type": pkgutil.resolve_name, "required": True, "help": "the service, as module:function"},
     "max_per_sec": {"type": float, "help": "the service's limit on calls per second"},
     "files_per_batch": {"type": int, "help": "the most files that one micro-batch takes"},
+    "dataset": {"help": "the catalog schema for the extracts, and the stem of the other two"},
     "export": {"choices": list(EXPORTS), "help": "the export that the files belong to"},
 }
 

@@ -1,6 +1,8 @@
 """Every job with an exact result returns what its plain SQL statement returns."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
 
 import pytest
 
@@ -19,11 +21,13 @@ def folders(messy_dir, data_dir):
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """The selected cases' results. Small jobs mostly wait, so several run at a time."""
+    catalog_in_use = Lock()
 
     def run(name, exports):
         # Views belong to a session, so two runs that register them at once can't share one.
         session = spark.newSession() if name == "dashboard_views" else spark
-        frame = EXACT_JOBS[name](session, folders[exports])
+        with catalog_in_use if name == "publish_catalog_tables" else nullcontext():
+            frame = EXACT_JOBS[name](session, folders[exports])
         return frame.columns, rows_of(frame)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
