@@ -28,14 +28,18 @@ def manager_account_tree(accounts: DataFrame) -> DataFrame:
     )
 
 
+def managed_accounts(accounts: DataFrame) -> DataFrame:
+    """Each `manager_id` of a manager account with its own `account_id` and every one below it, once each."""
+    managers = accounts.where("is_manager").selectExpr("account_id AS ancestor_id")
+    below = lookup(_manager_chains(accounts), managers, "ancestor_id", "inner").drop("distance")
+    members = below.unionByName(managers.withColumn("account_id", F.col("ancestor_id")))
+    return members.withColumnRenamed("ancestor_id", "manager_id")
+
+
 def manager_spend_rollup(accounts: DataFrame, settings: DataFrame, rates: DataFrame) -> DataFrame:
     """Each manager's totals over itself and all accounts below it, each at its own rate."""
     managers = accounts.where("is_manager").selectExpr("account_id AS ancestor_id", "account_name")
-    members = (
-        _manager_chains(accounts)
-        .drop("distance")
-        .unionByName(managers.selectExpr("ancestor_id", "ancestor_id AS account_id"))
-    )
+    members = managed_accounts(accounts).withColumnRenamed("manager_id", "ancestor_id")
     results = settings.groupBy(*CAMPAIGN).agg(
         sum_micros("cost").alias("cost"),
         F.sum("conversions").alias("conversions"),
