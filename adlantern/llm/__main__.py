@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from adlantern.llm.frames import SESSION_SETTINGS
 from adlantern.llm.jobs import REPORTS
 from adlantern.session import build_session
 from adlantern.sources.scratch import scratch_scope
@@ -28,7 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Publish a report under its name and show its first rows. A failed run leaves the last version."""
     flags = build_parser().parse_args(arguments)
-    spark = build_session(f"adlantern {flags.name}")
+    spark = build_session(f"adlantern {flags.name}", SESSION_SETTINGS)
     with scratch_scope():
         published = publish_report(flags.report(spark, flags.corpus), f"{flags.out}/{flags.name}")
     published.show(truncate=40)

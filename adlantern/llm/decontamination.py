@@ -1,129 +1,152 @@
-"""Finding documents that contain benchmark items, also where an item was cut up and rearranged."""
+"""Finding documents that contain benchmark items, also where an item was cut up and rearranged.
 
-from __future__ import annotations
+One scan lists the seeds of the corpus that pass a bit filter of the benchmark's. Spark joins those with the
+seeds of `benchmark_patterns`, and each document is tiled against the patterns of which it has enough.
+Tiles consist of shared seeds, so their places are all that tiling needs: no text is shuffled for it.
+"""
 
-from collections.abc import Iterator
-from functools import reduce
-from math import ceil
+from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlantern.llm.frames import row_key, settle, text_or_empty, with_fields, with_findings
+from adlantern.llm.benchmark_patterns import LeakRule, benchmark_patterns, comparable_text, with_gaps
+from adlantern.llm.frames import row_key, settle, with_findings
 from adlantern.llm.string_tiling import greedy_tiles
-from adlantern.llm.tasks import per_worker, spark_type
-from adlantern.llm.text_blocks import (
-    TextBlock,
-    Words,
-    as_block,
-    find_words,
-    letters_and_digits,
-    map_blocks,
-    window_hashes,
+from adlantern.llm.tasks import list_array, map_values, per_worker, struct_array
+from adlantern.llm.text_blocks import TextBlock, map_blocks, window_hashes, words_of_any_script
+from adlantern.operators.joins import lookup
+
+# While its size allows, the filter has so many bytes per seed, and passes one stranger in a thousand.
+_FILTER_BYTES_PER_SEED = 128
+
+_LEAK = pa.struct(
+    {
+        "coverage": pa.float64(),
+        "item_id": pa.int64(),
+        "n_tiles": pa.int32(),
+        "longest_tile": pa.int32(),
+        "n_items": pa.int64(),
+    }
 )
 
-_FILTER_BITS = 24
-_LEAK = {"coverage": pa.float64(), "item_id": pa.int64(), "n_tiles": pa.int32(), "longest_tile": pa.int32()}
-_LEAKS = pa.list_(pa.struct(_LEAK))
-
 
 def flag_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     min_coverage: float = 0.5,
     min_tile_words: int = 4,
-    block_bytes: int = 32 << 20,
     passage_words: int = 8,
+    crowd: int = 16,
+    filter_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Add the `leaks` of each document: the items of which it holds a large share or a verbatim passage.
 
     An item leaks if tiles cover `min_coverage` of its words, or if one tile has at least `passage_words`,
-    however long the item is.
+    however long the item is. One that is shorter than a tile leaks if it occurs whole. Words are runs of
+    letters and digits, compared in lower case; in scripts without spaces, each character is one.
 
-    `benchmark` has `item_id` and `text`. A leak has the `coverage`, `item_id`, `n_tiles` and
-    `longest_tile`; the best covered comes first. A document with any is `contaminated`. Words are
-    runs of letters and digits, compared in lower case.
+    `benchmark` has `item_id` and `text`. A leak has the `coverage`, `item_id`, `n_tiles`, `longest_tile` and
+    `n_items`, and leaks are sorted by these, greatest first. A document with any is `contaminated`. Items
+    with equal words are one leak under their smallest id. Text that more than `crowd` items share is one leak
+    too, named after the shortest of them; it counts those of which the document has nothing of their own.
 
-    An item that is null or has fewer than `min_tile_words` words matches nothing, and neither does such
-    a document. A repeated item counts once. Each document row is judged by itself. A long text is read
+    An item or document without words, or null, matches nothing. A repeated item counts once, and different
+    texts under one id, or none, count separately. Each document row is judged by itself. A long text is read
     whole, no rows give no rows, and other columns pass through unless a finding of the same name
     replaces them.
 
-    The benchmark is broadcast in blocks of about `block_bytes`, each of which is set against all
-    documents in a scan of its own. A benchmark that fits into one block needs no shuffle of the corpus.
+    Only the filter is broadcast, and it has at most `filter_bytes`. If the benchmark is too large for that,
+    more seeds reach the join and the result is the same.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), _comparable_text().alias("text")).distinct()
-    n_blocks = ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / block_bytes)
-
-    def leaks_of_block(number: int) -> Column:
-        block = items.where(F.pmod(F.xxhash64(*items.columns), n_blocks) == number).toArrow()
-        index = per_worker(docs.sparkSession, SeedIndex(block, min_tile_words, min_coverage, passage_words))
-        return map_blocks(_comparable_text(), lambda texts: index().leaks(texts), spark_type(_LEAKS))
-
-    if n_blocks == 1:
-        return with_fields(docs.withColumn("leaks", leaks_of_block(0)), _verdict(F.col("leaks")))
-    found = (
-        settle(docs.select(row_key(), F.explode(leaks_of_block(number)).alias("leak")))
-        for number in range(n_blocks)
+    rule = LeakRule(min_coverage, min_tile_words, passage_words)
+    patterns = benchmark_patterns(benchmark, rule, crowd)
+    patterns = patterns.withColumn("width", F.least(F.size("words"), F.lit(min_tile_words)))
+    seeds = patterns.select("pattern", "width", "length", F.inline("seeds"))
+    seed_filter = per_worker(docs.sparkSession, _SeedFilter(seeds, filter_bytes))
+    passed = map_blocks(comparable_text(), lambda texts: seed_filter().hits(texts), _SeedFilter.HITS)
+    hits = settle(docs.select(row_key(), passed.alias("hits")).select("key", F.inline("hits")))
+
+    n_shared, width = F.size("matches"), F.col("width")
+    enough = (n_shared * width / F.col("length") >= min_coverage) | (n_shared + width > passage_words)
+    pairs = settle(_shared_seeds(hits, seeds))
+    pairs = pairs.where(enough).drop("length").join(_judged_singly(pairs, patterns), ["key", "pattern"], "left")
+    tiled = map_values(lambda *pair: _leak(rule, *pair), _LEAK)
+    leaks = (
+        lookup(pairs, patterns, "pattern", "inner")
+        .withColumn("n_items", F.col("n_items") - F.zeroifnull("n_single"))
+        .where("n_items > 0")
+        .select("key", tiled("matches", "words", "length", "item_id", "n_items").alias("leak"))
+        .where("leak IS NOT NULL")
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list("leak"), asc=False).alias("leaks"))
+    )
+    return with_findings(docs, settle(leaks), _verdict)
+
+
+def _verdict(found: Column) -> Column:
+    return F.struct(F.coalesce(found.leaks, F.array()).alias("leaks"), found.isNotNull().alias("contaminated"))
+
+
+def _shared_seeds(hits: DataFrame, seeds: DataFrame) -> DataFrame:
+    """All `matches` of each document with each pattern that it finds. Common seeds join only those pairs."""
+    found = lookup(hits, seeds.where("finds"), "seed", "inner")
+    wanted = lookup(found.select("key", "pattern").distinct(), seeds.where("NOT finds"), "pattern", "inner")
+    return (
+        found.unionByName(wanted.join(hits, ["key", "seed"]))
+        .groupBy("key", "pattern", "width", "length")
+        .agg(F.collect_set(F.array("place", "offset")).alias("matches"))
     )
-    findings = reduce(DataFrame.union, found).groupBy("key").agg(F.collect_set("leak").alias("leaks"))
-    return with_findings(docs, findings, lambda found: _verdict(F.coalesce(found.leaks, F.array())))
-
-
-def _comparable_text() -> Column:
-    return F.lower(text_or_empty())
-
-
-def _verdict(leaks: Column) -> Column:
-    return F.struct(F.sort_array(leaks, asc=False).alias("leaks"), (F.size(leaks) > 0).alias("contaminated"))
-
-
-class SeedIndex:
-    """A block of items by their seeds: the runs of words as long as the shortest tile."""
-
-    def __init__(self, items: pa.Table, seed_words: int, min_coverage: float, passage_words: int):
-        self._seed_words, self._min_coverage, self._passage_words = seed_words, min_coverage, passage_words
-        self._item_ids = items["item_id"].to_pylist()
-        words, seeds, inside = self._read(as_block(items["text"].combine_chunks()))
-        self._words, self._bounds = words.hashes, words.bounds
-        order = np.flatnonzero(inside)[np.argsort(seeds[inside])]
-        self._seeds, self._places = seeds[order], order
-        self._filter = np.zeros(1 << _FILTER_BITS, bool)
-        self._filter[self._seeds >> (64 - _FILTER_BITS)] = True
-
-    def leaks(self, block: TextBlock) -> pa.Array:
-        """For each text, the items that it covers well enough or quotes a passage of."""
-        words, seeds, inside = self._read(block)
-        hits = np.flatnonzero(self._filter[seeds >> (64 - _FILTER_BITS)] & inside)
-        hits = hits[self._seeds.take(np.searchsorted(self._seeds, seeds[hits]), mode="clip") == seeds[hits]]
-        per_text = np.split(hits, np.searchsorted(hits, words.bounds[1:-1]))
-        leaks = [list(self._tile(words.hashes, own, seeds[own])) if len(own) else [] for own in per_text]
-        return pa.array(leaks, _LEAKS)
-
-    def _read(self, block: TextBlock) -> tuple[Words, np.ndarray, np.ndarray]:
-        """The words, the seed that starts at each, and whether that seed lies inside one text."""
-        words = find_words(block, letters_and_digits(block.data))
-        seeds, owners = window_hashes(words.hashes, self._seed_words), words.owners()
-        return words, seeds, owners[: len(seeds)] == owners[self._seed_words - 1 :]
-
-    def _tile(self, words: np.ndarray, hits: np.ndarray, seeds: np.ndarray) -> Iterator[tuple]:
-        """Join one text's seeds with the items'. Tiles consist of shared seeds, so those bound coverage."""
-        distinct = np.unique(seeds)
-        ranges = zip(np.searchsorted(self._seeds, distinct), np.searchsorted(self._seeds, distinct, "right"))
-        seeded = self._under_seeds(np.concatenate([self._places[first:last] for first, last in ranges]))
-        items, n_seeded = np.unique_counts(np.searchsorted(self._bounds, seeded, "right") - 1)
-        shares = n_seeded / (self._bounds[items + 1] - self._bounds[items])
-        for item in items[(shares >= self._min_coverage) | (n_seeded >= self._passage_words)]:
-            pattern = self._words[self._bounds[item] : self._bounds[item + 1]]
-            # Of a long text, only words under this item's seeds can be tiled. A zero stands for each gap.
-            places = self._under_seeds(hits[np.isin(seeds, window_hashes(pattern, self._seed_words))])
-            text = np.insert(words[places], np.flatnonzero(np.diff(places) > 1) + 1, 0)
-            lengths = [length for *_, length in greedy_tiles(pattern, text, self._seed_words)]
-            coverage = sum(lengths) / len(pattern)
-            if lengths and (coverage >= self._min_coverage or lengths[0] >= self._passage_words):
-                yield coverage, self._item_ids[item], len(lengths), lengths[0]
-
-    def _under_seeds(self, starts: np.ndarray) -> np.ndarray:
-        return np.unique(starts[:, None] + np.arange(self._seed_words))
+
+
+def _judged_singly(pairs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How many of the items that share a pattern a document has found by seeds of their own."""
+    members = patterns.select("pattern", "n_items", F.explode("shares").alias("shared"))
+    found = lookup(pairs.select("key", "pattern"), members, "pattern", "inner")
+    return found.groupBy("key", F.col("shared").alias("pattern")).agg(F.sum("n_items").alias("n_single"))
+
+
+def _leak(
+    rule: LeakRule, matches: list[list[int]], words: list[int], length: int, item_id: int | None, n_items: int
+) -> tuple | None:
+    """Tile a pattern against the document's words under their shared seeds, which are the pattern's own."""
+    pattern, width = np.array(words).view(np.uint64), min(rule.tile_words, len(words))
+    places, offsets = (np.add.outer(starts, np.arange(width)).ravel() for starts in zip(*matches))
+    places, firsts = np.unique(places, return_index=True)
+    tiles = greedy_tiles(pattern, with_gaps(pattern[offsets[firsts]], places, gap=0), width)
+    lengths = [tile_length for *_, tile_length in tiles]
+    if lengths and (sum(lengths) / length >= rule.min_coverage or lengths[0] >= rule.passage_words):
+        return sum(lengths) / length, item_id, len(lengths), lengths[0], n_items
+    return None
+
+
+class _SeedFilter:
+    """One bit for every seed of a table, at the place that its leading bits name. Spark sets the bits."""
+
+    HITS = "array<struct<place: int, seed: long>>"
+
+    def __init__(self, seeds: DataFrame, max_bytes: int):
+        n_seeds, widths = seeds.agg(F.count("*"), F.collect_set("width")).first()
+        n_bytes = max(8, min(max_bytes, n_seeds * _FILTER_BYTES_PER_SEED))
+        self._widths, self._shift = widths or [1], 64 - (n_bytes.bit_length() + 2)
+        bits = seeds.select(F.shiftrightunsigned("seed", self._shift).alias("bit"))
+        cells = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
+        self._cells = np.zeros(1 << (58 - self._shift), np.uint64)
+        self._cells[cells[0].to_numpy()] = cells[1].to_numpy().view(np.uint64)
+
+    def hits(self, block: TextBlock) -> pa.Array:
+        """For each text, the seeds that pass and the numbers of the words at which they start."""
+        words = words_of_any_script(block)
+        owners, starts, seeds = words.owners(), [], []
+        for width in self._widths:
+            windows = window_hashes(words.hashes, width)
+            bits = windows >> self._shift
+            passed = np.flatnonzero(self._cells.take((bits >> 6).view(np.int64)) >> (bits & 63) & 1)
+            starts.append(passed[owners[passed] == owners[passed + width - 1]])
+            seeds.append(windows[starts[-1]].view(np.int64))
+        order = np.argsort(np.concatenate(starts))
+        starts, seeds = np.concatenate(starts)[order], np.concatenate(seeds)[order]
+        places = (starts - words.bounds[owners[starts]]).astype(np.int32)
+        return list_array(np.searchsorted(starts, words.bounds), struct_array(place=places, seed=seeds))

@@ -15,6 +15,7 @@ from adlantern.sources.scratch import materialize
 WHITE_SPACE = " \t\n\v\f\r"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SESSION_SETTINGS = {_RELEASE_SHUFFLES: "true"}
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -68,17 +69,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Store rows in the shared scratch folder and free the shuffle files that led to them.
 
-    Nothing reads those files again, yet Spark would keep them until it happens to collect garbage.
+    Nothing reads those files again, yet Spark would keep them until it happens to collect garbage. It has
+    only a session-wide setting for that. Start a session that other jobs share with `SESSION_SETTINGS`;
+    in any other, the setting is on for the time of the write.
     """
     settings = rows.sparkSession.conf
     if settings.get(_RELEASE_SHUFFLES) == "true":
-        return materialize(rows)
+        return materialize(rows, compression=compression)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, compression=compression)
     finally:
         settings.set(_RELEASE_SHUFFLES, "false")
 

@@ -8,21 +8,18 @@ from itertools import pairwise
 
 import numpy as np
 
-from adlantern.llm.frames import WHITE_SPACE
-from adlantern.llm.text_blocks import TextBlock, find_words, lower_cased, window_hashes
+from adlantern.llm.text_blocks import TextBlock, find_words, lower_cased, not_space, window_hashes
 
 UNIVERSE_BITS = 22
 SHINGLES_AT_ONCE = 256
 
-_NOT_SPACE = ~np.isin(np.arange(256), list(WHITE_SPACE.encode()))
-
 
 def shingle_sets(block: TextBlock, width: int) -> Iterator[np.ndarray]:
     """For each text, the sorted 64-bit hashes of its distinct runs of `width` words.
 
     Words end at ASCII white space, and A to Z are lower-cased. Fewer words make one shingle, if any.
     """
-    words = find_words(lower_cased(block), _NOT_SPACE.take(block.data))
+    words = find_words(lower_cased(block), not_space(block.data))
     windows = window_hashes(words.hashes, width)
     for first, last in pairwise(words.bounds.tolist()):
         if last - first < width:

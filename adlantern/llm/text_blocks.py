@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.types import DataType
 
+from adlantern.llm.frames import WHITE_SPACE
 from adlantern.llm.tasks import evaluated_once
 
 BLOCK_BYTES = 1 << 20
@@ -17,8 +18,21 @@ BLOCK_BYTES = 1 << 20
 # An odd multiplier for polynomial hashes: 2**64 divided by the golden ratio.
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
+_NOT_SPACE = ~np.isin(np.arange(256), list(WHITE_SPACE.encode()))
 _LETTER_OR_DIGIT = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
+# Unicode blocks of scripts without spaces: Thai to Myanmar, Khmer, kana, and three of Chinese characters.
+_UNSPACED = (
+    (0x0E00, 0x10A0),
+    (0x1780, 0x1800),
+    (0x3040, 0x3100),
+    (0x3400, 0xA000),
+    (0xF900, 0xFB00),
+    (0x20000, 0x40000),
+)
+# The signs among the full-width forms.
+_WIDE_SIGNS = (0xFF01, 0xFF10), (0xFF1A, 0xFF21), (0xFF3B, 0xFF41), (0xFF5B, 0xFF66)
+
 
 @dataclass(frozen=True)
 class TextBlock:
@@ -78,6 +92,11 @@ def lower_cased(block: TextBlock) -> TextBlock:
     return TextBlock(np.frombuffer(block.data.tobytes().lower(), np.uint8), block.bounds)
 
 
+def not_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are anything but ASCII white space."""
+    return _NOT_SPACE.take(data)
+
+
 def letters_and_digits(data: np.ndarray) -> np.ndarray:
     """Which bytes belong to words: all but white space, ASCII signs and common Unicode punctuation."""
     inside = _LETTER_OR_DIGIT.take(data)
@@ -90,11 +109,22 @@ def letters_and_digits(data: np.ndarray) -> np.ndarray:
     return inside
 
 
-def find_words(block: TextBlock, inside: np.ndarray) -> Words:
-    """Every maximal run of bytes marked `inside`. No word spans two texts."""
+def words_of_any_script(block: TextBlock) -> Words:
+    """The runs of letters and digits, but each character by itself in scripts that have no spaces."""
+    inside, starts = letters_and_digits(block.data), np.flatnonzero(block.data >= 0xE0)
+    lead, *rest = (block.data.take(starts + at, mode="clip").astype(int) for at in range(4))
+    points, widths = (lead & 0x0F) << 12 | (rest[0] & 0x3F) << 6 | rest[1] & 0x3F, 3 + (lead >= 0xF0)
+    points = np.where(widths == 4, points << 6 | rest[2] & 0x3F, points)
+    sign, alone = (np.searchsorted(np.ravel(each), points, "right") % 2 == 1 for each in (_WIDE_SIGNS, _UNSPACED))
+    np.put(inside, starts[sign, None] + np.arange(3), False, mode="clip")
+    return find_words(block, inside, starts[alone], np.minimum(starts + widths, len(inside))[alone])
+
+
+def find_words(block: TextBlock, inside: np.ndarray, *breaks: np.ndarray) -> Words:
+    """Every maximal run of bytes marked `inside`. No word spans two texts, or an offset in `breaks`."""
     joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[:-1] & inside[1:]
-    joined[block.bounds] = False
+    joined[np.concatenate([block.bounds, *breaks])] = False
     starts, stops = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
     return Words(starts, stops, hash_ranges(block.data, starts, stops), np.searchsorted(starts, block.bounds))
 

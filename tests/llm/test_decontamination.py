@@ -1,5 +1,7 @@
 """Tiling against its definition, and leaks planted in made-up documents."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 from adlantern.llm.decontamination import flag_contamination
 from adlantern.llm.string_tiling import greedy_tiles
 from adlantern.llm.text_blocks import scramble
-from tests.llm.samples import ODD_ROWS, documents, words
+from tests.llm.samples import ODD_ROWS, documents, in_any_order, words
 
 BENCHMARK = "item_id long, text string"
 
@@ -30,8 +32,8 @@ def test_tiles_are_the_longest_free_matches(pattern, text, min_length):
     assert greedy_tiles(*hashed, min_length) == list(tiles_by_brute_force(pattern, text, min_length))
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 400])
-def test_whole_rearranged_and_partial_leaks(spark, block_bytes):
+@pytest.mark.parametrize("filter_bytes", [1 << 20, 64])
+def test_whole_rearranged_and_partial_leaks(spark, filter_bytes):
     item, other, filler = words(1, 40), words(2, 20), words(3, 40_000)
     items = [(1, " ".join(item)), (1, " ".join(item)), (None, " ".join(other)), (3, None), (4, "a row that")]
     texts = {
@@ -47,18 +49,19 @@ def test_whole_rearranged_and_partial_leaks(spark, block_bytes):
     }
     docs = documents(spark, [*((n, " ".join(text)) for n, text in texts.items()), *ODD_ROWS])
     benchmark = spark.createDataFrame(items, BENCHMARK)
-    flagged = flag_contamination(docs, benchmark, block_bytes=block_bytes).collect()
+    flagged = flag_contamination(docs, benchmark, filter_bytes=filter_bytes).collect()
     assert len(flagged) == len(texts) + len(ODD_ROWS)
     assert all(row.contaminated == (row.leaks != []) for row in flagged)
     assert {row.doc_id: list(map(tuple, row.leaks)) for row in flagged if row.contaminated} == {
-        1: [(1.0, 1, 1, 40)],
-        2: [(1.0, 1, 3, 20)],
-        3: [(1.0, 1, 1, 40)],
-        4: [(0.5, 1, 1, 20)],
-        5: [(0.475, 1, 1, 19)],
-        7: [(1.0, None, 1, 20), (0.75, 1, 1, 30)],
-        8: [(0.375, 1, 1, 15)],
-        9: [(0.375, 1, 1, 15)],
+        1: [(1.0, 1, 1, 40, 1)],
+        2: [(1.0, 1, 3, 20, 1)],
+        3: [(1.0, 1, 1, 40, 1)],
+        4: [(0.5, 1, 1, 20, 1)],
+        5: [(0.475, 1, 1, 19, 1)],
+        7: [(1.0, None, 1, 20, 1), (0.75, 1, 1, 30, 1)],
+        8: [(0.375, 1, 1, 15, 1)],
+        9: [(0.375, 1, 1, 15, 1)],
+        903: [(1.0, 4, 1, 3, 1)],
     }
 
 
@@ -69,9 +72,56 @@ def test_a_leak_is_one_long_passage_or_half_an_item_in_short_ones(spark):
     docs = documents(spark, [(n, " ".join(text)) for n, text in texts.items()])
     benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(long_item))], BENCHMARK)
     leaks = {row.doc_id: list(map(tuple, row.leaks)) for row in flag_contamination(docs, benchmark).collect()}
-    assert leaks == {1: [(0.008, 2, 1, 8)], 2: [], 3: [(0.5, 1, 4, 5)], 4: []}
+    assert leaks == {1: [(0.008, 2, 1, 8, 1)], 2: [], 3: [(0.5, 1, 4, 5, 1)], 4: []}
 
 
 def test_an_empty_benchmark_flags_nothing(spark):
     flagged = flag_contamination(documents(spark, ODD_ROWS), spark.createDataFrame([], BENCHMARK))
     assert [row.contaminated for row in flagged.collect()] == [False] * len(ODD_ROWS)
+
+
+def leaks_of(spark, texts, items, **options):
+    docs, benchmark = documents(spark, list(enumerate(texts))), documents(spark, items).toDF("item_id", "text")
+    rows = flag_contamination(docs, benchmark, **options).collect()
+    return [list(map(tuple, row.leaks)) for row in sorted(rows, key=lambda row: row.doc_id)]
+
+
+def leaks_by_brute_force(text, items):
+    for item_id, item in items:
+        pattern = item.split()
+        lengths = [length for *_, length in tiles_by_brute_force(pattern, text.split(), min(4, len(pattern)))]
+        if lengths and (2 * sum(lengths) >= len(pattern) or lengths[0] >= 8):
+            yield sum(lengths) / len(pattern), item_id, len(lengths), lengths[0], 1
+
+
+@pytest.mark.parametrize(("crowd", "filter_bytes"), [(100, 1 << 20), (100, 8), (1, 64)])
+def test_random_corpora_equal_tiling_all_pairs(spark, spread_out, crowd, filter_bytes):
+    draw = random.Random(5)
+
+    def text(shortest, longest):
+        return " ".join(draw.choices("abcde", [6, 4, 2, 1, 1], k=draw.randint(shortest, longest)))
+
+    items = [(draw.choice([None, 1, 2, 3]), item) for item in sorted({"e d e", *(text(9, 22) for _ in range(25))})]
+    texts = [text(0, 22) for _ in range(150)]
+    found = leaks_of(spark, texts, items * 2, crowd=crowd, filter_bytes=filter_bytes)
+    expected = [list(leaks_by_brute_force(each, items)) for each in texts]
+    assert list(map(bool, found)) == list(map(bool, expected))
+    assert 30 < sum(map(bool, found)) < 120
+    if crowd > len(items):
+        assert list(map(in_any_order, found)) == list(map(in_any_order, expected))
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    question = "下列哪一个城市，是\U00020bb7国的首都？"
+    items = [(1, "Name three planets."), (2, question), (3, "?!"), (4, "NAME three planets"), (1, "Count ten")]
+    texts = ["so: name three planets, count ten", "name three big planets", f"他问{question}我不知道", "城市很大?!"]
+    assert leaks_of(spark, texts, items) == [[(1.0, 1, 1, 3, 2), (1.0, 1, 1, 2, 1)], [], [(1.0, 2, 1, 13, 1)], []]
+
+
+@pytest.mark.parametrize("own_words", [6, 30])
+def test_a_preamble_of_many_items_is_one_leak(spark, own_words):
+    preamble, length = " ".join(words(0, 10)), 10 + own_words
+    items = [(n, " ".join([preamble, *words(n, own_words)])) for n in range(1, 2001)]
+    shared, quoted = (10 / length, 1, 1, 10), (1.0, 7, 1, length, 1)
+    texts = [f"just the {preamble} alone", items[6][1], " ".join(words(0, 7))]
+    assert leaks_of(spark, texts, items) == [[(*shared, 2000)], [quoted, (*shared, 1999)], []]
