@@ -6,7 +6,9 @@ No bucket is ever expanded into all of its pairs, and none is capped:
 2. Each node is compared with the most central node of each bucket that it is in. That links a group
    of near copies with work in proportion to its size.
 3. A bucket whose nodes then still lie in several components may hide more links. Its nodes go
-   through an exact prefix filter, which finds every link between different components among them.
+   through an exact prefix filter, which tells each the blocks of nodes in which it may have a link to
+   another component. It is then compared with those blocks whole (`set_tiles`), so even texts that are
+   all just short of the threshold, as those from one template are, give no list of pairs.
 """
 
 from __future__ import annotations
@@ -21,12 +23,13 @@ from pyspark.sql import functions as F
 
 from adlantern.llm.frames import row_key, settle, text_or_empty, with_findings
 from adlantern.llm.minhash import CirculantMinHash, shingle_sets
+from adlantern.llm.set_tiles import blocks_needed, links_in_tiles
 from adlantern.llm.tasks import lists_of, per_worker, struct_array
 from adlantern.llm.text_blocks import TextBlock, map_blocks
 from adlantern.operators.graphs import connected_components
 from adlantern.operators.joins import lookup
 
-# Before a node meets more than so many nodes of one component, it is compared with all of them at once.
+# A component of more nodes has blocks of its own, and a node is first compared with all of them at once.
 CROWD = 32
 
 
@@ -57,8 +60,8 @@ def group_near_duplicates(
 
     links = _confirmed(_pairs_with_centres(members, threshold), sets, threshold)
     labels = connected_components(links)
-    unsettled = sets.join(_unsettled_nodes(members, labels), "node")
-    if not (further := _confirmed(_pairs_across_components(unsettled, threshold), sets, threshold)).isEmpty():
+    unsettled = _unsettled_nodes(members, labels)
+    if not unsettled.isEmpty() and not (further := _further_links(unsettled, sets, threshold)).isEmpty():
         labels = connected_components(labels.toDF("source", "target").unionByName(further))
 
     labelled = settle(_with_component(nodes.select("node", "set_digest", "first_id"), labels))
@@ -145,10 +148,34 @@ def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _unsettled_nodes(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The nodes of buckets with several components. A bucket of two has had its only pair compared."""
-    labelled = _with_component(members.where("bucket_size > 2"), labels).select("bucket", "node", "component")
+    """The nodes of buckets with several components, each with the largest of those as its `home`.
+
+    A bucket of two has had its only pair compared.
+    """
+    labelled = _with_component(members.where("bucket_size > 2"), labels)
     mixed = labelled.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    return lookup(labelled, mixed.where("mixed"), "bucket", "inner").select("node", "component").distinct()
+    return settle(
+        lookup(labelled, mixed.where("mixed"), "bucket", "inner")
+        .groupBy("node", "component", "size")
+        .agg(F.max_by("bucket", F.struct("bucket_size", "bucket")).alias("home"))
+    )
+
+
+def _further_links(unsettled: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The links between different components of the unsettled nodes."""
+    sets = sets.join(settle(_in_blocks(unsettled)), "node")
+    return settle(links_in_tiles(settle(_blocks_to_visit(sets, threshold)), sets, threshold))
+
+
+def _in_blocks(nodes: DataFrame) -> DataFrame:
+    """Each node's `party`, and its `block` in that. A party is a crowded component, or the rest of a home."""
+    homes = nodes.groupBy("component").agg(F.min("home").alias("home"), (F.count("*") > CROWD).alias("crowded"))
+    nodes = lookup(nodes.drop("home"), homes, "component", "inner")
+    nodes = nodes.withColumn("party", F.expr("IF(crowded, component, home)"))
+    parties = nodes.groupBy("party").agg(blocks_needed("size").alias("n_blocks"))
+    return lookup(nodes, parties, "party", "inner").selectExpr(
+        "node", "component", "size", "party", "crowded", "xxhash64(party, pmod(xxhash64(node), n_blocks)) AS block"
+    )
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -158,52 +185,54 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     common, and `rest` counts them from each one on: if it is the rarest that two nodes share, they
     share at most so many. Documents that have only boilerplate in common get no prefix at all.
     """
-    held = sets.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
+    held = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
     shared = held.groupBy("shingle").agg(
         F.count("*").alias("holders"), (F.min("component") < F.max("component")).alias("mixed")
     )
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     return (
         lookup(held, shared.where("mixed"), "shingle", "inner")
-        .select("shingle", "node", "component", "size", F.row_number().over(commonest_first).alias("rest"))
+        .select(*held.columns, F.row_number().over(commonest_first).alias("rest"))
         .where(_enough(F.col("rest"), F.col("size"), F.col("rest"), threshold))
     )
 
 
-def _pairs_across_components(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair each node with the no larger ones of other components that its prefix doesn't rule out.
+def _blocks_to_visit(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each node, the blocks with a no larger set of another component that its prefix doesn't rule out.
 
-    A node first meets one summary per shingle and component, and a component's nodes only if the
-    best case among them could do. So the nodes of one large group never meet each other, and neither
-    do those of two large groups whose pooled shingles have too little in common.
+    A node first meets one summary per shingle and party, and a party's blocks only if the best case
+    among them could do. So the nodes of one large group never meet each other, and neither do those
+    of two large groups whose pooled shingles have too little in common.
     """
     prefixes = settle(_prefixes(sets, threshold))
-    smaller = prefixes.where(_enough(F.col("rest"), F.col("size"), F.col("size"), threshold)).toDF(
-        "shingle", "target", "other_component", "other_size", "other_rest"
-    )
-    best_cases = smaller.groupBy("shingle", "other_component").agg(
-        F.min("other_size").alias("other_size"),
-        F.max("other_rest").alias("other_rest"),
-        (F.count("*") > CROWD).alias("crowded"),
+    smaller = prefixes.where(_enough(F.col("rest"), F.col("size"), F.col("size"), threshold))
+    best_case = (
+        F.min("size").alias("other_size"),
+        F.max("rest").alias("other_rest"),
+        F.when(F.min("component") == F.max("component"), F.min("component")).alias("only_component"),
     )
     possible = (
-        (F.col("component") != F.col("other_component"))
+        ~F.col("component").eqNullSafe(F.col("only_component"))
         & (F.col("other_size") <= F.col("size"))
         & _enough(F.least("rest", "other_rest"), F.col("size"), F.col("other_size"), threshold)
     )
-    hopeful = settle(lookup(prefixes, best_cases, "shingle", "inner").where(possible))
-    if not (crowded := hopeful.where("crowded")).isEmpty():
-        bounded = lookup(hopeful, _pooled_overlaps(crowded, sets), ["node", "other_component"])
-        hopeful = bounded.withColumn("rest", F.least("rest", "overlap")).where(possible)
-    pairs = lookup(hopeful.drop("other_size", "other_rest"), smaller, ["shingle", "other_component"], "inner")
-    return pairs.where(possible).selectExpr("node AS source", "target")
+    own = ["shingle", "node", "component", "size", "rest"]
+    by_party = smaller.groupBy("shingle", "party", "crowded").agg(*best_case)
+    hopeful = lookup(prefixes.select(own), by_party, "shingle", "inner").where(possible)
+    crowded, hopeful = settle(hopeful.where("crowded")), hopeful.where("NOT crowded").select(*own, "party")
+    if not crowded.isEmpty():
+        bounded = lookup(crowded, _pooled_overlaps(crowded, sets), ["node", "party"])
+        bounded = bounded.withColumn("rest", F.least("rest", "overlap")).where(possible)
+        hopeful = hopeful.union(bounded.select(*own, "party"))
+    by_block = smaller.groupBy("shingle", "party", "block").agg(*best_case)
+    visits = lookup(hopeful, by_block, ["shingle", "party"], "inner").where(possible)
+    return visits.select("node", "size", "block").distinct()
 
 
 def _pooled_overlaps(meetings: DataFrame, sets: DataFrame) -> DataFrame:
-    """How many of each `node`'s shingles its `other_component` has at all. No one set there has more."""
-    meetings, shingle = meetings.select("node", "other_component").distinct(), "explode(shingles) AS shingle"
-    met = meetings.selectExpr("other_component AS component").distinct()
-    pooled = lookup(sets, met, "component", "inner").selectExpr("component AS other_component", shingle)
-    held = lookup(meetings, sets, "node", "inner").selectExpr("node", "other_component", shingle)
-    shared = lookup(held, pooled.distinct(), ["other_component", "shingle"], "inner")
-    return shared.groupBy("node", "other_component").agg(F.count("*").alias("overlap"))
+    """How many of each `node`'s shingles the `party` that it meets has at all. No one set there has more."""
+    meetings, shingle = meetings.select("node", "party").distinct(), "explode(shingles) AS shingle"
+    pooled = lookup(sets, meetings.select("party").distinct(), "party", "inner").selectExpr("party", shingle)
+    held = lookup(meetings, sets.select("node", "shingles"), "node", "inner").selectExpr("node", "party", shingle)
+    shared = lookup(held, pooled.distinct(), ["party", "shingle"], "inner")
+    return shared.groupBy("node", "party").agg(F.count("*").alias("overlap"))

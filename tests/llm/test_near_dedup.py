@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from adlantern.llm import near_dedup
+from adlantern.llm import near_dedup, set_tiles
 from adlantern.llm.minhash import CirculantMinHash, shingle_sets
 from adlantern.llm.text_blocks import as_block
 from tests.llm.samples import ODD_ROWS, documents, in_any_order, words
@@ -97,18 +97,48 @@ def test_the_prefix_filter_finds_what_the_centres_miss(spark, monkeypatch, crowd
     assert_exact(spark, tangled_rows())
 
 
-@pytest.mark.parametrize(("crowd", "linear"), [(near_dedup.CROWD, True), (1000, False)])
-def test_pooling_keeps_large_groups_just_short_of_the_threshold_apart(spark, monkeypatch, crowd, linear):
+@pytest.fixture
+def work(monkeypatch):
+    """How many pairs are compared one by one, how many sets visit a block, and the links found there."""
+    confirmed, in_tiles, counts = near_dedup._confirmed, near_dedup.links_in_tiles, {"visits": 0}
+
+    def count_pairs(pairs, *others):
+        counts["pairs"] = pairs.distinct().count()
+        return confirmed(pairs, *others)
+
+    def count_visits(visits, *others):
+        counts["visits"], counts["links"] = visits.count(), in_tiles(visits, *others)
+        return counts["links"]
+
+    monkeypatch.setattr(near_dedup, "_confirmed", count_pairs)
+    monkeypatch.setattr(near_dedup, "links_in_tiles", count_visits)
+    return counts
+
+
+@pytest.mark.parametrize(("crowd", "pooled"), [(near_dedup.CROWD, True), (1000, False)])
+def test_pooling_keeps_large_groups_just_short_of_the_threshold_apart(spark, monkeypatch, work, crowd, pooled):
     core, passages = words(7, 136), [words(seed, 32) for seed in (8, 9, 10)]
     originals = [one + core + other for one, other in combinations(passages, 2)]
     rows = [(n, " ".join([*originals[n % 3], f"own{n}"])) for n in range(300)]
-    confirmed, compared = near_dedup._confirmed, []
-
-    def counting(pairs, sets, threshold):
-        compared.append(pairs.distinct().count())
-        return confirmed(pairs, sets, threshold)
-
-    monkeypatch.setattr(near_dedup, "_confirmed", counting)
     monkeypatch.setattr(near_dedup, "CROWD", crowd)
     assert set(assert_exact(spark, rows).values()) == {0, 1, 2}
-    assert (sum(compared) < 10 * len(rows)) == linear
+    assert work["pairs"] + work["visits"] < 10 * len(rows)
+    assert (work["visits"] == 0) == pooled
+
+
+def templated_rows(count, slots):
+    """Texts of 240 words that differ only in so many evenly spaced words, each of which has three forms."""
+    draw, template, step = random.Random(count), words(11, 240), 240 // slots
+    return [
+        (n, " ".join(word + draw.choice("abc") * (at % step == 5) for at, word in enumerate(template)))
+        for n in range(count)
+    ]
+
+
+def test_texts_from_one_template_are_compared_in_tiles_and_no_pair_twice(spark, spread_out, monkeypatch, work):
+    monkeypatch.setattr(set_tiles, "VISITING_BLOCKS", 1)
+    rows = templated_rows(600, slots=20)
+    assert 100 < len(set(assert_exact(spark, rows).values())) < 590
+    assert work["pairs"] + work["visits"] < 40 * len(rows)
+    links = work["links"].collect()
+    assert 0 < len(links) == len(set(map(frozenset, links)))
