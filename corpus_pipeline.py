@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept, and all but the last return the columns
 that they were given, whatever their names. Texts are read whole, however long, and a table without
 rows passes through every stage as one.
+
+Line deduplication takes out just what shows that a document is a copy, or quotes a benchmark. So the two
+stages after it judge each row both by its present text and by the one that it has in the folder.
 """
 
 from __future__ import annotations
@@ -12,11 +15,12 @@ from pyspark.sql import functions as F
 
 from adlantern.llm import bpe
 from adlantern.llm.decontamination import flag_contamination
-from adlantern.llm.frames import text_or_empty
+from adlantern.llm.frames import WHITE_SPACE, text_or_empty
 from adlantern.llm.jobs import read_corpus_table
 from adlantern.llm.line_dedup import drop_repeated_lines
 from adlantern.llm.near_dedup import group_near_duplicates
 from adlantern.llm.quality_classifier import fit_quality_model, grades_from_labels, score_quality
+from adlantern.llm.text_versions import with_earlier_texts, without_rows
 from adlantern.llm.vocabulary import load_vocabulary
 from adlantern.sources.scratch import scratch_folder, scratch_scope
 
@@ -33,9 +37,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that an earlier document has, and update `n_chars`.
 
-    Every row stays, even if its text ends up empty. One that loses no line is unchanged, nulls included.
+    A row that this leaves without a word goes. One that loses no line is unchanged, nulls included.
     """
-    stripped, changed = drop_repeated_lines(_set_aside(docs)), F.col("n_dropped") > 0
+    changed, blank = F.col("n_dropped") > 0, ~F.col("kept_text").rlike(f"[^{WHITE_SPACE}]")
+    stripped = drop_repeated_lines(_set_aside(docs)).where(~(changed & blank))
     updates = {"text": F.when(changed, F.col("kept_text")).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
         length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
@@ -47,9 +52,11 @@ def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies keep the smallest id, and of rows with one id and text keep one.
 
-    Texts without words are copies of nothing, and stay.
+    A row goes if it is a copy now, or was one with all its lines. Texts without words are copies of
+    nothing, and stay.
     """
-    kept = _restored(group_near_duplicates(_set_aside(docs)).where("kept"), docs)
+    texts = with_earlier_texts(docs, read_corpus_table(spark, sf_dir, "documents"))
+    kept = without_rows(docs, group_near_duplicates(texts).where("NOT kept"))
     # Rows rarely share an id, and the ids alone tell whether the texts need another shuffle.
     ids_are_unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
     return kept if ids_are_unique else kept.dropDuplicates(["doc_id", "text"])
@@ -58,10 +65,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds half of an item of the folder's `benchmark`, or eight of its words in a row.
 
-    Null and empty texts stay.
+    A row also goes if it did so with all its lines. Null and empty texts stay.
     """
-    flagged = flag_contamination(_set_aside(docs), read_corpus_table(spark, sf_dir, "benchmark"))
-    return _restored(flagged.where("NOT contaminated"), docs)
+    texts = with_earlier_texts(docs, read_corpus_table(spark, sf_dir, "documents"))
+    flagged = flag_contamination(texts, read_corpus_table(spark, sf_dir, "benchmark"))
+    return without_rows(docs, flagged.where("contaminated"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
