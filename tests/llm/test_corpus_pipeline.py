@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from adlantern.llm import bpe
-from tests.llm.samples import ODD_ROWS, documents, prose, words
+from adlantern.llm.text_versions import with_earlier_texts
+from tests.llm.samples import ODD_ROWS, documents, in_any_order, prose, words
 
 FOOTER, ITEM = prose(500, 12), prose(501, 20)
+LINES = [prose(700 + n, 30) for n in range(12)]
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +24,12 @@ def corpus_dir(spark, tmp_path_factory):
         (203, f"{prose(203, 80)} {ITEM}"),
         *[(204, prose(204, 20_000))] * 2,
         (205, None),
+        # An original of many lines, an exact copy, and a copy in which one word of every third line differs.
+        (206, "\n".join(LINES)),
+        (207, "\n".join(LINES)),
+        (208, "\n".join(line + " edited" * (n % 3 == 0) for n, line in enumerate(LINES))),
+        # Both quote the item on a line of its own, which line deduplication takes from the second.
+        *((n, f"{prose(n, 80)}\n{ITEM}") for n in (209, 210)),
     ]
     tables = {
         "documents": documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")),
@@ -35,7 +43,7 @@ def corpus_dir(spark, tmp_path_factory):
 
 def test_every_stage_takes_effect(spark, corpus_dir, vocabulary):
     rows = bpe.decode(corpus_pipeline.run(spark, corpus_dir), vocabulary).collect()
-    assert sorted(row.doc_id for row in rows) == [*(n for n in range(120) if n % 5 > 1), 200, 201, 204]
+    assert sorted(row.doc_id for row in rows) == [*(n for n in range(120) if n % 5 > 1), 200, 201, 204, 206]
     assert all(row.round_trip for row in rows)
     texts = {row.doc_id: row.decoded_text for row in rows}
     assert (texts[200], texts[201]) == (f"{prose(200, 80)}\n{FOOTER}", prose(201, 80))
@@ -55,7 +63,8 @@ def test_a_quoted_item_is_found_after_line_dedup_took_its_middle(spark, tmp_path
 
 
 def test_lengths_follow_the_stripped_texts(spark, corpus_dir):
-    docs = documents(spark, [(1, FOOTER), (2, f"own\n{FOOTER}"), (3, None)]).withColumn("n_chars", F.lit(-1))
+    rows = [(1, FOOTER), (2, f"own\n{FOOTER}"), (3, None), (4, f"{FOOTER}\n \n")]
+    docs = documents(spark, rows).withColumn("n_chars", F.lit(-1))
     stripped = corpus_pipeline.strip_repeated_lines(spark, docs, corpus_dir)
     assert sorted(map(tuple, stripped.collect())) == [(1, FOOTER, -1), (2, "own", 3), (3, None, -1)]
 
@@ -63,7 +72,7 @@ def test_lengths_follow_the_stripped_texts(spark, corpus_dir):
 @pytest.mark.parametrize(("position", "n_rows"), list(enumerate([6, 10, 9, 10, 10])))
 def test_each_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, corpus_dir, position, n_rows):
     _, stage = corpus_pipeline.STAGES[position]
-    names = ["kept", "original", "result", "contaminated", "n_dropped", "token_ids"]
+    names = ["kept", "original", "result", "contaminated", "n_dropped", "token_ids", "row", "key"]
     docs = documents(spark, ODD_ROWS).withColumns(dict.fromkeys(names, F.lit("theirs")))
     result = stage(spark, docs, corpus_dir)
     rows = result.collect()
@@ -72,3 +81,11 @@ def test_each_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, corpus_di
         assert result.dtypes == docs.dtypes
         assert {row[name] for row in rows for name in names} == {"theirs"}
     assert stage(spark, docs.limit(0), corpus_dir).isEmpty()
+
+
+def test_an_earlier_text_needs_the_id_and_the_longest_line(spark):
+    source = [(1, "gone\nthe long line"), (1, "another text"), (None, "no id\ngone"), (2, "unrelated"), (3, "same")]
+    source += [(4, "in both\none"), (4, "in both\ntwo"), (5, None)]
+    now = [(1, "the long line"), (None, "no id"), (2, "the long line"), (3, "same"), (4, "in both"), (5, None)]
+    texts = with_earlier_texts(documents(spark, now), documents(spark, source * 2)).drop("row").distinct()
+    assert in_any_order(texts.collect()) == in_any_order([*now, source[0], source[2]])
