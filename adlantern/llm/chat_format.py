@@ -1,51 +1,39 @@
 """Turning conversations into training texts with loss masks, through any chat template.
 
-The template is a black box from turns to text. Where each turn lands is found by rendering ever
-longer prefixes of the conversation and comparing each output with the one before.
+`turn_spans` finds where each turn lands by rendering every prefix of the conversation. That takes time
+quadratic in the number of turns, so the prefixes of a long conversation are dealt to many tasks.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator
 from hashlib import sha256
 from itertools import chain, groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlantern.llm.chat_template import Turn, parse, render, unescape
-from adlantern.llm.frames import text_or_empty
+from adlantern.llm.frames import settle, text_or_empty
 from adlantern.llm.tasks import map_rows, map_values
-
-Template = Callable[[Sequence[Turn]], str]
-
-
-class Span(NamedTuple):
-    """Where a turn lies in the formatted text, and where its own words do, in code points."""
-
-    role: str
-    start: int
-    stop: int
-    text_start: int
-    text_stop: int
-
+from adlantern.llm.turn_spans import Span, Template, locate_turns, spans_added, spans_in_whole
+from adlantern.operators.joins import broadcast_if_few
+from adlantern.session import shuffle_partitions
 
 _RANGE = {"start": pa.int32(), "stop": pa.int32()}
+_SPANS = pa.list_(pa.struct({"role": pa.string(), **dict.fromkeys(Span._fields[1:], pa.int32())}))
 _EXAMPLES = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int32(),
         "whole": pa.bool_(),
         "formatted": pa.string(),
-        "turn_spans": pa.list_(
-            pa.struct({"role": pa.string(), **_RANGE, "text_start": pa.int32(), "text_stop": pa.int32()})
-        ),
+        "turn_spans": _SPANS,
         "loss_spans": pa.list_(pa.struct(_RANGE)),
         "rewrites_history": pa.bool_(),
+        "mask_complete": pa.bool_(),
     }
 )
 _DIGESTS = pa.struct(
@@ -65,14 +53,16 @@ def format_conversations(
     template: Template = render,
     loss_roles: Collection[str] = ("assistant",),
     part_turns: int | None = None,
+    task_turns: int = 256,
 ) -> DataFrame:
     """One training example per conversation, from rows of `conv_id`, `turn`, `role` and `text`.
 
     An example has the `formatted` text, its `turn_spans`, the `loss_spans` over the words of
-    `loss_roles`, and whether the template `rewrites_history`. Other input columns are ignored.
+    `loss_roles`, and whether the template `rewrites_history`. Words that can't be told from the template's
+    own have no offsets and no loss span, and then `mask_complete` is false. Other input columns are ignored.
 
-    A conversation is always rendered in full, since a template may look at any earlier turn. That
-    happens in one task, and takes time quadratic in the number of turns.
+    A template may look at any earlier turn, so it always gets them all, and a conversation must fit into
+    a task's memory. One of more than `task_turns` is located by many tasks, each taking so many turns.
 
     With `part_turns`, the finished text comes in rows of so many turns, however those are numbered.
     Joined in the order of `part` they are the example, and a row that holds all of it is `whole`.
@@ -83,61 +73,76 @@ def format_conversations(
     formatted whole, and no rows give no examples.
     """
 
-    def examples(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def examples(conv_id: int | None, formatted: str, spans: list[Span], rewrites: bool) -> Iterator[tuple]:
+        whole = rewrites or part_turns is None or len(spans) <= part_turns
+        parts = [(formatted, spans)] if whole else _in_parts(formatted, spans, part_turns)
+        for part, (text, own) in enumerate(parts):
+            loss = [(span.text_start, span.text_stop) for span in own if span.role in loss_roles]
+            located = [words for words in loss if None not in words]
+            yield conv_id, part, whole, text, own, located, rewrites, located == loss
+
+    def of_short(rows: Iterator[tuple]) -> Iterator[tuple]:
         for conv_id, group in groupby(rows, itemgetter(0)):
-            formatted, spans, rewrites = locate_turns(template, [Turn(*row[2:]) for row in group])
-            whole = rewrites or part_turns is None or len(spans) <= part_turns
-            parts = [(formatted, spans)] if whole else _in_parts(formatted, spans, part_turns)
-            for part, (text, own) in enumerate(parts):
-                loss = [(span.text_start, span.text_stop) for span in own if span.role in loss_roles]
-                yield conv_id, part, whole, text, own, loss, rewrites
-
-    if part_turns is not None and part_turns < 1:
-        raise ValueError("part_turns must be at least 1")
+            yield from examples(conv_id, *locate_turns(template, [Turn(*row[2:]) for row in group]))
+
+    def of_long(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, said, spans, rewrites in rows:
+            formatted = template(_as_turns(said))
+            yield from examples(conv_id, formatted, [Span(**span) for span in spans], rewrites)
+
+    if task_turns < 1 or (part_turns is not None and part_turns < 1):
+        raise ValueError("part_turns and task_turns must be at least 1")
     rows = turns.select(
         F.col("conv_id").cast("long"),
         "turn",
         *(F.make_valid_utf8(text_or_empty(name)).alias(name) for name in Turn._fields),
     )
-    return map_rows(rows.repartition("conv_id").sortWithinPartitions(rows.columns), examples, _EXAMPLES)
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = broadcast_if_few(settle(sizes.where(F.col("count") > task_turns).drop("count")))
+    short, long = (rows.join(long_ids, F.expr("conv_id <=> long_id"), how) for how in ("anti", "semi"))
+    result = map_rows(short.repartition("conv_id").sortWithinPartitions(rows.columns), of_short, _EXAMPLES)
+    if long_ids.isEmpty():
+        return result
+    return result.union(map_rows(_located_by_many_tasks(long, template, task_turns), of_long, _EXAMPLES))
 
 
-def _in_parts(formatted: str, spans: list[Span], size: int) -> Iterator[tuple[str, list[Span]]]:
-    """The text of every `size` turns, with their spans counted from its start."""
-    for first in range(0, len(spans), size):
-        own = spans[first : first + size]
-        start, stop = own[0].start, own[-1].stop
-        yield formatted[start:stop], [Span(role, *(at - start for at in offsets)) for role, *offsets in own]
+def _located_by_many_tasks(rows: DataFrame, template: Template, task_turns: int) -> DataFrame:
+    """Each conversation with what was `said`, its turns' `spans`, and whether the template `rewrites`."""
 
+    def spans_of(conversations: DataFrame, locate: Callable, rewrites: bool) -> DataFrame:
+        def share(said: list[dict], first: int) -> list[Span] | None:
+            return locate(template, _as_turns(said), range(len(said))[first : first + task_turns])
 
-def locate_turns(template: Template, turns: Sequence[Turn]) -> tuple[str, list[Span], bool]:
-    """The rendered conversation, each turn's span in it, and whether the template rewrote history.
+        firsts = F.explode(F.sequence(F.lit(0), F.size("said") - 1, F.lit(task_turns)))
+        in_order = F.flatten(F.sort_array(F.collect_list(F.struct("first", "spans"))).spans)
+        return settle(
+            conversations.withColumn("first", firsts)
+            .repartition(shuffle_partitions(rows.sparkSession), "key", "first")
+            .select("key", "first", map_values(share, _SPANS)("said", "first").alias("spans"))
+            .groupBy("key")
+            .agg(in_order.alias("spans"), F.lit(rewrites).alias("rewrites"))
+            .where("spans IS NOT NULL")
+        )
 
-    A turn's span is what it adds to the output. If adding one ever changes earlier output, such as
-    by dropping old reasoning or moving a closing mark, those offsets are void. Each turn's words
-    are then located in the whole conversation, and its span is just those.
-    """
-    spans, formatted = [], ""
-    for at, turn in enumerate(turns):
-        earlier, formatted = formatted, template(turns[: at + 1])
-        if not formatted.startswith(earlier):
-            whole = template(turns)
-            words = (_locate_words(template, turns, at, len(whole)) for at in range(len(turns)))
-            return whole, [Span(turn.role, *span, *span) for turn, span in zip(turns, words)], True
-        words = _locate_words(template, turns[: at + 1], at, len(formatted))
-        spans.append(Span(turn.role, len(earlier), len(formatted), *words))
-    return formatted, spans, False
+    said = F.sort_array(F.collect_list(F.struct("turn", *Turn._fields))).alias("said")
+    gathered = rows.groupBy("conv_id").agg(said)
+    conversations = settle(gathered.withColumn("key", F.monotonically_increasing_id()))
+    added = spans_of(conversations, spans_added, rewrites=False)
+    rewritten = spans_of(conversations.join(added, "key", "anti"), spans_in_whole, rewrites=True)
+    return conversations.join(added.union(rewritten), "key").drop("key")
 
 
-def _locate_words(template: Template, turns: Sequence[Turn], at: int, length: int) -> tuple[int, int]:
-    """Render a turn with two different texts. What the outputs share at either end is the template's."""
-    one, other = (template([*turns[:at], Turn(turns[at].role, probe), *turns[at + 1 :]]) for probe in "01")
-    start = min(_common_prefix(one, other), length)
-    return start, max(start, length - _common_prefix(one[::-1], other[::-1]))
+def _as_turns(said: list[dict]) -> list[Turn]:
+    return [Turn(row["role"], row["text"]) for row in said]
 
 
-def _common_prefix(one: str, other: str) -> int:
-    return bisect_left(range(1, len(one) + 1), True, key=lambda length: not other.startswith(one[:length]))
+def _in_parts(formatted: str, spans: list[Span], size: int) -> Iterator[tuple[str, list[Span]]]:
+    """The text of every `size` turns, with their spans counted from its start."""
+    for first in range(0, len(spans), size):
+        own = spans[first : first + size]
+        start, stop = own[0].start, own[-1].stop
+        moved = [Span(role, *(None if at is None else at - start for at in places)) for role, *places in own]
+        yield formatted[start:stop], moved
 
 
 def read_back(examples: DataFrame) -> DataFrame:
@@ -147,6 +152,9 @@ def read_back(examples: DataFrame) -> DataFrame:
     unescaped text under the mask. A `whole` example is digested where it lies, so its text is not
     shuffled. A digest can only be taken in order, so the parts of any other conversation stream
     through one task here, a batch at a time.
+
+    Examples without `conv_id` are one conversation, an empty text has no turns, and a long one is read
+    whole. Other columns are ignored, and no examples give no rows.
     """
 
     def in_order(rows: Iterator[tuple]) -> Iterator[tuple]:

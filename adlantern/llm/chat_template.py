@@ -35,7 +35,7 @@ def unescape(text: str) -> str:
 
 def render(turns: Sequence[Turn]) -> str:
     """The turns one after another, each between the marks of its role."""
-    return "".join(map(_render_turn, turns))
+    return "".join(map(_RENDERED.__getitem__, turns))
 
 
 def parse(formatted: str) -> list[Turn]:
@@ -55,3 +55,22 @@ def _render_turn(turn: Turn) -> str:
         return escape(turn.text).join(MARKS[turn.role])
     opening, middle, closing = OTHER_MARKS
     return f"{opening}{escape(turn.role)}{middle}{escape(turn.text)}{closing}"
+
+
+class _RenderedTurns(dict):
+    """Recent turns as rendered, since every longer prefix has them again. Emptied when it grows too large."""
+
+    # An entry takes about as much room as so many characters, however short it is.
+    MIN_CHARS, MAX_CHARS = 128, 1 << 24
+    _chars = 0
+
+    def __missing__(self, turn: Turn) -> str:
+        if self._chars > self.MAX_CHARS:
+            self.clear()
+            self._chars = 0
+        rendered = self[turn] = _render_turn(turn)
+        self._chars += max(len(rendered), self.MIN_CHARS)
+        return rendered
+
+
+_RENDERED = _RenderedTurns()

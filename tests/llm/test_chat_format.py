@@ -2,12 +2,15 @@
 
 from hashlib import sha256
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from adlantern.llm.chat_format import format_conversations, locate_turns, read_back
+from adlantern.llm.chat_format import format_conversations, read_back
 from adlantern.llm.chat_template import CONTROL_STRINGS, Turn, escape, parse, render, unescape
+from adlantern.llm.turn_spans import locate_turns
 
 TURNS = "conv_id long, turn long, role string, text string"
 CHAT = [Turn("user", "Hi"), Turn("assistant", "hm|Hey"), Turn("user", " Bye "), Turn("assistant", "so|Ciao")]
@@ -81,7 +84,8 @@ def test_neither_many_turns_nor_gaps_in_their_numbers_split_an_example(spark):
     assert [row.formatted for row in examples] == [render(CHAT[:2]), render(CHAT * 75)]
 
 
-def test_a_template_sees_all_earlier_turns_across_parts(spark):
+@pytest.mark.parametrize("task_turns", [256, 3])
+def test_a_template_sees_all_earlier_turns_across_parts(spark, task_turns):
     def numbered(turns):
         return "BEGIN\n" + "".join(f"{n} {role}: {text}\n" for n, (role, text) in enumerate(turns))
 
@@ -90,11 +94,11 @@ def test_a_template_sees_all_earlier_turns_across_parts(spark):
 
     chat = CHAT * 2
     turns = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(chat)], TURNS)
-    parts = format_conversations(turns, numbered, part_turns=2).sort("part").collect()
+    parts = format_conversations(turns, numbered, part_turns=2, task_turns=task_turns).sort("part").collect()
     assert "".join(row.formatted for row in parts) == numbered(chat)
     masked = [[row.formatted[start:stop] for start, stop in row.loss_spans] for row in parts]
     assert masked == [[turn.text] for turn in chat[1::2]]
-    rewritten = format_conversations(turns, changes_its_preamble_late, part_turns=2).collect()
+    rewritten = format_conversations(turns, changes_its_preamble_late, (), 2, task_turns).collect()
     assert [(row.formatted, row.rewrites_history) for row in rewritten] == [(f"LONG {numbered(chat)}", True)]
 
 
@@ -114,3 +118,29 @@ def test_nulls_ties_and_long_conversations_lose_no_turn(spark, spread_out):
         None: digests([("assistant", "x" * 300_000)]),
     }
     assert read_back(format_conversations(turns.limit(0))).isEmpty()
+
+
+def test_a_header_that_depends_on_the_text_gives_a_right_or_a_flagged_mask(spark):
+    def counts_in_header(turns):
+        return "".join(f"<{role} {len(text)}>{text.replace('|', '/')}\n" for role, text in turns)
+
+    chat = [Turn("user", "Hi"), Turn("assistant", "a fairly long answer"), Turn("assistant", "so|Ciao")]
+    rows = [(conv_id, n, *turn) for conv_id in (2, 3) for n, turn in enumerate(chat[:conv_id])]
+    examples = format_conversations(spark.createDataFrame(rows, TURNS), counts_in_header)
+    assert [
+        ([row.formatted[start:stop] for start, stop in row.loss_spans], row.mask_complete)
+        for row in examples.sort("conv_id").collect()
+    ] == [([chat[1].text], True), ([chat[1].text], False)]
+
+
+def test_a_very_long_conversation_is_located_by_many_tasks(spark, tmp_path):
+    def noting_its_task(turns):
+        if len(turns) % 100 == 1:
+            (tmp_path / str(TaskContext.get().taskAttemptId())).touch()
+        return render(turns)
+
+    long = [("assistant" if n % 2 else "user", f"turn {n} </s>") for n in range(5000)]
+    turns = spark.createDataFrame([(None, n, *turn) for n, turn in enumerate(long)], TURNS)
+    (report,) = read_back(format_conversations(turns, noting_its_task)).collect()
+    assert report[:5] == (None, *digests(long))
+    assert len(list(tmp_path.iterdir())) > 4
