@@ -1,6 +1,11 @@
-"""The ordinal model on held-out examples."""
+"""The ordinal model against plain features and a dense fit, and on held-out examples."""
+
+import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +13,7 @@ from adlantern.llm import quality_classifier
 from adlantern.llm.jobs import read_corpus_table
 from adlantern.llm.ordinal_regression import SparseRows, fit_ordinal_model
 from adlantern.llm.quality_classifier import fit_quality_model, grades_from_labels, score_quality
+from adlantern.llm.text_blocks import as_block
 from tests.llm.samples import ODD_ROWS, documents, prose
 
 RATINGS = "doc_id long, grade int"
@@ -67,3 +73,46 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     kept = {(quality, toxic): share for quality, toxic, share in shares.collect()}
     assert kept.pop((1, 0)) > 0.98
     assert max(kept.values()) < 0.05
+
+
+def plain_features(text):
+    words, signs = re.findall(r"[^\W_]+", text), re.findall(r"[!-/:-@\[-`{-~]+", text)
+    lowered = [word.encode().lower() for word in words]
+    stems = [("stem", word[:5]) for word in lowered if len(word) > 5]
+    seen = Counter([*lowered, *map(str.encode, signs), *stems])
+    seen["in capitals"] = sum(bool(re.fullmatch("[A-Z].*[A-Z]", word)) for word in words)
+    seen["same as previous"] = sum(one == other for one, other in pairwise(lowered))
+    return {feature: (count / max(len(words), len(signs))) ** 0.5 for feature, count in seen.items() if count}
+
+
+def test_hashed_features_have_the_same_products_as_plain_ones():
+    texts = [*map(graded_text, range(6)), "BUY now NOW!!! Buying, buyinG", "", "$$ ?", "buy buy buyin"]
+    rows = quality_classifier.text_features(as_block(pa.array(texts)))
+    plain = list(map(plain_features, texts))
+    entries = list(zip(rows.columns, rows.values))
+    hashed = [dict(entries[first:last]) for first, last in pairwise(rows.bounds)]
+
+    def products(vectors):
+        return [sum(one[key] * two[key] for key in one.keys() & two) for one in vectors for two in vectors]
+
+    assert products(hashed) == pytest.approx(products(plain), abs=1e-5)
+
+
+def test_the_sparse_fit_reaches_the_optimum_of_a_dense_search():
+    draw, penalty = np.random.default_rng(2), 0.02
+    dense = draw.uniform(0, 0.5, (300, 6)) * (draw.random((300, 6)) < 0.5)
+    grades = np.searchsorted([-1, 1], dense @ [8, -6, 3, 0, 0, -2] + draw.logistic(size=len(dense)))
+
+    def loss(parameters):
+        tails = 1 / (1 + np.exp(parameters[6:] - (dense @ parameters[:6])[:, None]))
+        chances = -np.diff(tails, prepend=1, append=0)[np.arange(len(dense)), grades]
+        return -np.log(chances.clip(1e-300)).sum() + penalty * abs(parameters[:6]).sum()
+
+    best, directions = np.array([0.0] * 6 + [-1, 1]), np.vstack([np.eye(8), -np.eye(8)])
+    for step in 0.5 ** np.arange(12):
+        while loss(moved := min(best + step * directions, key=loss)) < loss(best):
+            best = moved
+    rows, columns = dense.nonzero()
+    sparse = SparseRows(np.searchsorted(rows, np.arange(len(dense) + 1)), columns, dense[rows, columns])
+    model = fit_ordinal_model([(sparse, grades)], n_grades=3, n_features=6, penalty=penalty)
+    assert np.append(model.weights, model.thresholds) == pytest.approx(best, abs=0.05)
