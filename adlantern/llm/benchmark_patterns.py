@@ -100,7 +100,8 @@ def _patterns(items: Iterable[tuple], rule: LeakRule) -> Iterator[tuple]:
         shared = dict(_shared_parts(np.array(words), starts, rule)) if common else {}
         for pattern, part in shared.items():
             offsets = _offsets(_seeds_of(part, rule.tile_words).tolist())
-            yield pattern, part, [(seed, at, True) for seed, at in offsets.items() if seed in common], [], *facts
+            its_seeds = [(seed, at, True) for seed, at in offsets.items() if seed in common]
+            yield pattern, part, its_seeds, [], *facts
         if not common.issuperset(seeds):
             own = [(seed, at, seed not in common) for seed, at in _offsets(seeds).items()]
             yield _pattern_id(np.array(words), "item"), words, own, list(shared), *facts

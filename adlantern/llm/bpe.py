@@ -56,7 +56,12 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """`encode`, then `decode`, with one Python worker per task where the two steps would hold two."""
+    """`encode`, then `decode`, with one Python worker per task where the two steps would hold two.
+
+    A null or empty text has no tokens and decodes as empty. Each row is coded by itself, whatever its id.
+    A long text is read whole, no rows give no rows, and other columns pass through unless a finding of the
+    same name replaces them.
+    """
     codec = per_worker(docs.sparkSession, BytePairCodec(vocabulary))
 
     def there_and_back(block: TextBlock) -> pa.Array:

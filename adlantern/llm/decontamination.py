@@ -72,7 +72,8 @@ def flag_contamination(
     n_shared, width = F.size("matches"), F.col("width")
     enough = (n_shared * width / F.col("length") >= min_coverage) | (n_shared + width > passage_words)
     pairs = settle(_shared_seeds(hits, seeds))
-    pairs = pairs.where(enough).drop("length").join(_judged_singly(pairs, patterns), ["key", "pattern"], "left")
+    singly = _judged_singly(pairs, patterns)
+    pairs = pairs.where(enough).drop("length").join(singly, ["key", "pattern"], "left")
     tiled = map_values(lambda *pair: _leak(rule, *pair), _LEAK)
     leaks = (
         lookup(pairs, patterns, "pattern", "inner")
@@ -87,7 +88,8 @@ def flag_contamination(
 
 
 def _verdict(found: Column) -> Column:
-    return F.struct(F.coalesce(found.leaks, F.array()).alias("leaks"), found.isNotNull().alias("contaminated"))
+    leaks = F.coalesce(found.leaks, F.array())
+    return F.struct(leaks.alias("leaks"), found.isNotNull().alias("contaminated"))
 
 
 def _shared_seeds(hits: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -132,7 +134,8 @@ class _SeedFilter:
         n_bytes = max(8, min(max_bytes, n_seeds * _FILTER_BYTES_PER_SEED))
         self._widths, self._shift = widths or [1], 64 - (n_bytes.bit_length() + 2)
         bits = seeds.select(F.shiftrightunsigned("seed", self._shift).alias("bit"))
-        cells = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
+        cell = F.expr("bit_or(shiftleft(1L, int(bit % 64)))")
+        cells = bits.groupBy(F.expr("bit div 64")).agg(cell).toArrow()
         self._cells = np.zeros(1 << (58 - self._shift), np.uint64)
         self._cells[cells[0].to_numpy()] = cells[1].to_numpy().view(np.uint64)
 

@@ -169,12 +169,14 @@ def _further_links(unsettled: DataFrame, sets: DataFrame, threshold: Fraction) -
 
 def _in_blocks(nodes: DataFrame) -> DataFrame:
     """Each node's `party`, and its `block` in that. A party is a crowded component, or the rest of a home."""
-    homes = nodes.groupBy("component").agg(F.min("home").alias("home"), (F.count("*") > CROWD).alias("crowded"))
+    crowded = (F.count("*") > CROWD).alias("crowded")
+    homes = nodes.groupBy("component").agg(F.min("home").alias("home"), crowded)
     nodes = lookup(nodes.drop("home"), homes, "component", "inner")
     nodes = nodes.withColumn("party", F.expr("IF(crowded, component, home)"))
     parties = nodes.groupBy("party").agg(blocks_needed("size").alias("n_blocks"))
     return lookup(nodes, parties, "party", "inner").selectExpr(
-        "node", "component", "size", "party", "crowded", "xxhash64(party, pmod(xxhash64(node), n_blocks)) AS block"
+        *("node", "component", "size", "party", "crowded"),
+        "xxhash64(party, pmod(xxhash64(node), n_blocks)) AS block",
     )
 
 
@@ -233,6 +235,7 @@ def _pooled_overlaps(meetings: DataFrame, sets: DataFrame) -> DataFrame:
     """How many of each `node`'s shingles the `party` that it meets has at all. No one set there has more."""
     meetings, shingle = meetings.select("node", "party").distinct(), "explode(shingles) AS shingle"
     pooled = lookup(sets, meetings.select("party").distinct(), "party", "inner").selectExpr("party", shingle)
-    held = lookup(meetings, sets.select("node", "shingles"), "node", "inner").selectExpr("node", "party", shingle)
+    visitors = lookup(meetings, sets.select("node", "shingles"), "node", "inner")
+    held = visitors.selectExpr("node", "party", shingle)
     shared = lookup(held, pooled.distinct(), ["party", "shingle"], "inner")
     return shared.groupBy("node", "party").agg(F.count("*").alias("overlap"))

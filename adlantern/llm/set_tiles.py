@@ -35,7 +35,9 @@ def links_in_tiles(visits: DataFrame, sets: DataFrame, threshold: Fraction) -> D
     )
     visitors = lookup(seated, sets.select("node", "component", "shingles"), "node", "inner")
     residents = lookup(sets, tiles, "block", "inner").selectExpr(
-        "block", "explode(sequence(0, n_tiles - 1)) AS tile", "node", "false AS visiting", "component", "shingles"
+        *("block", "node", "component", "shingles"),
+        "explode(sequence(0, n_tiles - 1)) AS tile",
+        "false AS visiting",
     )
     tiled = visitors.unionByName(residents).groupBy("block", "tile")
     return tiled.applyInArrow(lambda tile: _links(tile, threshold), "source long, target long")

@@ -115,7 +115,8 @@ def words_of_any_script(block: TextBlock) -> Words:
     lead, *rest = (block.data.take(starts + at, mode="clip").astype(int) for at in range(4))
     points, widths = (lead & 0x0F) << 12 | (rest[0] & 0x3F) << 6 | rest[1] & 0x3F, 3 + (lead >= 0xF0)
     points = np.where(widths == 4, points << 6 | rest[2] & 0x3F, points)
-    sign, alone = (np.searchsorted(np.ravel(each), points, "right") % 2 == 1 for each in (_WIDE_SIGNS, _UNSPACED))
+    edges_passed = (np.searchsorted(np.ravel(ranges), points, "right") for ranges in (_WIDE_SIGNS, _UNSPACED))
+    sign, alone = (count % 2 == 1 for count in edges_passed)
     np.put(inside, starts[sign, None] + np.arange(3), False, mode="clip")
     return find_words(block, inside, starts[alone], np.minimum(starts + widths, len(inside))[alone])
 

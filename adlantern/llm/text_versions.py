@@ -29,8 +29,8 @@ def with_earlier_texts(docs: DataFrame, source: DataFrame) -> DataFrame:
     )
     changed = lookup(anchored, origins, "anchor", "inner").where("origin != row").select("row", "origin")
     changed = broadcast_if_few(settle(changed.distinct()), MAX_BROADCAST_KEYS)
-    earlier = source.select(row_key().alias("origin"), "doc_id", "text").join(changed, "origin").drop("origin")
-    return docs.select("doc_id", "text", row_key().alias("row")).unionByName(settle(earlier))
+    earlier = source.select(row_key().alias("origin"), "doc_id", "text").join(changed, "origin")
+    return docs.select("doc_id", "text", row_key().alias("row")).unionByName(settle(earlier.drop("origin")))
 
 
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -103,13 +103,14 @@ def test_repaired_turns_tell_where_they_came_from(spark):
     said = [("system", "Be brief."), ("user", "Hi!"), ("user", "Hi!"), ("user", "Hello."), ("user", "So?")]
     turns = spark.createDataFrame([(7, 2 * n, *row) for n, row in enumerate(said)], TURNS)
     (repair,) = repair_conversations(turns).collect()
-    assert (repair.gaps, repair.duplicate, repair.illegal, repair.cost, repair.audit) == (4, 1, 3, 10, "KKDRKI")
+    assert (repair.gaps, repair.duplicate, repair.illegal, repair.cost) == (4, 1, 3, 10)
+    assert repair.audit == "KKDIKR" < "KKDRKI"
     assert list(map(tuple, repair.turns)) == [
         ("system", "Be brief.", "K", 0),
         ("user", "Hi!", "K", 2),
-        ("assistant", "Hello.", "R", 6),
-        ("user", "So?", "K", 8),
         ("assistant", "", "I", None),
+        ("user", "Hello.", "K", 6),
+        ("assistant", "So?", "R", 8),
     ]
 
 

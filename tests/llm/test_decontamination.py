@@ -81,7 +81,8 @@ def test_an_empty_benchmark_flags_nothing(spark):
 
 
 def leaks_of(spark, texts, items, **options):
-    docs, benchmark = documents(spark, list(enumerate(texts))), documents(spark, items).toDF("item_id", "text")
+    docs = documents(spark, list(enumerate(texts)))
+    benchmark = documents(spark, items).toDF("item_id", "text")
     rows = flag_contamination(docs, benchmark, **options).collect()
     return [list(map(tuple, row.leaks)) for row in sorted(rows, key=lambda row: row.doc_id)]
 
@@ -101,7 +102,8 @@ def test_random_corpora_equal_tiling_all_pairs(spark, spread_out, crowd, filter_
     def text(shortest, longest):
         return " ".join(draw.choices("abcde", [6, 4, 2, 1, 1], k=draw.randint(shortest, longest)))
 
-    items = [(draw.choice([None, 1, 2, 3]), item) for item in sorted({"e d e", *(text(9, 22) for _ in range(25))})]
+    questions = sorted({"e d e", *(text(9, 22) for _ in range(25))})
+    items = [(draw.choice([None, 1, 2, 3]), question) for question in questions]
     texts = [text(0, 22) for _ in range(150)]
     found = leaks_of(spark, texts, items * 2, crowd=crowd, filter_bytes=filter_bytes)
     expected = [list(leaks_by_brute_force(each, items)) for each in texts]
@@ -113,9 +115,11 @@ def test_random_corpora_equal_tiling_all_pairs(spark, spread_out, crowd, filter_
 
 def test_short_items_and_scripts_without_spaces(spark):
     question = "下列哪一个城市，是\U00020bb7国的首都？"
-    items = [(1, "Name three planets."), (2, question), (3, "?!"), (4, "NAME three planets"), (1, "Count ten")]
+    items = [(1, "Name three planets."), (2, question), (3, "?!"), (4, "NAME three planets")]
+    items += [(1, "Count ten")]
     texts = ["so: name three planets, count ten", "name three big planets", f"他问{question}我不知道", "城市很大?!"]
-    assert leaks_of(spark, texts, items) == [[(1.0, 1, 1, 3, 2), (1.0, 1, 1, 2, 1)], [], [(1.0, 2, 1, 13, 1)], []]
+    tied = [(1.0, 1, 1, 3, 2), (1.0, 1, 1, 2, 1)]
+    assert leaks_of(spark, texts, items) == [tied, [], [(1.0, 2, 1, 13, 1)], []]
 
 
 @pytest.mark.parametrize("own_words", [6, 30])

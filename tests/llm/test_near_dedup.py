@@ -116,7 +116,7 @@ def work(monkeypatch):
 
 
 @pytest.mark.parametrize(("crowd", "pooled"), [(near_dedup.CROWD, True), (1000, False)])
-def test_pooling_keeps_large_groups_just_short_of_the_threshold_apart(spark, monkeypatch, work, crowd, pooled):
+def test_pooling_keeps_large_groups_short_of_the_threshold_apart(spark, monkeypatch, work, crowd, pooled):
     core, passages = words(7, 136), [words(seed, 32) for seed in (8, 9, 10)]
     originals = [one + core + other for one, other in combinations(passages, 2)]
     rows = [(n, " ".join([*originals[n % 3], f"own{n}"])) for n in range(300)]
@@ -135,7 +135,7 @@ def templated_rows(count, slots):
     ]
 
 
-def test_texts_from_one_template_are_compared_in_tiles_and_no_pair_twice(spark, spread_out, monkeypatch, work):
+def test_texts_from_one_template_meet_in_tiles_and_no_pair_twice(spark, spread_out, monkeypatch, work):
     monkeypatch.setattr(set_tiles, "VISITING_BLOCKS", 1)
     rows = templated_rows(600, slots=20)
     assert 100 < len(set(assert_exact(spark, rows).values())) < 590

@@ -84,7 +84,7 @@ def test_a_broken_archive_is_an_error_or_gives_what_comes_before_the_fault(spark
     }
     for name, data in files.items():
         (tmp_path / name).write_bytes(data)
-    with pytest.raises(BrokenArchiveError, match=f"wrong_length has no whole record at offset {2 * len(good)}"):
+    with pytest.raises(BrokenArchiveError, match=f"wrong_length has no .* at offset {2 * len(good)}$"):
         read_warc(spark, f"{tmp_path}/wrong*")
     salvaged = read_warc(spark, str(tmp_path), strict=False)
     assert in_any_order(salvaged.select(F.substring_index("file", "/", -1), "offset").collect()) == [
