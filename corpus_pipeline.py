@@ -53,13 +53,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Of each group of near copies keep the smallest id, and of rows with one id and text keep one.
 
     A row goes if it is a copy now, or was one with all its lines. Texts without words are copies of
-    nothing, and stay.
+    nothing, and stay. Of rows equal in id and text, the one stays whose other columns come first as JSON.
     """
     texts = with_earlier_texts(docs, read_corpus_table(spark, sf_dir, "documents"))
     kept = without_rows(docs, group_near_duplicates(texts).where("NOT kept"))
     # Rows rarely share an id, and the ids alone tell whether the texts need another shuffle.
     ids_are_unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return kept if ids_are_unique else kept.dropDuplicates(["doc_id", "text"])
+    if ids_are_unique:
+        return kept
+    least = F.min_by("others", F.to_json("others")).alias("others")
+    return _restored(_set_aside(kept).groupBy("doc_id", "text").agg(least), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
