@@ -84,8 +84,15 @@ def test_each_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, corpus_di
 
 
 def test_an_earlier_text_needs_the_id_and_the_longest_line(spark):
-    source = [(1, "gone\nthe long line"), (1, "another text"), (None, "no id\ngone"), (2, "unrelated"), (3, "same")]
+    source = [(1, "gone\nlong line"), (1, "other"), (None, "no id\ngone"), (2, "unrelated"), (3, "same")]
     source += [(4, "in both\none"), (4, "in both\ntwo"), (5, None)]
-    now = [(1, "the long line"), (None, "no id"), (2, "the long line"), (3, "same"), (4, "in both"), (5, None)]
+    now = [(1, "long line"), (None, "no id"), (2, "long line"), (3, "same"), (4, "in both"), (5, None)]
     texts = with_earlier_texts(documents(spark, now), documents(spark, source * 2)).drop("row").distinct()
     assert in_any_order(texts.collect()) == in_any_order([*now, source[0], source[2]])
+
+
+def test_of_rows_equal_in_id_and_text_always_the_same_one_stays(spark, corpus_dir):
+    docs = spark.createDataFrame([(900, "one text", name) for name in "bac"], ["doc_id", "text", "source"])
+    assert list(map(tuple, corpus_pipeline.keep_one_of_each_group(spark, docs, corpus_dir).collect())) == [
+        (900, "one text", "a")
+    ]
