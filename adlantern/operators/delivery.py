@@ -36,5 +36,6 @@ def deliver_reports(reports: Mapping[str, DataFrame], accounts: DataFrame) -> Da
         for name, rows in reports.items()
     )
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
-    due = lookup(attach_owners(rows, accounts), materialize(managed_accounts(accounts)), "account_id", "inner")
+    members = materialize(managed_accounts(accounts))
+    due = lookup(attach_owners(rows, accounts), members, "account_id", "inner")
     return due.select("manager_id", "report", "account_id", *reports)

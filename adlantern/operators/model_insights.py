@@ -142,5 +142,6 @@ def generate_insights(
         return rows.join(answers.read().toDF("question", name), "question", "left").drop("question")
 
     summarised = answered(requests, "insights")
-    headed = answered(summarised.withColumn("prompt", F.concat(F.lit(HEADLINE_PROMPT), "insights")), "headline")
+    headline_prompt = F.concat(F.lit(HEADLINE_PROMPT), "insights")
+    headed = answered(summarised.withColumn("prompt", headline_prompt), "headline")
     return headed.drop("request", "prompt", "attachments")

@@ -41,7 +41,7 @@ def register_dataset(spark: SparkSession, out_dir: str, dataset: str = DEFAULT_D
     This is needed once: every later job that writes a table on this catalog moves its name on, and never to
     a provisional version. If any of the names is somebody else's, none is given.
     """
-    tables = {name: StoredTable(spark, f"{out_dir}/{place}") for name, place in dataset_names(dataset).items()}
+    tables = {name: StoredTable(spark, f"{out_dir}/{path}") for name, path in dataset_names(dataset).items()}
     for name in tables:
         LastingName(spark, name).require_free()
     published = [name for name, table in tables.items() if table.exists()]
@@ -76,4 +76,5 @@ def publish_catalog_tables(
 
 def _catalog_is_in_memory(spark: SparkSession) -> bool:
     plugged_in = spark.conf.get(f"spark.sql.catalog.{spark.catalog.currentCatalog()}", None)
-    return spark.conf.get("spark.sql.catalogImplementation") == "in-memory" and plugged_in in (None, "builtin")
+    built_in = spark.conf.get("spark.sql.catalogImplementation")
+    return built_in == "in-memory" and plugged_in in (None, "builtin")

@@ -36,7 +36,8 @@ def store_deliveries(accounts: DataFrame, out_dir: str, managers_per_shelf: int
     """Replace all deliveries with the reports that are published now, shared out by this hierarchy."""
     spark = accounts.sparkSession
     reports = {name: StoredTable(spark, f"{out_dir}/{LOCATIONS[name]}").read() for name in DELIVERED_REPORTS}
-    shelves = min(ceil(accounts.where("is_manager").count() / managers_per_shelf), MAX_SHELVES_PER_REPORT) or 1
+    managers = accounts.where("is_manager").count()
+    shelves = min(ceil(managers / managers_per_shelf), MAX_SHELVES_PER_REPORT) or 1
     shelf = F.concat_ws("-", "report", F.crc32(F.col("manager_id").cast("string")) % shelves)
     rows = deliver_reports(reports, accounts).withColumn("shelf", shelf)
     _deliveries(spark, out_dir).replace(rows, shelves=shelves)

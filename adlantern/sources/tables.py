@@ -210,7 +210,8 @@ class StoredTable:
             rows.write.parquet(path)
             return [folder]
         # Rebalancing gathers a small date into one file and splits a large one between tasks.
-        gathered = rows.hint("rebalance", self.stored_by).sortWithinPartitions(self.stored_by, *self.sorted_by)
+        gathered = rows.hint("rebalance", self.stored_by)
+        gathered = gathered.sortWithinPartitions(self.stored_by, *self.sorted_by)
         gathered.write.partitionBy(self.stored_by).parquet(path)
         return [f"{folder}/{name}" for name in self._data.names(folder)]
 

@@ -35,7 +35,8 @@ def hierarchy(manager_of_4):
 
 def test_deliveries_follow_the_hierarchy_and_change_in_one_step(spark, tmp_path, stop_after_writes):
     out = str(tmp_path)
-    tables = {name: StoredTable(spark, f"{out}/{LOCATIONS[name]}").create(REPORT) for name in DELIVERED_REPORTS}
+    paths = {name: f"{out}/{LOCATIONS[name]}" for name in DELIVERED_REPORTS}
+    tables = {name: StoredTable(spark, path).create(REPORT) for name, path in paths.items()}
     tables["campaign_data"].replace(frame(REPORT, [*ROWS.values(), ROWS["deep"]]).coalesce(1))
     tables["assets_performance"].replace(frame(REPORT, [ROWS["deep"]]))
     tables["assets_performance"].draft.replace(frame(REPORT, [(4, "x", "unpatched")]))

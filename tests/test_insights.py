@@ -274,7 +274,7 @@ def test_request_files_hold_what_the_payloads_hold(spark, messy_dir, tmp_path, l
             lines = [line for _, *body in files for line in body]
             assert all(header == columns for header, *_ in files) and prompt == insights.PROMPTS[source]
             assert (row_count, campaign_names) == (len(expected), len({row[0] for row in expected} - {None}))
-            assert Counter(tuple(line[:3]) for line in lines) == Counter(as_written(row[:3]) for row in expected)
+            assert_same_rows([line[:3] for line in lines], [as_written(row[:3]) for row in expected])
             if source == BUDGET_SOURCE:
                 assert lines == sorted(lines, key=lambda line: line[2], reverse=True)
 

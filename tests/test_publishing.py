@@ -162,7 +162,8 @@ def test_a_run_that_stops_before_its_patches_leaves_readers_on_the_last_finished
         register_views(reader, out)
         for schema in ("", f"{dataset}_bq."):
             shown = reader.sql(f"""
-                SELECT landscape_video_count, portrait_video_count, (SELECT count(*) FROM {schema}campaign_data),
+                SELECT landscape_video_count, portrait_video_count,
+                    (SELECT count(*) FROM {schema}campaign_data),
                     (SELECT collect_list(asset_type_inferred) FROM {schema}assets_performance)
                 FROM {schema}campaigns_assets_count
             """)

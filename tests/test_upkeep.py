@@ -69,7 +69,8 @@ def test_a_daily_run_on_older_answers_keeps_the_newer_rates(spark, tmp_path):
     for minute, rate in ((5, 0.25), (4, 0.5), (3, 8)):
         deliver(tmp_path / str(minute), "rate_responses", [rate_answer(minute, eur=rate)])
         catalog = Catalog(spark, f"{tmp_path}/{minute}", f"{tmp_path}/out")
-        assert rows_of(catalog.publish("exchange_rates"), "rate") == rows_of(catalog.rates, "rate") == [(0.25,)]
+        assert rows_of(catalog.publish("exchange_rates"), "rate") == [(0.25,)]
+        assert rows_of(catalog.rates, "rate") == [(0.25,)]
 
 
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0)])
