@@ -11,8 +11,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlantern.llm.frames import lower_ascii, text_key, text_or_empty, with_fields, with_findings
+from adlantern.llm.frames import lower_ascii, settle, text_key, text_or_empty, with_fields, with_findings
 from adlantern.llm.host_words import Unigrams, names_in, split_texts
+from adlantern.llm.quality_rules import PROSE_RULES, apply_quality_rules
 from adlantern.llm.tasks import map_values, per_worker
 
 # Words are hashed to so many features, which bounds the model whatever the number of addresses.
@@ -56,6 +57,38 @@ class UrlModel:
         return self.prior + sum(map(self.weights.item, _features(words)))
 
 
+def page_texts(pages: DataFrame) -> DataFrame:
+    """Each page's `host`, and the whole `text` of its `html` without scripts, styles, comments and tags.
+
+    A null address or page gives an empty host or text. Other columns are ignored.
+    """
+    markup = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
+    text = F.regexp_replace(text_or_empty("html"), markup, "\n")
+    return pages.select(_host().alias("host"), text.alias("text"))
+
+
+def words_to_learn(texts: DataFrame) -> DataFrame:
+    """The `page_texts` with the names that hosts spell with hyphens, since their owners have split those."""
+    hyphenated = F.filter(F.split("host", r"\."), lambda label: label.contains("-"))
+    return texts.select(F.concat_ws(" ", hyphenated, "text").alias("text"))
+
+
+def label_by_content(
+    addresses: DataFrame, texts: DataFrame, min_pages: int = 10, min_junk_share: float = 0.6
+) -> DataFrame:
+    """Add `junk_host`: true if the host has `min_pages` in `page_texts`, and that share of them is junk.
+
+    Junk is what fails a quality rule other than length. Elsewhere the label is null, not false, because
+    a site may be unwanted however well it is written. Every row is returned, with its other columns.
+    """
+    judged = apply_quality_rules(texts, [rule for rule in PROSE_RULES if rule.measure != "n_words"])
+    mostly_junk = (F.count("*") >= min_pages) & (F.avg(F.expr("int(NOT kept)")) >= min_junk_share)
+    hosts = judged.groupBy(text_key(F.col("host"))).agg(mostly_junk.alias("junk")).where("junk")
+    return with_findings(
+        addresses, settle(hosts), lambda host: F.struct(host.junk.alias("junk_host")), text_key(F.col("host"))
+    )
+
+
 def split_addresses(pages: DataFrame, unigrams: Unigrams) -> DataFrame:
     """Add each `url`'s `host` and `path`, and the `host_words` and `path_words` that they run together.
 
@@ -86,10 +119,13 @@ def fit_url_model(
 ) -> UrlModel:
     """Count the host and path words of every row of `split_addresses` by class.
 
-    `blocked` gives the class where somebody has judged the page. Elsewhere an address counts as
+    `blocked` gives the class where a page or its host has been judged. Elsewhere an address counts as
     blocked if it has one of `seed_words`, so the model also learns the words that go with those.
     Each seed word starts with `seed_count` sightings. Smoothing is shared between the classes by
     their size, so a word that was never seen favours neither.
+
+    A repeated row counts each time, and one without words only towards the prior. A long address counts
+    whole, other columns are ignored, and without rows the model knows just the seed words.
     """
     seeds = sorted(set(seed_words))
     seeded = F.arrays_overlap(_words(), F.lit(seeds).cast("array<string>"))
