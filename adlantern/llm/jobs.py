@@ -15,7 +15,7 @@ from adlantern.llm import bpe
 from adlantern.llm.chat_format import format_conversations, read_back
 from adlantern.llm.conversation_repair import repair_conversations, summarize_repairs
 from adlantern.llm.decontamination import flag_contamination
-from adlantern.llm.frames import settle
+from adlantern.llm.frames import row_key, settle
 from adlantern.llm.host_words import count_unigrams
 from adlantern.llm.line_dedup import drop_repeated_lines
 from adlantern.llm.near_dedup import group_near_duplicates
@@ -24,10 +24,21 @@ from adlantern.llm.quality_rules import BASE_RULES, apply_quality_rules
 from adlantern.llm.spelling_variants import count_words, group_spelling_variants, words_of
 from adlantern.llm.suffix_dedup import remove_repeated_passages
 from adlantern.llm.token_counts import count_tokens
-from adlantern.llm.url_filter import SPAM_WORDS, UrlRule, fit_url_model, judge_urls, split_addresses
+from adlantern.llm.url_filter import (
+    SPAM_WORDS,
+    UrlRule,
+    fit_url_model,
+    judge_urls,
+    label_by_content,
+    page_texts,
+    split_addresses,
+    words_to_learn,
+)
 from adlantern.llm.vocabulary import load_vocabulary
 from adlantern.llm.warc_reader import read_warc, resolve_revisits
 from adlantern.llm.warc_writer import write_warc
+from adlantern.llm.word_passages import count_repeated_words
+from adlantern.operators.joins import lookup
 from adlantern.sources.scratch import scratch_folder
 
 # The pages don't say when they were fetched, and jobs never read the clock.
@@ -47,16 +58,20 @@ def read_corpus_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFr
 
 
 def repeated_passage_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """What each document loses when every 400 bytes that occur twice are removed, and what is left of it."""
-    return remove_repeated_passages(read_corpus_table(spark, corpus_dir, "documents")).select(
+    """What each document loses with every 400 bytes that occur twice, and its repeats of over 50 words."""
+    docs = read_corpus_table(spark, corpus_dir, "documents")
+    in_words = count_repeated_words(docs).where("n_repeated_words > 0").select(row_key(), "n_repeated_words")
+    in_bytes = remove_repeated_passages(docs).select(
+        row_key(),
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
-        (F.col("n_removed") > 0).alias("has_duplicate_passage"),
         F.length("kept_bytes").cast("long").alias("n_kept"),
     )
+    both = lookup(in_bytes, in_words.distinct(), "key").drop("key").fillna(0, "n_repeated_words")
+    return both.withColumn("has_duplicate_passage", F.expr("n_removed > 0 OR n_repeated_words > 0"))
 
 
 def near_duplicate_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -90,11 +105,12 @@ def repeated_line_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def url_verdict_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """The verdict on each page's address. The words of host names are learned from the pages' titles."""
+    """The verdict on each page's address, by words and labels that are learned from the pages' texts."""
     pages = read_corpus_table(spark, corpus_dir, "pages")
-    titles = pages.select(F.regexp_extract("html", "(?i)<title[^<>]*>([^<]*)", 1).alias("text"))
-    addresses = settle(split_addresses(pages.select("page_id", "url"), count_unigrams(titles, SPAM_WORDS)))
-    return judge_urls(addresses, URL_RULES, fit_url_model(addresses)).select(
+    texts = page_texts(pages)
+    split = split_addresses(pages.select("page_id", "url"), count_unigrams(words_to_learn(texts), SPAM_WORDS))
+    addresses = settle(label_by_content(split, texts))
+    return judge_urls(addresses, URL_RULES, fit_url_model(addresses, F.col("junk_host"))).select(
         *("page_id", "host", "path", "rule", "verdict", "block_log_odds"),
         F.array_join("host_words", " ").alias("host_words"),
     )
@@ -114,8 +130,8 @@ def contamination_report(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return flag_contamination(docs, benchmark).select(
         "doc_id",
         "contaminated",
-        F.size("leaks").cast("long").alias("n_items"),
-        *(worst[name].alias(name) for name in ("item_id", "coverage", "n_tiles")),
+        F.size("leaks").cast("long").alias("n_leaks"),
+        *(worst[name].alias(name) for name in ("item_id", "coverage", "n_tiles", "n_items")),
     )
 
 

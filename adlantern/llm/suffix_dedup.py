@@ -69,9 +69,13 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, bucket_bytes
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    spark = docs.sparkSession
     texts = docs.select(row_key(), text_or_empty().cast("binary").alias("text"))
-    texts = texts.where(F.length("text") >= min_bytes)
+    return with_findings(docs, repeated_spans(texts, min_bytes, bucket_bytes), _what_remains)
+
+
+def repeated_spans(texts: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame:
+    """The sorted `spans` of repeated bytes for each `key` whose `text` has any. Spans may overlap."""
+    spark, texts = texts.sparkSession, texts.where(F.length("text") >= min_bytes)
     sampled = _sample_layout(texts, min_bytes, bucket_bytes)
     layout = per_worker(spark, sampled)
     partitions = max(shuffle_partitions(spark), ceil(len(sampled.splitters) / BUCKETS_PER_TASK))
@@ -87,14 +91,13 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, bucket_bytes
         .groupBy("slot")
         .applyInArrow(lambda crossings: _compare_across(crossings, min_bytes), spark_type(_SPANS))
     )
-    spans = (
+    return (
         found.where("slot IS NULL")
         .select(*_SPANS.names)
         .unionByName(across)
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
     )
-    return with_findings(docs, spans, _what_remains)
 
 
 def _what_remains(found: Column) -> Column:
@@ -218,10 +221,10 @@ def _distinct_suffixes(text: bytes, window: int) -> tuple[dict[tuple[bytes, int]
                 yield start, stop
         yield from originals
 
-    return firsts, _merged(sorted(_merged(repeated())))
+    return firsts, merged_spans(sorted(merged_spans(repeated())))
 
 
-def _merged(spans: Iterable[Sequence[int]]) -> list[list[int]]:
+def merged_spans(spans: Iterable[Sequence[int]]) -> list[list[int]]:
     """Join each span to the one before it if it starts within or right after that one."""
     merged = []
     for start, stop in spans:
@@ -246,7 +249,7 @@ def _compare_across(crossings: pa.Table, window: int) -> pa.Table:
 
 
 def _cut(text: bytes, found: list[dict] | None) -> tuple:
-    spans = _merged((span["start"], span["stop"]) for span in found or ())
+    spans = merged_spans((span["start"], span["stop"]) for span in found or ())
     edges = [0, *(edge for span in spans for edge in span), len(text)]
     kept = b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
     return len(text), len(text) - len(kept), list(map(tuple, spans)), kept

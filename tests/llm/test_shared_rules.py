@@ -12,6 +12,7 @@ from adlantern.llm.quality_rules import apply_quality_rules
 from adlantern.llm.suffix_dedup import remove_repeated_passages
 from adlantern.llm.token_counts import count_tokens
 from adlantern.llm.vocabulary import load_vocabulary
+from adlantern.llm.word_passages import count_repeated_words
 from tests.llm.samples import documents
 
 TEXT = " ".join(f"w{number:03d}" for number in range(100))
@@ -30,6 +31,7 @@ def graded(docs):
 # Each operator, one of its findings, and that finding for two copies of a text.
 OPERATORS = {
     "passages": (remove_repeated_passages, "n_removed", [499, 499]),
+    "word_runs": (count_repeated_words, "n_repeated_words", [100, 100]),
     "near_copies": (group_near_duplicates, "kept", [True, False]),
     "encoding": (round_trip, "decoded_text", [TEXT, TEXT]),
     "counting": (lambda docs: count_tokens(docs, load_vocabulary()), "n_bytes", [499, 499]),

@@ -10,9 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from adlantern.llm.jobs import repeated_passage_report
 from adlantern.llm.multikey_sort import multikey_quicksort
 from adlantern.llm.suffix_buckets import anchored_suffixes
 from adlantern.llm.suffix_dedup import _distinct_suffixes, _sample_layout, remove_repeated_passages
+from adlantern.llm.word_passages import count_repeated_words
 from tests.llm.samples import ODD_ROWS, documents, in_any_order, prose
 
 
@@ -96,3 +98,31 @@ def test_a_passage_in_every_document_fills_many_buckets(spark, spread_out):
     layout = _sample_layout(spark.createDataFrame(keyed, "key binary, text binary"), 400, 5000)
     sizes = Counter(bucket for bucket, *_ in layout.route(iter(keyed)))
     assert max(sizes.values()) < sizes.total() / 8
+
+
+def test_runs_of_words_equal_brute_force_however_few_bytes_they_have(spark, spread_out):
+    draw = random.Random(3)
+    tiny, other = (draw.choices("abcdefg", k=70) for _ in range(2))
+    runs = [tiny[:51], tiny, tiny[10:], other[:50], other[:50], ["again"] * 60]
+    rows = [(n, " \n"[n % 2].join([prose(n, 30), *run, prose(50 + n, 30)])) for n, run in enumerate(runs)]
+    rows += [*[(7, prose(7, 60))] * 2, (8, prose(8, 20_000)), *ODD_ROWS]
+    texts = [(text or "").encode().split() for _, text in rows]
+    windows = [[tuple(text[at : at + 51]) for at in range(len(text) - 50)] for text in texts]
+    seen = Counter(window for own in windows for window in own)
+    expected = [
+        (doc_id, len({at + step for at, window in enumerate(own) if seen[window] > 1 for step in range(51)}))
+        for (doc_id, _), own in zip(rows, windows)
+    ]
+    found = count_repeated_words(documents(spark, rows)).select("doc_id", "n_repeated_words").collect()
+    assert in_any_order(found) == in_any_order(expected)
+    assert {doc_id for doc_id, count in found if count} >= {0, 1, 2, 5, 7}
+
+
+def test_the_report_flags_a_passage_of_many_words_or_of_many_bytes(spark, tmp_path):
+    passages = [" ".join(map(str, range(60))), "x" * 200 + "y" * 200, "neither"]
+    rows = [(n, f"a{n} {passages[n // 2]} {n}z") for n in range(6)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = repeated_passage_report(spark, str(tmp_path)).sort("doc_id").collect()
+    outcomes = [(row.n_removed, row.n_repeated_words, row.has_duplicate_passage) for row in report]
+    assert outcomes == [(0, 60, True)] * 2 + [(402, 0, True)] * 2 + [(0, 0, False)] * 2
+    assert all(row.n_kept == row.n_bytes - row.n_removed for row in report)

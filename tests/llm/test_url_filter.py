@@ -1,6 +1,7 @@
 """Splitting host names, and judging addresses. All addresses are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 from math import log
@@ -9,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlantern.llm.host_words import WordSegmenter, count_unigrams
-from adlantern.llm.jobs import URL_RULES
-from adlantern.llm.url_filter import fit_url_model, judge_urls, split_addresses
-from tests.llm.samples import words
+from adlantern.llm.jobs import URL_RULES, url_verdict_report
+from adlantern.llm.url_filter import SPAM_WORDS, fit_url_model, judge_urls, split_addresses
+from tests.llm.samples import prose, words
 
 SHADY, PLAIN = ["lucky", "spin", "bonus", "cash", "win"], ["garden", "river", "school", "news", "book"]
 
@@ -113,3 +114,38 @@ def test_hosts_paths_and_the_longest_rule(spark):
 def test_no_pages_give_no_verdicts(spark):
     addresses = split_addresses(pages(spark, []), unigrams(spark))
     assert judge_urls(addresses, URL_RULES, fit_url_model(addresses)).isEmpty()
+
+
+def test_verdicts_equal_plain_python_and_carry_over_to_hosts_with_one_page(spark, tmp_path):
+    draw = random.Random(4)
+    names = sorted({"".join(draw.sample(kind, 3)) for kind in [SHADY, PLAIN] * 20})
+    labelled, held_out = names[::2], names[1::2]
+    shady = {name for name in names if name.startswith(tuple(SHADY))}
+    good, junk = f"{prose(1, 30)} {' '.join(PLAIN + SHADY)}", " $$$ ".join(SHADY)
+    rows = [(name, junk if name in shady else good) for name in labelled * 10]
+    rows += [(name, good) for name in [*held_out, "garden-casino"]]
+    html = "<script>var a = '<p>';</script><!-- $$$ --><p>{}</p>"
+    table = [(n, f"http://{name}.test/news", html.format(text)) for n, (name, text) in enumerate(rows)]
+    spark.createDataFrame(table, ["page_id", "url", "html"]).write.parquet(f"{tmp_path}/pages.parquet")
+
+    counts = Counter(re.findall(r"[^\W\d]+", " ".join(["garden casino", *(text for _, text in rows)])))
+    segmenter = segmenter_of(counts | Counter(SPAM_WORDS))
+    parts = [(*name.split("-"), "test", "news") for name, _ in rows]
+    addresses = [[word for part in own for word in segmenter.words(part)] for own in parts]
+    labels = [text == junk or "casino" in name for name, text in rows]
+    seen = [Counter(), Counter(dict.fromkeys(SPAM_WORDS, 10))]
+    for address, label in zip(addresses, labels):
+        seen[label].update(address)
+    sizes = [sightings.total() + 1 for sightings in seen]
+
+    def log_likelihood(address, label):
+        smoothed = (seen[label][word] / sizes[label] + 1 / sum(sizes) for word in address)
+        return log(labels.count(label) + 1) + sum(map(log, smoothed))
+
+    expected = [log_likelihood(address, True) - log_likelihood(address, False) for address in addresses]
+    report = url_verdict_report(spark, str(tmp_path)).sort("page_id").collect()
+    assert [row.block_log_odds for row in report] == pytest.approx(expected, abs=1e-4)
+    assert [row.verdict == "block" for row in report] == [odds > 0 for odds in expected]
+    blocked = {row.host.removesuffix(".test") for row in report if row.verdict == "block"}
+    assert blocked & set(held_out) == shady & set(held_out) != set()
+    assert not any(word in name for name in held_out for word in SPAM_WORDS)
