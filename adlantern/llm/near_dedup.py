@@ -21,20 +21,25 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlantern.llm.frames import row_key, settle, text_or_empty, with_findings
+from adlantern.llm.frames import MAX_BROADCAST_KEYS, row_key, settle, text_or_empty, with_findings
 from adlantern.llm.minhash import CirculantMinHash, shingle_sets
 from adlantern.llm.set_tiles import blocks_needed, links_in_tiles
 from adlantern.llm.tasks import lists_of, per_worker, struct_array
 from adlantern.llm.text_blocks import TextBlock, map_blocks
 from adlantern.operators.graphs import connected_components
-from adlantern.operators.joins import lookup
+from adlantern.operators.joins import broadcast_if_few, lookup
 
 # A component of more nodes has blocks of its own, and a node is first compared with all of them at once.
 CROWD = 32
 
 
 def group_near_duplicates(
-    docs: DataFrame, similarity: float = 0.75, shingle_words: int = 5, bands: int = 48, band_width: int = 5
+    docs: DataFrame,
+    similarity: float = 0.75,
+    shingle_words: int = 5,
+    bands: int = 48,
+    band_width: int = 5,
+    versions: bool = False,
 ) -> DataFrame:
     """Link documents whose shingle sets reach the Jaccard `similarity`, and label the connected groups.
 
@@ -42,6 +47,9 @@ def group_near_duplicates(
     document. With the default bands, a pair exactly at 0.75 shares no bucket twice in a million
     times, and one at 0.8 five times in a billion.
 
+    If rows with one id are `versions` of a document, buckets that hold nothing else are skipped. Two versions
+    may then be in different groups, but no link between different ids is lost.
+
     A null text, or one without words, is linked with nothing. Repeated rows are each returned, with
     equal results. A null id ranks last, so it labels only a group without any other. A long text is
     read whole, no rows give no rows, and other columns pass through unless a finding of the same name
@@ -55,7 +63,7 @@ def group_near_duplicates(
         .toDF("set_digest", "size", "first_id", "key", "buckets")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = settle(_members_of_shared_buckets(nodes))
+    members = settle(_members_of_shared_buckets(nodes, versions))
     sets = settle(_full_sets(docs, nodes.join(members, "node", "left_semi"), shingle_words))
 
     links = _confirmed(_pairs_with_centres(members, threshold), sets, threshold)
@@ -102,12 +110,14 @@ def _sketches(docs: DataFrame, shingle_words: int, minhash: CirculantMinHash) ->
     return sketches.select("key", "doc_id", "sketch.*").where("size > 0")
 
 
-def _members_of_shared_buckets(nodes: DataFrame) -> DataFrame:
+def _members_of_shared_buckets(nodes: DataFrame, versions: bool) -> DataFrame:
     """Each node in each bucket that has another. Its `centrality` is the total size of those buckets."""
-    placed = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    shared = settle(placed.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1"))
+    placed = nodes.select("node", "size", "first_id", F.explode("buckets").alias("bucket"))
+    several_ids = "min(first_id) < max(first_id) OR count(first_id) < count(*)" if versions else "true"
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("bucket_size"), F.expr(f"{several_ids} AS mixed"))
+    shared = settle(sizes.where("bucket_size > 1 AND mixed").drop("mixed"))
     centrality = F.sum("bucket_size").over(Window.partitionBy("node"))
-    return lookup(placed, shared, "bucket", "inner").withColumn("centrality", centrality)
+    return lookup(placed.drop("first_id"), shared, "bucket", "inner").withColumn("centrality", centrality)
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
@@ -117,8 +127,9 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFra
         return lists_of([each.view(np.int64) for each in shingle_sets(block, shingle_words)])
 
     texts = docs.select(row_key(), text_or_empty().alias("text"))
+    wanted = broadcast_if_few(settle(nodes.select("key", "node")), MAX_BROADCAST_KEYS)
     return (
-        lookup(texts, nodes.select("key", "node"), "key", "inner")
+        lookup(texts, wanted, "key", "inner")
         .dropDuplicates(["node"])
         .select("node", map_blocks(F.col("text"), shingles, "array<long>").alias("shingles"))
     )

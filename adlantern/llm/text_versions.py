@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlantern.llm.frames import row_key, settle, text_or_empty
+from adlantern.llm.frames import MAX_BROADCAST_KEYS, row_key, settle, text_or_empty
 from adlantern.operators.joins import broadcast_if_few, lookup
 
-# So many keys make a hash table of about a hundred megabytes. More are joined by a shuffle.
-MAX_BROADCAST_KEYS = 1_000_000
-
 
 def with_earlier_texts(docs: DataFrame, source: DataFrame) -> DataFrame:
     """Each document's `doc_id` and `text`, and again with its text in `source` if that differs.

@@ -142,3 +142,11 @@ def test_texts_from_one_template_meet_in_tiles_and_no_pair_twice(spark, spread_o
     assert work["pairs"] + work["visits"] < 40 * len(rows)
     links = work["links"].collect()
     assert 0 < len(links) == len(set(map(frozenset, links)))
+
+
+def test_versions_of_one_document_are_compared_only_with_other_documents(spark, work):
+    rows = [(n, " ".join(words(n, length))) for n in range(30) for length in (100, 105)]
+    rows += [(40, " ".join(words(3, 110))), (None, " ".join(words(4, 110)))]
+    grouped = near_dedup.group_near_duplicates(documents(spark, rows), versions=True).where("NOT kept")
+    assert in_any_order(grouped.select("doc_id", "component_id").collect()) == [(40, 3), (None, 4)]
+    assert work["pairs"] <= 6
