@@ -56,7 +56,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     nothing, and stay. Of rows equal in id and text, the one stays whose other columns come first as JSON.
     """
     texts = with_earlier_texts(docs, read_corpus_table(spark, sf_dir, "documents"))
-    kept = without_rows(docs, group_near_duplicates(texts).where("NOT kept"))
+    kept = without_rows(docs, group_near_duplicates(texts, versions=True).where("NOT kept"))
     # Rows rarely share an id, and the ids alone tell whether the texts need another shuffle.
     ids_are_unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
     if ids_are_unique:
