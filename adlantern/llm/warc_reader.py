@@ -12,11 +12,12 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlantern.llm.frames import settle
-from adlantern.llm.record_chains import verify_chains
+from adlantern.llm.frames import MAX_BROADCAST_KEYS, settle
+from adlantern.llm.record_chains import Chains, verify_chains
 from adlantern.llm.tasks import map_rows
 from adlantern.llm.warc_writer import PAGE_ID_FIELD
 from adlantern.operators.joins import broadcast_if_few, lookup
@@ -26,7 +27,9 @@ _VERSIONS = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _CONTENT_LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 
 _NUMBERS = ("split_start", "split", "run", "piece", "offset", "size", "header_size", "length", "closed")
-_PIECES = pa.schema({"file": pa.string(), **dict.fromkeys(_NUMBERS, pa.int64()), "data": pa.binary()})
+_PIECES = pa.schema(
+    {"file": pa.string(), **dict.fromkeys(_NUMBERS, pa.int64()), "key": pa.binary(), "data": pa.binary()}
+)
 
 
 class BrokenArchiveError(ValueError):
@@ -51,21 +54,39 @@ def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
         F.monotonically_increasing_id(),
         F.col("value").cast("binary"),
     )
-    # Another scan might split the files differently, so the pieces are stored with their bytes.
-    pieces = settle(map_rows(cut, _candidates, _PIECES))
+    scanned = map_rows(cut, _candidates, _PIECES)
+    pieces = settle(scanned.drop("data"))
     chains = verify_chains(pieces)
     if strict and (fault := chains.breaks.first()):
         raise BrokenArchiveError(f"{fault.file} has no whole record at offset {fault.offset}")
+    return _parsed(_records(scanned, pieces, chains))
 
-    on_chain = pieces.join(broadcast_if_few(chains.entries), "run").where("piece >= entry")
+
+def _records(scanned: DataFrame, pieces: DataFrame, chains: Chains) -> DataFrame:
+    """The verified records with their bytes, which come from scanning the files again.
+
+    That scan may split them differently, so pieces are known by the `key` of their file and content. One that
+    is a whole record and has no twin passes straight through; Spark joins its offset only if that is used.
+    """
+    pieces = lookup(pieces, chains.entries, "run").withColumn("offset", F.expr("base + offset"))
+    is_plain = F.expr("count(*) = 1 AND count_if(piece >= entry AND length = closed) = 1")
+    kinds = pieces.groupBy("key").agg(F.min("offset").alias("offset"), is_plain.alias("is_plain"))
+    special = broadcast_if_few(settle(kinds.where("NOT is_plain").select("key")), MAX_BROADCAST_KEYS)
+    columns = ["file", "offset", "length", "header_size", "data"]
+    plain = scanned.drop("offset").join(special, "key", "anti").join(kinds, "key", "left").select(columns)
+    if special.isEmpty():
+        return plain
+
+    contents = settle(scanned.join(special, "key", "semi").select("key", "data").dropDuplicates(["key"]))
+    pieces = lookup(pieces, contents, "key", "inner")
     rests = (
-        pieces.join(settle(chains.continuations), "piece")
+        pieces.join(chains.continuations, "piece")
         .groupBy(F.col("record").alias("piece"))
         .agg(F.expr("listagg(data) WITHIN GROUP (ORDER BY number) AS rest"))
     )
-    rejoined = on_chain.where("NOT length <=> closed").join(rests, "piece")
-    rejoined = rejoined.withColumn("data", F.concat("data", "rest")).drop("rest")
-    return _parsed(on_chain.where("length = closed").unionByName(rejoined))
+    rejoined = pieces.where("piece >= entry").join(rests, "piece", "left")
+    rejoined = rejoined.where("length = closed OR rest IS NOT NULL")
+    return plain.union(rejoined.withColumn("data", F.expr("data || coalesce(rest, X'')")).select(columns))
 
 
 def header_field(name: str) -> Column:
@@ -99,14 +120,15 @@ def _candidates(rows: Iterable[tuple]) -> Iterator[tuple]:
     The last piece of a file can't be told from the others, so it gets one line feed too many.
     """
     for (file, split_start), own in groupby(rows, itemgetter(0, 1)):
-        split, run, offset = None, None, 0
+        name, split, run, offset = f"{file}\0".encode(), None, None, 0
         for _, _, piece, value in own:
             data = b"".join((_MAGIC if split_start or offset else b"", value, b"\n"))
             header_size, length = _claimed_sizes(data)
             closings = (end for end in (len(data), len(data) - 1) if data.endswith(_BLANK_LINE, 0, end))
             closed = next(closings, None)
             split, run = (piece if first is None else first for first in (split, run))
-            yield file, split_start, split, run, piece, offset, len(data), header_size, length, closed, data
+            sizes, key = (len(data), header_size, length, closed), xxhash.xxh3_128_digest(name + data)
+            yield file, split_start, split, run, piece, offset, *sizes, key, data
             offset += len(data)
             if length is None or length != closed:
                 run = None
@@ -122,9 +144,7 @@ def _claimed_sizes(data: bytes) -> tuple[int, int] | tuple[None, None]:
 
 def _parsed(records: DataFrame) -> DataFrame:
     records = records.selectExpr(
-        "file",
-        "base + offset AS offset",
-        "length",
+        *("file", "offset", "length"),
         "make_valid_utf8(string(substring(data, 1, int(header_size)))) AS header",
         f"substring(data, int(header_size) + 1, int(length - header_size) - {len(_BLANK_LINE)}) AS block",
     )

@@ -68,6 +68,16 @@ def test_look_alikes_in_payloads_are_never_records(spark, tmp_path, configure, s
     )
 
 
+def test_payloads_are_not_shuffled_and_survive_a_change_of_splits(spark, tmp_path, configure, capsys):
+    blocks = [prose(n, 20).encode() for n in range(12)]
+    (tmp_path / "plain.warc").write_bytes(b"".join(map(record, blocks)))
+    payloads = read_warc(spark, str(tmp_path)).select("payload")
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    assert sorted(row.payload for row in payloads.collect()) == sorted(blocks)
+    payloads.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_pointer_jumping_reaches_only_what_lies_behind_a_start(spark):
     pointers = [*((n, n + 2) for n in range(0, 60, 2)), *((n, 40) for n in range(1, 40, 2)), (101, 103)]
     starts = spark.createDataFrame([(0,), (200,)], "node long")
