@@ -55,14 +55,16 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded_text", decoded)
 
 
-def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, remembered: int | None = None) -> DataFrame:
     """`encode`, then `decode`, with one Python worker per task where the two steps would hold two.
 
+    Each worker keeps the ids of so many `remembered` pieces, which trades its memory for time.
+
     A null or empty text has no tokens and decodes as empty. Each row is coded by itself, whatever its id.
     A long text is read whole, no rows give no rows, and other columns pass through unless a finding of the
     same name replaces them.
     """
-    codec = per_worker(docs.sparkSession, BytePairCodec(vocabulary))
+    codec = per_worker(docs.sparkSession, BytePairCodec(vocabulary, remembered))
 
     def there_and_back(block: TextBlock) -> pa.Array:
         ids = codec().encode(block)
@@ -80,7 +82,8 @@ def _with_count(encoded: DataFrame) -> DataFrame:
 class BytePairCodec:
     """Encodes each distinct piece of a block once, and remembers the result for the next blocks."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, remembered: int | None = None):
+        self._capacity = remembered or REMEMBERED_PIECES
         self._splitter = PieceSplitter(vocabulary.specials)
         self._byte_ids, self._specials = vocabulary.byte_ids, vocabulary.specials
         self._ranks = [*vocabulary.ranks(), {}]
@@ -99,8 +102,8 @@ class BytePairCodec:
     def encode(self, block: TextBlock) -> pa.ListArray:
         """The ids of each text of a block."""
         # Common pieces tend to be met first, so the newest entries are the ones to go.
-        if len(self._remembered) > REMEMBERED_PIECES:
-            while len(self._remembered) > REMEMBERED_PIECES * 3 // 4:
+        if len(self._remembered) > self._capacity:
+            while len(self._remembered) > self._capacity * 3 // 4:
                 self._remembered.popitem()
         pieces = self._splitter.split(block)
         buffers = [None, pa.py_buffer(pieces.edges), pa.py_buffer(block.data)]

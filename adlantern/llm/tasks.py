@@ -21,12 +21,17 @@ ROWS_AT_ONCE = 1024
 
 
 def per_worker(spark: SparkSession, value: Value) -> Callable[[], Value]:
-    """Broadcast an object of bounded size. Each Python worker unpacks it once, for all of its tasks."""
+    """Broadcast an object of bounded size. Each Python worker unpacks it once, for all of its tasks.
+
+    Workers live on from job to job. So before unpacking, one gives back the memory that earlier work freed.
+    """
     shared = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
 
     def unpacked() -> Value:
         holder = shared.value
         if "value" not in holder:
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
             holder["value"] = cloudpickle.loads(holder["packed"])
             del holder["packed"]
         return holder["value"]
