@@ -24,6 +24,9 @@ from adlantern.llm.text_versions import with_earlier_texts, without_rows
 from adlantern.llm.vocabulary import load_vocabulary
 from adlantern.sources.scratch import scratch_folder, scratch_scope
 
+# By the last stage the shuffles have filled the executors' heaps, which leaves the encoder less room.
+REMEMBERED_PIECES = 150_000
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's `labels` takes for junk or toxic, and null or blank texts.
@@ -77,7 +80,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether decoding them gives its text back. A null text has none."""
-    decoded = bpe.encode_and_decode(docs.select("doc_id", "text"), load_vocabulary())
+    decoded = bpe.encode_and_decode(docs.select("doc_id", "text"), load_vocabulary(), REMEMBERED_PIECES)
     round_trip = F.col("decoded_text") == text_or_empty()
     return decoded.select("doc_id", "n_tokens", "token_ids", round_trip.alias("round_trip"))
 
