@@ -20,6 +20,7 @@ from adlantern.llm.suffix_dedup import merged_spans, repeated_spans
 from adlantern.llm.tasks import list_array, map_values, struct_array
 from adlantern.llm.text_blocks import TextBlock, Words, find_words, map_blocks, not_space, window_hashes
 from adlantern.operators.joins import lookup
+from adlantern.sources.scratch import scratch_folder, scratch_scope
 
 CODE_BYTES = 3
 
@@ -38,6 +39,15 @@ def count_repeated_words(docs: DataFrame, min_words: int = 51, bucket_bytes: int
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
+    folder = scratch_folder(docs.sparkSession)
+    # The coded corpus is released as soon as the counts are stored.
+    with scratch_scope():
+        _counts(docs, min_words, bucket_bytes).write.parquet(folder, "append")
+    counts = docs.sparkSession.read.schema("key binary, n long").parquet(folder)
+    return with_findings(docs, counts, lambda row: F.struct(F.zeroifnull(row.n).alias("n_repeated_words")))
+
+
+def _counts(docs: DataFrame, min_words: int, bucket_bytes: int) -> DataFrame:
     fields = "text binary, marks array<long>"
     encode = map_blocks(text_or_empty(), lambda block: _coded(block, min_words), fields)
     coded = settle(docs.select(row_key(), encode.alias("coded")).select("key", "coded.*"))
@@ -45,8 +55,7 @@ def count_repeated_words(docs: DataFrame, min_words: int = 51, bucket_bytes: int
     suspects = lookup(marks, marks.groupBy("mark").count().where("count > 1"), "mark", "inner")
     texts = settle(lookup(coded.select("key", "text"), suspects.select("key").distinct(), "key", "inner"))
     spans = repeated_spans(texts, CODE_BYTES * min_words, bucket_bytes)
-    counts = settle(spans.select("key", map_values(_whole_codes, pa.int64())("spans").alias("n")))
-    return with_findings(docs, counts, lambda row: F.struct(F.zeroifnull(row.n).alias("n_repeated_words")))
+    return spans.select("key", map_values(_whole_codes, pa.int64())("spans").alias("n"))
 
 
 def _coded(block: TextBlock, min_words: int) -> pa.Array:
