@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlantern.llm.frames import lower_ascii, settle, text_key, text_or_empty, with_fields, with_findings
 from adlantern.llm.host_words import Unigrams, names_in, split_texts
 from adlantern.llm.quality_rules import PROSE_RULES, apply_quality_rules
-from adlantern.llm.tasks import map_values, per_worker
+from adlantern.llm.tasks import evaluated_once, per_worker
 
 # Words are hashed to so many features, which bounds the model whatever the number of addresses.
 N_FEATURES = 1 << 20
@@ -52,9 +51,10 @@ class UrlModel:
     prior: float
     weights: np.ndarray
 
-    def log_odds(self, words: Iterable[str]) -> float:
-        """Above zero if an address with these words is likelier to be blocked than allowed."""
-        return self.prior + sum(map(self.weights.item, _features(words)))
+    def log_odds(self, features: pa.Array) -> pa.Array:
+        """For each address's list of hashed words: above zero if it is likelier blocked than allowed."""
+        owners, hashed = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()
+        return pa.array(self.prior + np.bincount(owners, self.weights[hashed], len(features)))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -127,11 +127,11 @@ def fit_url_model(
     A repeated row counts each time, and one without words only towards the prior. A long address counts
     whole, other columns are ignored, and without rows the model knows just the seed words.
     """
-    seeds = sorted(set(seed_words))
-    seeded = F.arrays_overlap(_words(), F.lit(seeds).cast("array<string>"))
-    label = F.coalesce(F.lit(blocked).cast("boolean"), seeded).cast("int")
+    seeds = F.lit(sorted(set(seed_words))).cast("array<string>")
+    label = F.coalesce(F.lit(blocked).cast("boolean"), F.arrays_overlap(_words(), seeds)).cast("int")
+    seed_features = addresses.sparkSession.range(0, 1, 1, 1).select(_features(seeds)).first()[0]
     # One more feature, which every address has once, counts the classes.
-    features = F.array_append(map_values(_features, pa.list_(pa.int32()))(_words()), N_FEATURES)
+    features = F.array_append(_features(_words()), N_FEATURES)
     tallies = (
         addresses.select(label.alias("blocked"), features.alias("features"))
         .select("blocked", F.explode("features").alias("feature"))
@@ -142,7 +142,7 @@ def fit_url_model(
     counts = np.zeros((2, N_FEATURES + 1))
     counts[tallies["blocked"].to_numpy(), tallies["feature"].to_numpy()] = tallies["count"].to_numpy()
     counts, addresses = counts[:, :-1], counts[:, -1] + 1
-    counts[1, _features(seeds)] += seed_count
+    counts[1, seed_features] += seed_count
     sizes = counts.sum(axis=1, keepdims=True) + 1
     for_allowing, for_blocking = np.log1p(counts / (smoothing * sizes / sizes.sum()))
     prior = float(np.log(addresses[1] / addresses[0]))
@@ -158,8 +158,8 @@ def judge_urls(addresses: DataFrame, rules: Sequence[UrlRule], model: UrlModel)
     rows give no rows, and other columns pass through unless a finding of the same name replaces them.
     """
     shared = per_worker(addresses.sparkSession, model)
-    log_odds = map_values(lambda words: shared().log_odds(words), pa.float64())
-    scored = addresses.withColumn("block_log_odds", log_odds(_words()))
+    log_odds = evaluated_once(lambda features: shared().log_odds(features), "double")
+    scored = addresses.withColumn("block_log_odds", log_odds(_features(_words())))
     by_rule = [
         F.when(_fits(rule), F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")))
         for rule in sorted(rules, key=lambda rule: -len(rule.name))
@@ -186,5 +186,5 @@ def _words() -> Column:
     return F.concat("host_words", "path_words")
 
 
-def _features(words: Iterable[str]) -> list[int]:
-    return [xxhash.xxh3_64_intdigest(word.encode()) % N_FEATURES for word in words]
+def _features(words: Column) -> Column:
+    return F.transform(words, lambda word: F.pmod(F.xxhash64(word), N_FEATURES).cast("int"))

@@ -83,8 +83,10 @@ def test_seed_words_label_the_addresses_and_counts_give_the_odds(spark):
     table = pages(spark, ["http://casino-win/"] * 3 + ["http://school/news"] * 5)
     addresses = split_addresses(table, unigrams(spark))
     model = fit_url_model(addresses, seed_words=["casino"], seed_count=4, smoothing=2)
-    assert model.log_odds(["unseen"]) == pytest.approx(log(4 / 6))
-    assert model.log_odds(["win", "win", "casino", "news"]) == pytest.approx(log(4 / 6 * 4 * 4 * 8 / 6))
+    odds = {"http://unseen/": 4 / 6, "http://win-win/casino/news": 4 / 6 * 4 * 4 * 8 / 6, "http://1/": 4 / 6}
+    judged = judge_urls(split_addresses(pages(spark, odds), unigrams(spark)), [], model).collect()
+    expected = {url: log(ratio) for url, ratio in odds.items()}
+    assert {row.url: row.block_log_odds for row in judged} == pytest.approx(expected)
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
