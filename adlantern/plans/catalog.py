@@ -25,11 +25,12 @@ from adlantern.operators.versions import current_rows
 from adlantern.period import DEFAULT_PERIOD, Period
 from adlantern.session import side_by_side
 from adlantern.sources.exports import read_table
+from adlantern.sources.files import Folder
 from adlantern.sources.rates import RatesInForce
 from adlantern.sources.responses import parse_video_metadata
 from adlantern.sources.schemas import EXPORTS
 from adlantern.sources.scratch import materialize, scratch_folder
-from adlantern.sources.tables import StoredTable, publish_report
+from adlantern.sources.tables import StoredTable, confirm_together, publish_report
 
 # Where each of the catalog's tables is published, below the output folder.
 LOCATIONS = {
@@ -56,6 +57,8 @@ LOCATIONS = {
 REPORTS = tuple(name for name, location in LOCATIONS.items() if location.startswith("reports/"))
 # These are first built with placeholders for their videos, which no reader may see.
 PATCHED_REPORTS = ("campaigns_assets_count", "assets_performance")
+# One empty file for each set of tables that became final together.
+RELEASES = "releases"
 
 
 class Catalog:
@@ -115,13 +118,14 @@ class Catalog:
 
     @contextmanager
     def holding_back(self, names: tuple[str, ...]) -> Iterator[None]:
-        """Keep these tables provisional until the block has finished them all, and then confirm them."""
+        """Keep these tables provisional until the block has finished them all, then confirm them at once."""
         self._held = names
         try:
             yield
         finally:
             self._held = ()
-        side_by_side(self.spark, lambda name: self.stored(LOCATIONS[name]).confirm(), names)
+        tables = [self.stored(LOCATIONS[name]) for name in names]
+        confirm_together(tables, Folder(self.spark, f"{self.out_dir}/{RELEASES}"))
 
     def publish_once(self, name: str) -> DataFrame:
         """Like `publish`, unless this catalog has already published or resumed the table."""

@@ -52,8 +52,8 @@ def daily_refresh_run(
     was built for, so a run that is started again goes on with the tables that are left. If every
     answer of the rate service failed, the stored rates stay and the reports use them.
 
-    The six reports are provisional until all are built and patched. So a run that stops leaves the
-    dashboard on the last finished day, not on placeholders or a mix of two days.
+    The six reports are provisional until all are built and patched, and one file then makes them final. So a
+    run that stops leaves the dashboard on the last finished day, not on placeholders or a mix of two days.
     """
     return _table_sizes(finish_day(Catalog(spark, exports_dir, out_dir, period)))
 

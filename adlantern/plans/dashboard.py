@@ -11,7 +11,7 @@ from adlantern.period import DEFAULT_PERIOD, Period
 from adlantern.plans.catalog import LOCATIONS, Catalog
 from adlantern.plans.daily import finish_day
 from adlantern.plans.insights import INSIGHT_LOG, insights_daily_append
-from adlantern.sources.tables import StoredTable
+from adlantern.sources.tables import StoredTable, snapshot_together
 
 # Each view, and the columns of it that the overview sums up.
 VIEWS = {
@@ -29,12 +29,13 @@ VIEWS = {
 def register_views(spark: SparkSession, out_dir: str) -> list[str]:
     """Let this session's SQL query those of the `VIEWS` that are published, and return their names.
 
-    This needs only the published folder. A view stays on the version that was current when it was
-    registered, so it never shows half a write, nor a provisional one. Call again to move on to newer
-    versions, or see `datasets.register_dataset` for names that last and move on by themselves.
+    This needs only the published folder. The views stay on versions that were all current at one moment
+    of this call, so they never show half a write, a provisional one, or half of a day's reports. Call again
+    to move on, or see `datasets.register_dataset` for names that last and move on by themselves.
     """
     locations = LOCATIONS | {"insights": INSIGHT_LOG}
-    tables = {name: StoredTable(spark, f"{out_dir}/{locations[name]}") for name in VIEWS}
+    stored = [StoredTable(spark, f"{out_dir}/{locations[name]}") for name in VIEWS]
+    tables = dict(zip(VIEWS, snapshot_together(stored)))
     published = [name for name, table in tables.items() if table.exists()]
     for name in published:
         tables[name].read().createOrReplaceTempView(name)

@@ -12,6 +12,7 @@ class Folder:
     """A folder on the cluster's storage, reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = str(path).rstrip("/")
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._entry().getFileSystem(spark._jsc.hadoopConfiguration())

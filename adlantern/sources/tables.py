@@ -7,11 +7,13 @@ or removed, so a DataFrame stays valid while newer versions appear. A table has
 
 Work that takes several writes goes to the table's `draft`. Its versions are provisional: they survive a
 stop, so that the job can go on from them, but each points to the last final version, and readers get that.
+The drafts of several tables can wait for one shared `release` file, and are all final once it exists.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Iterable, Sequence
 from copy import copy
 from uuid import uuid4
@@ -19,6 +21,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from adlantern.session import side_by_side
 from adlantern.sources.files import Folder
 from adlantern.sources.lasting_names import LastingName
 
@@ -156,7 +159,21 @@ class StoredTable:
     def _version(self, number: int) -> dict:
         if not number:
             return {"number": 0, "folders": [], "notes": {}}
-        return json.loads(self._versions.read_text(_version_file(number)))
+        version = json.loads(self._versions.read_text(_version_file(number)))
+        if "release" in version and Folder(self.spark, self.path).holds(version["release"]):
+            del version["last_final"]
+        return version
+
+    def _await_release(self, release: str) -> bool:
+        """Make the draft, if there is one, final from the moment that the file `release` exists."""
+        version = self.draft._current()
+        if "last_final" not in version:
+            return False
+        number = version.pop("next")
+        # A relative path still holds after the folder of all these tables is copied elsewhere.
+        waiting = version | {"number": number, "release": posixpath.relpath(release, self.path)}
+        self._versions.create_text(_version_file(number), json.dumps(waiting, indent=1))
+        return True
 
     def _current(self) -> dict:
         """The version that this reader gets, and the `next` number, which only one writer can take."""
@@ -233,6 +250,29 @@ def _partition(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def confirm_together(tables: Sequence[StoredTable], releases: Folder) -> None:
+    """Show readers the drafts of all these tables or, if the job stops, of none.
+
+    One new file in `releases` decides it, so that folder must be kept with the tables, on their file system.
+    Catalog names follow one by one, and any that a stop left behind catch up at the next call.
+    """
+    name, spark = uuid4().hex, releases.spark
+    if any(side_by_side(spark, lambda table: table._await_release(f"{releases.path}/{name}"), tables)):
+        releases.create_text(name, "")
+    side_by_side(spark, StoredTable.confirm, tables)
+
+
+def snapshot_together(tables: Sequence[StoredTable]) -> list[StoredTable]:
+    """The tables as they all stood at one moment. They are looked up again until none has changed."""
+    earlier = None
+    while True:
+        snapshots = [table.snapshot() for table in tables]
+        numbers = [snapshot._current()["number"] for snapshot in snapshots]
+        if numbers == earlier:
+            return snapshots
+        earlier = numbers
+
+
 def publish_report(rows: DataFrame, path: str, provisional: bool = False, **notes) -> DataFrame:
     """Replace the table at `path` in full, and return the rows as stored.
 

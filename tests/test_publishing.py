@@ -1,6 +1,8 @@
 """What readers see while tables are written: drafts, views and lasting catalog names."""
 
+import shutil
 from datetime import datetime
+from itertools import count
 from uuid import uuid4
 
 import pytest
@@ -12,8 +14,9 @@ from adlantern.plans.catalog import LOCATIONS
 from adlantern.plans.daily import daily_refresh_run
 from adlantern.plans.dashboard import register_views
 from adlantern.plans.datasets import dataset_names, register_dataset
+from adlantern.sources.files import Folder
 from adlantern.sources.lasting_names import LastingName, NameTakenError
-from adlantern.sources.tables import StoredTable, publish_report
+from adlantern.sources.tables import StoredTable, confirm_together, publish_report, snapshot_together
 from tests.builders import (
     MILLION,
     ad_row,
@@ -79,6 +82,63 @@ def test_a_writer_that_missed_a_draft_is_refused(spark, tmp_path):
         late.clear()
 
 
+@pytest.fixture
+def drafted(spark, tmp_path):
+    """Two tables that show a 1 and have a draft with a 2, and the folder of their releases."""
+    tables = [StoredTable(spark, f"file://{tmp_path}/out/reports/{name}") for name in ("one", "other")]
+    for table in tables:
+        table.replace(numbers(1))
+        table.draft.replace(numbers(2))
+    return tables, Folder(spark, f"file://{tmp_path}/out/releases")
+
+
+def shown_by(tables):
+    return [value for table in tables for value in values(table.read())]
+
+
+@pytest.mark.parametrize("allowed", range(3))
+def test_a_stop_at_any_file_of_a_release_shows_none_of_the_drafts(drafted, monkeypatch, allowed):
+    (tables, releases), create, attempts = drafted, Folder.create_text, count()
+
+    def create_or_stop(*arguments):
+        if next(attempts) >= allowed:
+            raise RuntimeError("stopped by the test")
+        create(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(Folder, "create_text", create_or_stop)
+        confirm_together(tables, releases)
+    assert shown_by(tables) == [1, 1]
+    assert [table.superseded_folders() for table in tables] == [[], []]
+    for _ in range(2):
+        confirm_together(tables, releases)
+    assert (shown_by(tables), len(releases.names())) == ([2, 2], 1)
+
+
+def test_a_release_holds_under_later_drafts_and_in_a_copy_of_the_folder(spark, tmp_path, drafted):
+    tables, releases = drafted
+    confirm_together(tables, releases)
+    tables[0].draft.replace(numbers(3))
+    assert shown_by(tables) == [2, 2]
+    assert values(spark.read.parquet(*tables[0].superseded_folders())) == [1]
+
+    copied = shutil.copytree(tmp_path / "out", tmp_path / "copy")
+    confirm_together(tables, releases)
+    assert shown_by([*tables, StoredTable(spark, f"{copied}/reports/one")]) == [3, 2, 2]
+
+
+def test_a_reader_whom_a_release_overtakes_gets_all_of_it(drafted, monkeypatch):
+    (tables, releases), snapshot = drafted, StoredTable.snapshot
+
+    def snapshot_then_release(table):
+        taken = snapshot(table)
+        confirm_together(tables, releases)
+        return taken
+
+    monkeypatch.setattr(StoredTable, "snapshot", snapshot_then_release)
+    assert shown_by(snapshot_together(tables)) == [2, 2]
+
+
 def test_compacting_keeps_rows_and_notes(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     for value in (1, 2):
