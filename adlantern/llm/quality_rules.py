@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlantern.llm.frames import let, text_or_empty, with_fields
+from adlantern.llm.frames import WHITE_SPACE, let, text_or_empty, with_fields
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 
+# Enough for any place in an array.
+_START_BITS = 31
+
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     """
@@ -86,7 +89,7 @@ def apply_quality_rules(
 
     text = text_or_empty()
     parts = F.struct(
-        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
+        _words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
     return with_fields(docs, let(let(parts, lambda of: _counts(text, of.words, of.lines, stop_words)), judge))
@@ -116,19 +119,44 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
     return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
 
+def _words(text: Column) -> Column:
+    """Every `WORD`. Splitting at a single character is quicker than matching a pattern."""
+    for space in WHITE_SPACE.replace(" ", ""):
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def _repeat_words(words: Column) -> Column:
-    """Sorting the windows by hash brings equal ones together, so a long text costs n log n."""
+    """Sorting the windows by hash brings equal ones together, so a long text costs n log n.
+
+    Numbers sort far quicker than structs. So half of each hash, packed with its start, first rules out
+    the windows that can't have a twin, and whole hashes decide among the others.
+    """
+
+    def digest(start: Column) -> Column:
+        return F.xxhash64(words[start], words[start + 1], words[start + 2])
+
+    def packed(start: Column) -> Column:
+        return F.shiftleft(digest(start), _START_BITS) + start
+
+    def unpacked(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(digest(start).alias("digest"), start.alias("start"))
+
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), packed)
+    suspects = _twins(windows, lambda number: F.shiftright(number, _START_BITS))
+    repeated = _twins(F.transform(suspects, unpacked), lambda window: window.digest)
+    spans = F.transform(repeated, lambda window: F.array(*(window.start + step for step in range(3))))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(F.flatten(spans)))).otherwise(0)
+
 
-    def window(start: Column) -> Column:
-        digest = F.xxhash64(words[start], words[start + 1], words[start + 2])
-        return F.struct(digest.alias("digest"), start.alias("start"))
+def _twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their `key`, which must be the part that they sort by first, with another."""
 
-    def covered(ordered: Column) -> Column:
+    def beside_an_equal(ordered: Column) -> Column:
         def has_twin(this: Column, at: Column) -> Column:
-            return this.digest.isin(F.get(ordered, at - 1).digest, F.get(ordered, at + 1).digest)
+            return (key(this) == key(F.get(ordered, at - 1))) | (key(this) == key(F.get(ordered, at + 1)))
 
-        spans = F.transform(F.filter(ordered, has_twin), lambda this: F.sequence(this.start, this.start + 2))
-        return F.size(F.array_distinct(F.flatten(spans)))
+        return F.filter(ordered, has_twin)
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
-    return F.when(F.size(words) > 3, let(F.sort_array(windows), covered)).otherwise(0)
+    return let(F.sort_array(values), beside_an_equal)

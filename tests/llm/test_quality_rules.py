@@ -27,6 +27,13 @@ def test_counts_on_random_long_and_odd_rows(spark):
     assert in_any_order(found.collect()) == in_any_order(counts_by_brute_force(*row) for row in rows)
 
 
+def test_windows_that_share_half_a_hash_are_not_repeats(spark):
+    # Among so many windows, some dozen pairs agree in 33 bits by chance.
+    text = "\t\f".join(map(str, [*range(500_000), 7, 8, 9]))
+    (row,) = apply_quality_rules(documents(spark, [(1, text)])).select("n_words", "n_repeat_words").collect()
+    assert tuple(row) == (500_003, 6)
+
+
 def test_each_rule_rejects_its_kind_of_junk(spark):
     # All junk is made up for the test.
     good, lines = prose(2, 80), [prose(n, 10) for n in range(10, 20)]
