@@ -62,7 +62,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
     A null address or page gives an empty host or text. Other columns are ignored.
     """
-    markup = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
+    markup = r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z)|[^<>]*>)"
     text = F.regexp_replace(text_or_empty("html"), markup, "\n")
     return pages.select(_host().alias("host"), text.alias("text"))
 
