@@ -124,7 +124,7 @@ class StoredTable:
     def confirm(self) -> None:
         """Show readers the draft, if there is one, without copying a row. Confirming again is harmless."""
         final, version = StoredTable(self.spark, self.path), self.draft._current()
-        if "last_final" in version:
+        if "last_final" in version or "release" in version:
             final._commit(version, version["folders"], version["columns"], version["notes"])
         elif version["number"]:
             # The last writer may have stopped between its version and the names.
@@ -254,7 +254,7 @@ def confirm_together(tables: Sequence[StoredTable], releases: Folder) -> None:
     """Show readers the drafts of all these tables or, if the job stops, of none.
 
     One new file in `releases` decides it, so that folder must be kept with the tables, on their file system.
-    Catalog names follow one by one, and any that a stop left behind catch up at the next call.
+    Each table then gets a plain final version and moves its catalog names, or does so at the next call.
     """
     name, spark = uuid4().hex, releases.spark
     if any(side_by_side(spark, lambda table: table._await_release(f"{releases.path}/{name}"), tables)):

@@ -96,8 +96,8 @@ def shown_by(tables):
     return [value for table in tables for value in values(table.read())]
 
 
-@pytest.mark.parametrize("allowed", range(3))
-def test_a_stop_at_any_file_of_a_release_shows_none_of_the_drafts(drafted, monkeypatch, allowed):
+@pytest.mark.parametrize("allowed", range(5))
+def test_a_stop_at_any_file_of_a_release_shows_all_drafts_or_none(drafted, monkeypatch, allowed):
     (tables, releases), create, attempts = drafted, Folder.create_text, count()
 
     def create_or_stop(*arguments):
@@ -108,16 +108,19 @@ def test_a_stop_at_any_file_of_a_release_shows_none_of_the_drafts(drafted, monke
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
         patch.setattr(Folder, "create_text", create_or_stop)
         confirm_together(tables, releases)
-    assert shown_by(tables) == [1, 1]
-    assert [table.superseded_folders() for table in tables] == [[], []]
+    released = allowed > len(tables)
+    assert shown_by(tables) == [1 + released] * 2
+    assert [len(table.superseded_folders()) for table in tables] == [released] * 2
     for _ in range(2):
         confirm_together(tables, releases)
     assert (shown_by(tables), len(releases.names())) == ([2, 2], 1)
 
 
-def test_a_release_holds_under_later_drafts_and_in_a_copy_of_the_folder(spark, tmp_path, drafted):
+def test_a_release_holds_under_later_drafts_and_in_a_copy_of_the_folder(spark, tmp_path, drafted, monkeypatch):
     tables, releases = drafted
-    confirm_together(tables, releases)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StoredTable, "confirm", lambda _: 1 / 0)
+        confirm_together(tables, releases)
     tables[0].draft.replace(numbers(3))
     assert shown_by(tables) == [2, 2]
     assert values(spark.read.parquet(*tables[0].superseded_folders())) == [1]
