@@ -31,7 +31,7 @@ NAME_LENGTH = 40
 
 # A Spark value holds 2 GB, and while it is built each line needs some bytes more than its text.
 MAX_PAYLOAD_BYTES = 2_000_000_000
-_LINE_OVERHEAD_BYTES = 40
+LINE_OVERHEAD_BYTES = 40
 
 # What each report's digest lists, and the practices by which to judge it.
 _BRIEFS = {
@@ -132,7 +132,7 @@ def build_insight_requests(
     """
     request = ("source_table", "account_name")
     lines = materialize(reduce(DataFrame.unionByName, (_digest_lines(*item) for item in digests.items())))
-    sizes = lines.groupBy(*request).agg(F.sum(F.octet_length("line") + _LINE_OVERHEAD_BYTES).alias("size"))
+    sizes = lines.groupBy(*request).agg(F.sum(F.octet_length("line") + LINE_OVERHEAD_BYTES).alias("size"))
     if large := sizes.where(F.col("size") > max_bytes).first():
         raise ValueError(f"the {large.source_table} digest of {large.account_name!r} exceeds one value")
     headers = {source: ",".join(digest.columns) for source, digest in digests.items()}

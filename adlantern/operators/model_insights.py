@@ -1,25 +1,30 @@
 """Insights written by the caller's language model.
 
 A request is a prompt with attachments: folders of CSV files that Spark wrote. So the model gets a
-digest whole, however large it is, and no task ever gathers one. A request is known by a checksum of
-the attached rows, not of their folders, so a stored answer is reused exactly if the model would be
-shown the same again.
+digest whole, however large it is, and no task ever gathers a large one. A small attachment may instead be
+enclosed in the request as text, and gets its folder for the time of the call. A request is known by a
+checksum of the attached rows, not of their folders, so a stored answer is reused exactly if the model would
+be shown the same again.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adlantern.functions.checksums import checksum_of, rows_checksum
-from adlantern.operators.insights import HEADLINE_LENGTH, PROMPTS, summary_prompt
+from adlantern.operators.insights import HEADLINE_LENGTH, LINE_OVERHEAD_BYTES, PROMPTS, summary_prompt
+from adlantern.operators.joins import broadcast_if_few, lookup
 from adlantern.operators.service_calls import CALLS_PER_SECOND, ask_once
 from adlantern.session import side_by_side
-from adlantern.sources.csv_files import export_digest_csv, read_digest_csv
+from adlantern.sources.csv_files import csv_line, csv_text, export_digest_csv, read_digest_csv
 from adlantern.sources.scratch import materialize
 from adlantern.sources.tables import StoredTable
 
@@ -31,6 +36,13 @@ HEADLINE_PROMPT = (
 # A language model takes a prompt and, by name, the folders of the attached CSV files. It returns text.
 Model = Callable[[str, Mapping[str, str]], str]
 
+# A name's rows are enclosed in its request if gathering them takes at most so many bytes.
+MAX_ENCLOSED_BYTES = 1 << 17
+# So many keys of names with more are broadcast. A longer list is joined by a shuffle.
+_MAX_BROADCAST_NAMES = 500_000
+# The subfolder of an exported digest that all enclosed names share.
+_SMALL_NAMES = "small"
+
 
 def report_request(source_table: str, attachments: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Write a report's `digest`, `ranking` and any `best_campaign`, and return the one request for them."""
@@ -59,26 +71,41 @@ def account_requests(
 ) -> DataFrame:
     """Write a digest by account name, and return one request for each name, null included.
 
-    A small name's rows are gathered into one file, and a large one's are written by many tasks.
+    A large name has a folder of its own, written by many tasks, among its request's `attachments`. Small
+    names share one, and each request has its own rows as `enclosures`. So the number of files follows the
+    size of the digest, not the number of names.
     If aggregates are given as `totals`, each request also gets one row of them over its name's rows.
     """
     rows = _by_name(digest)
-    export_digest_csv(rows.hint("rebalance", "name_key"), folder, "name_key")
-    names = rows.groupBy("name_key", "account_name").agg(rows_checksum(digest).alias("digest"))
-    folders = {"digest": folder}
+    size = F.sum(F.octet_length(csv_line(digest.columns)) + LINE_OVERHEAD_BYTES)
+    names = materialize(
+        rows.groupBy("name_key", "account_name").agg(
+            rows_checksum(digest).alias("digest"), (size > MAX_ENCLOSED_BYTES).alias("large")
+        )
+    )
+    large = broadcast_if_few(names.where("large").select("name_key", "large"), _MAX_BROADCAST_NAMES)
+    placed = lookup(rows, large, "name_key")
+    subfolder = F.when(F.col("large"), F.col("name_key")).otherwise(_SMALL_NAMES)
+    filed = placed.select(*digest.columns, subfolder.alias("name_key"))
+    export_digest_csv(filed.hint("rebalance", "name_key"), folder, "name_key")
+
+    small = placed.where("large IS NULL").groupBy("name_key")
+    names = names.join(small.agg(csv_text(digest.columns).alias("digest_text")), "name_key", "left")
+    shown = ["digest"]
     if totals:
-        folders["totals"] = f"{folder}/_totals"
+        shown.append("totals")
         summed = materialize(rows.groupBy("name_key").agg(*totals))
-        export_digest_csv(summed, folders["totals"], "name_key")
-        names = names.join(summed.groupBy("name_key").agg(rows_checksum(summed).alias("totals")), "name_key")
+        export_digest_csv(summed, f"{folder}/_totals")
+        contents = rows_checksum(summed).alias("totals"), csv_text(summed.columns[1:]).alias("totals_text")
+        names = names.join(summed.groupBy("name_key").agg(*contents), "name_key")
     prompt = summary_prompt(source_table, "the three campaigns to act on first, and what to change")
-    attachments = (part for name, path in folders.items() for part in (F.lit(name), _folder_of_name(path)))
     return names.select(
-        checksum_of(F.lit(source_table), "name_key", *folders).alias("request"),
+        checksum_of(F.lit(source_table), "name_key", *shown).alias("request"),
         F.lit(source_table).alias("source_table"),
         "account_name",
         F.lit(prompt).alias("prompt"),
-        F.create_map(*attachments).alias("attachments"),
+        _without_nulls({"digest": F.when(F.col("large"), _folder_of_name(folder))}).alias("attachments"),
+        _without_nulls({name: F.col(f"{name}_text") for name in shown}).alias("enclosures"),
     )
 
 
@@ -116,6 +143,11 @@ def _folder_of_name(folder: str) -> Column:
     return F.concat(F.lit(f"{folder}/name_key="), "name_key")
 
 
+def _without_nulls(entries: Mapping[str, Column]) -> Column:
+    whole = F.create_map(*(part for name, value in entries.items() for part in (F.lit(name), value)))
+    return F.map_filter(whole, lambda _, value: value.isNotNull())
+
+
 def generate_insights(
     requests: DataFrame, generate: Model, answers: StoredTable, max_per_sec: float = CALLS_PER_SECOND
 ) -> DataFrame:
@@ -126,22 +158,28 @@ def generate_insights(
     calls that are missing, and those whose prompt or attached rows have changed.
     """
     schema = StructType.fromDDL("question string, answer string")
+    shown = [name for name in ("prompt", "attachments", "enclosures") if name in requests.columns]
 
     def call(request: dict) -> dict | None:
-        try:
-            answer = generate(request["prompt"], dict(request["attachments"]))
-        except Exception:
-            logging.getLogger("adlantern").exception("the language model gave no answer")
-            return None
+        folders = dict(request["attachments"])
+        with ExitStack() as unpacked:
+            for name, text in dict(request.get("enclosures", ())).items():
+                folders[name] = unpacked.enter_context(TemporaryDirectory(prefix="adlantern-"))
+                Path(folders[name], f"{name}.csv").write_bytes(text.encode())
+            try:
+                answer = generate(request["prompt"], folders)
+            except Exception:
+                logging.getLogger("adlantern").exception("the language model gave no answer")
+                return None
         return {"question": request["question"], "answer": answer} if answer else None
 
     def answered(rows: DataFrame, name: str) -> DataFrame:
         rows = materialize(rows.withColumn("question", checksum_of("request", "prompt")))
-        questions = rows.where("prompt IS NOT NULL").select("question", "prompt", "attachments")
+        questions = rows.where("prompt IS NOT NULL").select("question", *shown)
         ask_once(questions.dropDuplicates(["question"]), call, schema, answers, max_per_sec)
         return rows.join(answers.read().toDF("question", name), "question", "left").drop("question")
 
     summarised = answered(requests, "insights")
     headline_prompt = F.concat(F.lit(HEADLINE_PROMPT), "insights")
     headed = answered(summarised.withColumn("prompt", headline_prompt), "headline")
-    return headed.drop("request", "prompt", "attachments")
+    return headed.drop("request", *shown)

@@ -18,11 +18,17 @@ _DIALECT = {
 }
 
 
-def csv_line(columns: Sequence[str]) -> Column:
+def csv_line(columns: Sequence[str | Column]) -> Column:
     """A row as one CSV record. Null is written as nothing, and empty text as `""`."""
     return F.to_csv(F.struct(*columns), _DIALECT)
 
 
+def csv_text(columns: Sequence[str]) -> Column:
+    """An aggregate: a group's rows as the text of a CSV file with a header. The group must be bounded."""
+    lines = F.sort_array(F.collect_list(csv_line(columns)))
+    return F.concat_ws("\n", csv_line([F.lit(name) for name in columns]), lines, F.lit(""))
+
+
 def export_digest_csv(digest: DataFrame, path: str, *stored_by: str) -> None:
     """Write rows to a new folder as CSV files with headers, which keep the rows' order by name."""
     digest.write.partitionBy(*stored_by).options(header=True, **_DIALECT).csv(path)

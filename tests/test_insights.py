@@ -7,6 +7,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from adlantern.operators import insights, model_insights
 from adlantern.operators.insights import BUDGET_SOURCE, CREATIVE_SOURCE, InvalidInsightsError
@@ -160,6 +161,21 @@ def test_one_summary_draws_on_all_rows_of_a_large_name(spark, tmp_path, configur
     assert len(list(tmp_path.glob("csv/*/*.csv"))) > 2, "several tasks should write the large name"
 
 
+def test_small_names_share_their_files_and_each_is_shown_only_its_own_rows(spark, tmp_path):
+    def echo(prompt, attachments):
+        files = (path for _, folder in sorted(attachments.items()) for path in Path(folder).glob("*.csv"))
+        return repr([list(csv.reader(io.StringIO(path.read_bytes().decode(), newline=""))) for path in files])
+
+    rows = [(f' "é",\r\n{number}\\ ', f"name {number}") for number in range(60)]
+    digest, folder = frame("campaign_name string, account_name string", rows * 2), tmp_path / "csv"
+    requests = model_insights.account_requests(BUDGET_SOURCE, digest, str(folder), [F.count("*").alias("n")])
+    generated = model_insights.generate_insights(requests, echo, StoredTable(spark, f"{tmp_path}/answers"))
+    assert dict(rows_of(generated, "account_name", "insights")) == {
+        row[1]: repr([[digest.columns, list(row), list(row)], [["n"], ["2"]]]) for row in rows
+    }
+    assert len(list(folder.rglob("*.csv"))) < 10
+
+
 def test_the_model_writes_a_headline_from_its_own_summary(spark, messy_dir, tmp_path):
     expected = [
         (source, name, f"{size} digest ", f"{size} DIGEST ", date(2024, 7, 1))
