@@ -5,13 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlantern.operators.hierarchy import managed_accounts
-from adlantern.operators.joins import lookup
+from adlantern.operators.joins import broadcast_if_few, lookup, with_group_totals
 from adlantern.sources.scratch import materialize
 
+# Routes are broadcast while their hash table stays within so many bytes, and else joined by a shuffle.
+MAX_BROADCAST_ROUTE_BYTES = 128 << 20
+_ENTRY_OVERHEAD_BYTES = 64
+
 
 def attach_owners(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """The rows that belong to an account, with its `account_id`.
@@ -25,17 +29,35 @@ def attach_owners(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return rows.where("account_id IS NOT NULL").unionByName(traced)
 
 
-def deliver_reports(reports: Mapping[str, DataFrame], accounts: DataFrame) -> DataFrame:
-    """Each report row once for every manager that is, or is above, its account. Repeats stay.
+def delivery_routes(accounts: DataFrame) -> DataFrame:
+    """Each managed `account_id` with its `route`: the managers that get its rows, as in `1/20/300/`.
+
+    Those with more accounts come first, and in a cycle, where all have the same, the smaller id. So the rows
+    due to a manager are exactly those whose route starts with that of the manager's own account.
+    """
+    members = with_group_totals(managed_accounts(accounts), ["manager_id"], size=F.count("*"))
+    from_the_top = F.sort_array(F.collect_set(F.struct(-F.col("size"), "manager_id")))["manager_id"]
+    route = F.concat(F.array_join(from_the_top.cast("array<string>"), "/"), F.lit("/"))
+    return materialize(members.groupBy("account_id").agg(route.alias("route")))
+
+
+def managers_on_route() -> Column:
+    """The ids of the managers in a row's `route`, from the top down."""
+    return F.split(F.btrim("route", F.lit("/")), "/").cast("array<bigint>")
+
+
+def deliver_reports(reports: Mapping[str, DataFrame], accounts: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each report row, addressed to every manager that is, or is above, its account. Repeats stay.
 
-    The result has the `manager_id`, the name of the `report`, the owning `account_id`, and the unchanged
-    row as a struct in a column named after the report. All reports share one join with the hierarchy.
+    The result has the `route`, the name of the `report`, the owning `account_id`, and the unchanged
+    row as a struct in a column named after the report. All reports share one join with `delivery_routes`.
     """
     wrapped = (
         rows.select(F.lit(name).alias("report"), "account_id", "ocid", F.struct("*").alias(name))
         for name, rows in reports.items()
     )
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
-    members = materialize(managed_accounts(accounts))
-    due = lookup(attach_owners(rows, accounts), members, "account_id", "inner")
-    return due.select("manager_id", "report", "account_id", *reports)
+    entry_bytes = (routes.agg(F.avg(F.length("route"))).first()[0] or 0) + _ENTRY_OVERHEAD_BYTES
+    routes = broadcast_if_few(routes, int(MAX_BROADCAST_ROUTE_BYTES / entry_bytes))
+    due = lookup(attach_owners(rows, accounts), routes, "account_id", "inner")
+    return due.select("route", "report", "account_id", *reports)

@@ -1,8 +1,9 @@
 """Serving many dashboards from one daily run: each manager account gets the reports of its own accounts.
 
 All deliveries are one stored table, so a new delivery replaces every manager's five reports in one step.
-It is stored by shelves, each of which holds one report for some managers, sorted by manager. So a manager
-reads one shelf per report, and the top manager, who gets nearly all rows, is still written by many tasks.
+A row is stored once, with the route of all managers that get it, so the table doesn't grow with the depth of
+the hierarchy. It is stored by shelves, each of which holds one report for some top managers, sorted by route.
+So a manager reads one stretch of one shelf per report, and a large shelf is still written by many tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from zlib import crc32
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlantern.operators.delivery import deliver_reports
+from adlantern.operators.delivery import deliver_reports, delivery_routes, managers_on_route
 from adlantern.period import DEFAULT_PERIOD, Period
 from adlantern.plans.catalog import LOCATIONS, Catalog
 from adlantern.plans.daily import finish_day
@@ -27,6 +28,8 @@ DELIVERED_REPORTS = (
     "assets_performance",
 )
 DELIVERIES = "deliveries/by_manager"
+# The shelf that has no report, but the route of each manager's own account.
+MANAGERS_SHELF = "managers"
 
 MANAGERS_PER_SHELF = 32
 MAX_SHELVES_PER_REPORT = 4096
@@ -36,10 +39,12 @@ def store_deliveries(accounts: DataFrame, out_dir: str, managers_per_shelf: int
     """Replace all deliveries with the reports that are published now, shared out by this hierarchy."""
     spark = accounts.sparkSession
     reports = {name: StoredTable(spark, f"{out_dir}/{LOCATIONS[name]}").read() for name in DELIVERED_REPORTS}
-    managers = accounts.where("is_manager").count()
-    shelves = min(ceil(managers / managers_per_shelf), MAX_SHELVES_PER_REPORT) or 1
-    shelf = F.concat_ws("-", "report", F.crc32(F.col("manager_id").cast("string")) % shelves)
-    rows = deliver_reports(reports, accounts).withColumn("shelf", shelf)
+    managers, routes = accounts.where("is_manager"), delivery_routes(accounts)
+    shelves = min(ceil(managers.count() / managers_per_shelf), MAX_SHELVES_PER_REPORT) or 1
+    shelf = F.concat_ws("-", "report", F.crc32(F.substring_index("route", "/", 1)) % shelves)
+    rows = deliver_reports(reports, accounts, routes).withColumn("shelf", shelf)
+    own_routes = routes.join(managers, "account_id", "left_semi").withColumn("shelf", F.lit(MANAGERS_SHELF))
+    rows = rows.unionByName(own_routes, allowMissingColumns=True)
     _deliveries(spark, out_dir).replace(rows, shelves=shelves)
 
 
@@ -49,9 +54,12 @@ def read_delivery(spark: SparkSession, out_dir: str, manager_id: int) -> dict[st
     This needs only the output folder. An id that is no manager's gets reports without rows.
     """
     table = _deliveries(spark, out_dir).snapshot()
-    shelf = crc32(str(manager_id).encode()) % table.notes().get("shelves", 1)
+    own = table.read([MANAGERS_SHELF]).where(F.col("account_id") == manager_id).select("route").first()
+    if own is None:
+        return {name: table.read([]).select(f"{name}.*") for name in DELIVERED_REPORTS}
+    shelf = crc32(own.route.partition("/")[0].encode()) % table.notes()["shelves"]
     return {
-        name: table.read([f"{name}-{shelf}"]).where(F.col("manager_id") == manager_id).select(f"{name}.*")
+        name: table.read([f"{name}-{shelf}"]).where(F.col("route").startswith(own.route)).select(f"{name}.*")
         for name in DELIVERED_REPORTS
     }
 
@@ -65,14 +73,18 @@ def manager_report_delivery(
     return (
         _deliveries(spark, catalog.out_dir)
         .read()
+        .where(F.col("shelf") != MANAGERS_SHELF)
+        .groupBy("route", "report", "account_id")
+        .agg(F.count("*").alias("row_count"), F.sum("campaign_data.cost").alias("cost"))
+        .withColumn("manager_id", F.explode(managers_on_route()))
         .groupBy("manager_id", "report")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("account_id").alias("accounts"),
-            F.sum("campaign_data.cost").alias("cost_usd"),
+            F.sum("row_count").alias("row_count"),
+            F.count("*").alias("accounts"),
+            F.sum("cost").alias("cost_usd"),
         )
     )
 
 
 def _deliveries(spark: SparkSession, out_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{out_dir}/{DELIVERIES}", "shelf", ["manager_id"])
+    return StoredTable(spark, f"{out_dir}/{DELIVERIES}", "shelf", ["route", "account_id"])

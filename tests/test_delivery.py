@@ -3,7 +3,7 @@
 import pytest
 
 from adlantern.plans.catalog import LOCATIONS
-from adlantern.plans.delivery import DELIVERED_REPORTS, read_delivery, store_deliveries
+from adlantern.plans.delivery import DELIVERED_REPORTS, DELIVERIES, read_delivery, store_deliveries
 from adlantern.sources.tables import StoredTable
 from tests.builders import export_frame, frame
 from tests.compare import in_order, rows_of
@@ -64,6 +64,20 @@ def test_deliveries_follow_the_hierarchy_and_change_in_one_step(spark, tmp_path,
     assert earlier["campaign_data"].count() == 3
 
 
+def test_a_row_is_stored_once_however_many_managers_get_it(spark, tmp_path):
+    out, parents = str(tmp_path), {9: None, -3: 9, 1: -3, 12: -3, 5: 12}
+    links = [{"account_id": own, "is_manager": True, "manager_id": above} for own, above in parents.items()]
+    paths = {name: f"{out}/{LOCATIONS[name]}" for name in DELIVERED_REPORTS}
+    tables = {name: StoredTable(spark, path).create(REPORT) for name, path in paths.items()}
+    tables["campaign_data"].replace(frame(REPORT, [(own, None, "row") for own in parents]).coalesce(1))
+
+    store_deliveries(export_frame("ad_accounts", links).coalesce(1), out)
+    assert StoredTable(spark, f"{out}/{DELIVERIES}").read().where("report = 'campaign_data'").count() == 5
+    for manager_id, owners in {9: [-3, 1, 5, 9, 12], -3: [-3, 1, 5, 12], 1: [1], 12: [5, 12]}.items():
+        delivered = read_delivery(spark, out, manager_id)["campaign_data"].collect()
+        assert sorted(row.account_id for row in delivered) == owners
+
+
 def test_nothing_is_read_before_the_first_delivery(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_delivery(spark, str(tmp_path), 1)
