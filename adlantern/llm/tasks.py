@@ -30,8 +30,7 @@ def per_worker(spark: SparkSession, value: Value) -> Callable[[], Value]:
     def unpacked() -> Value:
         holder = shared.value
         if "value" not in holder:
-            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-                pool.release_unused()
+            release_freed_memory()
             holder["value"] = cloudpickle.loads(holder["packed"])
             del holder["packed"]
         return holder["value"]
@@ -39,6 +38,12 @@ def per_worker(spark: SparkSession, value: Value) -> Callable[[], Value]:
     return unpacked
 
 
+def release_freed_memory() -> None:
+    """Give the system back what this worker's allocators have kept for reuse."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def spark_type(arrow_type: pa.Schema | pa.DataType) -> DataType:
     """Spark's name for an Arrow type, or for the rows of an Arrow schema."""
     return from_arrow_type(pa.struct(arrow_type) if isinstance(arrow_type, pa.Schema) else arrow_type)

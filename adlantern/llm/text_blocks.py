@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql.types import DataType
 
 from adlantern.llm.frames import WHITE_SPACE
-from adlantern.llm.tasks import evaluated_once
+from adlantern.llm.tasks import evaluated_once, release_freed_memory
 
 BLOCK_BYTES = 1 << 20
 
@@ -83,6 +83,7 @@ def map_blocks(texts: Column, work: Callable[[TextBlock], pa.Array], result_type
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(work, text_blocks(batch))
+        release_freed_memory()
 
     return evaluated_once(apply, result_type)(texts)
 

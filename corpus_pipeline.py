@@ -6,6 +6,9 @@ rows passes through every stage as one.
 
 Line deduplication takes out just what shows that a document is a copy, or quotes a benchmark. So the two
 stages after it judge each row both by its present text and by the one that it has in the folder.
+
+The shuffles fill the executors' heaps and leave little room beside them, so texts go to Python workers
+in small batches.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adlantern.llm import bpe
 from adlantern.llm.decontamination import flag_contamination
-from adlantern.llm.frames import WHITE_SPACE, text_or_empty
+from adlantern.llm.frames import WHITE_SPACE, in_small_batches, row_key, small_batches, text_or_empty
 from adlantern.llm.jobs import read_corpus_table
 from adlantern.llm.line_dedup import drop_repeated_lines
 from adlantern.llm.near_dedup import group_near_duplicates
@@ -33,8 +36,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Repeated rows and rows without an id are judged like any other.
     """
-    model = fit_quality_model(docs, grades_from_labels(read_corpus_table(spark, sf_dir, "labels")))
-    return _restored(score_quality(_set_aside(docs), model).where("kept"), docs)
+    with small_batches(spark):
+        model = fit_quality_model(docs, grades_from_labels(read_corpus_table(spark, sf_dir, "labels")))
+        scored = score_quality(docs.select("doc_id", "text", row_key().alias("row")), model)
+        return without_rows(docs, scored.where("NOT kept"))
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +64,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     nothing, and stay. Of rows equal in id and text, the one stays whose other columns come first as JSON.
     """
     texts = with_earlier_texts(docs, read_corpus_table(spark, sf_dir, "documents"))
-    kept = without_rows(docs, group_near_duplicates(texts, versions=True).where("NOT kept"))
+    with small_batches(spark):
+        kept = without_rows(docs, group_near_duplicates(texts, versions=True).where("NOT kept"))
     # Rows rarely share an id, and the ids alone tell whether the texts need another shuffle.
     ids_are_unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
     if ids_are_unique:
@@ -74,15 +80,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A row also goes if it did so with all its lines. Null and empty texts stay.
     """
     texts = with_earlier_texts(docs, read_corpus_table(spark, sf_dir, "documents"))
-    flagged = flag_contamination(texts, read_corpus_table(spark, sf_dir, "benchmark"))
-    return without_rows(docs, flagged.where("contaminated"))
+    with small_batches(spark):
+        flagged = flag_contamination(texts, read_corpus_table(spark, sf_dir, "benchmark"))
+        return without_rows(docs, flagged.where("contaminated"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether decoding them gives its text back. A null text has none."""
     decoded = bpe.encode_and_decode(docs.select("doc_id", "text"), load_vocabulary(), REMEMBERED_PIECES)
     round_trip = F.col("decoded_text") == text_or_empty()
-    return decoded.select("doc_id", "n_tokens", "token_ids", round_trip.alias("round_trip"))
+    return in_small_batches(decoded.select("doc_id", "n_tokens", "token_ids", round_trip.alias("round_trip")))
 
 
 STAGES = [
@@ -102,7 +109,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         folder = scratch_folder(spark)
-        with scratch_scope():
+        with scratch_scope(), small_batches(spark):
             result = stage(spark, docs, sf_dir)
             result.write.parquet(folder, "append")
         docs = spark.read.schema(result.schema).parquet(folder)
